@@ -1,0 +1,198 @@
+"""The classifier workflow: compare the models by cross-validation, then label the roster."""
+
+from itertools import batched
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortml.models.ensemble import (
+    NAIVE_BAYES,
+    TREE,
+    VOTE,
+    VOTERS,
+    fit_classifiers,
+    fit_on_all_rows,
+    with_vote,
+)
+from cohortml.models.naive_bayes import fit_naive_bayes
+from cohortml.models.scoring import Sweep, label_with
+from cohortml.models.training import Fit, TrainingSet
+from cohortml.operators.folds import FoldPlan, fold_assignment, with_stratified_folds
+from cohortml.operators.metrics import CELLS, measure
+from cohortml.operators.selection import check_feature_count, select_best
+from cohortml.plans.classifiers import write_models
+from cohortml.plans.cohorts import (
+    JointFeatures,
+    joint_features,
+    load_joint_features,
+    publish,
+    read_training_features,
+    training_features,
+)
+from cohortml.plans.inputs import (
+    SCORE_MODE,
+    VALIDATE_MODE,
+    FileInputs,
+    Inputs,
+    TableInputs,
+    check_mode,
+)
+from cohortml.plans.validation import CrossValidation, fits_by_feature_count, rank_in_splits
+from cohortml.runtime import concurrently, spread
+from cohortml.schema import FEATURES, KEY, LABEL, SCORE, TRAIN
+from cohortml.sources.output import Output
+from cohortml.sources.store import Store, Table
+
+SCORING_FEATURES = 7
+
+_SPLIT_RESULTS = Table(
+    "repeat_no int, fold int, k int, features string, "
+    "tn bigint, fp bigint, fn bigint, tp bigint, accuracy double, f1 double",
+    combine=lambda results: results.dropDuplicates(["repeat_no", "fold", "k"]),
+)
+
+
+def run_classifiers(
+    inputs: Inputs,
+    mode: int = VALIDATE_MODE,
+    output: str | None = None,
+    plan: FoldPlan = FoldPlan(),
+    k: int = SCORING_FEATURES,
+) -> DataFrame:
+    """Mode 0 compares the classifiers; mode 1 labels the roster with naive Bayes on k features."""
+    check_mode(mode)
+    check_feature_count(k, len(FEATURES))
+    with Output(inputs.spark, output, "classifiers") as out:
+        if mode == VALIDATE_MODE:
+            return _compare(training_features(inputs.cohort(TRAIN, out), out), plan, out)
+        entries, features = _label_roster(load_joint_features(inputs, out), NAIVE_BAYES, k, out)
+        return publish(entries, out, features=features)
+
+
+def compare_classifiers(
+    spark: SparkSession, data_dir: str, output: str | None = None, plan: FoldPlan = FoldPlan()
+) -> DataFrame:
+    """Cross-validate the three classifiers and their vote, for every number of features."""
+    return run_classifiers(TableInputs(spark, data_dir), VALIDATE_MODE, output, plan)
+
+
+def score_naive_bayes(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = SCORING_FEATURES
+) -> DataFrame:
+    """Train naive Bayes on the k best features, label the roster and write the result file."""
+    return run_classifiers(TableInputs(spark, data_dir), SCORE_MODE, output, k=k)
+
+
+def validate_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, plan: FoldPlan = FoldPlan()
+) -> DataFrame:
+    """Compare the classifiers, starting from the archived training workbooks."""
+    inputs = FileInputs.from_archive(spark, data_dir, with_rosters=False)
+    return run_classifiers(inputs, VALIDATE_MODE, output, plan)
+
+
+def score_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = SCORING_FEATURES
+) -> DataFrame:
+    """Label the roster with naive Bayes, starting from the archived workbooks and roster files."""
+    inputs = FileInputs.from_archive(spark, data_dir, with_rosters=True)
+    return run_classifiers(inputs, SCORE_MODE, output, k=k)
+
+
+def select_and_score(
+    spark: SparkSession, data_dir: str, output: str | None = None, plan: FoldPlan = FoldPlan()
+) -> DataFrame:
+    """Refit the classifier and feature count with the best validated F1, and label the roster.
+
+    Ties go to fewer features, then to the model that is first in the alphabet.
+    """
+    inputs = TableInputs(spark, data_dir)
+    with Output(spark, output, "select_and_score") as out:
+        training = inputs.cohort(TRAIN, out)
+        table = training_features(training, out)
+        comparison, joint = concurrently(
+            spark,
+            lambda: _compare(table, plan, out),
+            lambda: joint_features(training, inputs.cohort(SCORE, out), inputs.roster(out), out),
+        )
+        best = comparison.orderBy(F.desc("f1"), "k", "model").first()
+        entries, features = _label_roster(joint, best.model, best.k, out)
+        return publish(entries, out, model=best.model, k=best.k, features=features)
+
+
+def cv_out_of_fold_predictions(
+    spark: SparkSession, data_dir: str, output: str | None = None, plan: FoldPlan = FoldPlan()
+) -> DataFrame:
+    """Give every patient, in each repeat, labels from models that never saw that patient."""
+    with (
+        Output(spark, output, "cv_out_of_fold_predictions") as out,
+        CrossValidation(read_training_features(spark, data_dir, out), plan, out) as validation,
+    ):
+        sweep = Sweep.over_feature_counts([Fit(FEATURES, split) for split in plan.splits])
+        models = fit_classifiers(validation.training, sweep.fits, (NAIVE_BAYES, TREE))
+        labelled = validation.label_held_out(sweep, models)
+        return labelled.select(KEY, "repeat_no", "fold", LABEL, *models)
+
+
+def cv_split_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    plan: FoldPlan = FoldPlan(),
+    fits_per_merge: int = 225,
+) -> DataFrame:
+    """Cross-validate naive Bayes into a stored table of results per split and feature count.
+
+    A rerun on the same output keeps the stored cohort, folds and rankings, so that all results
+    belong together, and computes only the results that are missing.
+    """
+    with Output(spark, output, "cv_split_metrics") as out:
+        out.claim(f"{data_dir} {plan}")
+        folded = out.write_once(
+            "folded_features",
+            lambda: with_stratified_folds(read_training_features(spark, data_dir, out), plan),
+        )
+        ranking, _ = concurrently(
+            spark,
+            lambda: out.write_once("rankings", lambda: rank_in_splits(folded, plan)),
+            lambda: out.write_once("folds", lambda: fold_assignment(folded)),
+        )
+        store = Store(spark, out.path("sweep"), {"results": _SPLIT_RESULTS})
+        finished = set(store.read("results").select("repeat_no", "fold", "k").collect())
+        fits = fits_by_feature_count(ranking)
+        missing = [fit for fit in fits if (*fit.split, len(fit.features)) not in finished]
+
+        with TrainingSet(folded) as training:
+            for group in batched(missing, fits_per_merge):
+                results = _naive_bayes_results(training, Sweep.over_feature_counts(list(group)))
+                store.merge(f"from {group[0]}", {"results": results})
+        return store.read("results")
+
+
+def _compare(table: DataFrame, plan: FoldPlan, out: Output) -> DataFrame:
+    with CrossValidation(table, plan, out) as validation:
+        sweep = validation.sweep_feature_counts()
+        models = fit_classifiers(validation.training, sweep.fits)
+        labelled = with_vote(validation.label_held_out(sweep, models))
+        curves = validation.curves(sweep, labelled, (*VOTERS, VOTE))
+    cells = {cell: F.when(F.col("model") != VOTE, F.col(cell)) for cell in CELLS}
+    return out.write("comparison", curves.withColumns(cells))
+
+
+def _label_roster(joint: JointFeatures, name: str, k: int, out: Output) -> tuple[DataFrame, str]:
+    """The roster's labels from one classifier or the vote, and the k features behind them."""
+    features = select_best(joint.train, k)
+    models = fit_on_all_rows(joint.train, VOTERS if name == VOTE else [name], features)
+    write_models(models, out, "scoring_models")
+    labelled = label_with(joint.score, models)
+    if name == VOTE:
+        labelled = with_vote(labelled)
+    entries = joint.per_entry(labelled.withColumnRenamed(name, "prediction"), "prediction")
+    return entries, ",".join(features)
+
+
+def _naive_bayes_results(training: TrainingSet, sweep: Sweep) -> DataFrame:
+    models = {NAIVE_BAYES: fit_naive_bayes(training, sweep.fits)}
+    metrics = measure(sweep.label_held_out(spread(training.rows), models), [NAIVE_BAYES], sweep.keys)
+    selections = F.broadcast(sweep.selection_table(training.rows.sparkSession))
+    return selections.join(metrics.drop("model"), list(sweep.keys))

@@ -1,0 +1,208 @@
+"""The logistic workflow: validate the regression and its penalty, then score the roster."""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import product
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from cohortml.models.descent import Descent, fit_by_descent
+from cohortml.models.logistic import LogisticModel, fit_l2
+from cohortml.models.scoring import Sweep, model_table, predict
+from cohortml.models.training import Fit, TrainingSet
+from cohortml.operators.folds import FoldPlan
+from cohortml.operators.selection import check_feature_count, select_best
+from cohortml.plans.cohorts import (
+    load_joint_features,
+    publish,
+    read_joint_features,
+    read_training_features,
+    training_features,
+)
+from cohortml.plans.inputs import (
+    SCORE_MODE,
+    VALIDATE_MODE,
+    FileInputs,
+    Inputs,
+    TableInputs,
+    check_mode,
+)
+from cohortml.plans.logistic import PENALTIES, descend
+from cohortml.plans.validation import CrossValidation
+from cohortml.schema import FEATURES, TRAIN
+from cohortml.sources.output import Output
+
+LOGISTIC = "logistic"
+SCORING_FEATURES = 5
+
+# Unscaled, these are far too large for the default learning rate.
+UNSTABLE_FEATURES = ("age", "comorbidity_code")
+
+# Validation averages hundreds of fits, so each may stop a pass or two before a scoring model.
+_VALIDATION_ACCURACY = 1e-4
+
+_COHORT_COLUMNS = ("k", "splits", "patients", "positives")
+
+
+class _Validated(NamedTuple):
+    curves: DataFrame
+    weights: DataFrame
+
+
+def run_logistic(
+    inputs: Inputs,
+    mode: int = VALIDATE_MODE,
+    output: str | None = None,
+    descent: Descent = Descent(),
+    plan: FoldPlan = FoldPlan(),
+    k: int = SCORING_FEATURES,
+) -> DataFrame:
+    """Mode 0 cross-validates the descent; mode 1 fits it on k features and scores the roster."""
+    check_mode(mode)
+    check_feature_count(k, len(FEATURES))
+    with Output(inputs.spark, output, LOGISTIC) as out:
+        if mode == VALIDATE_MODE:
+            table = training_features(inputs.cohort(TRAIN, out), out)
+            return _validate_descent(table, descent, plan, out).curves
+        joint = load_joint_features(inputs, out)
+        model = descend(joint.train, select_best(joint.train, k), descent, (), out)
+        entries = joint.per_entry(predict(joint.score, model), "prediction", "probability")
+        return publish(entries, out, features=",".join(model.features))
+
+
+def validate_logistic(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    descent: Descent = Descent(),
+    plan: FoldPlan = FoldPlan(),
+) -> DataFrame:
+    """Cross-validate gradient-descent logistic regression for every number of features."""
+    return run_logistic(TableInputs(spark, data_dir), VALIDATE_MODE, output, descent, plan)
+
+
+def score_logistic(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    descent: Descent = Descent(),
+    k: int = SCORING_FEATURES,
+) -> DataFrame:
+    """Train on the k best features, give the roster probabilities and write the result file."""
+    return run_logistic(TableInputs(spark, data_dir), SCORE_MODE, output, descent, k=k)
+
+
+def score_logistic_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    descent: Descent = Descent(),
+    k: int = SCORING_FEATURES,
+) -> DataFrame:
+    """Score the roster by logistic regression, from the archived workbooks and roster files."""
+    inputs = FileInputs.from_archive(spark, data_dir, with_rosters=True)
+    return run_logistic(inputs, SCORE_MODE, output, descent, k=k)
+
+
+def feature_weights(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    descent: Descent = Descent(),
+    k: int = SCORING_FEATURES,
+) -> DataFrame:
+    """Report which features of the scoring model raise the predicted risk, and which lower it."""
+    check_feature_count(k, len(FEATURES))
+    with Output(spark, output, "feature_weights") as out:
+        train = read_joint_features(spark, data_dir, out).train
+        weights = model_table(spark, descend(train, select_best(train, k), descent, (), out))
+        slopes = weights.where("position > 0")
+        return slopes.selectExpr("position", "feature", "weight", "weight > 0 as positive")
+
+
+def cv_mean_weights(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    descent: Descent = Descent(),
+    plan: FoldPlan = FoldPlan(),
+) -> DataFrame:
+    """Average the descent's weights over the validation splits, per feature count and position."""
+    with Output(spark, output, "cv_mean_weights") as out:
+        table = read_training_features(spark, data_dir, out)
+        return _mean_weights(_validate_descent(table, descent, plan, out).weights)
+
+
+def validate_logistic_scaled(
+    spark: SparkSession, data_dir: str, output: str | None = None, plan: FoldPlan = FoldPlan()
+) -> DataFrame:
+    """Cross-validate with scaling inside each split and a true L2 penalty, so all fits converge."""
+    with Output(spark, output, "validate_logistic_scaled") as out:
+        curves = _validate(read_training_features(spark, data_dir, out), fit_l2, plan, out).curves
+        return out.write("curves", curves.select(*_COHORT_COLUMNS, "accuracy", "f1"))
+
+
+def cv_mean_weights_scaled(
+    spark: SparkSession, data_dir: str, output: str | None = None, plan: FoldPlan = FoldPlan()
+) -> DataFrame:
+    """Average the converged weights over the validation splits, per feature count and position."""
+    with Output(spark, output, "cv_mean_weights_scaled") as out:
+        table = read_training_features(spark, data_dir, out)
+        return _mean_weights(_validate(table, fit_l2, plan, out).weights)
+
+
+def tune_logistic_penalty(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    plan: FoldPlan = FoldPlan(),
+    penalties: Sequence[float] = PENALTIES,
+) -> DataFrame:
+    """Choose the L2 penalty with the best validated F1; a tie goes to the larger penalty."""
+    splits, values = zip(*product(plan.splits, sorted(set(map(float, penalties)))))
+    sweep = Sweep([Fit(FEATURES, split) for split in splits], "penalty", "double", list(values))
+    with (
+        Output(spark, output, "tune_logistic_penalty") as out,
+        CrossValidation(read_training_features(spark, data_dir, out), plan, out) as validation,
+    ):
+        models = {LOGISTIC: fit_l2(validation.training, sweep.fits, values)}
+        curves = validation.curves(sweep, validation.label_held_out(sweep, models), [LOGISTIC])
+        order = Window.partitionBy("model").orderBy(F.desc("f1"), F.desc("penalty"))
+        best = (F.row_number().over(order) == 1).alias("best")
+        return curves.select("penalty", "splits", "patients", "accuracy", "f1", best)
+
+
+def _validate(
+    table: DataFrame,
+    trainer: Callable[[TrainingSet, list[Fit]], list[LogisticModel]],
+    plan: FoldPlan,
+    out: Output,
+) -> _Validated:
+    with CrossValidation(table, plan, out) as validation:
+        sweep = validation.sweep_feature_counts()
+        models = trainer(validation.training, sweep.fits)
+        weights = sweep.model_table(out.spark, models)
+        out.write_in_background("mean_weights", _mean_weights(weights))
+        labelled = validation.label_held_out(sweep, {LOGISTIC: models})
+        return _Validated(validation.curves(sweep, labelled, [LOGISTIC]), weights)
+
+
+def _validate_descent(table: DataFrame, descent: Descent, plan: FoldPlan, out: Output) -> _Validated:
+    trainer = partial(fit_by_descent, descent=descent, accuracy=_VALIDATION_ACCURACY)
+    curves, weights = _validate(table, trainer, plan, out)
+    split = F.when(F.col("feature").isin(*UNSTABLE_FEATURES), F.struct("repeat_no", "fold"))
+    unstable = weights.groupBy("k").agg(F.size(F.collect_set(split)).alias("unstable_splits"))
+    report = curves.join(unstable, "k").select(*_COHORT_COLUMNS, "unstable_splits", "accuracy", "f1")
+    return _Validated(out.write("curves", report), weights)
+
+
+def _mean_weights(weights: DataFrame) -> DataFrame:
+    """Splits may put different features in one position; ``distinct_features`` shows where."""
+    means = weights.where("position > 0").groupBy("k", "position").agg(
+        F.expr("int(count(*)) as splits"),
+        F.size(F.collect_set("feature")).alias("distinct_features"),
+        F.avg("weight").alias("mean_weight"),
+    )
+    return means.withColumn("positive", F.col("mean_weight") > 0)
