@@ -12,13 +12,14 @@ import hashlib
 import math
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import islice, pairwise
+from itertools import islice
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 
-from cohortml.models.linear import LinearFits, inverse
+from cohortml.models.linear import LinearFits
 from cohortml.models.logistic import LogisticModel, log_loss, log_loss_derivatives
+from cohortml.models.replay import Anchors, replay
 from cohortml.models.training import Fit, TrainingSet
 from cohortml.sources.folders import Journal
 
@@ -30,7 +31,10 @@ ANCHORS_PER_PASS = 16_384
 
 _COARSE_PASSES = 4
 _COARSE_SEGMENTS = 4
-_LEAPS_PER_SEGMENT = 8
+_MAX_PASSES = 40
+
+# A damped fit has no exact end to reach, so it is not refined further than a usual fit needs.
+_MAX_DAMPED_PASSES = 8
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,11 @@ class Descent:
     c is ``GROWTH``, plus ``penalty`` if ``regularization`` is 1. With this sign the term enlarges
     the weights; ``fit_l2`` is the fit that shrinks them. The descent ends after the first update
     shorter than ``shortest_step``, or after ``max_updates``.
+
+    Where the learning rate is too large for a feature, as for an unscaled age, the updates
+    oscillate and their end depends on the last bit of every sum. Such a fit is marked ``damped``,
+    and its updates are shortened in the directions that overshoot. With ``stepwise``, all updates
+    are made literally instead, oscillation included, at the price of one pass each.
     """
 
     learning_rate: float = 0.1
@@ -47,6 +56,7 @@ class Descent:
     penalty: float = 1.0
     shortest_step: float = 1e-7
     max_updates: int = 5001
+    stepwise: bool = False
 
     def __post_init__(self):
         if self.regularization not in (0, 1):
@@ -103,14 +113,11 @@ def fit_by_descent(
 ) -> list[DescentModel]:
     """Find where the descent of each fit ends, to within about ``accuracy``.
 
-    Where the learning rate is too large for a feature, as for an unscaled age, plain updates
-    oscillate and their end depends on the last bit of every sum. Such a fit takes implicit steps
-    at the same rate, which cannot overshoot, and is marked ``damped``. ``fit_stepwise`` follows
-    the oscillation instead.
-
     With a ``progress_folder`` every pass is saved there, and a rerun goes on from the last one.
     """
     problems = LinearFits(training, fits, scaled)
+    if descent.stepwise:
+        return _fit_stepwise(problems, descent)
     origin = [0.0] * problems.width
     paths = [_Path(0, [origin] * len(_anchor_times(descent, 0)), origin)] * len(fits)
     journal = None
@@ -121,13 +128,17 @@ def fit_by_descent(
         for saved in journal.entries()[-1:]:
             paths = [_Path(**path) for path in saved]
 
+    pilot_of = problems.pilots().tolist()
     while pending := [number for number, path in enumerate(paths) if not path.settled]:
         passes = min(paths[number].passes for number in pending)
+        if passes == _MAX_PASSES:
+            raise RuntimeError(f"{len(pending)} descents do not settle; run them stepwise")
         room = max(1, ANCHORS_PER_PASS // len(_anchor_times(descent, passes)))
-        numbers = [number for number in pending if paths[number].passes == passes][:room]
-        refined = _refine(problems, descent, numbers, [paths[at] for at in numbers], accuracy)
-        for number, path in zip(numbers, refined):
-            paths[number] = path
+        stand_in = pilot_of if passes < _COARSE_PASSES else range(len(fits))
+        numbers = sorted({stand_in[at] for at in pending if paths[at].passes == passes})[:room]
+        results = _refine(problems, descent, numbers, [paths[at] for at in numbers], accuracy)
+        refined = dict(zip(numbers, results))
+        paths = [refined.get(stand_in[number], path) for number, path in enumerate(paths)]
         if journal:
             journal.append([asdict(path) for path in paths])
 
@@ -137,25 +148,6 @@ def fit_by_descent(
     ]
 
 
-def fit_stepwise(
-    training: TrainingSet,
-    fits: Sequence[Fit],
-    descent: Descent = Descent(),
-    scaled: Collection[str] = (),
-) -> list[DescentModel]:
-    """Run the descent literally, oscillation included, at the price of one pass per update."""
-    problems = LinearFits(training, fits, scaled)
-    models = {}
-    for count, update in enumerate(_updates(problems, [descent] * len(fits)), start=1):
-        ended = (update.step_length < descent.shortest_step) | (count == descent.max_updates)
-        for number in set(np.flatnonzero(ended).tolist()) - models.keys():
-            fields = problems.model_fields(number, update.weights[number])
-            models[number] = DescentModel(*fields, updates=count, damped=False)
-        if len(models) == len(fits):
-            break
-    return [models[number] for number in range(len(fits))]
-
-
 def first_updates(
     training: TrainingSet, descents: Sequence[Descent], count: int, scaled: Collection[str] = ()
 ) -> list[Update]:
@@ -164,6 +156,18 @@ def first_updates(
     return list(islice(_updates(problems, descents), count))
 
 
+def _fit_stepwise(problems: LinearFits, descent: Descent) -> list[DescentModel]:
+    numbers, models = range(len(problems.fits)), {}
+    for count, update in enumerate(_updates(problems, [descent] * len(numbers)), start=1):
+        ended = (update.step_length < descent.shortest_step) | (count == descent.max_updates)
+        for number in set(np.flatnonzero(ended).tolist()) - models.keys():
+            fields = problems.model_fields(number, update.weights[number])
+            models[number] = DescentModel(*fields, updates=count, damped=False)
+        if len(models) == len(numbers):
+            break
+    return [models[number] for number in numbers]
+
+
 def _updates(problems: LinearFits, descents: Sequence[Descent]) -> Iterator[Update]:
     rate, growth = np.array([(each.learning_rate, each.growth) for each in descents]).T[..., None]
     numbers = np.arange(len(descents))
@@ -204,86 +208,19 @@ def _refine(
     anchors = np.array([path.anchors for path in paths])
     sums = problems.evaluate(log_loss_derivatives, np.array(numbers), anchors)
     rate = descent.learning_rate / problems.row_counts[numbers, None, None]
-    field = _StepField(
+    measured = Anchors(
         _anchor_times(descent, passes),
         anchors,
         rate * (descent.growth * anchors - sums.gradient),
         rate[..., None] * (descent.growth * np.eye(problems.width) - sums.hessian),
     )
-    new_anchors, ends, updates = field.replay(_anchor_times(descent, passes + 1), descent)
-    if not np.isfinite(new_anchors).all():
+    result = replay(measured, _anchor_times(descent, passes + 1), descent.shortest_step)
+    if not np.isfinite(result.visited).all():
         raise FloatingPointError("The weights overflow; lower the learning rate or the penalty")
 
-    change = np.abs(ends - [path.end for path in paths]).max(axis=1)
-    settled = (change <= accuracy * np.abs(ends).max(axis=1, initial=1)) & (passes > _COARSE_PASSES)
-    fields = (new_anchors, ends, updates, field.damped, settled)
-    return [_Path(passes + 1, *path) for path in zip(*[field.tolist() for field in fields])]
-
-
-class _StepField:
-    """The update and its Jacobian at the anchors of several fits, interpolated in between."""
-
-    def __init__(
-        self, times: np.ndarray, anchors: np.ndarray, steps: np.ndarray, jacobians: np.ndarray
-    ):
-        self.times = times
-        self.anchors = anchors
-        self.steps = steps
-        self.jacobians = jacobians
-        self.identity = np.eye(anchors.shape[-1])
-
-        # The loss is most curved at the start. Beyond -2, each update overshoots more than the last.
-        self.damped = np.linalg.eigvalsh(jacobians[:, 0])[:, 0] < -2
-
-    def replay(self, wanted: np.ndarray, descent: Descent) -> tuple[np.ndarray, ...]:
-        """Make all updates. Returns the weights at the ``wanted`` times, the ends and their times."""
-        weights = np.zeros_like(self.anchors[:, 0])
-        visited = {0: weights}
-        ends, updates = weights.copy(), np.zeros(len(weights), int)
-        for start, stop, base, step, jacobian in self._leaps(wanted):
-            first = step + np.matvec(jacobian, weights - base)
-            steps = _powers(self.identity + jacobian, first, stop - start)
-            short = np.vecdot(steps, steps) < descent.shortest_step**2
-            for number in np.flatnonzero(short.any(axis=1) & (updates == 0)):
-                taken = short[number].argmax() + 1
-                ends[number] = weights[number] + steps[number, :taken].sum(axis=0)
-                updates[number] = start + taken
-            visited[stop] = weights = weights + np.ones(stop - start) @ steps
-        ends[updates == 0] = weights[updates == 0]
-        updates[updates == 0] = descent.max_updates
-        return np.stack([visited[time] for time in wanted], axis=1), ends, updates
-
-    def _leaps(self, wanted: np.ndarray) -> Iterator[tuple]:
-        """Short runs of updates, each with a linear model of the update around a point in it."""
-        for at, (begin, finish) in enumerate(pairwise(self.times)):
-            chord = self.anchors[:, at + 1] - self.anchors[:, at]
-            steps, jacobians = self.steps[:, at : at + 2].copy(), self.jacobians[:, at : at + 2].copy()
-            damping = inverse(self.identity - jacobians[self.damped].sum(axis=1))[:, None]
-            steps[self.damped] = np.matvec(damping, steps[self.damped])
-            jacobians[self.damped] = damping @ jacobians[self.damped]
-
-            # Cubic Hermite interpolation along the chord, in terms of its departure from a line.
-            rise = steps[:, 1] - steps[:, 0]
-            bend = np.matvec(jacobians, chord[:, None]) - rise[:, None]
-            turn = jacobians[:, 1] - jacobians[:, 0]
-            cuts = np.linspace(begin, finish, _LEAPS_PER_SEGMENT + 1).astype(int)
-            for start, stop in pairwise(np.union1d(cuts, wanted.clip(begin, finish))):
-                share = ((start + stop - 1) / 2 - begin) / (finish - begin)
-                bulge = (1 - share) * ((1 - share) * bend[:, 0] - share * bend[:, 1])
-                base = self.anchors[:, at] + share * chord
-                step = steps[:, 0] + share * (rise + bulge)
-                yield start, stop, base, step, jacobians[:, 0] + share * turn
-
-
-def _powers(matrices: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
-    """For each pair A and v, the first ``count`` of v, Av, A²v and so on, by repeated squaring."""
-    result = np.empty((len(vectors), count, vectors.shape[-1]))
-    result[:, 0] = vectors
-    known, power = 1, np.ascontiguousarray(matrices.mT)
-    while known < count:
-        more = min(known, count - known)
-        np.matmul(result[:, :more], power, out=result[:, known : known + more])
-        known += more
-        if known < count:
-            power = power @ power
-    return result
+    # Twice the anchors leave at most a quarter of the error, which is a third of the change.
+    error = np.abs(result.ends - [path.end for path in paths]).max(axis=1) / 3
+    allowed = accuracy * np.abs(result.ends).max(axis=1, initial=1)
+    settled = (error <= allowed) & (passes > _COARSE_PASSES)
+    settled |= result.damped & (passes + 1 == _MAX_DAMPED_PASSES)
+    return [_Path(passes + 1, *path) for path in zip(*[each.tolist() for each in (*result, settled)])]

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -12,8 +13,8 @@ from cohortml.models.training import Block, Fit, TrainingSet
 INTERCEPT = "intercept"
 
 # Rows and weight vectors per matrix product; a tile of this size stays in the processor's cache.
-_TILE_ROWS = 1024
-_TILE_TRIALS = 32
+_TILE_ROWS = 512
+_TILE_TRIALS = 48
 
 # Takes a tile of margins y * w.x, with y = ±1, and a column with each weight vector's setting.
 # Returns tiles of: the first derivative, the second derivative, and any values to be summed.
@@ -43,9 +44,9 @@ class LinearModel:
         intercept = float(self.weights[0] - slopes @ self.means)
         return [intercept, *[by_name.get(name, 0.0) for name in columns]]
 
-    def outputs(self, columns: Sequence[str], parameters: str) -> dict[str, str]:
-        terms = [f"{parameters}[{at}] * `{name}`" for at, name in enumerate(columns, start=1)]
-        margin = " + ".join([f"{parameters}[0]", *terms])
+    def outputs(self, columns: Sequence[str], parameters: Sequence[str]) -> dict[str, str]:
+        terms = [f"{weight} * `{name}`" for name, weight in zip(columns, parameters[1:])]
+        margin = " + ".join([parameters[0], *terms])
         return {"margin": margin, "prediction": f"int({margin} > 0)"}
 
 
@@ -90,6 +91,16 @@ class LinearFits:
         self._bases[:, 0] += (self._centre - self.means) * used / self.scales
         self._splits = np.array([fit.split for fit in fits])
 
+    def pilots(self, settings: Sequence | None = None) -> np.ndarray:
+        """For each fit, the first one with the same features and setting.
+
+        Splits share most of their rows, so their optima lie close together. Trainers take only
+        the pilots through the first, long steps, and start all other fits from there.
+        """
+        firsts = {}
+        kinds = zip([fit.features for fit in self.fits], settings or repeat(None))
+        return np.array([firsts.setdefault(kind, number) for number, kind in enumerate(kinds)])
+
     def places(self, number: int) -> list[int]:
         """Where the intercept and the features of one fit lie in a weight vector."""
         return [0, *[1 + self.training.features.index(name) for name in self.fits[number].features]]
@@ -152,7 +163,7 @@ def _sum_block(
     for rows in _tiles(len(block.labels), _TILE_ROWS):
         signs = 2.0 * block.labels[rows] - 1
         design = np.vstack([signs, (block.values[:, rows] - centre[:, None]) * signs])
-        products = design[first] * design[second]
+        products = np.ascontiguousarray((design[first] * design[second]).T)
         sums = []
         for tile in _tiles(len(trials), _TILE_TRIALS):
             trains = (block.folds[splits[tile, 0], rows] != splits[tile, 1:]).astype(float)
@@ -161,7 +172,7 @@ def _sum_block(
                 np.column_stack(
                     [
                         (slope * trains) @ design.T,
-                        (curvature * trains) @ products.T,
+                        (curvature * trains) @ products,
                         *[np.vecdot(value, trains) for value in values],
                     ]
                 )

@@ -21,7 +21,7 @@ _MAX_PASSES = 200
 class LogisticModel(LinearModel):
     """Gives the probability of class 1, and the label 1 from a probability of 0.5 on."""
 
-    def outputs(self, columns: Sequence[str], parameters: str) -> dict[str, str]:
+    def outputs(self, columns: Sequence[str], parameters: Sequence[str]) -> dict[str, str]:
         probability = f"1 / (1 + exp(-({super().outputs(columns, parameters)['margin']})))"
         return {"probability": probability, "prediction": f"int({probability} >= 0.5D)"}
 
@@ -61,10 +61,25 @@ def fit_l2(
     if not (penalties > 0).all():
         raise ValueError("An L2 penalty must be positive")
     problems = LinearFits(training, fits, scaled=training.features)
-    weights, steps = np.zeros((2, len(fits), problems.width))
-    lowest = np.full(len(fits), np.inf)
-    active = np.arange(len(fits))
-
+    pilot_of = problems.pilots(penalties.tolist())
+    pilots, everyone = np.unique(pilot_of), np.arange(len(fits))
+    weights = np.zeros((len(fits), problems.width))
+    if len(pilots) < len(fits):
+        last_step = (problems.width / problems.row_counts.min()) ** 0.25
+        weights = _newton(problems, penalties, pilots, weights, last_step)[pilot_of]
+    weights = _newton(problems, penalties, everyone, weights, _LAST_STEP)
+    return [LogisticModel(*problems.model_fields(number, weights[number])) for number in everyone]
+
+
+def _newton(
+    problems: LinearFits,
+    penalties: np.ndarray,
+    active: np.ndarray,
+    start: np.ndarray,
+    last_step: float,
+) -> np.ndarray:
+    weights, steps = start.copy(), np.zeros_like(start)
+    lowest = np.full(len(start), np.inf)
     for _ in range(_MAX_PASSES):
         trial, penalty = weights[active] + steps[active], penalties[active, None]
         sums = problems.evaluate(log_loss, active, trial)
@@ -75,10 +90,9 @@ def fit_l2(
         better = objective <= lowest[active] * (1 + 1e-12)
         weights[active[better]], lowest[active[better]] = trial[better], objective[better]
         steps[active] = np.where(better[:, None], newton, steps[active] / 2)
-        active = active[np.abs(steps[active]).max(axis=1) > _LAST_STEP]
+        active = active[np.abs(steps[active]).max(axis=1) > last_step]
         if not active.size:
-            ends = enumerate(weights + steps)
-            return [LogisticModel(*problems.model_fields(number, end)) for number, end in ends]
+            return weights + steps
     raise RuntimeError(f"{active.size} logistic fits did not converge")
 
 

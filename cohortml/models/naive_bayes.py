@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -73,15 +74,15 @@ class NaiveBayes:
                 terms += [0.0] * 4
         return [constant, *terms]
 
-    def outputs(self, columns: Sequence[str], parameters: str) -> dict[str, str]:
-        def distance(name: str, at: int) -> str:
-            return f"{parameters}[{at + 1}] * pow(`{name}` - {parameters}[{at}], 2)"
+    def outputs(self, columns: Sequence[str], parameters: Sequence[str]) -> dict[str, str]:
+        def distance(name: str, mean: str, precision: str) -> str:
+            return f"{precision} * ((`{name}` - {mean}) * (`{name}` - {mean}))"
 
         terms = [
-            f"({distance(name, 4 * place + 1)} - {distance(name, 4 * place + 3)})"
-            for place, name in enumerate(columns)
+            f"({distance(name, *both[:2])} - {distance(name, *both[2:])})"
+            for name, both in zip(columns, batched(parameters[1:], 4))
         ]
-        log_odds = " + ".join([f"{parameters}[0]", *terms])
+        log_odds = " + ".join([parameters[0], *terms])
         return {"log_odds": log_odds, "prediction": f"int({log_odds} > 0)"}
 
     def _class_sizes(self) -> list[int]:

@@ -1,7 +1,7 @@
 """Apply fitted models with column expressions, and describe them as tables.
 
-A model is a flat array of parameters and SQL over that array. For one model the array is a
-constant; for the many models of a validation run it is joined to the held-out rows.
+A model is a flat list of parameters and SQL that uses them. For one model they are constants;
+for the many models of a validation run they are joined to the held-out rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,8 +26,8 @@ class Model(Protocol):
     def parameters(self, columns: Sequence[str]) -> list[float]:
         """The parameters, laid out for ``columns``, of which the model may use only some."""
 
-    def outputs(self, columns: Sequence[str], parameters: str) -> dict[str, str]:
-        """SQL for each output, ``prediction`` last, given the name of the parameter column."""
+    def outputs(self, columns: Sequence[str], parameters: Sequence[str]) -> dict[str, str]:
+        """SQL for each output, ``prediction`` among them, given SQL for each parameter."""
 
 
 def model_table(spark: SparkSession, model: Model) -> DataFrame:
@@ -36,17 +36,14 @@ def model_table(spark: SparkSession, model: Model) -> DataFrame:
 
 def predict(rows: DataFrame, model: Model) -> DataFrame:
     """Add ``prediction`` and the model's other outputs, such as its margin or its leaf."""
-    outputs = model.outputs(model.features, "_parameters")
-    columns = {name: F.expr(sql) for name, sql in outputs.items()}
-    return _with_parameters(rows, "_parameters", model).withColumns(columns).drop("_parameters")
+    return rows.withColumns({name: F.expr(sql) for name, sql in _constant_outputs(model).items()})
 
 
 def label_with(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add each model's prediction, in a column named after it."""
-    for name, model in models.items():
-        prediction = model.outputs(model.features, name)["prediction"]
-        rows = _with_parameters(rows, name, model).withColumn(name, F.expr(prediction))
-    return rows
+    return rows.withColumns(
+        {name: F.expr(_constant_outputs(model)["prediction"]) for name, model in models.items()}
+    )
 
 
 @dataclass(frozen=True)
@@ -77,15 +74,24 @@ class Sweep:
 
         The parameters are broadcast: one row per fit, whatever the size of the cohort.
         """
-        columns = [name for name in folded.columns if any(name in fit.features for fit in self.fits)]
-        rows = [[[model.parameters(columns) for model in kinds]] for kinds in zip(*models.values())]
-        schema = ", ".join(f"{name} array<double>" for name in models)
+        used = {name for fit in self.fits for name in fit.features}
+        columns = [name for name in folded.columns if name in used]
+        fields, predictions = [], {}
+        for name, (model, *_) in models.items():
+            parameters = [f"_{name}_{at}" for at in range(len(model.parameters(columns)))]
+            predictions[name] = F.expr(model.outputs(columns, parameters)["prediction"])
+            fields += parameters
+        rows = [
+            [[value for model in kinds for value in model.parameters(columns)]]
+            for kinds in zip(*models.values())
+        ]
+
+        # Columns that cannot be null keep the generated code short enough for the JVM to compile.
+        schema = ", ".join(f"{field} double not null" for field in fields)
         parameters = F.broadcast(self._table(folded.sparkSession, rows, schema))
-        predictions = {
-            name: F.expr(fitted[0].outputs(columns, name)["prediction"])
-            for name, fitted in models.items()
-        }
-        return per_repeat(folded).join(parameters, ["repeat_no", "fold"]).withColumns(predictions)
+        doubles = {name: F.expr(f"coalesce(double(`{name}`), double('nan'))") for name in columns}
+        paired = per_repeat(folded.withColumns(doubles)).join(parameters, ["repeat_no", "fold"])
+        return paired.withColumns(predictions).drop(*fields)
 
     def _table(self, spark: SparkSession, rows_per_fit: list[list], schema: str) -> DataFrame:
         rows = [
@@ -97,6 +103,6 @@ class Sweep:
         return small_table(spark, rows, f"{keys}, {schema}")
 
 
-def _with_parameters(rows: DataFrame, name: str, model: Model) -> DataFrame:
-    numbers = ", ".join(f"double('{float(value)!r}')" for value in model.parameters(model.features))
-    return rows.withColumn(name, F.expr(f"array({numbers})"))
+def _constant_outputs(model: Model) -> dict[str, str]:
+    constants = [f"double('{float(value)!r}')" for value in model.parameters(model.features)]
+    return model.outputs(model.features, constants)

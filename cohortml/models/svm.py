@@ -65,7 +65,16 @@ def fit_svms(
     problems = LinearFits(training, fits, scaled=training.features)
     penalties = 1 / (cost * problems.scales**2)
     penalties[:, 0] = 0
-    end = _minimize(problems, penalties)
+
+    # A pilot need come no closer to its own optimum than the other splits' optima lie.
+    pilots, pilot_of = np.unique(problems.pilots(), return_inverse=True)
+    weights = _least_squares(problems, penalties, pilots)
+    widths = np.full(len(pilots), _FIRST_WIDTH)
+    if len(pilots) < len(fits):
+        tolerance = max(TOLERANCE / 2, problems.width / problems.row_counts.min())
+        weights, widths, *_ = _minimize(problems, penalties, pilots, weights, widths, tolerance)
+    everyone = np.arange(len(fits))
+    end = _minimize(problems, penalties, everyone, weights[pilot_of], widths[pilot_of], TOLERANCE)
 
     models = []
     for number, fit in enumerate(fits):
@@ -78,18 +87,23 @@ def fit_svms(
     return models
 
 
-def _minimize(problems: LinearFits, penalties: np.ndarray) -> _Point:
-    everyone = np.arange(len(penalties))
-    start = _least_squares(problems, penalties)[:, None]
-    tried = _probe(problems, penalties, everyone, start, np.full(len(everyone), _FIRST_WIDTH))
+def _minimize(
+    problems: LinearFits,
+    penalties: np.ndarray,
+    numbers: np.ndarray,
+    weights: np.ndarray,
+    widths: np.ndarray,
+    tolerance: float,
+) -> _Point:
+    tried = _probe(problems, penalties, numbers, weights[:, None], widths)
     point = _Point(*[field[:, 0].copy() for field in tried])
-    reach = np.ones(len(everyone))
+    reach = np.ones(len(numbers))
 
     for _ in range(_MAX_PASSES):
         direction = -np.matvec(inverse(point.hessian), point.gradient)
         decrement = -np.vecdot(direction, point.gradient)
-        sharp = point.gap <= TOLERANCE * point.objective
-        active = everyone[~(sharp & (decrement <= 0.02 * TOLERANCE * point.objective))]
+        sharp = point.gap <= tolerance * point.objective
+        active = np.flatnonzero(~(sharp & (decrement <= tolerance * point.objective / 20)))
         if not active.size:
             return point
 
@@ -98,7 +112,7 @@ def _minimize(problems: LinearFits, penalties: np.ndarray) -> _Point:
         lengths = np.outer(reach[active], _STEPS)
         weights = point.weights[active, None] + lengths[..., None] * direction[active, None]
         width = point.width[active] * np.where(narrowing, _NARROWING, 1)
-        tried = _probe(problems, penalties, active, weights, width)
+        tried = _probe(problems, penalties, numbers[active], weights, width)
 
         best = (np.arange(active.size), tried.smoothed.argmin(axis=1))
         accepted = narrowing | (tried.smoothed[best] < point.smoothed[active])
@@ -108,10 +122,10 @@ def _minimize(problems: LinearFits, penalties: np.ndarray) -> _Point:
     raise RuntimeError(f"{active.size} support vector machines did not converge")
 
 
-def _least_squares(problems: LinearFits, penalties: np.ndarray) -> np.ndarray:
+def _least_squares(problems: LinearFits, penalties: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """A start that points the right way: the ridge fit to the labels, stretched to a margin."""
-    sums = problems.evaluate(_squared_loss, np.arange(len(penalties)), np.zeros_like(penalties))
-    ridge = penalties[..., None] * np.eye(problems.width)
+    sums = problems.evaluate(_squared_loss, numbers, np.zeros_like(penalties[numbers]))
+    ridge = penalties[numbers, :, None] * np.eye(problems.width)
     return -2 * np.matvec(inverse(sums.hessian + ridge), sums.gradient)
 
 

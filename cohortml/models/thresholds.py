@@ -22,10 +22,10 @@ from cohortml.operators.folds import Split
 # Neighbouring values must be further apart than this for a threshold to lie between them.
 MIN_GAP = 1e-7
 
-BINS = 64
-
-# This bounds the size of a pass's summary. Further ranges wait for a later pass.
-RANGES_PER_PASS = 8192
+# These bound the size of a pass's summary. Further ranges wait for a later pass.
+BINS_PER_PASS = 65_536
+RANGES_PER_PASS = 16_384
+_FEWEST_BINS, _MOST_BINS = 16, 1024
 
 # Gains are compared in floating point with this slack, and exactly among those that remain.
 _NEARLY = 1 - 1e-9
@@ -86,8 +86,8 @@ def find_cuts(
     while waiting:
         # Newest first, which keeps the list short.
         waiting, ranges = waiting[:-RANGES_PER_PASS], waiting[-RANGES_PER_PASS:]
-        summary = training.summarize(partial(_histograms, _layout(ranges), len(ranges)), _merge)
-        bins = _Bins(ranges, summary)
+        shape = (len(ranges), min(max(BINS_PER_PASS // len(ranges), _FEWEST_BINS), _MOST_BINS))
+        bins = _Bins(ranges, training.summarize(partial(_histograms, _layout(ranges), shape), _merge))
         for node, cut in bins.leading_cuts():
             cuts[node][cut.feature] = best_of([cut, cuts[node].get(cut.feature)])
         needed = {node: _gains_to_beat(node, subsets[node], cuts[node], tolerance) for node in cuts}
@@ -169,7 +169,9 @@ def _layout(ranges: Sequence[_Range]) -> dict[int, dict[Node, np.ndarray]]:
     }
 
 
-def _histograms(layout: dict[int, dict[Node, np.ndarray]], count: int, block: Block) -> np.ndarray:
+def _histograms(
+    layout: dict[int, dict[Node, np.ndarray]], shape: tuple[int, int], block: Block
+) -> np.ndarray:
     """Per range and bin: rows, positives, the negated lowest value and the highest value."""
 
     @cache
@@ -179,17 +181,18 @@ def _histograms(layout: dict[int, dict[Node, np.ndarray]], count: int, block: Bl
             inside &= (block.values[feature] > threshold) == is_above
         return inside
 
-    summary = np.empty((4, count, BINS))
-    shares = np.linspace(0, 1, BINS + 1)
+    summary = np.empty((4, *shape))
+    shares = np.linspace(0, 1, shape[1] + 1)
     for feature, nodes in layout.items():
         order = np.argsort(block.values[feature])
         all_values, all_labels = block.values[feature][order], block.labels[order]
         for node, (numbers, low, high) in nodes.items():
-            inside = members(node)[order]
-            values = np.append(all_values[inside], np.inf)
-            positives = np.append(0, all_labels[inside].cumsum())
             edges = np.minimum(low[:, None] + np.outer(high - low, shares), high[:, None])
             edges[:, -1] = np.nextafter(high, np.inf)
+            first, last = np.searchsorted(all_values, [low.min(), edges[:, -1].max()])
+            inside = first + np.flatnonzero(members(node)[order[first:last]])
+            values = np.append(all_values[inside], np.inf)
+            positives = np.append(0, all_labels[inside].cumsum())
             at = np.searchsorted(values, edges)
             starts, stops = at[:, :-1], at[:, 1:]
             summary[:, numbers.astype(int)] = (

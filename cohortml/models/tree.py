@@ -43,20 +43,21 @@ class Tree:
             slots[number][:2] = float(columns.index(name)), threshold
         return [value for slot in slots for value in slot]
 
-    def outputs(self, columns: Sequence[str], parameters: str) -> dict[str, str]:
-        def leaf_from(number: int) -> str:
+    def outputs(self, columns: Sequence[str], parameters: Sequence[str]) -> dict[str, str]:
+        places, thresholds, labels = (parameters[first::3] for first in range(3))
+        values = " ".join(f"when {at}D then double(`{name}`)" for at, name in enumerate(columns))
+
+        def walk(number: int, results: Sequence) -> str:
             if number >= 2**self.depth:
-                return str(number)
-            place, threshold = f"{parameters}[{3 * number}]", f"{parameters}[{3 * number + 1}]"
+                return str(results[number])
+            value = f"case {places[number]} {values} else 0D end"
             return (
-                f"case when {place} < 0 then {number}"
-                f" when {values}[int({place})] <= {threshold} then {leaf_from(2 * number)}"
-                f" else {leaf_from(2 * number + 1)} end"
+                f"case when {places[number]} < 0D then {results[number]}"
+                f" when {value} <= {thresholds[number]} then {walk(2 * number, results)}"
+                f" else {walk(2 * number + 1, results)} end"
             )
 
-        values = "array(" + ", ".join(f"double(`{name}`)" for name in columns) + ")"
-        leaf = leaf_from(1)
-        return {"leaf": leaf, "prediction": f"int({parameters}[3 * ({leaf}) + 2])"}
+        return {"leaf": walk(1, range(len(labels))), "prediction": f"int({walk(1, labels)} > 0D)"}
 
 
 def fit_trees(

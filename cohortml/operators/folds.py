@@ -4,7 +4,8 @@ The assignment travels with each row as ``folds``, an array with one entry per r
 fifty splits need one copy of the data.
 """
 
-import math
+import hashlib
+from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,9 +15,6 @@ from pyspark.sql import functions as F
 from cohortml.runtime import small_table
 from cohortml.schema import KEY, LABEL
 
-ROWS_PER_BUCKET = 4096
-MAX_BUCKETS_PER_CLASS = 65_536
-
 _MAX_FOLDS = 32_767
 
 
@@ -56,37 +54,25 @@ def with_stratified_folds(
 ) -> DataFrame:
     """Add ``folds`` whose sizes differ by at most one, overall and within each class.
 
-    Each class is hashed into buckets, more of them the larger it is, and the buckets are laid
-    end to end. Every repeat shuffles each bucket by a hash of the key and deals the whole line
-    out like cards. All repeats share one exchange, and no task sees a whole class.
+    Each class is shuffled once and laid out in a grid with one column per fold. Every repeat
+    slides each column by a random distance, and gives each of the resulting lines the folds in a
+    random rotation. The few rows beyond the grids go to the folds in turn. So all repeats share
+    one sort, and a row's folds in different repeats are independent.
     """
-    spark = rows.sparkSession
-    class_sizes = rows.groupBy(label).count().collect()
-    buckets = F.lit(1)
-    for value, size in class_sizes:
-        count = min(math.ceil(size / ROWS_PER_BUCKET), MAX_BUCKETS_PER_CLASS)
-        buckets = F.when(F.col(label) == value, count).otherwise(buckets)
-    bucketed = rows.withColumn("_bucket", F.pmod(F.expr(_draw(plan, "bucket", key)), buckets))
-
-    starts, position = [], 0
-    for value, bucket, size in sorted(bucketed.groupBy(label, "_bucket").count().collect()):
-        starts.append((value, bucket, position))
-        position += size
-    starts = small_table(spark, starts, f"`{label}` int, _bucket bigint, _start bigint")
-
-    places = [
-        f"_start - 1 + row_number() over"
-        f" (partition by _start order by {_draw(plan, f'shuffle {repeat}', key)}, `{key}`)"
-        for repeat in range(plan.repeats)
-    ]
-    lined_up = bucketed.join(F.broadcast(starts), [label, "_bucket"])
-    return lined_up.select(*rows.columns, _deal(places, plan))
+    places = []
+    for repeat in range(plan.repeats):
+        slides = ", ".join(_salt(plan, "slide", repeat, column) for column in range(plan.folds))
+        line = f"(_line + get(array({slides}), _column)) % _lines"
+        rotation = f"shiftright(xxhash64({_salt(plan, 'rotation', repeat)}, _turn, {line}), 1)"
+        beyond = f"_turn + {_salt(plan, 'turn', repeat)}"
+        places.append(f"_column + if(_line < _lines, {rotation}, {beyond})")
+    return _shuffle_classes(rows, plan, key, label).select(*rows.columns, _deal(places, plan))
 
 
 def with_stable_folds(rows: DataFrame, plan: FoldPlan, key: str = KEY) -> DataFrame:
     """Add roughly balanced ``folds`` that depend on nothing but the key and the seed."""
-    places = [_draw(plan, f"stable {repeat}", key) for repeat in range(plan.repeats)]
-    return rows.select("*", _deal(places, plan))
+    salts = [_salt(plan, "stable", repeat) for repeat in range(plan.repeats)]
+    return rows.select("*", _deal([f"xxhash64({salt}, `{key}`)" for salt in salts], plan))
 
 
 def with_single_fold(rows: DataFrame) -> DataFrame:
@@ -105,8 +91,44 @@ def fold_assignment(folded: DataFrame) -> DataFrame:
     return per_repeat(folded).select(KEY, "repeat_no", "fold", LABEL)
 
 
-def _draw(plan: FoldPlan, purpose: str, key: str) -> str:
-    return f"xxhash64({plan.seed:d}L, '{purpose}', `{key}`)"
+def _shuffle_classes(rows: DataFrame, plan: FoldPlan, key: str, label: str) -> DataFrame:
+    """Rank each class by a hash of the key, without sending a whole class to one task.
+
+    Equal ranges of the hash are ranked separately, and then shifted by the sizes of those before
+    them, so the ranks do not depend on the number of ranges. Adds each row's ``_line`` and
+    ``_column``, the ``_lines`` of its class's grid, and the rows of earlier classes as ``_turn``.
+    """
+    spark = rows.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    draw = f"shiftrightunsigned(xxhash64({_salt(plan, 'shuffle')}, `{key}`), 24)"
+    drawn = rows.selectExpr("*", f"{draw} as _draw", f"int(shiftright({draw} * {parts}, 40)) as _part")
+
+    sizes, starts = Counter(), []
+    for value, part, size in sorted(drawn.groupBy(label, "_part").count().collect()):
+        starts.append((value, part, sizes[value], sizes.total() - sizes[value]))
+        sizes[value] += size
+    layout = small_table(
+        spark,
+        [(*start, sizes[start[0]] // plan.folds) for start in starts],
+        f"`{label}` int, _part int, _start long not null, _turn long not null, _lines long not null",
+    )
+    in_part = f"row_number() over (partition by _part, `{label}` order by _draw, `{key}`)"
+    return (
+        drawn.repartitionById(parts, "_part")
+        .selectExpr("*", f"{in_part} - 1 as _rank")
+        .join(F.broadcast(layout), [label, "_part"])
+        .selectExpr(
+            "*",
+            f"(_start + _rank) div {plan.folds} as _line",
+            f"int((_start + _rank) % {plan.folds}) as _column",
+        )
+    )
+
+
+def _salt(plan: FoldPlan, *purpose) -> str:
+    """A 56-bit SQL constant that depends only on the seed and its purpose."""
+    digest = hashlib.blake2b(repr((plan.seed, *purpose)).encode(), digest_size=7).digest()
+    return f"{int.from_bytes(digest)}L"
 
 
 def _deal(places: list[str], plan: FoldPlan) -> Column:

@@ -1,18 +1,19 @@
 """Exact nearest-neighbour counts along each feature, for many splits from one sort.
 
-A point is one row's value of one feature. Its radius is the distance to the k-th nearest point
-of its class, and its count is the number of points of any class strictly inside that radius.
+A point is one row's value of one feature. Its radius is the distance to the k-th nearest other
+point of its class, and its neighbours are the points of any class strictly inside that radius.
 
-The points are sorted across tasks into blocks of bounded size. Equal values are ordered by a
-hash, so even a 0/1 flag spreads evenly. Only the k points of a class that are nearest to a block
-can reach into it, and their radii depend on k more. So each block is sent a halo of 2k points per
+The points are range-partitioned into blocks of bounded size. Equal values are ordered by a hash,
+so even a 0/1 flag spreads evenly. Only the k points of a class that are nearest to a block can
+reach into it, and their radii depend on k more. So each block is sent a halo of 2k points per
 class, split and side, and then counts on its own, however far apart the classes lie.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,47 +21,76 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortml.operators.folds import Split
-from cohortml.runtime import checkpoint, small_table
+from cohortml.runtime import arrow_schema, checkpoint
 
 NEIGHBOURS = 3
 POINTS_PER_BLOCK = 1_000_000
 
 _HALO = 2 * NEIGHBOURS
 
+# Points per step of the count; the arrays of one step stay in the processor's cache.
+_STRIDE = 16_384
+
 # Values are placed on a grid of about 1e-9 standard deviations. Differences are then exact, which
 # matters because the k-th neighbour lies on the very edge of the radius.
 _GRID_BITS = 30
 
+_POINT = "position int, split int, label int, step double, noise double"
 _BLOCK_SCHEMA = (
-    "position int, block int, places binary, labels binary, folds binary, "
-    "edges array<struct<split int, label int, step double, noise double>>"
-)
-_EDGE_TYPE = pa.struct(
-    {"split": pa.int32(), "label": pa.int32(), "step": pa.float64(), "noise": pa.float64()}
+    "block int, positions binary, places binary, labels binary, folds binary, "
+    f"edges array<struct<{_POINT}>>"
 )
 
-# Either `tally` points that each count `settled` neighbours, or one point near the end of a block,
-# identified by `step` and `noise`, for which this block holds `tally` neighbours.
-_TALLY_SCHEMA = (
-    "position int, split int, label int, step double, noise double, settled bigint, tally bigint"
-)
-_TALLY_TYPE = pa.struct(
-    [("position", pa.int32()), *_EDGE_TYPE, ("settled", pa.int64()), ("tally", pa.int64())]
-)
+# Either `tally` points that each have `settled` neighbours, or one point near the end of a block,
+# identified by `step` and `noise`, for which this block vouches for `tally` neighbours.
+_TALLY_SCHEMA = f"{_POINT}, settled bigint, tally bigint"
+
+
+class _Points(NamedTuple):
+    """Sorted points. A place is the complex number ``step + noise * i``.
+
+    NumPy orders complex numbers by their real part first, so the noise acts as if infinitely
+    small: it breaks ties and changes nothing else.
+    """
+
+    positions: np.ndarray
+    places: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+
+    def by_feature(self) -> Iterator[tuple[int, "_Points"]]:
+        for position, start, size in zip(*np.unique(self.positions, True, return_counts=True)):
+            yield int(position), _Points(*[array[..., start : start + size] for array in self])
+
+    def by_class(self, split: Split) -> dict[int, np.ndarray]:
+        """For each class, which points belong to it and train in the split."""
+        classes, left = {}, self.folds[split.repeat_no] != split.fold
+        while left.any():
+            label = int(self.labels[left.argmax()])
+            classes[label] = left & (self.labels == label)
+            left = left ^ classes[label]
+        return classes
 
 
 def neighbour_counts(points: DataFrame, splits: Sequence[Split], seed: int) -> DataFrame:
     """How many ``points`` have how many ``neighbours``, per ``position``, ``split`` and ``label``.
 
     The input has the columns ``key, position, value, label, folds``, with finite values and one
-    row per key and position. ``split`` is an index into ``splits``. A point counts itself, and a
-    class with a single member takes no part.
+    row per key and position. ``split`` is an index into ``splits``. A point is its own neighbour,
+    and a class with a single member takes no part.
     """
-    blocks = _sorted_blocks(points, splits, seed)
+    blocks, count = _sorted_blocks(points, splits, seed)
+    halos = (
+        _halo_points(blocks)
+        .repartitionById(count, "block")
+        .groupBy("block")
+        .agg(F.expr("collect_list(struct(position, split, label, step, noise)) as halo"))
+    )
     tallies = (
         blocks.drop("edges")
-        .join(_halos(blocks), ["position", "block"], "left")
-        .mapInArrow(partial(_tally_blocks, splits=splits), _TALLY_SCHEMA)
+        .repartitionById(count, "block")
+        .join(halos.hint("shuffle_hash"), "block", "left")
+        .mapInArrow(partial(_tally_blocks, splits, arrow_schema(_TALLY_SCHEMA)), _TALLY_SCHEMA)
     )
     totals = (
         tallies.repartition("position", "split")
@@ -71,35 +101,33 @@ def neighbour_counts(points: DataFrame, splits: Sequence[Split], seed: int) -> D
         "position",
         "split",
         "label",
-        "greatest(coalesce(settled, tally), 1) as neighbours",
+        "coalesce(settled, tally) as neighbours",
         "if(settled is null, 1, tally) as points",
     )
 
 
-def _sorted_blocks(points: DataFrame, splits: Sequence[Split], seed: int) -> DataFrame:
-    """One row per feature and range of its values. Checkpointed, as the ranges are sampled."""
-    spark = points.sparkSession
+def _sorted_blocks(points: DataFrame, splits: Sequence[Split], seed: int) -> tuple[DataFrame, int]:
+    """One row per range of points, and the number of ranges. These are sampled, so checkpointed."""
     summary = points.groupBy("position").agg(F.count("*"), F.stddev_pop("value")).collect()
-    grids = [(position, _grid(deviation)) for position, _, deviation in summary]
-    grids = small_table(spark, grids, "position int, grid double")
-    total = sum(count for _, count, _ in summary)
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(total / POINTS_PER_BLOCK))
+    grids = {position: _grid(deviation) for position, _, deviation in summary}
+    grid_list = ", ".join(f"{grids.get(at, 1.0)!r}D" for at in range(max(grids, default=0) + 1))
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    count = cores * (1 + sum(size for _, size, _ in summary) // (cores * POINTS_PER_BLOCK))
 
     # The noise keeps 50 bits, so that sums and differences of it are exact in a double.
-    placed = points.join(F.broadcast(grids), "position").selectExpr(
+    placed = points.selectExpr(
         "position",
-        "rint(value / grid) + 0D as step",
-        f"double(shiftright(xxhash64({seed:d}L, 'noise', position, key), 14)) as noise",
+        f"rint(value / array({grid_list})[position]) as step",
+        f"double(shiftright(xxhash64({seed:d}L, position, key), 14)) as noise",
         "label",
         "folds",
     )
-    order = ("position", "step", "noise")
-    return checkpoint(
-        placed.repartitionByRange(blocks, *order)
-        .sortWithinPartitions(*order)
+    blocks = (
+        placed.repartitionByRange(count, "position", "step", "noise")
         .withColumn("block", F.spark_partition_id())
-        .mapInArrow(partial(_pack_blocks, splits=splits), _BLOCK_SCHEMA)
+        .mapInArrow(partial(_pack_block, splits, arrow_schema(_BLOCK_SCHEMA)), _BLOCK_SCHEMA)
     )
+    return checkpoint(blocks), count
 
 
 def _grid(deviation: float) -> float:
@@ -107,116 +135,128 @@ def _grid(deviation: float) -> float:
     return 2.0 ** (magnitude - _GRID_BITS)
 
 
-def _halos(blocks: DataFrame) -> DataFrame:
-    """Send each edge point to every other block that has it among its nearest of that class."""
-    line = Window.partitionBy("position", "split")
-    in_class = Window.partitionBy("position", "split", "label").orderBy("block", "step", "noise")
-    first = F.coalesce(F.lag("block", _HALO).over(in_class), F.min("block").over(line))
-    last = F.coalesce(F.lead("block", _HALO).over(in_class), F.max("block").over(line))
+def _halo_points(blocks: DataFrame) -> DataFrame:
+    """Address each edge point to every other block that has it among its nearest of that class."""
+    in_split = Window.partitionBy("position", "split")
+    in_class = Window.partitionBy("position", "split", "label").orderBy("step", "noise")
+    first = F.coalesce(F.lag("sender", _HALO).over(in_class), F.min("sender").over(in_split))
+    last = F.coalesce(F.lead("sender", _HALO).over(in_class), F.max("sender").over(in_split))
     return (
-        blocks.select("position", "block", F.inline("edges"))
+        blocks.selectExpr("block as sender", "inline(edges)")
         .repartition("position", "split")
         .withColumn("reach", F.sequence(first, last))
-        .withColumn("receiver", F.explode("reach"))
-        .where("receiver != block")
-        .groupBy("position", F.col("receiver").alias("block"))
-        .agg(F.collect_list(F.struct("split", "label", "step", "noise")).alias("halo"))
+        .withColumn("block", F.explode("reach"))
+        .where("block != sender")
     )
 
 
-def _pack_blocks(
-    batches: Iterator[pa.RecordBatch], splits: Sequence[Split]
+def _pack_block(
+    splits: Sequence[Split], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pack a sorted range into one row per feature, with the outermost points of each class.
-
-    A place is the complex number ``step + noise * i``. NumPy orders these by real part first, so
-    the noise acts as if infinitely small: it breaks ties and changes nothing else.
-    """
-    batches = list(batches)
-    if not batches:
+    """Sort one range and pack it into a row, with the outermost points of each class as edges."""
+    if not (batches := list(batches)):
         return
-    points = pa.concat_batches(batches)
-    positions, starts, sizes = np.unique(points["position"], return_index=True, return_counts=True)
-    for position, start, size in zip(positions, starts, sizes):
-        block = points.slice(start, size)
-        places = block["step"].to_numpy() + 1j * block["noise"].to_numpy()
-        labels = block["label"].to_numpy()
-        folds = block["folds"].flatten().to_numpy().reshape(size, -1).T.copy()
-        edges = [
-            (number, label, place.real, place.imag)
-            for number, (repeat_no, fold) in enumerate(splits)
-            for label, own in _by_class(places, labels, folds[repeat_no] != fold).items()
-            for place in (*own[:_HALO], *own[_HALO:][-_HALO:])
-        ]
-        yield pa.record_batch(
-            {
-                "position": pa.array([position], pa.int32()),
-                "block": block["block"][:1],
-                "places": [places.tobytes()],
-                "labels": [labels.tobytes()],
-                "folds": [folds.tobytes()],
-                "edges": pa.array([edges], pa.list_(_EDGE_TYPE)),
-            }
-        )
-
+    position, step, noise, label, folds, block = pa.concat_batches(batches).columns
+    unsorted = _Points(
+        position.to_numpy(),
+        step.to_numpy() + 1j * noise.to_numpy(),
+        label.to_numpy(),
+        folds.flatten().to_numpy().reshape(len(label), -1).T,
+    )
+    order = np.lexsort([unsorted.places, unsorted.positions])
+    points = _Points(*[array.take(order, axis=-1) for array in unsorted])
 
-def _by_class(places: np.ndarray, labels: np.ndarray, trains: np.ndarray) -> dict[int, np.ndarray]:
-    return {label: places[trains & (labels == label)] for label in np.unique(labels).tolist()}
+    edges = []
+    for position, feature in points.by_feature():
+        for number, split in enumerate(splits):
+            for label, members in feature.by_class(split).items():
+                at = np.flatnonzero(members)
+                outermost = feature.places[np.union1d(at[:_HALO], at[-_HALO:])].tolist()
+                edges += [(position, number, label, place.real, place.imag) for place in outermost]
+    packed = {name: array.tobytes() for name, array in points._asdict().items()}
+    yield pa.RecordBatch.from_pylist([{"block": block[0], "edges": edges, **packed}], schema)
 
 
 def _tally_blocks(
-    batches: Iterator[pa.RecordBatch], splits: Sequence[Split]
+    splits: Sequence[Split], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in (row for batch in batches for row in batch.to_pylist()):
-        places = np.frombuffer(block["places"], np.complex128)
         labels = np.frombuffer(block["labels"], np.int32)
-        folds = np.frombuffer(block["folds"], np.int16).reshape(-1, len(places))
+        points = _Points(
+            np.frombuffer(block["positions"], np.int32),
+            np.frombuffer(block["places"], np.complex128),
+            labels,
+            np.frombuffer(block["folds"], np.int16).reshape(-1, len(labels)),
+        )
         halos = defaultdict(lambda: defaultdict(list))
-        for point in block["halo"] or ():
-            halos[point["split"]][point["label"]].append(complex(point["step"], point["noise"]))
+        for position, number, label, step, noise in map(dict.values, block["halo"] or ()):
+            halos[position, number][label].append(complex(step, noise))
         rows = [
-            (block["position"], number, *tally)
-            for number, (repeat_no, fold) in enumerate(splits)
-            for tally in _tally_split(places, labels, folds[repeat_no] != fold, halos[number])
+            (position, number, *tally)
+            for position, feature in points.by_feature()
+            for number, split in enumerate(splits)
+            for tally in _tally(feature.places, feature.by_class(split), halos[position, number])
         ]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, _TALLY_TYPE))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-def _tally_split(
-    places: np.ndarray, labels: np.ndarray, trains: np.ndarray, halo: dict[int, list[complex]]
+def _tally(
+    places: np.ndarray, classes: dict[int, np.ndarray], halo: dict[int, list[complex]]
 ) -> Iterator[tuple]:
-    """Count a split's points in one block, around its own points and those of its halo."""
-    classes = _by_class(places, labels, trains)
-    lone = [label for label, own in classes.items() if len(own) + len(halo[label]) == 1]
-    counted = places[trains & ~np.isin(labels, lone)]
-    for label in classes.keys() | halo.keys():
-        own = classes.get(label, places[:0])
+    """Count one feature and split of a block, around its own points and those of its halo."""
+    nobody = np.zeros(len(places), bool)
+    classes = {label: classes.get(label, nobody) for label in classes.keys() | halo.keys()}
+    classes = {
+        label: members
+        for label, members in classes.items()
+        if np.count_nonzero(members) + len(halo[label]) > 1
+    }
+    everybody = reduce(np.logical_or, classes.values(), nobody)
+    for label, members in classes.items():
         outside = np.sort(np.array(halo[label], np.complex128))
-        before = int(np.searchsorted(outside, places[0], side="right"))
-        line = np.concatenate([outside[:before], own, outside[before:]])
-        if len(line) < 2:
-            continue
-        radii = _radii(line)
-        counts = np.searchsorted(counted, line + radii, side="left")
-        counts -= np.searchsorted(counted, line - radii, side="right")
-        counts = counts.clip(min=0)
-
-        # How deep in the block each point lies; the halo is below zero.
-        depth = np.arange(len(line)) - before
-        depth = np.minimum(depth, len(own) - 1 - depth)
-        for settled, tally in zip(*np.unique(counts[depth >= NEIGHBOURS], return_counts=True)):
-            yield label, None, None, settled, tally
-        for index in np.flatnonzero((depth >= -NEIGHBOURS) & (depth < NEIGHBOURS)):
-            yield label, line[index].real, line[index].imag, None, counts[index]
-
-
-def _radii(line: np.ndarray) -> np.ndarray:
-    """Each sorted point's distance to its k-th nearest: the tightest run of k + 1 that holds it."""
-    k = min(NEIGHBOURS, len(line) - 1)
-    runs = len(line) - k
-    radii = np.full(len(line), np.inf, np.complex128)
-    for offset in range(k + 1):
-        members = slice(offset, offset + runs)
-        reach = np.maximum(line[members] - line[:runs], line[k:] - line[members])
-        radii[members] = np.minimum(radii[members], reach)
-    return radii
+        start = int(np.searchsorted(outside, places[0]))
+        line = np.concatenate([outside[:start], places.compress(members), outside[start:]])
+        stop = start + len(line) - len(outside)
+
+        # Within its class, a point's neighbours are itself and the k - 1 nearest.
+        k = min(NEIGHBOURS, len(line) - 1)
+        counts = _others_in_radius(line, k, places.compress(everybody ^ members))
+        counts[start:stop] += k
+
+        tallies = np.bincount(counts[start:stop][NEIGHBOURS:-NEIGHBOURS])
+        for settled in np.flatnonzero(tallies).tolist():
+            yield label, None, None, settled, int(tallies[settled])
+        near = {end + shift for end in (start, stop) for shift in range(-NEIGHBOURS, NEIGHBOURS)}
+        for at in near:
+            if 0 <= at < len(line) and counts[at]:
+                yield label, line[at].real, line[at].imag, None, int(counts[at])
+
+
+def _others_in_radius(line: np.ndarray, k: int, others: np.ndarray) -> np.ndarray:
+    counts = []
+    for start in range(0, len(line), _STRIDE):
+        first, centres = max(0, start - k), line[start : start + _STRIDE]
+        radii = _radii(line[first : start + _STRIDE + k], k)[start - first :][: len(centres)]
+        low, high = centres - radii, centres + radii
+        nearby = others[slice(*np.searchsorted(others, [low[0], high[-1]]))]
+        counts.append(_count_below(nearby, high, False) - _count_below(nearby, low, True))
+    return np.maximum(np.concatenate(counts), 0)
+
+
+def _radii(line: np.ndarray, k: int) -> np.ndarray:
+    """Each sorted point's distance to its k-th nearest, of which any number may lie below it."""
+    below, above = {}, {}
+    for steps in range(1, k + 1):
+        gaps = np.full(len(line) + steps, np.inf, np.complex128)
+        np.subtract(line[steps:], line[:-steps], out=gaps[steps:-steps])
+        below[steps], above[steps] = gaps[:-steps], gaps[steps:]
+    mixed = [np.maximum(below[steps], above[k - steps]) for steps in range(1, k)]
+    return reduce(np.minimum, mixed, np.minimum(below[k], above[k]))
+
+
+def _count_below(points: np.ndarray, bounds: np.ndarray, inclusive: bool) -> np.ndarray:
+    """How many points lie below each bound. Both are sorted, and the shorter one is looked up."""
+    if len(bounds) <= len(points):
+        return np.searchsorted(points, bounds, side="right" if inclusive else "left")
+    passed_at = np.searchsorted(bounds, points, side="left" if inclusive else "right")
+    return np.bincount(passed_at, minlength=len(bounds) + 1).cumsum()[:-1]

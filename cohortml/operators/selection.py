@@ -51,10 +51,10 @@ def rank_vector(
         neighbour_counts(points, splits, seed)
         .groupBy("position", "split", "label")
         .agg(
-            F.sum("points").alias("size"),
+            F.expr("sum(points) as size"),
+            F.expr(f"greatest(1, least({NEIGHBOURS}, sum(points) - 1)) as k"),
             F.sum(F.col("points") * digamma("neighbours")).alias("crowding"),
         )
-        .withColumn("k", F.expr(f"greatest(1, least({NEIGHBOURS}, size - 1))"))
     )
     terms = F.col("size") * (digamma("k") - digamma("size")) - F.col("crowding")
     totals = classes.groupBy("position", "split").agg(

@@ -116,7 +116,7 @@ def metrics_by_comorbidity(
         table = training_features(cohort, out)
         labelled = label_with(table, _fit_and_write(table, [NAIVE_BAYES], out))
         metrics = measure(labelled, [NAIVE_BAYES], by=["comorbidity_code"]).drop("model")
-        return cohort.encoder.comorbidities().join(metrics, "comorbidity_code")
+        return cohort.encoder().comorbidities().join(metrics, "comorbidity_code")
 
 
 def external_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

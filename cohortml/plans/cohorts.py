@@ -19,7 +19,7 @@ from cohortml.operators.features import (
     usable,
 )
 from cohortml.plans.inputs import Cohort, Inputs, TableInputs, read_cohort
-from cohortml.runtime import checkpoint, concurrently
+from cohortml.runtime import checkpoint, concurrently, once
 from cohortml.schema import KEY, LABEL, SCORE, TRAIN
 from cohortml.sources.output import Output
 
@@ -38,35 +38,37 @@ class JointFeatures(NamedTuple):
 
 def training_features(cohort: Cohort, out: Output) -> DataFrame:
     """The labelled feature table of a cohort, with codes and moments of its own."""
-    encoder, scaler = concurrently(out.spark, lambda: cohort.encoder, lambda: cohort.scaler)
-    assembled = assemble(encoder.apply(cohort.info), scaler.apply(cohort.means), labelled=True)
-    return screen(assembled, out, "patients")
 
+    def unscaled() -> DataFrame:
+        attributes = cohort.encoder().apply(cohort.info)
+        return screen(assemble(attributes, cohort.means(), labelled=True), out, "patients")
 
-def joint_features(training: Cohort, scoring: Cohort, roster: DataFrame, out: Output) -> JointFeatures:
+    table, scaler = concurrently(out.spark, unscaled, cohort.scaler)
+    return scaler.apply(table)
+
+
+def joint_features(
+    training: Cohort, scoring: Cohort, roster: DataFrame, out: Output
+) -> JointFeatures:
     """Prepare both cohorts with one dictionary, and with the moments of the training cohort.
 
     The dictionary covers the training patients and those on the roster, and nobody else.
     """
+    listed = once(lambda: checkpoint(listed_on(scoring.info, roster)))
+    encoder = once(lambda: AttributeEncoder.fit(stack(training.info, listed())))
 
-    def fit_encoder() -> tuple[DataFrame, AttributeEncoder]:
-        listed = checkpoint(listed_on(scoring.info, roster))
-        return listed, AttributeEncoder.fit(stack(training.info, listed))
-
-    (listed, encoder), scaler, scoring_means = concurrently(
-        out.spark, fit_encoder, lambda: training.scaler, lambda: scoring.means
-    )
-
-    def prepare(info: DataFrame, means: DataFrame, origin: str) -> DataFrame:
-        assembled = assemble(encoder.apply(info), scaler.apply(means), labelled=origin == TRAIN)
+    def unscaled(cohort: Cohort, info: DataFrame, origin: str) -> DataFrame:
+        assembled = assemble(encoder().apply(info), cohort.means(), labelled=origin == TRAIN)
         return screen(assembled, out, f"{origin}_patients")
 
-    train, score = concurrently(
+    train, score, scaler, _ = concurrently(
         out.spark,
-        lambda: prepare(training.info, training.means, TRAIN),
-        lambda: prepare(listed, scoring_means, SCORE),
+        lambda: unscaled(training, training.info, TRAIN),
+        lambda: unscaled(scoring, listed(), SCORE),
+        training.scaler,
+        scoring.means,
     )
-    return JointFeatures(train, score, roster)
+    return JointFeatures(scaler.apply(train), scaler.apply(score), roster)
 
 
 def load_joint_features(inputs: Inputs, out: Output) -> JointFeatures:

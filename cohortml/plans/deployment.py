@@ -20,10 +20,10 @@ def train_and_save(spark: SparkSession, data_dir: str, model_folder: str) -> Non
         encoder, scaler = concurrently(
             spark,
             lambda: AttributeEncoder.from_dictionaries(Dictionaries.fit(cohort.info, TEXTS)),
-            lambda: cohort.scaler,
+            cohort.scaler,
         )
-        assembled = assemble(encoder.apply(cohort.info), scaler.apply(cohort.means), labelled=True)
-        models = fit_on_all_rows(screen(assembled, out, "patients"), [NAIVE_BAYES])
+        assembled = assemble(encoder.apply(cohort.info), cohort.means(), labelled=True)
+        models = fit_on_all_rows(scaler.apply(screen(assembled, out, "patients")), [NAIVE_BAYES])
         SavedModel(encoder, scaler, models[NAIVE_BAYES]).save(spark, model_folder)
 
 
@@ -34,7 +34,7 @@ def score_with_saved(
     with Output(spark, output, "score_with_saved") as out:
         cohort = read_cohort(spark, data_dir, SCORE)
         model, means = concurrently(
-            spark, lambda: SavedModel.load(spark, model_folder), lambda: cohort.means
+            spark, lambda: SavedModel.load(spark, model_folder), cohort.means
         )
         features = screen(model.prepare(cohort.info, means), out, f"{SCORE}_patients")
         return out.write("predictions", model.score(features))

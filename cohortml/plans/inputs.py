@@ -1,7 +1,6 @@
 """Where a job's cohorts and roster come from: Parquet tables or delivered files."""
 
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from cohortml.operators.encoding import AttributeEncoder
 from cohortml.operators.readings import mean_readings
 from cohortml.operators.scaling import Scaler
 from cohortml.operators.versions import latest_attributes
-from cohortml.runtime import checkpoint
+from cohortml.runtime import checkpoint, once
 from cohortml.schema import ATTRIBUTES, KEY, LABEL, VITALS
 from cohortml.sources import rosters, workbooks
 from cohortml.sources.output import Output
@@ -26,25 +25,20 @@ def check_mode(mode: int) -> None:
         raise ValueError(f"mode must be {VALIDATE_MODE} to validate or {SCORE_MODE} to score")
 
 
-@dataclass
 class Cohort:
-    """Patients' attributes and readings. A job reads the readings once, however it uses them."""
-
-    info: DataFrame
-    readings: DataFrame
-
-    @cached_property
-    def encoder(self) -> AttributeEncoder:
-        return AttributeEncoder.fit(self.info)
-
-    @cached_property
-    def means(self) -> DataFrame:
-        return checkpoint(mean_readings(self.readings).drop("readings"))
-
-    @cached_property
-    def scaler(self) -> Scaler:
-        """Moments of the patients' mean vitals, so that every patient weighs the same."""
-        return Scaler.fit(self.means, VITALS)
+    """Patients' attributes and readings, and what is fitted on them.
+
+    ``encoder``, ``means`` and ``scaler`` are computed when first called, so a job reads the
+    readings once however it uses them. The scaler is fitted on the means, so that every patient
+    weighs the same.
+    """
+
+    def __init__(self, info: DataFrame, readings: DataFrame):
+        self.info = info
+        self.readings = readings
+        self.encoder = once(lambda: AttributeEncoder.fit(info))
+        self.means = once(lambda: checkpoint(mean_readings(readings).drop("readings")))
+        self.scaler = once(lambda: Scaler.fit(self.means(), VITALS))
 
 
 def read_cohort(spark: SparkSession, data_dir: str, kind: str) -> Cohort:

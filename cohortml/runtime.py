@@ -10,19 +10,24 @@ from threading import Lock
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# None of these changes a result. The jobs run many short, similar stages, and the last three spare
+# them from compiling the same code again and from tracing where each column was made.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str = "cohortml") -> SparkSession:
     """Start a session; the master and resources are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,6 +71,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(dict(zip(struct.names, map(list, columns)))), struct)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a declared schema, for task functions that build batches from rows."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def once(compute: Callable) -> Callable:
     """Defer ``compute`` to its first use and keep the result, even if threads ask together."""
     remembered, lock = cache(compute), Lock()

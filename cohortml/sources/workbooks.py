@@ -10,10 +10,8 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from cohortml.runtime import spread
+from cohortml.runtime import arrow_schema, spread
 from cohortml.schema import KEY, LABEL, SCORE, TEXTS, TRAIN, VITALS
 from cohortml.sources.xlsx import read_sheets
 
@@ -49,27 +47,27 @@ def read_workbook_folders(spark: SparkSession, training: str, scoring: str | Non
 
 
 def as_workbooks(files: DataFrame, kind: Column) -> DataFrame:
-    """Name the columns of a binary file scan. A file was received when it was last modified."""
+    """Name the columns of a binary file scan. The time of receipt is the file's time, in UTC."""
+    since_epoch = "unix_micros(modificationTime) * interval 1 microsecond"
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         kind.alias("kind"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.expr(f"timestamp_ntz '1970-01-01' + {since_epoch} as received_at"),
         "content",
     )
 
 
 def unpack(workbooks: DataFrame) -> DataFrame:
     """Open every workbook. A file that cannot be used gets a status and never fails the job."""
-    schema = StructType.fromDDL(_UNPACKED_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
+    schema = arrow_schema(_UNPACKED_SCHEMA)
 
     def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for file in batch.to_pylist() for row in _unpack(**file))
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+            yield pa.RecordBatch.from_pylist(chunk, schema)
 
     files = workbooks.select("file_name", "kind", "received_at", "content")
-    return spread(files).mapInArrow(unpack_files, schema)
+    return spread(files).mapInArrow(unpack_files, _UNPACKED_SCHEMA)
 
 
 def file_report(unpacked: DataFrame) -> DataFrame:
