@@ -13,10 +13,10 @@ from cohortml import plans
 from cohortml.models.descent import Descent
 from cohortml.models.saved import SavedModel
 from cohortml.operators.folds import FoldPlan
-from cohortml.plans import comparison, deployment, logistic_validation
+from cohortml.plans import classifier_workflow, deployment, logistic_workflow
 from cohortml.plans.inputs import SCORE_MODE, VALIDATE_MODE, FileInputs, Inputs, TableInputs
 from cohortml.plans.preparation import prepare_readings
-from cohortml.runtime import build_session
+from cohortml.runtime import build_session, session_settings, small_file_settings
 from cohortml.sources.output import Output
 from cohortml.sources.tables import read_table
 from cohortml.streaming.batches import read_table_stream
@@ -49,7 +49,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.verbosity:
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger("cohortml").setLevel(logging.INFO)
-    result = options.run(build_session(f"cohortml {options.command}"), options)
+    spark = build_session(f"cohortml {options.command}")
+    with session_settings(spark, small_file_settings(spark)):
+        result = options.run(spark, options)
     if result is not None:
         result.show(_PREVIEW_ROWS, truncate=False)
 
@@ -77,10 +79,11 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    _add_workflow_options(command("classifiers", _classifiers), comparison.SCORING_FEATURES)
+    classifiers = command("classifiers", _classifiers)
+    _add_workflow_options(classifiers, classifier_workflow.SCORING_FEATURES)
 
     logistic = command("logistic", _logistic)
-    _add_workflow_options(logistic, logistic_validation.SCORING_FEATURES)
+    _add_workflow_options(logistic, logistic_workflow.SCORING_FEATURES)
     logistic.add_argument("-l", "--learning-rate", type=float, default=Descent.learning_rate)
     logistic.add_argument("-r", "--regularization", type=int, default=Descent.regularization)
     logistic.add_argument("-p", "--penalty", type=float, default=Descent.penalty)
@@ -112,8 +115,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_workflow_options(parser: argparse.ArgumentParser, features: int) -> None:
-    modes = (VALIDATE_MODE, SCORE_MODE)
-    parser.add_argument("-m", "--mode", type=int, choices=modes, default=0, help="1 scores the roster")
+    parser.add_argument(
+        "-m",
+        "--mode",
+        type=int,
+        choices=(VALIDATE_MODE, SCORE_MODE),
+        default=VALIDATE_MODE,
+        help="0 cross-validates, 1 scores the roster",
+    )
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder of input tables")
     source.add_argument("--training-workbooks", help="folder of .xlsx files with labels")
@@ -149,7 +158,7 @@ def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
 
 def _classifiers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compare the classifiers by cross-validation, or label the roster with naive Bayes."""
-    return comparison.run_classifiers(
+    return classifier_workflow.run_classifiers(
         _inputs(spark, options), options.mode, options.output, options.plan, options.k
     )
 
@@ -158,7 +167,7 @@ def _logistic(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Cross-validate logistic regression, or score the roster with it."""
     settings = (options.descent, options.plan, options.k)
     inputs = _inputs(spark, options)
-    return logistic_validation.run_logistic(inputs, options.mode, options.output, *settings)
+    return logistic_workflow.run_logistic(inputs, options.mode, options.output, *settings)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -172,11 +172,11 @@ def _updates(problems: LinearFits, descents: Sequence[Descent]) -> Iterator[Upda
     rate, growth = np.array([(each.learning_rate, each.growth) for each in descents]).T[..., None]
     numbers = np.arange(len(descents))
     weights = np.zeros((len(descents), problems.width))
-    sums = problems.evaluate(log_loss, numbers, weights)
+    sums = problems.evaluate(log_loss, numbers, weights, with_hessian=False)
     while True:
         step = rate * (sums.gradient - growth * weights) / problems.row_counts[:, None]
         weights = weights - step
-        sums = problems.evaluate(log_loss, numbers, weights)
+        sums = problems.evaluate(log_loss, numbers, weights, with_hessian=False)
         yield Update(weights, np.linalg.norm(step, axis=1), sums.values[:, 0] / problems.row_counts)
 
 
@@ -223,4 +223,5 @@ def _refine(
     allowed = accuracy * np.abs(result.ends).max(axis=1, initial=1)
     settled = (error <= allowed) & (passes > _COARSE_PASSES)
     settled |= result.damped & (passes + 1 == _MAX_DAMPED_PASSES)
-    return [_Path(passes + 1, *path) for path in zip(*[each.tolist() for each in (*result, settled)])]
+    fields = [array.tolist() for array in (*result, settled)]
+    return [_Path(passes + 1, *path) for path in zip(*fields)]

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import repeat
 from typing import ClassVar, NamedTuple
 
@@ -35,8 +34,9 @@ class LinearModel:
     scales: tuple[float, ...]
 
     def rows(self) -> list[tuple]:
-        terms = zip((INTERCEPT, *self.features), self.weights, (0.0, *self.means), (1.0, *self.scales))
-        return [(position, *term) for position, term in enumerate(terms)]
+        intercept = (INTERCEPT, self.weights[0], 0.0, 1.0)
+        slopes = zip(self.features, self.weights[1:], self.means, self.scales)
+        return [(position, *term) for position, term in enumerate([intercept, *slopes])]
 
     def parameters(self, columns: Sequence[str]) -> list[float]:
         slopes = np.divide(self.weights[1:], self.scales)
@@ -86,7 +86,8 @@ class LinearFits:
                     self.scales[number, place] = moments.scale
 
         # Tasks centre the features once for all fits; a basis maps a fit's weights to theirs.
-        self._centre = np.array([0, *[each.overall.mean for each in profiles[fits[0].split].values()]])
+        any_split = profiles[fits[0].split]
+        self._centre = np.array([0, *[profile.overall.mean for profile in any_split.values()]])
         self._bases = np.eye(self.width) * (used / self.scales)[:, None]
         self._bases[:, 0] += (self._centre - self.means) * used / self.scales
         self._splits = np.array([fit.split for fit in fits])
@@ -112,31 +113,37 @@ class LinearFits:
         return (self.fits[number].features, *[tuple(array.tolist()) for array in arrays])
 
     def evaluate(
-        self, loss: Loss, numbers: np.ndarray, weights: np.ndarray, settings: np.ndarray | float = 0
+        self,
+        loss: Loss,
+        numbers: np.ndarray,
+        weights: np.ndarray,
+        settings: np.ndarray | float = 0,
+        with_hessian: bool = True,
     ) -> Sums:
         """Sum ``loss`` in one pass. ``weights[i]`` is one vector or several for fit ``numbers[i]``.
 
-        ``settings`` gives the loss one number for each of these fits.
+        ``settings`` gives the loss one number for each of these fits. Without ``with_hessian``
+        the pass is cheaper, and the Hessians are left at zero.
         """
         bases = self._bases[numbers][:, None]
-        trials = (bases @ weights.reshape(len(numbers), -1, self.width, 1))[..., 0]
+        trials = np.matvec(bases, weights.reshape(len(numbers), -1, self.width))
         per_fit = trials.shape[1]
-        task = partial(
-            _sum_block,
+        rows, columns = np.triu_indices(self.width if with_hessian else 0)
+        task = _LossPass(
             loss,
-            self._centre[1:],
-            trials.reshape(-1, self.width),
-            self._splits[numbers].repeat(per_fit, axis=0),
-            np.broadcast_to(settings, len(numbers)).repeat(per_fit),
+            centre=self._centre[1:],
+            trials=trials.reshape(-1, self.width),
+            splits=self._splits[numbers].repeat(per_fit, axis=0),
+            settings=np.broadcast_to(settings, len(numbers)).repeat(per_fit),
+            pairs=(rows, columns),
         )
-        sums = self.training.summarize(task).reshape(len(numbers), per_fit, -1)
+        sums = self.training.summarize(task.sum_block).reshape(len(numbers), per_fit, -1)
 
-        upper = np.triu_indices(self.width)
-        gradient, packed, values = np.split(sums, [self.width, self.width + len(upper[0])], axis=-1)
-        hessian = np.empty((*trials.shape, self.width))
-        hessian[..., upper[0], upper[1]] = hessian[..., upper[1], upper[0]] = packed
+        gradient, triangle, values = np.split(sums, [self.width, self.width + len(rows)], axis=-1)
+        hessian = np.zeros((*trials.shape, self.width))
+        hessian[..., rows, columns] = hessian[..., columns, rows] = triangle
         return Sums(
-            (gradient[..., None, :] @ bases).reshape(weights.shape),
+            np.matvec(bases.mT, gradient).reshape(weights.shape),
             (bases.mT @ hessian @ bases).reshape(*weights.shape, self.width),
             values.reshape(*weights.shape[:-1], values.shape[-1]),
         )
@@ -149,36 +156,35 @@ def inverse(matrices: np.ndarray) -> np.ndarray:
     return np.linalg.inv(matrices / outer + 1e-13 * np.eye(scale.shape[-1])) / outer
 
 
-def _sum_block(
-    loss: Loss,
-    centre: np.ndarray,
-    trials: np.ndarray,
-    splits: np.ndarray,
-    settings: np.ndarray,
-    block: Block,
-) -> np.ndarray:
-    """Per trial: the gradient, the upper triangle of the Hessian, and the loss's values."""
-    first, second = np.triu_indices(trials.shape[1])
-    total = 0
-    for rows in _tiles(len(block.labels), _TILE_ROWS):
-        signs = 2.0 * block.labels[rows] - 1
-        design = np.vstack([signs, (block.values[:, rows] - centre[:, None]) * signs])
-        products = np.ascontiguousarray((design[first] * design[second]).T)
+class _LossPass(NamedTuple):
+    """What a task needs: weight vectors, each with its split and setting, and Hessian entries."""
+
+    loss: Loss
+    centre: np.ndarray
+    trials: np.ndarray
+    splits: np.ndarray
+    settings: np.ndarray
+    pairs: tuple[np.ndarray, np.ndarray]
+
+    def sum_block(self, block: Block) -> np.ndarray:
+        """Per trial: the gradient, the Hessian's entries at ``pairs``, and the loss's values."""
+        tiles = _tiles(len(block.labels), _TILE_ROWS)
+        return sum(self._sum_rows(Block(*[array[..., at] for array in block])) for at in tiles)
+
+    def _sum_rows(self, block: Block) -> np.ndarray:
+        signs = 2.0 * block.labels - 1
+        design = np.vstack([signs, (block.values - self.centre[:, None]) * signs])
+        products = np.ascontiguousarray((design[self.pairs[0]] * design[self.pairs[1]]).T)
         sums = []
-        for tile in _tiles(len(trials), _TILE_TRIALS):
-            trains = (block.folds[splits[tile, 0], rows] != splits[tile, 1:]).astype(float)
-            slope, curvature, *values = loss(trials[tile] @ design, settings[tile, None])
-            sums.append(
-                np.column_stack(
-                    [
-                        (slope * trains) @ design.T,
-                        (curvature * trains) @ products,
-                        *[np.vecdot(value, trains) for value in values],
-                    ]
-                )
-            )
-        total += np.vstack(sums)
-    return total.ravel()
+        for tile in _tiles(len(self.trials), _TILE_TRIALS):
+            repeat_nos, held_out = self.splits[tile].T
+            trains = (block.folds[repeat_nos] != held_out[:, None]).astype(float)
+            margins = self.trials[tile] @ design
+            slope, curvature, *values = self.loss(margins, self.settings[tile, None])
+            gradient, hessian = (slope * trains) @ design.T, (curvature * trains) @ products
+            totals = [np.vecdot(value, trains) for value in values]
+            sums.append(np.column_stack([gradient, hessian, *totals]))
+        return np.concatenate(sums, axis=None)
 
 
 def _tiles(length: int, size: int) -> list[slice]:

@@ -64,7 +64,8 @@ class Sweep:
         return ("repeat_no", "fold", self.setting)
 
     def selection_table(self, spark: SparkSession) -> DataFrame:
-        return self._table(spark, [[(",".join(fit.features),)] for fit in self.fits], "features string")
+        rows_per_fit = [[(",".join(fit.features),)] for fit in self.fits]
+        return self._table(spark, rows_per_fit, "features string")
 
     def model_table(self, spark: SparkSession, models: Sequence[Model]) -> DataFrame:
         return self._table(spark, [model.rows() for model in models], models[0].SCHEMA)

@@ -87,7 +87,8 @@ def find_cuts(
         # Newest first, which keeps the list short.
         waiting, ranges = waiting[:-RANGES_PER_PASS], waiting[-RANGES_PER_PASS:]
         shape = (len(ranges), min(max(BINS_PER_PASS // len(ranges), _FEWEST_BINS), _MOST_BINS))
-        bins = _Bins(ranges, training.summarize(partial(_histograms, _layout(ranges), shape), _merge))
+        summary = training.summarize(partial(_histograms, _layout(ranges), shape), _merge)
+        bins = _Bins(ranges, summary)
         for node, cut in bins.leading_cuts():
             cuts[node][cut.feature] = best_of([cut, cuts[node].get(cut.feature)])
         needed = {node: _gains_to_beat(node, subsets[node], cuts[node], tolerance) for node in cuts}

@@ -27,6 +27,7 @@ from cohortml.schema import CLASSES, FEATURES, LABEL
 FAN_IN = 32
 
 _BATCHES_PER_BLOCK = 8
+_BLOCK_SCHEMA = "values binary, labels binary, folds binary"
 _SUMMARY_SCHEMA = StructType().add("summary", BinaryType())
 
 
@@ -140,10 +141,7 @@ class TrainingSet:
         return reduce(merge, _summaries(partials.toArrow().to_batches()))
 
     def _summarize_folds(self) -> dict[int, list[tuple]]:
-        summaries = [
-            F.struct(moments_of(name), F.expr(f"min(double(`{name}`))"), F.expr(f"max(double(`{name}`))"))
-            for name in self.features
-        ]
+        summaries = [F.struct(moments_of(name), F.min(name), F.max(name)) for name in self.features]
         groups = per_repeat(self.rows).groupBy("repeat_no", "fold", LABEL).agg(*summaries)
         by_repeat = defaultdict(list)
         for repeat_no, fold, label, *summary in sorted(groups.collect()):
@@ -153,7 +151,7 @@ class TrainingSet:
     def _pack_rows(self) -> tuple[DataFrame, int]:
         values = [f"double(`{name}`)" for name in self.features]
         rows = spread(self.rows.selectExpr(LABEL, "folds", *values))
-        self._blocks = rows.mapInArrow(_pack, "values binary, labels binary, folds binary").persist()
+        self._blocks = rows.mapInArrow(_pack, _BLOCK_SCHEMA).persist()
         return self._blocks, self._blocks.rdd.getNumPartitions()
 
 

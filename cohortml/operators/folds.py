@@ -91,6 +91,16 @@ def fold_assignment(folded: DataFrame) -> DataFrame:
     return per_repeat(folded).select(KEY, "repeat_no", "fold", LABEL)
 
 
+def training_sizes(folded: DataFrame, plan: FoldPlan) -> DataFrame:
+    """The number of ``train_rows`` in each split."""
+    counts = per_repeat(folded).groupBy("repeat_no", F.col("fold").alias("source")).count()
+    return (
+        counts.selectExpr("*", f"explode(sequence(0, {plan.folds - 1})) as fold")
+        .groupBy("repeat_no", "fold")
+        .agg(F.expr("sum(if(source = fold, 0, count)) as train_rows"))
+    )
+
+
 def _shuffle_classes(rows: DataFrame, plan: FoldPlan, key: str, label: str) -> DataFrame:
     """Rank each class by a hash of the key, without sending a whole class to one task.
 
@@ -101,7 +111,7 @@ def _shuffle_classes(rows: DataFrame, plan: FoldPlan, key: str, label: str) -> D
     spark = rows.sparkSession
     parts = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
     draw = f"shiftrightunsigned(xxhash64({_salt(plan, 'shuffle')}, `{key}`), 24)"
-    drawn = rows.selectExpr("*", f"{draw} as _draw", f"int(shiftright({draw} * {parts}, 40)) as _part")
+    drawn = rows.selectExpr("*", f"{draw} as _draw", f"int(({draw} * {parts}) >> 40) as _part")
 
     sizes, starts = Counter(), []
     for value, part, size in sorted(drawn.groupBy(label, "_part").count().collect()):
@@ -110,7 +120,8 @@ def _shuffle_classes(rows: DataFrame, plan: FoldPlan, key: str, label: str) -> D
     layout = small_table(
         spark,
         [(*start, sizes[start[0]] // plan.folds) for start in starts],
-        f"`{label}` int, _part int, _start long not null, _turn long not null, _lines long not null",
+        f"`{label}` int, _part int, "
+        "_start bigint not null, _turn bigint not null, _lines bigint not null",
     )
     in_part = f"row_number() over (partition by _part, `{label}` order by _draw, `{key}`)"
     return (

@@ -13,6 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import permutations
 from typing import NamedTuple
 
 import numpy as np
@@ -58,18 +59,25 @@ class _Points(NamedTuple):
     labels: np.ndarray
     folds: np.ndarray
 
-    def by_feature(self) -> Iterator[tuple[int, "_Points"]]:
-        for position, start, size in zip(*np.unique(self.positions, True, return_counts=True)):
-            yield int(position), _Points(*[array[..., start : start + size] for array in self])
+    def groups(self, splits: Sequence[Split]) -> Iterator[tuple[int, int, dict[int, np.ndarray]]]:
+        """Per feature position and split number, the indexes of each class's training points."""
+        for position, of_feature in _indexes_by_value(self.positions).items():
+            by_label = _indexes_by_value(self.labels[of_feature])
+            members = {label: of_feature[at] for label, at in by_label.items()}
+            folds = {label: self.folds.take(at, axis=1) for label, at in members.items()}
+            for number, (repeat_no, fold) in enumerate(splits):
+                training = {
+                    label: at.compress(folds[label][repeat_no] != fold)
+                    for label, at in members.items()
+                }
+                yield position, number, training
 
-    def by_class(self, split: Split) -> dict[int, np.ndarray]:
-        """For each class, which points belong to it and train in the split."""
-        classes, left = {}, self.folds[split.repeat_no] != split.fold
-        while left.any():
-            label = int(self.labels[left.argmax()])
-            classes[label] = left & (self.labels == label)
-            left = left ^ classes[label]
-        return classes
+
+class _Halo(NamedTuple):
+    """The nearest places of one class in the blocks on either side."""
+
+    before: list[complex]
+    after: list[complex]
 
 
 def neighbour_counts(points: DataFrame, splits: Sequence[Split], seed: int) -> DataFrame:
@@ -84,7 +92,7 @@ def neighbour_counts(points: DataFrame, splits: Sequence[Split], seed: int) -> D
         _halo_points(blocks)
         .repartitionById(count, "block")
         .groupBy("block")
-        .agg(F.expr("collect_list(struct(position, split, label, step, noise)) as halo"))
+        .agg(F.expr("collect_list(struct(sender, position, split, label, step, noise)) as halo"))
     )
     tallies = (
         blocks.drop("edges")
@@ -167,12 +175,10 @@ def _pack_block(
     points = _Points(*[array.take(order, axis=-1) for array in unsorted])
 
     edges = []
-    for position, feature in points.by_feature():
-        for number, split in enumerate(splits):
-            for label, members in feature.by_class(split).items():
-                at = np.flatnonzero(members)
-                outermost = feature.places[np.union1d(at[:_HALO], at[-_HALO:])].tolist()
-                edges += [(position, number, label, place.real, place.imag) for place in outermost]
+    for position, number, classes in points.groups(splits):
+        for label, at in classes.items():
+            outermost = points.places[np.union1d(at[:_HALO], at[-_HALO:])].tolist()
+            edges += [(position, number, label, place.real, place.imag) for place in outermost]
     packed = {name: array.tobytes() for name, array in points._asdict().items()}
     yield pa.RecordBatch.from_pylist([{"block": block[0], "edges": edges, **packed}], schema)
 
@@ -188,61 +194,75 @@ def _tally_blocks(
             labels,
             np.frombuffer(block["folds"], np.int16).reshape(-1, len(labels)),
         )
-        halos = defaultdict(lambda: defaultdict(list))
-        for position, number, label, step, noise in map(dict.values, block["halo"] or ()):
-            halos[position, number][label].append(complex(step, noise))
+        halos = defaultdict(lambda: defaultdict(lambda: _Halo([], [])))
+        for point in block["halo"] or ():
+            halo = halos[point["position"], point["split"]][point["label"]]
+            side = halo.before if point["sender"] < block["block"] else halo.after
+            side.append(complex(point["step"], point["noise"]))
         rows = [
             (position, number, *tally)
-            for position, feature in points.by_feature()
-            for number, split in enumerate(splits)
-            for tally in _tally(feature.places, feature.by_class(split), halos[position, number])
+            for position, number, classes in points.groups(splits)
+            for tally in _tally(points.places, classes, halos[position, number])
         ]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
 def _tally(
-    places: np.ndarray, classes: dict[int, np.ndarray], halo: dict[int, list[complex]]
+    places: np.ndarray, classes: dict[int, np.ndarray], halo: dict[int, _Halo]
 ) -> Iterator[tuple]:
     """Count one feature and split of a block, around its own points and those of its halo."""
-    nobody = np.zeros(len(places), bool)
-    classes = {label: classes.get(label, nobody) for label in classes.keys() | halo.keys()}
-    classes = {
-        label: members
-        for label, members in classes.items()
-        if np.count_nonzero(members) + len(halo[label]) > 1
-    }
-    everybody = reduce(np.logical_or, classes.values(), nobody)
-    for label, members in classes.items():
-        outside = np.sort(np.array(halo[label], np.complex128))
-        start = int(np.searchsorted(outside, places[0]))
-        line = np.concatenate([outside[:start], places.compress(members), outside[start:]])
-        stop = start + len(line) - len(outside)
-
+    owns, lines = {}, {}
+    for label in classes.keys() | halo.keys():
+        own = places.take(classes.get(label, []))
+        line = np.concatenate([np.sort(halo[label].before), own, np.sort(halo[label].after)])
+        if len(line) > 1:
+            owns[label], lines[label] = own, line
+
+    for label, counts in _strangers(owns, lines):
+        start = len(halo[label].before)
+        stop = start + len(owns[label])
         # Within its class, a point's neighbours are itself and the k - 1 nearest.
-        k = min(NEIGHBOURS, len(line) - 1)
-        counts = _others_in_radius(line, k, places.compress(everybody ^ members))
-        counts[start:stop] += k
+        counts[start:stop] += _k(lines[label])
 
         tallies = np.bincount(counts[start:stop][NEIGHBOURS:-NEIGHBOURS])
         for settled in np.flatnonzero(tallies).tolist():
             yield label, None, None, settled, int(tallies[settled])
         near = {end + shift for end in (start, stop) for shift in range(-NEIGHBOURS, NEIGHBOURS)}
         for at in near:
-            if 0 <= at < len(line) and counts[at]:
-                yield label, line[at].real, line[at].imag, None, int(counts[at])
-
-
-def _others_in_radius(line: np.ndarray, k: int, others: np.ndarray) -> np.ndarray:
-    counts = []
+            if 0 <= at < len(counts) and counts[at]:
+                yield label, lines[label][at].real, lines[label][at].imag, None, int(counts[at])
+
+
+def _strangers(
+    owns: dict[int, np.ndarray], lines: dict[int, np.ndarray]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Per class, how many of the block's points of other classes lie in each radius of its line."""
+    if len(lines) == 2:
+        for label, other in permutations(lines):
+            yield label, _count_inside(lines[label], owns[other])
+    elif lines:
+        everybody = np.sort(np.concatenate(list(owns.values())))
+        for label, line in lines.items():
+            yield label, _count_inside(line, everybody) - _count_inside(line, owns[label])
+
+
+def _count_inside(line: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """How many ``points`` lie strictly inside the radius of each point of a class's line."""
+    k, counts = _k(line), []
     for start in range(0, len(line), _STRIDE):
         first, centres = max(0, start - k), line[start : start + _STRIDE]
         radii = _radii(line[first : start + _STRIDE + k], k)[start - first :][: len(centres)]
         low, high = centres - radii, centres + radii
-        nearby = others[slice(*np.searchsorted(others, [low[0], high[-1]]))]
-        counts.append(_count_below(nearby, high, False) - _count_below(nearby, low, True))
+        nearby = points[slice(*np.searchsorted(points, [low[0], high[-1]]))]
+        below_high = _count_below(nearby, high, inclusive=False)
+        counts.append(below_high - _count_below(nearby, low, inclusive=True))
     return np.maximum(np.concatenate(counts), 0)
 
 
+def _k(line: np.ndarray) -> int:
+    return min(NEIGHBOURS, len(line) - 1)
+
+
 def _radii(line: np.ndarray, k: int) -> np.ndarray:
     """Each sorted point's distance to its k-th nearest, of which any number may lie below it."""
     below, above = {}, {}
@@ -260,3 +280,9 @@ def _count_below(points: np.ndarray, bounds: np.ndarray, inclusive: bool) -> np.
         return np.searchsorted(points, bounds, side="right" if inclusive else "left")
     passed_at = np.searchsorted(bounds, points, side="left" if inclusive else "right")
     return np.bincount(passed_at, minlength=len(bounds) + 1).cumsum()[:-1]
+
+
+def _indexes_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(values, kind="stable")
+    starts = np.flatnonzero(np.diff(values[order])) + 1
+    return {int(values[at[0]]): at for at in np.split(order, starts)}

@@ -21,7 +21,7 @@ def column_health(table: DataFrame) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.count("*").alias("total_rows"),
             F.count_if(_usable_value(name, data_type).isNull()).alias("missing"),
-            F.expr(f"count_if({name} not in {CLASSES})" if name == LABEL else "0L").alias("invalid"),
+            F.count_if(_is_invalid(name)).alias("invalid"),
         )
         for name, data_type in table.dtypes
     ]
@@ -78,6 +78,10 @@ def quantile_edges(
     return small_table(table.sparkSession, rows, schema)
 
 
+def _is_invalid(name: str) -> Column:
+    return ~F.col(name).isin(*CLASSES) if name == LABEL else F.lit(False)
+
+
 def _usable_value(name: str, data_type: str) -> Column:
     if data_type in ("double", "float"):
         return finite(name)

@@ -193,6 +193,7 @@ def _label_roster(joint: JointFeatures, name: str, k: int, out: Output) -> tuple
 
 def _naive_bayes_results(training: TrainingSet, sweep: Sweep) -> DataFrame:
     models = {NAIVE_BAYES: fit_naive_bayes(training, sweep.fits)}
-    metrics = measure(sweep.label_held_out(spread(training.rows), models), [NAIVE_BAYES], sweep.keys)
+    labelled = sweep.label_held_out(spread(training.rows), models)
+    metrics = measure(labelled, [NAIVE_BAYES], sweep.keys)
     selections = F.broadcast(sweep.selection_table(training.rows.sparkSession))
     return selections.join(metrics.drop("model"), list(sweep.keys))

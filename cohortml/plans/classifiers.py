@@ -27,7 +27,7 @@ from cohortml.plans.cohorts import (
     training_features,
 )
 from cohortml.plans.inputs import FileInputs, read_cohort
-from cohortml.plans.validation import with_folds_of
+from cohortml.plans.splits import with_folds_of
 from cohortml.schema import CLASSES, FEATURES, KEY, LABEL, TRAIN
 from cohortml.sources.output import Output
 
@@ -41,7 +41,7 @@ def naive_bayes_fit(spark: SparkSession, data_dir: str, output: str | None = Non
 def linear_svm_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and write the linear soft-margin support vector machine with C = 1."""
     with Output(spark, output, "linear_svm_fit") as out:
-        return _fitted_table(SVM, data_dir, out).select("position", "feature", "weight", "objective")
+        return _fitted_table(SVM, data_dir, out).drop("mean", "scale")
 
 
 def decision_tree_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,11 @@
 """Naive Bayes, the tree and their metrics, stated in DuckDB's SQL as an independent check."""
 
-from cohortml.plans.preparation_sql import DICTIONARIES, FEATURE_TABLE, JOINT_FEATURE_TABLE, for_each
+from cohortml.plans.preparation_sql import (
+    DICTIONARIES,
+    FEATURE_TABLE,
+    JOINT_FEATURE_TABLE,
+    for_each,
+)
 from cohortml.schema import FEATURES
 
 _VECTOR = f"[{for_each(FEATURES, '{name}::DOUBLE')}]"
@@ -19,7 +24,8 @@ def naive_bayes_labels(training: str, rows: str) -> str:
     return f"""
 WITH scored AS ({rows}), class_scores AS (
     SELECT patient_no, model.target,
-        ln(any_value(prior)) - sum(ln(2 * pi() * variance) + (value - mean) ^ 2 / variance) / 2 AS score
+        ln(any_value(prior))
+        - sum(ln(2 * pi() * variance) + (value - mean) ^ 2 / variance) / 2 AS score
     FROM ({one_row_per_feature("SELECT DISTINCT * FROM scored")})
     JOIN ({_naive_bayes(training)}) model USING (feature) GROUP BY ALL
 )

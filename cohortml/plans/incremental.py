@@ -1,4 +1,4 @@
-"""Jobs that merge deliveries into stored tables. Rerun on the same output, they go on from there."""
+"""Jobs that merge deliveries into stored tables. A rerun on the same output resumes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +35,7 @@ def patient_means_merge(spark: SparkSession, data_dir: str, output: str | None =
     """Merge the training readings into stored means, one quarter of arrival at a time."""
     readings = read_table(spark, data_dir, "train_tpr")
     totals = PatientTotals(spark, output or run_folder(spark, "patient_means_merge"))
-    for quarter in range(1, 5):
-        totals.merge(f"quarter {quarter}", readings.where(F.quarter("charted_at") == quarter))
-    totals.merge("undated", readings.where(F.isnull("charted_at")))
+    quarter = F.expr("coalesce('Q' || quarter(charted_at), 'undated')")
+    totals.merge_backlog(readings, quarter, ["Q1", "Q2", "Q3", "Q4", "undated"])
     totals.store.compact()
     return totals.means()

@@ -46,7 +46,9 @@ def workbook_ingest_named(
         return out.write("attributes", workbooks.attribute_rows(unpacked).drop("received_at"))
 
 
-def workbook_measure_means(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
+def workbook_measure_means(
+    spark: SparkSession, data_dir: str, kind: str | None = None
+) -> DataFrame:
     """Average every numeric column of the vital-sign sheets per patient, known or not."""
     cells = workbooks.measure_cells(workbooks.unpack(read_workbooks(spark, data_dir, kind)))
     return cells.groupBy("kind", KEY, "measure").agg(

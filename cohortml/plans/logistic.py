@@ -19,6 +19,9 @@ from cohortml.sources.output import Output
 
 PENALTIES = (0.1, 1.0, 10.0, 100.0)
 
+_TRACE_SCHEMA = (
+    "learning_rate double, update_no int, step_length double, weight_length double, log_loss double"
+)
 _EXAMPLE_WEIGHTS = MappingProxyType({INTERCEPT: -1.0, **dict.fromkeys(VITALS, 0.5)})
 
 
@@ -43,7 +46,8 @@ def logistic_fit(
     """Train by gradient descent and write the weights. A rerun on the same output resumes."""
     check_features(scaled)
     with Output(spark, output, "logistic_fit") as out:
-        model = descend(read_training_features(spark, data_dir, out), FEATURES, descent, scaled, out)
+        table = read_training_features(spark, data_dir, out)
+        model = descend(table, FEATURES, descent, scaled, out)
         return model_table(spark, model).select("position", "feature", "weight")
 
 
@@ -100,8 +104,7 @@ def logistic_descent_trace(
         for update_no, update in enumerate(trace, start=1)
         for rate, weights, step_length, mean_loss in zip(learning_rates, *update)
     ]
-    lengths = "step_length double, weight_length double"
-    return small_table(spark, rows, f"learning_rate double, update_no int, {lengths}, log_loss double")
+    return small_table(spark, rows, _TRACE_SCHEMA)
 
 
 def descend(

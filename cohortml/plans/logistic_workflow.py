@@ -94,6 +94,18 @@ def score_logistic(
     return run_logistic(TableInputs(spark, data_dir), SCORE_MODE, output, descent, k=k)
 
 
+def validate_logistic_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    descent: Descent = Descent(),
+    plan: FoldPlan = FoldPlan(),
+) -> DataFrame:
+    """Cross-validate logistic regression, starting from the archived training workbooks."""
+    inputs = FileInputs.from_archive(spark, data_dir, with_rosters=False)
+    return run_logistic(inputs, VALIDATE_MODE, output, descent, plan)
+
+
 def score_logistic_from_files(
     spark: SparkSession,
     data_dir: str,
@@ -189,20 +201,26 @@ def _validate(
         return _Validated(validation.curves(sweep, labelled, [LOGISTIC]), weights)
 
 
-def _validate_descent(table: DataFrame, descent: Descent, plan: FoldPlan, out: Output) -> _Validated:
+def _validate_descent(
+    table: DataFrame, descent: Descent, plan: FoldPlan, out: Output
+) -> _Validated:
     trainer = partial(fit_by_descent, descent=descent, accuracy=_VALIDATION_ACCURACY)
     curves, weights = _validate(table, trainer, plan, out)
     split = F.when(F.col("feature").isin(*UNSTABLE_FEATURES), F.struct("repeat_no", "fold"))
     unstable = weights.groupBy("k").agg(F.size(F.collect_set(split)).alias("unstable_splits"))
-    report = curves.join(unstable, "k").select(*_COHORT_COLUMNS, "unstable_splits", "accuracy", "f1")
-    return _Validated(out.write("curves", report), weights)
+    columns = (*_COHORT_COLUMNS, "unstable_splits", "accuracy", "f1")
+    return _Validated(out.write("curves", curves.join(unstable, "k").select(*columns)), weights)
 
 
 def _mean_weights(weights: DataFrame) -> DataFrame:
     """Splits may put different features in one position; ``distinct_features`` shows where."""
-    means = weights.where("position > 0").groupBy("k", "position").agg(
-        F.expr("int(count(*)) as splits"),
-        F.size(F.collect_set("feature")).alias("distinct_features"),
-        F.avg("weight").alias("mean_weight"),
+    return (
+        weights.where("position > 0")
+        .groupBy("k", "position")
+        .agg(
+            F.expr("int(count(*)) as splits"),
+            F.size(F.collect_set("feature")).alias("distinct_features"),
+            F.avg("weight").alias("mean_weight"),
+        )
+        .withColumn("positive", F.col("mean_weight") > 0)
     )
-    return means.withColumn("positive", F.col("mean_weight") > 0)

@@ -124,6 +124,8 @@ _RESCALED = for_each(
     " / coalesce(nullif(stddev_pop({name}) FILTER (origin = 'train') OVER (), 0), 1) AS {name}",
 )
 
-SCALED_FEATURE_TABLE = f"SELECT origin, patient_no, {_RESCALED}, target FROM ({JOINT_FEATURE_TABLE})"
+SCALED_FEATURE_TABLE = f"""
+SELECT origin, patient_no, {_RESCALED}, target FROM ({JOINT_FEATURE_TABLE})"""
 
-PROJECTED_FEATURES = f"SELECT patient_no, bacteria_flag, t, p, r, nbps, target FROM ({FEATURE_TABLE})"
+PROJECTED_FEATURES = f"""
+SELECT patient_no, bacteria_flag, t, p, r, nbps, target FROM ({FEATURE_TABLE})"""

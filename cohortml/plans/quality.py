@@ -25,11 +25,9 @@ _REQUIRED = ("gender", "age", *VITALS)
 def input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing and invalid values of every input column; fail on a wrong schema."""
     concurrently(spark, *[partial(check_schema, spark, data_dir, name) for name in INPUT_TABLES])
-    reports = [
-        column_health(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in INPUT_TABLES
-    ]
-    return reduce(DataFrame.unionByName, reports)
+    reports = {name: column_health(read_table(spark, data_dir, name)) for name in INPUT_TABLES}
+    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items()]
+    return reduce(DataFrame.unionByName, named)
 
 
 def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +57,8 @@ def rejected_patients(spark: SparkSession, data_dir: str) -> DataFrame:
         **defects(_REQUIRED, labelled=True),
     }
     patients = _patients(read_cohort(spark, data_dir, TRAIN), how="full")
-    return patients.select(
-        KEY, first_that_applies(reasons).alias("reason"), F.expr("coalesce(readings, 0) as readings")
-    ).where("reason is not null")
+    explained = patients.select(KEY, first_that_applies(reasons).alias("reason"), "readings")
+    return explained.where("reason is not null").fillna({"readings": 0})
 
 
 def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortml.operators.folds import FoldPlan
+from cohortml.operators.folds import FoldPlan, training_sizes
 from cohortml.operators.selection import (
     binned_information,
     check_feature_count,
@@ -60,9 +60,9 @@ def cv_feature_ranking(
         Output(spark, output, "cv_feature_ranking") as out,
         CrossValidation(read_training_features(spark, data_dir, out), plan, out) as validation,
     ):
-        return validation.rank_features().selectExpr(
-            "repeat_no", "fold", "feature", "patients as train_rows", "score", "score_rank"
-        )
+        sizes = training_sizes(validation.folded, plan)
+        ranking = validation.rank_features().join(sizes, ["repeat_no", "fold"])
+        return ranking.select("repeat_no", "fold", "feature", "train_rows", "score", "score_rank")
 
 
 def cv_selection_frequency(

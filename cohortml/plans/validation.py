@@ -1,24 +1,16 @@
-"""The steps that all cross-validation jobs share, and the jobs that only split the cohort."""
+"""The steps that all cross-validation jobs share."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cohortml.models.scoring import Model, Sweep
 from cohortml.models.training import Fit, TrainingSet
-from cohortml.operators.folds import (
-    FoldPlan,
-    Split,
-    fold_assignment,
-    with_stable_folds,
-    with_stratified_folds,
-)
+from cohortml.operators.folds import FoldPlan, fold_assignment, with_stratified_folds
 from cohortml.operators.metrics import mean_over_splits, measure
 from cohortml.operators.selection import best_features, rank_features
-from cohortml.plans.cohorts import read_training_features
-from cohortml.runtime import checkpoint, concurrently, spread
-from cohortml.schema import FEATURES, KEY, LABEL
+from cohortml.runtime import checkpoint, concurrently
+from cohortml.schema import FEATURES
 from cohortml.sources.output import Output
 
 FEATURE_COUNTS = range(2, len(FEATURES) + 1)
@@ -57,8 +49,9 @@ class CrossValidation:
     def label_held_out(self, sweep: Sweep, models: Mapping[str, Sequence[Model]]) -> DataFrame:
         """Write the models, and let each label the rows that its split holds out."""
         for name, fitted in models.items():
-            self.out.write_in_background(f"models/{name}", sweep.model_table(self.out.spark, fitted))
-        return sweep.label_held_out(spread(self.folded), models)
+            table = sweep.model_table(self.out.spark, fitted)
+            self.out.write_in_background(f"models/{name}", table)
+        return sweep.label_held_out(self.folded, models)
 
     def curves(self, sweep: Sweep, labelled: DataFrame, models: Sequence[str]) -> DataFrame:
         """Write each split's metrics, and average them per model and setting."""
@@ -73,49 +66,3 @@ def rank_in_splits(folded: DataFrame, plan: FoldPlan) -> DataFrame:
 def fits_by_feature_count(ranking: DataFrame) -> list[Fit]:
     selections = best_features(ranking, FEATURE_COUNTS)
     return [Fit(features, split) for split, subsets in selections.items() for features in subsets]
-
-
-def with_folds_of(table: DataFrame, plan: FoldPlan, split: Split) -> DataFrame:
-    """Add ``folds`` as far as one split needs them, and ``held_out`` for that split."""
-    if split not in plan.splits:
-        raise ValueError(f"{plan} has no {split}")
-    folded = checkpoint(with_stratified_folds(table, replace(plan, repeats=split.repeat_no + 1)))
-    return folded.withColumn("held_out", split.held_out())
-
-
-def stratified_folds(
-    spark: SparkSession, data_dir: str, output: str | None = None, plan: FoldPlan = FoldPlan()
-) -> DataFrame:
-    """Assign the training patients to class-balanced folds, repeatably, and write the result."""
-    with Output(spark, output, "stratified_folds") as out:
-        folded = with_stratified_folds(read_training_features(spark, data_dir, out), plan)
-        return out.write("folds", fold_assignment(folded))
-
-
-def stable_folds(
-    spark: SparkSession, data_dir: str, output: str | None = None, plan: FoldPlan = FoldPlan()
-) -> DataFrame:
-    """Assign roughly balanced folds that never move a patient as the cohort grows."""
-    with Output(spark, output, "stable_folds") as out:
-        return fold_assignment(with_stable_folds(read_training_features(spark, data_dir, out), plan))
-
-
-def fold_split(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    plan: FoldPlan = FoldPlan(),
-    repeat_no: int = 0,
-    fold: int = 0,
-) -> DataFrame:
-    """Write the training and the held-out rows of one validation split as separate tables."""
-    with Output(spark, output, "fold_split") as out:
-        table = read_training_features(spark, data_dir, out)
-        marked = with_folds_of(table, plan, Split(repeat_no, fold))
-        rows = marked.select(KEY, "held_out", *FEATURES, LABEL)
-        training, held_out = concurrently(
-            spark,
-            lambda: out.write("training_rows", rows.where("not held_out")),
-            lambda: out.write("held_out_rows", rows.where("held_out")),
-        )
-        return training.unionByName(held_out)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from threading import Lock
 
@@ -30,6 +31,31 @@ def build_session(name: str = "cohortml") -> SparkSession:
     return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of a running session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, int]:
+    """Settings that list and read files of a few kilobytes without a task for each handful."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": 64 << 10,
+    }
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
 

@@ -45,7 +45,7 @@ class Output:
         return f"{self.folder}/{name}"
 
     def claim(self, settings: str) -> None:
-        """Note what a resumable job was started with, and refuse to resume it with anything else."""
+        """Note the settings of a resumable job, and refuse to resume it with any others."""
         journal = Journal(self.spark, self.path("settings"))
         if not journal.entries():
             journal.append(settings)

@@ -57,8 +57,8 @@ class Store:
         if len(self._since_snapshot()) > self._compact_every:
             self.compact()
 
-    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as it stands now. ``narrow`` picks keys before any rows are folded."""
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now. Given ``keys``, only their rows are folded and returned."""
         table = self.tables[name]
         if table.combine:
             entries = self._since_snapshot()
@@ -70,8 +70,8 @@ class Store:
             return small_table(self.spark, [], table.schema)
         paths = [self._table_path(name, entry["folder"]) for entry in entries]
         rows = self.spark.read.schema(table.schema).parquet(*paths)
-        if narrow:
-            rows = narrow(rows)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
         return table.combine(rows) if table.combine and len(entries) > 1 else rows
 
     def compact(self) -> None:

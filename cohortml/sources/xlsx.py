@@ -5,6 +5,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Collection, Iterator
+from string import ascii_uppercase
 from xml.etree import ElementTree
 
 # The row's number, the text of each cell from column A on, and that text again for the cells
@@ -15,6 +16,9 @@ SheetRow = tuple[int, list[str | None], list[str | None]]
 _LAST_ROW = 1_048_576
 _LAST_COLUMN = 16_384
 
+# Parsing a part at once is faster, but beyond this size it is streamed to save memory.
+_LARGEST_TREE_BYTES = 4 << 20
+
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -38,7 +42,12 @@ def read_sheets(content: bytes, names: Collection[str]) -> dict[str, list[SheetR
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements of a part that have the given tag, in whichever namespace."""
     suffix = "}" + tag
+    if archive.getinfo(part).file_size <= _LARGEST_TREE_BYTES:
+        root = ElementTree.fromstring(archive.read(part))
+        yield from root.iter(root.tag.partition("}")[0] + suffix)
+        return
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
             if element.tag.endswith(suffix):
@@ -63,37 +72,36 @@ def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[S
     row_no = 0
     for row in _elements(archive, part, "row"):
         row_no = int(row.get("r", row_no + 1))
-        namespace = row.tag.removesuffix("row")
+        value_tag, inline_tag = (row.tag.removesuffix("row") + tag for tag in ("v", "is"))
         texts, numbers, column = {}, {}, 0
         for cell in row:
-            column = _column_no(cell.get("r", "")) or column + 1
-            if text := _cell_text(cell, namespace, strings):
+            column = _column_no(cell.get("r", "").rstrip("0123456789")) or column + 1
+            kind, text = cell.get("t", "n"), cell.findtext(value_tag)
+            if kind == "inlineStr":
+                text = "".join(map(_rich_text, cell.findall(inline_tag)))
+            elif text and kind == "s":
+                text = strings[int(text)]
+            elif text and kind == "n":
+                numbers[column] = text
+            if text:
                 texts[column] = text
-                if cell.get("t", "n") == "n":
-                    numbers[column] = text
         if texts:
-            if not 1 <= row_no <= _LAST_ROW or max(texts) > _LAST_COLUMN:
-                raise ValueError(f"Row {row_no} lies outside the sheet")
             columns = range(1, max(texts) + 1)
+            if not 1 <= row_no <= _LAST_ROW or len(columns) > _LAST_COLUMN:
+                raise ValueError(f"Row {row_no} lies outside the sheet")
             yield row_no, list(map(texts.get, columns)), list(map(numbers.get, columns))
 
 
-def _column_no(address: str) -> int:
+def _column_no(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + int(letter, 36) - 9
+    for letter in letters:
+        number = 26 * number + ascii_uppercase.index(letter) + 1
     return number
 
 
-def _cell_text(cell: ElementTree.Element, namespace: str, strings: list[str]) -> str | None:
-    if cell.get("t") == "inlineStr":
-        return "".join(map(_rich_text, cell.findall(f"{namespace}is")))
-    value = cell.findtext(f"{namespace}v")
-    return strings[int(value)] if value and cell.get("t") == "s" else value
-
-
 def _rich_text(item: ElementTree.Element) -> str:
     """A string item's text: plain or in formatted runs, without its phonetic hints."""
-    pieces = item.findall("{*}t") or item.findall("{*}r/{*}t")
-    text = "".join(piece.text or "" for piece in pieces)
+    namespace = item.tag.partition("}")[0] + "}"
+    holders = [item, *item.findall(f"{namespace}r")]
+    text = "".join([holder.findtext(f"{namespace}t", "") for holder in holders])
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)

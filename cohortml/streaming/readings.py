@@ -5,9 +5,10 @@ jobs however the readings are ordered or cut into batches.
 """
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,6 +44,15 @@ class PatientTotals:
         """Add a delivery's readings, unless a delivery of that name has been merged."""
         self.store.merge(delivery, {"totals": delivery_totals(readings)})
 
+    def merge_backlog(self, readings: DataFrame, delivery: Column, names: Sequence[str]) -> None:
+        """Merge the named deliveries in turn, from one scan of a table that holds them all."""
+        pending = [name for name in names if name not in self.store.deliveries()]
+        backlog = readings.withColumn("delivery", delivery).where(F.col("delivery").isin(pending))
+        totals = checkpoint(delivery_totals(backlog, (KEY, "delivery")))
+        for name in pending:
+            delivered = totals.where(F.col("delivery") == name).drop("delivery")
+            self.store.merge(name, {"totals": delivered})
+
     def means(self) -> DataFrame:
         return means_of_totals(self.store.read("totals"))
 
@@ -118,7 +128,7 @@ class LiveMoments:
     def _changes(self, readings: DataFrame, _: int) -> dict[str, DataFrame]:
         spark = self.store.spark
         arrived = checkpoint(delivery_totals(readings))
-        earlier = checkpoint(self.store.read("totals", lambda rows: rows.join(arrived, KEY, "semi")))
+        earlier = checkpoint(self.store.read("totals", keys=arrived.select(KEY)))
         before, removed, added = concurrently(
             spark, self.scaler, lambda: _fit(earlier), lambda: _fit(earlier.unionByName(arrived))
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortml.models.saved import SavedModel
+from cohortml.operators.features import listed_on
 from cohortml.operators.joins import lookup
 from cohortml.operators.readings import mean_readings
 from cohortml.operators.versions import latest_batch, with_batch_no
@@ -53,7 +54,7 @@ class RosterAnswers:
         labels = predictions.select(KEY, "prediction").toDF(KEY, LABEL)
 
         def changes(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-            return {"answers": lookup(batch.select(KEY), labels, KEY, "left")}
+            return {"answers": lookup(batch.select(KEY), listed_on(labels, batch), KEY, "left")}
 
         return merge_stream(requests, self.store, changes, interval=interval)
 

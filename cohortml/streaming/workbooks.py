@@ -66,13 +66,15 @@ class WorkbookTables:
 
     def current(self) -> DataFrame:
         """The patients, each with the number of their stored readings."""
-        counts = self.store.read("readings").groupBy("kind", KEY).agg(F.count("*").alias("readings"))
+        readings = self.store.read("readings")
+        counts = readings.groupBy("kind", KEY).agg(F.count("*").alias("readings"))
         patients = self.patients().drop("versions")
         return patients.join(counts, ["kind", KEY], "left").fillna({"readings": 0})
 
     def _changes(self, files: DataFrame) -> dict[str, DataFrame]:
-        new_files = files.join(self.store.read("files"), _FILE, "anti")
-        unpacked = checkpoint(workbooks.unpack(new_files))
+        new_files = files.join(self.store.read("files", keys=files.select(_FILE)), _FILE, "anti")
+        # Many small workbooks give many small partitions, which must not become as many files.
+        unpacked = checkpoint(workbooks.unpack(new_files).hint("rebalance"))
         report = workbooks.file_report(unpacked)
         attributes = workbooks.attribute_rows(unpacked)
         return {

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from cohortml.runtime import SESSION_SETTINGS
+from cohortml.runtime import SESSION_SETTINGS, session_settings
 from tests.support.builders import odd_rows, write_tables
 
 
@@ -39,8 +39,5 @@ def large_table_plans(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield

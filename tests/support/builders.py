@@ -19,8 +19,9 @@ from cohortml.schema import TABLE_SCHEMAS
 INFO_HEADER = ["No", "Gender", "Age", "Comorbidities", "Antibiotics", "Bacteria", "Target"]
 READINGS_HEADER = ["No", "T", "P", "R", "NBPS", "NBPD"]
 
-# The last two sort differently by code point than by UTF-16 unit.
-ODD_TEXTS = [None, "", " ", "0", "a", "B", "a ", "\u00e9", "e\u0301", 'x,"y"\nz', "\uff21", "\U00020000"]
+ODD_TEXTS = [None, "", " ", "0", "a", "B", "a ", "\u00e9", "e\u0301", 'x,"y"\nz']
+# These two sort differently by code point than by UTF-16 unit.
+ODD_TEXTS += ["\uff21", "\U00020000"]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -57,10 +58,12 @@ def cohort_rows(numbers: range, seed: int) -> tuple[list[tuple], list[tuple]]:
     for number in numbers:
         label = int(random.random() < 0.3)
         texts = [ODD_TEXTS[random.integers(count)] for count in (len(ODD_TEXTS), 4, 3 + 2 * label)]
-        info.append((number, int(random.integers(2)), float(random.integers(20, 90)), *texts, label))
+        gender, age = int(random.integers(2)), float(random.integers(20, 90))
+        info.append((number, gender, age, *texts, label))
         level = random.normal(size=5) + label * np.array([1.2, 1.0, 0.7, -0.5, 0.0])
         for _ in range(random.integers(1, 5)):
-            vitals = [37, 80, 18, 120, 70] + (level + random.normal(size=5) / 3) * [0.6, 12, 3, 15, 9]
+            z_scores = level + random.normal(size=5) / 3
+            vitals = [37, 80, 18, 120, 70] + z_scores * [0.6, 12, 3, 15, 9]
             taken = datetime(2024, 1, 1) + timedelta(hours=int(random.integers(8700)))
             readings.append((number, taken, taken + timedelta(hours=1), *vitals.round(1).tolist()))
     return info, readings
@@ -82,7 +85,7 @@ def odd_rows() -> dict[str, list[tuple]]:
             (-(2**62), 1, 0.0, f"only in {kind}", f"new {kind} drug", "x" * 5000, 1),
         ]
         usual = (36.8, 70.0, 16.0, 118.0, 72.0)
-        readings += [(number, None, None, *usual) for number in (*range(901, 906), -(2**62), 999, None)]
+        readings += [(no, None, None, *usual) for no in (*range(901, 906), -(2**62), 999, None)]
         readings += [(907, None, None, 37.0, 75.0, 17.0, math.nan, None)]
         readings += [(numbers[0], None, None, math.inf, -math.inf, None, math.nan, None)]
         readings += readings[:1] * (len(readings) // 2)
@@ -140,11 +143,11 @@ def workbook(sheets: dict[str, list], shared_strings: bool = True) -> bytes:
     parts = {}
     for at, rows in enumerate(sheets.values()):
         xml = rows if isinstance(rows, str) else "".join(row(*each) for each in enumerate(rows, 1))
-        parts[f"xl/tab{at}.xml"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{xml}</sheetData></worksheet>'
+        parts[f"xl/tab{at}.xml"] = _document("worksheet", f"<sheetData>{xml}</sheetData>")
     targets = [("worksheet", f"/{part}") for part in parts]
     listing = "".join(f'<sheet name="{name}" r:id="id{at}"/>' for at, name in enumerate(sheets))
-    parts["xl/book.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{listing}</sheets></workbook>'
-    parts["xl/strings.xml"] = f'<sst xmlns="{_MAIN}">{"".join(strings)}</sst>'
+    parts["xl/book.xml"] = _document("workbook", f"<sheets>{listing}</sheets>")
+    parts["xl/strings.xml"] = _document("sst", "".join(strings))
     parts["xl/_rels/book.xml.rels"] = links(*targets, ("sharedStrings", "strings.xml"))
     parts["_rels/.rels"] = links(("officeDocument", "xl/book.xml"))
 
@@ -159,3 +162,7 @@ def cohort_workbook(info: list[tuple], readings: list[tuple]) -> bytes:
     """A workbook of attribute rows and of readings as the input tables hold them."""
     vitals = [(number, *values) for number, _, _, *values in readings]
     return workbook({"Info": [INFO_HEADER, *info], "TPR": [READINGS_HEADER, *vitals]})
+
+
+def _document(tag: str, content: str) -> str:
+    return f'<{tag} xmlns="{_MAIN}" xmlns:r="{_LINKS}">{content}</{tag}>'

@@ -5,7 +5,6 @@ from cohortml.operators.encoding import AttributeEncoder, Dictionaries
 from cohortml.runtime import small_table
 from cohortml.schema import INFO_SCHEMA, TEXTS
 from tests.support.builders import ODD_TEXTS
-from tests.support.compare import assert_same_rows
 
 
 def info(spark, texts):

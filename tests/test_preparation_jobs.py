@@ -14,7 +14,8 @@ from tests.support.compare import assert_same_rows, sql_frame
 def test_quarantine_names_the_column_at_fault(spark, odd_tables, tmp_path):
     preparation.joint_feature_table(spark, odd_tables, str(tmp_path))
     missing = {901: "gender", 902: "age", 903: "age", 906: "t", 907: "nbps"}
-    for origin, defects in (("score", missing), ("train", missing | {904: "target", 905: "target"})):
+    bad_labels = {904: "target", 905: "target"}
+    for origin, defects in (("score", missing), ("train", missing | bad_labels)):
         quarantine = pd.read_parquet(tmp_path / "quarantine" / f"{origin}_patients")
         assert dict(zip(quarantine.patient_no, quarantine.defect)) == defects
         assert not set(pd.read_parquet(tmp_path / f"{origin}_features").patient_no) & set(defects)
@@ -44,7 +45,7 @@ def test_input_check_names_a_wrong_column(spark, tmp_path, columns, problem):
 
 
 def test_category_estimates_are_within_five_percent(spark, sample_tables):
-    train, score = (pd.read_parquet(f"{sample_tables}/{k}_info.parquet") for k in ("train", "score"))
+    train, score = (sql_frame(f"FROM {kind}_info", sample_tables) for kind in ("train", "score"))
     tables = {"train": train, "score": score, "both": pd.concat([train, score])}
     rows = quality.approx_category_counts(spark, sample_tables).collect()
     assert len(rows) == 9

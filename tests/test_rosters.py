@@ -1,11 +1,13 @@
 import pytest
 
 from cohortml.plans.ingest import roster_scan
+from cohortml.runtime import session_settings
 from tests.support.builders import write_tables
 from tests.support.compare import assert_same_rows
 
 # These malformed lines are made up for the test.
-MALFORMED = ["No,Target", ",", "4", "4,,", " 4,", "4x,", "4.0,", '"4,', "4,x", "\u0664,", f"{2**63},"]
+MALFORMED = ["No,Target", ",", "4", "4,,", " 4,", "4x,", "4.0,", '"4,', "4,x", "\u0664,"]
+MALFORMED += [f"{2**63},", f"4,{2**31}"]
 FILES = {
     "ward 1+2%.csv": '\ufeffNo,Target\r\n1,\r\n"2",""\r\n\r\n1,\r\n+3,"-1"',
     "bad.csv": "\n".join(["No,Target", *MALFORMED, ""]),
@@ -31,10 +33,7 @@ def test_valid_lines_stay_and_others_are_quarantined(spark, tmp_path, csv_folder
 
 def test_file_read_in_parts_loses_only_its_header(spark, tmp_path):
     (tmp_path / "big.csv").write_text("No,Target\n" + "".join(f"{n},\n" for n in range(30_000)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "90000")
-    try:
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 90_000}):
         entries = roster_scan(spark, str(tmp_path), csv_folder=True)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(entries.inputFiles()) > 1
     assert sorted(row.patient_no for row in entries.collect()) == list(range(30_000))

@@ -24,7 +24,8 @@ def moments(values):
 
 
 def test_every_patient_weighs_the_same(spark):
-    training = means(spark, [(1, 36.0), (1, 38.0), (2, 38.0), (2, math.nan), (3, 39.0), (None, 9.0)])
+    readings = [(1, 36.0), (1, 38.0), (2, 38.0), (2, math.nan), (3, 39.0), (None, 9.0)]
+    training = means(spark, readings)
     scaler = Scaler.fit(training, ["t"])
     z = math.sqrt(1.5)
     assert_same_rows(scaler.apply(training), [(1, -z), (2, 0.0), (3, z)])

@@ -9,7 +9,14 @@ import pytest
 
 from cohortml.models.saved import SavedModel
 from cohortml.operators.folds import FoldPlan
-from cohortml.plans import classifiers, comparison, deployment, ingest, logistic, logistic_validation
+from cohortml.plans import (
+    classifier_workflow,
+    classifiers,
+    deployment,
+    ingest,
+    logistic,
+    logistic_workflow,
+)
 from cohortml.plans.deployment_sql import SAVED_MODEL_PREDICTIONS
 from cohortml.plans.inputs import TableInputs
 from cohortml.plans.preparation_sql import FEATURE_TABLE, JOINT_FEATURE_TABLE
@@ -18,6 +25,7 @@ from tests.support import brute_force
 from tests.support.builders import cohort_rows, cohort_workbook, odd_rows, write_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_frame
 
+DAY = datetime(2024, 5, 6)
 SMALL_PLAN = FoldPlan(folds=2, repeats=1)
 
 
@@ -54,25 +62,27 @@ def delivered(tmp_path_factory):
     """The same made-up patients twice: as input tables, and as workbooks and a roster file."""
     train, score = cohort_rows(range(300), seed=1), cohort_rows(range(500, 540), seed=2)
     roster = [*range(500, 535), 500, 999]
-    day = datetime(2024, 5, 6)
     return write_tables(
         tmp_path_factory.mktemp("delivered"),
         **dict(zip(["train_info", "train_tpr", "score_info", "score_tpr"], [*train, *score])),
         roster=[(number, None) for number in roster],
         roster_files=[("r.csv", "No,Target\r\n" + "".join(f"{n},\r\n" for n in roster) + "x,")],
         workbooks=[
-            ("a.xlsx", "train", day, cohort_workbook(train[0][:100], train[1][::2])),
-            ("b.xlsx", "train", day, cohort_workbook(train[0][100:], train[1][1::2])),
-            ("c.xlsx", "score", day, cohort_workbook(*score)),
-            ("d.xlsx", "draft", day, cohort_workbook(*cohort_rows(range(9), seed=3))),
-            ("e.xlsx", "train", day, b"made-up junk"),
+            ("a.xlsx", "train", DAY, cohort_workbook(train[0][:100], train[1][::2])),
+            ("b.xlsx", "train", DAY, cohort_workbook(train[0][100:], train[1][1::2])),
+            ("c.xlsx", "score", DAY, cohort_workbook(*score)),
+            ("d.xlsx", "draft", DAY, cohort_workbook(*cohort_rows(range(9), seed=3))),
+            ("e.xlsx", "train", DAY, b"made-up junk"),
         ],
     )
 
 
 @pytest.mark.parametrize(
     ("job", "tables"),
-    [(comparison.score_naive_bayes, "odd_tables"), (comparison.score_from_files, "delivered")],
+    [
+        (classifier_workflow.score_naive_bayes, "odd_tables"),
+        (classifier_workflow.score_from_files, "delivered"),
+    ],
 )
 def test_naive_bayes_labels_the_roster(spark, request, tmp_path, job, tables):
     data_dir = request.getfixturevalue(tables)
@@ -88,8 +98,8 @@ def test_naive_bayes_labels_the_roster(spark, request, tmp_path, job, tables):
 @pytest.mark.parametrize(
     ("job", "tables", "k"),
     [
-        (logistic_validation.score_logistic, "sample_tables", 5),
-        (logistic_validation.score_logistic_from_files, "delivered", 2),
+        (logistic_workflow.score_logistic, "sample_tables", 5),
+        (logistic_workflow.score_logistic_from_files, "delivered", 2),
     ],
 )
 def test_logistic_regression_scores_the_roster(spark, request, tmp_path, job, tables, k):
@@ -103,7 +113,7 @@ def test_logistic_regression_scores_the_roster(spark, request, tmp_path, job, ta
 
 
 def test_weight_report_describes_the_scoring_model(spark, odd_tables):
-    rows = sorted(logistic_validation.feature_weights(spark, odd_tables, k=2).collect())
+    rows = sorted(logistic_workflow.feature_weights(spark, odd_tables, k=2).collect())
     weights, _ = brute_force.descent(*joint_arrays(odd_tables, [row.feature for row in rows])[:2])
     expected = [(at, rows[at - 1].feature, weights[at], weights[at] > 0) for at in (1, 2)]
     assert_same_rows(rows, expected, 3e-6)
@@ -142,7 +152,7 @@ def test_vote_shows_the_three_labels(spark, odd_tables, tmp_path):
 
 
 def test_best_validated_classifier_labels_the_roster(spark, odd_tables, tmp_path):
-    result = comparison.select_and_score(spark, odd_tables, str(tmp_path), SMALL_PLAN)
+    result = classifier_workflow.select_and_score(spark, odd_tables, str(tmp_path), SMALL_PLAN)
     rows = pd.read_parquet(tmp_path / "comparison").itertuples()
     best = min(rows, key=lambda row: (-row.f1, row.k, row.model))
     assert {(row.model, row.k) for row in result.collect()} == {(best.model, best.k)}
@@ -153,8 +163,8 @@ def test_best_validated_classifier_labels_the_roster(spark, odd_tables, tmp_path
 
 def test_winning_vote_refits_all_three_classifiers(spark, odd_tables, tmp_path, monkeypatch):
     table = spark.createDataFrame([("vote", 4, 0.9), ("svm", 5, 0.9)], ["model", "k", "f1"])
-    monkeypatch.setattr(comparison, "_compare", lambda *_: table)
-    result = comparison.select_and_score(spark, odd_tables, str(tmp_path))
+    monkeypatch.setattr(classifier_workflow, "_compare", lambda *_: table)
+    result = classifier_workflow.select_and_score(spark, odd_tables, str(tmp_path))
     *arrays, numbers = joint_arrays(odd_tables, chosen_features(result, 4))
     labels = three_labels(*arrays, tmp_path / "scoring_models" / "svm")
     assert_same_rows(result.select("patient_no", "target"), zip(numbers, sum(labels) // 2))
@@ -162,9 +172,22 @@ def test_winning_vote_refits_all_three_classifiers(spark, odd_tables, tmp_path,
 
 def test_workbooks_give_the_same_features_and_comparison_as_tables(spark, delivered, tmp_path):
     assert_matches_sql(ingest.workbook_feature_table(spark, delivered), FEATURE_TABLE, delivered)
-    from_files = comparison.validate_from_files(spark, delivered, str(tmp_path), SMALL_PLAN)
-    assert_same_rows(from_files, comparison.compare_classifiers(spark, delivered, plan=SMALL_PLAN))
-    assert list(pd.read_parquet(tmp_path / "quarantine/train_workbooks").file_name) == ["e.xlsx"]
+    from_files, from_tables = (
+        job(spark, delivered, f"{tmp_path}/{source}", SMALL_PLAN)
+        for source, job in (
+            ("files", classifier_workflow.validate_from_files),
+            ("tables", classifier_workflow.compare_classifiers),
+        )
+    )
+    assert_same_rows(from_files, from_tables)
+    quarantine = pd.read_parquet(tmp_path / "files/quarantine/train_workbooks")
+    assert list(quarantine.file_name) == ["e.xlsx"]
+
+
+def test_workbooks_give_the_same_logistic_validation_as_tables(spark, delivered):
+    from_files = logistic_workflow.validate_logistic_from_files(spark, delivered, plan=SMALL_PLAN)
+    from_tables = logistic_workflow.validate_logistic(spark, delivered, plan=SMALL_PLAN)
+    assert_same_rows(from_files, from_tables)
 
 
 def test_external_validation_uses_the_workbook_labels(spark, tmp_path):
@@ -172,7 +195,7 @@ def test_external_validation_uses_the_workbook_labels(spark, tmp_path):
     info[:2] = [(*info[0][:-1], None), (*info[1][:-1], 9)]
     tables = odd_rows() | {"score_info": info, "score_tpr": readings}
     tables["roster"] = [(row[0], None) for row in info]
-    tables["workbooks"] = [("a.xlsx", "train", datetime(2024, 5, 6), cohort_workbook(info, readings))]
+    tables["workbooks"] = [("a.xlsx", "train", DAY, cohort_workbook(info, readings))]
     folder = write_tables(tmp_path, **tables)
 
     x, y, scored, numbers = joint_arrays(folder)
@@ -198,7 +221,9 @@ def test_saved_model_scores_without_the_training_tables(spark, odd_tables, deliv
     assert_matches_sql(result, SAVED_MODEL_PREDICTIONS, odd_tables)
 
 
-@pytest.mark.parametrize("workflow", [comparison.run_classifiers, logistic_validation.run_logistic])
+@pytest.mark.parametrize(
+    "workflow", [classifier_workflow.run_classifiers, logistic_workflow.run_logistic]
+)
 def test_unknown_mode_is_refused(spark, odd_tables, workflow):
     with pytest.raises(ValueError, match="mode must be"):
         workflow(TableInputs(spark, odd_tables), mode=2)

@@ -74,7 +74,8 @@ def test_equal_scores_favour_the_later_feature(spark):
     y = np.arange(40) % 2
     x = random.random((40, 4)) + np.outer(y, [9, 9, 0, 9])
     ranking = rank_features(*matrix_table(spark, x, y))
-    assert best_features(ranking, [1, 2, 3])[ALL_ROWS] == [("x3",), ("x1", "x3"), ("x0", "x1", "x3")]
+    chosen = best_features(ranking, [1, 2, 3])[ALL_ROWS]
+    assert chosen == [("x3",), ("x1", "x3"), ("x0", "x1", "x3")]
 
 
 def test_held_out_labels_and_row_order_do_not_matter(spark):

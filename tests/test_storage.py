@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohortml.runtime import CHECKPOINT_SETTING, shared_folder, small_table
+from cohortml.schema import KEY
 from cohortml.sources.folders import Folder
 from cohortml.sources.output import Output
 from cohortml.sources.store import Store, Table
@@ -13,7 +14,7 @@ from tests.support.compare import assert_same_rows
 
 SCHEMA = "patient_no bigint, target bigint"
 TABLES = {
-    "sums": Table(SCHEMA, lambda rows: rows.groupBy("patient_no").agg(F.sum("target").alias("target"))),
+    "sums": Table(SCHEMA, lambda rows: rows.groupBy(KEY).agg(F.sum("target").alias("target"))),
     "log": Table(SCHEMA),
     "last": Table(SCHEMA, replaced=True),
 }
@@ -64,8 +65,10 @@ def test_folder_with_other_files_is_not_replaced(spark, tmp_path):
 
 
 def test_failed_background_write_fails_the_job(spark, tmp_path):
-    with pytest.raises(PySparkException, match="broken"), Output(spark, str(tmp_path), "test") as out:
-        out.write_in_background("table", spark.range(1).selectExpr("int(raise_error('broken')) as n"))
+    broken = spark.range(1).selectExpr("int(raise_error('broken')) as n")
+    out = Output(spark, str(tmp_path), "test")
+    with pytest.raises(PySparkException, match="broken"), out:
+        out.write_in_background("table", broken)
 
 
 def test_cluster_never_falls_back_to_a_local_folder():

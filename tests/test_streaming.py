@@ -110,8 +110,9 @@ def test_late_readings_correct_past_days(stream_of, run_with_stops):
 def test_predictions(spark, odd_tables, model_folder, stream_of, run_with_stops):
     info, model = read_table(spark, odd_tables, "score_info"), SavedModel.load(spark, model_folder)
     job = run_with_stops(LivePredictions, stream_of("score_tpr"), info, model)
-    counts = mean_readings(read_table(spark, odd_tables, "score_tpr")).select("patient_no", "readings")
-    expected = counts.join(deployment.score_with_saved(spark, odd_tables, model_folder), "patient_no")
+    means = mean_readings(read_table(spark, odd_tables, "score_tpr"))
+    scores = deployment.score_with_saved(spark, odd_tables, model_folder)
+    expected = means.select("patient_no", "readings").join(scores, "patient_no")
     assert_same_rows(job.current(), expected)
 
 

@@ -1,11 +1,13 @@
 """Each validation result must follow from the folds, selections and models that the job wrote."""
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from cohortml.operators.folds import FoldPlan
-from cohortml.plans import classifiers, comparison, logistic_validation, selection, validation
+from cohortml.plans import classifier_workflow, classifiers, logistic_workflow, selection, splits
 from cohortml.plans.preparation_sql import FEATURE_TABLE
 from cohortml.schema import FEATURES
 from cohortml.sources.store import Store
@@ -52,22 +54,25 @@ def written(tmp_path, odd_tables):
 
 
 def mean_by_key(results):
-    keys = {key for key, _ in results}
-    return {key: np.mean([row for at, row in results if at == key], axis=0).tolist() for key in keys}
+    groups = defaultdict(list)
+    for key, row in results:
+        groups[key].append(row)
+    return {key: np.mean(rows, axis=0).tolist() for key, rows in groups.items()}
 
 
 def l2_results(written, setting):
     results = []
     for value, _, weights, (x, y, held_x, held_y) in written.linear_models("logistic", setting):
         gradient = brute_force.log_loss_gradient(brute_force.standardized(x, x), y, weights)
-        assert gradient == pytest.approx(-weights * (value if setting == "penalty" else 1), abs=1e-5)
+        penalty = value if setting == "penalty" else 1
+        assert gradient == pytest.approx(-penalty * weights, abs=1e-5)
         labels = brute_force.probabilities(brute_force.standardized(held_x, x), weights) >= 0.5
         results.append((value, brute_force.metrics(held_y, labels)[4:]))
     return mean_by_key(results)
 
 
 def test_comparison_of_classifiers(spark, odd_tables, written):
-    result = comparison.compare_classifiers(spark, odd_tables, written.folder, PLAN)
+    result = classifier_workflow.compare_classifiers(spark, odd_tables, written.folder, PLAN)
 
     results = []
     for k, _, weights, (x, y, held_x, held_y) in written.linear_models("svm"):
@@ -94,7 +99,7 @@ def test_comparison_of_classifiers(spark, odd_tables, written):
 
 def test_validation_of_the_descent(spark, sample_tables, tmp_path):
     written = Written(tmp_path, sample_tables)
-    result = logistic_validation.validate_logistic(spark, sample_tables, written.folder, plan=PLAN)
+    result = logistic_workflow.validate_logistic(spark, sample_tables, written.folder, plan=PLAN)
 
     results = []
     for k, features, weights, (x, y, held_x, held_y) in written.linear_models("logistic"):
@@ -103,18 +108,19 @@ def test_validation_of_the_descent(spark, sample_tables, tmp_path):
             assert weights == pytest.approx(brute_force.descent(x, y)[0], abs=3e-4)
         labels = brute_force.probabilities(held_x, weights) >= 0.5
         results.append((k, (unstable * len(PLAN.splits), *brute_force.metrics(held_y, labels)[4:])))
-    assert_same_rows(result, [(k, *written.sizes(), *row) for k, row in mean_by_key(results).items()])
+    curves = mean_by_key(results)
+    assert_same_rows(result, [(k, *written.sizes(), *curves[k]) for k in range(2, 11)])
     assert len(written.table("mean_weights")) == 54
 
 
 def test_validation_with_scaling_inside_each_split(spark, odd_tables, written):
-    result = logistic_validation.validate_logistic_scaled(spark, odd_tables, written.folder, PLAN)
+    result = logistic_workflow.validate_logistic_scaled(spark, odd_tables, written.folder, PLAN)
     curves = l2_results(written, "k")
     assert_same_rows(result, [(k, *written.sizes(), *curves[k]) for k in range(2, 11)])
 
 
 def test_tuning_marks_the_best_penalty(spark, odd_tables, written):
-    result = logistic_validation.tune_logistic_penalty(spark, odd_tables, written.folder, PLAN)
+    result = logistic_workflow.tune_logistic_penalty(spark, odd_tables, written.folder, PLAN)
     curves = l2_results(written, "penalty")
     best = max(curves, key=lambda penalty: (curves[penalty][1], penalty))
     expected = [(each, *written.sizes()[:2], *curves[each], each == best) for each in curves]
@@ -122,7 +128,7 @@ def test_tuning_marks_the_best_penalty(spark, odd_tables, written):
 
 
 @pytest.mark.parametrize(
-    "job", [logistic_validation.cv_mean_weights, logistic_validation.cv_mean_weights_scaled]
+    "job", [logistic_workflow.cv_mean_weights, logistic_workflow.cv_mean_weights_scaled]
 )
 def test_mean_weights_are_taken_by_position(spark, sample_tables, written, job):
     result = job(spark, sample_tables, written.folder, plan=PLAN)
@@ -135,7 +141,7 @@ def test_mean_weights_are_taken_by_position(spark, sample_tables, written, job):
 
 
 def test_out_of_fold_labels_come_from_the_other_folds(spark, odd_tables, written):
-    result = comparison.cv_out_of_fold_predictions(spark, odd_tables, written.folder, PLAN)
+    result = classifier_workflow.cv_out_of_fold_predictions(spark, odd_tables, written.folder, PLAN)
     expected = []
     for split in PLAN.splits:
         x, y, held_x, held_y = written.split(*split)
@@ -148,13 +154,15 @@ def test_out_of_fold_labels_come_from_the_other_folds(spark, odd_tables, written
 
 def test_stopped_sweep_computes_only_what_is_missing(spark, odd_tables, written, monkeypatch):
     def sweep(plan=PLAN):
-        return comparison.cv_split_metrics(spark, odd_tables, written.folder, plan, fits_per_merge=20)
+        return classifier_workflow.cv_split_metrics(
+            spark, odd_tables, written.folder, plan, fits_per_merge=20
+        )
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         count_calls(patch, Store, "merge", stop_after=1)
         sweep()
-    rankings = count_calls(monkeypatch, comparison, "rank_in_splits")
-    fitted = count_calls(monkeypatch, comparison, "fit_naive_bayes")
+    rankings = count_calls(monkeypatch, classifier_workflow, "rank_in_splits")
+    fitted = count_calls(monkeypatch, classifier_workflow, "fit_naive_bayes")
     rows = sweep().collect()
 
     assert (rankings, [len(fits) for _, fits in fitted]) == ([], [20, 14])
@@ -176,10 +184,10 @@ def test_selection_frequency_follows_from_the_rankings(spark, odd_tables, writte
 
 def test_split_jobs_agree_with_the_fold_assignment(spark, odd_tables, written):
     arguments = (spark, odd_tables, written.folder, PLAN)
-    validation.stratified_folds(*arguments)
+    splits.stratified_folds(*arguments)
     held_out = written.held_out(1, 2)
 
-    validation.fold_split(*arguments, repeat_no=1, fold=2)
+    splits.fold_split(*arguments, repeat_no=1, fold=2)
     for name, chosen in (("held_out_rows", held_out), ("training_rows", ~held_out)):
         assert sorted(written.table(name).patient_no) == list(written.patients.index[chosen])
 
@@ -202,4 +210,4 @@ def test_split_jobs_agree_with_the_fold_assignment(spark, odd_tables, written):
 
 def test_split_outside_the_plan_is_refused(spark, odd_tables):
     with pytest.raises(ValueError, match="has no Split"):
-        validation.fold_split(spark, odd_tables, plan=PLAN, fold=3)
+        splits.fold_split(spark, odd_tables, plan=PLAN, fold=3)

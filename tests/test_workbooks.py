@@ -40,7 +40,8 @@ ODD_SHEETS = {
 
 
 def archive(tmp_path, kind="train", **contents):
-    return write_tables(tmp_path, workbooks=[(name, kind, MONDAY, c) for name, c in contents.items()])
+    files = [(name, kind, MONDAY, content) for name, content in contents.items()]
+    return write_tables(tmp_path, workbooks=files)
 
 
 def with_patients(*rows):
@@ -100,13 +101,15 @@ def test_attributes_are_named_by_position(spark, tmp_path, kind, shared_strings)
         (5, *[None] * 7),
         (6, *[None] * 7),
     ]
-    assert_same_rows(ingest.workbook_ingest_named(spark, folder).drop("file_name", "kind"), expected)
+    attributes = ingest.workbook_ingest_named(spark, folder)
+    assert_same_rows(attributes.drop("file_name", "kind"), expected)
 
 
 def test_any_numeric_column_with_a_header_is_a_measure(spark, tmp_path):
     folder = archive(tmp_path, a=workbook(ODD_SHEETS), resent=workbook(ODD_SHEETS))
     means = {"T": 37.5, "SpO2": 97.0, "P": 80.0, "R": 16.0, "NBPS": 120.0, "NBPD": 70.0}
-    expected = [("train", 1, name, 4 if name in ("T", "SpO2") else 2, means[name]) for name in means]
+    cells = dict.fromkeys(means, 2) | {"T": 4, "SpO2": 4}
+    expected = [("train", 1, name, cells[name], means[name]) for name in means]
     assert_same_rows(ingest.workbook_measure_means(spark, folder), expected)
 
 
@@ -121,6 +124,13 @@ def test_cells_without_addresses_and_with_formatted_text():
     assert read_sheets(workbook({"Sheet": xml}), ["Sheet"]) == {"Sheet": rows}
 
 
+def test_large_parts_are_streamed_to_the_same_rows(monkeypatch):
+    content = workbook(ODD_SHEETS)
+    at_once = read_sheets(content, ODD_SHEETS)
+    monkeypatch.setattr("cohortml.sources.xlsx._LARGEST_TREE_BYTES", 0)
+    assert read_sheets(content, ODD_SHEETS) == at_once
+
+
 def test_workbooks_are_read_from_a_folder(spark, tmp_path):
     (tmp_path / "ward 7+100%.XLSX").write_bytes(workbook(ODD_SHEETS))
     (tmp_path / "notes.txt").write_text("not picked up")
