@@ -11,7 +11,7 @@ which takes about eight passes.
 import hashlib
 import math
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 from itertools import islice
 from typing import ClassVar, NamedTuple
 
@@ -29,8 +29,10 @@ GROWTH = 0.75
 # This bounds the size of a pass's summary. Further fits wait for a later pass.
 ANCHORS_PER_PASS = 16_384
 
+# The first passes only find the rough course of a path, so they need few anchors.
 _COARSE_PASSES = 4
 _COARSE_SEGMENTS = 4
+
 _MAX_PASSES = 40
 
 # A damped fit has no exact end to reach, so it is not refined further than a usual fit needs.
@@ -120,14 +122,11 @@ def fit_by_descent(
         return _fit_stepwise(problems, descent)
     origin = [0.0] * problems.width
     paths = [_Path(0, [origin] * len(_anchor_times(descent, 0)), origin)] * len(fits)
-    journal = None
-    if progress_folder:
-        run = repr((list(fits), descent, sorted(scaled), accuracy, _data_signature(training, fits)))
-        digest = hashlib.sha256(run.encode()).hexdigest()[:16]
-        journal = Journal(training.rows.sparkSession, f"{progress_folder}/{digest}")
-        for saved in journal.entries()[-1:]:
-            paths = [_Path(**path) for path in saved]
+    journal = progress_folder and _journal(progress_folder, problems, descent, accuracy)
+    if journal and journal.entries():
+        paths = [_Path(**path) for path in journal.entries()[-1]]
 
+    # In the coarse passes, a pilot stands in for all fits with its features.
     pilot_of = problems.pilots().tolist()
     while pending := [number for number, path in enumerate(paths) if not path.settled]:
         passes = min(paths[number].passes for number in pending)
@@ -180,14 +179,16 @@ def _updates(problems: LinearFits, descents: Sequence[Descent]) -> Iterator[Upda
         yield Update(weights, np.linalg.norm(step, axis=1), sums.values[:, 0] / problems.row_counts)
 
 
-def _data_signature(training: TrainingSet, fits: Sequence[Fit]) -> list[str]:
-    """Enough about the rows that progress saved for other data is never taken up."""
-    return [
-        f"{name} {moments.count} {moments.mean:z.9f} {moments.variance:.9g}"
-        for name, profile in training.profiles(fits[0].split).items()
-        for moments in profile.classes
-        if moments.count
-    ]
+def _journal(folder: str, problems: LinearFits, descent: Descent, accuracy: float) -> Journal:
+    """Progress is filed under a digest of settings and data, so another run never takes it up."""
+    profiles = problems.training.profiles(problems.fits[0].split)
+    moments = [astuple(each) for profile in profiles.values() for each in profile.classes]
+    numbers = np.concatenate([np.array(moments, float), problems.means, problems.scales], axis=None)
+    # Only the leading digits count, since the last ones vary with the order of a sum.
+    signature = [f"{number:z.6g}" for number in numbers.round(9)]
+    run = repr((list(problems.fits), descent, accuracy, signature))
+    digest = hashlib.sha256(run.encode()).hexdigest()[:16]
+    return Journal(problems.training.rows.sparkSession, f"{folder}/{digest}")
 
 
 def _anchor_times(descent: Descent, passes: int) -> np.ndarray:

@@ -14,11 +14,13 @@ import numpy as np
 from cohortml.models.linear import LinearFits, LinearModel, inverse
 from cohortml.models.training import Fit, TrainingSet
 
+# The weight C of the hinge losses against the norm of the weights.
 COST = 1.0
 
 # The objective ends within about this share of its minimum.
 TOLERANCE = 2e-4
 
+# The width of the smoothing at the start, and the factor by which it narrows.
 _FIRST_WIDTH = 0.5
 _NARROWING = 0.25
 
@@ -95,6 +97,12 @@ def _minimize(
     widths: np.ndarray,
     tolerance: float,
 ) -> _Point:
+    """Take Newton steps until both causes of a higher objective are within the tolerance.
+
+    The ``decrement`` is what further steps would gain at the current width, and the ``gap`` is
+    what the smoothing costs. The width narrows whenever the gap is the larger by far. A step
+    that fails shortens the ``reach`` of the next one.
+    """
     tried = _probe(problems, penalties, numbers, weights[:, None], widths)
     point = _Point(*[field[:, 0].copy() for field in tried])
     reach = np.ones(len(numbers))

@@ -8,6 +8,7 @@ from typing import ClassVar
 from cohortml.models.thresholds import Cut, Node, best_of, find_cuts
 from cohortml.models.training import Fit, TrainingSet
 
+# The most splits between the root and a leaf.
 DEPTH = 2
 
 

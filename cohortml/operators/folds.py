@@ -64,8 +64,8 @@ def with_stratified_folds(
         slides = ", ".join(_salt(plan, "slide", repeat, column) for column in range(plan.folds))
         line = f"(_line + get(array({slides}), _column)) % _lines"
         rotation = f"shiftright(xxhash64({_salt(plan, 'rotation', repeat)}, _turn, {line}), 1)"
-        beyond = f"_turn + {_salt(plan, 'turn', repeat)}"
-        places.append(f"_column + if(_line < _lines, {rotation}, {beyond})")
+        in_turn = f"_turn + {_salt(plan, 'turn', repeat)}"
+        places.append(f"_column + if(_line < _lines, {rotation}, {in_turn})")
     return _shuffle_classes(rows, plan, key, label).select(*rows.columns, _deal(places, plan))
 
 
@@ -113,6 +113,7 @@ def _shuffle_classes(rows: DataFrame, plan: FoldPlan, key: str, label: str) -> D
     draw = f"shiftrightunsigned(xxhash64({_salt(plan, 'shuffle')}, `{key}`), 24)"
     drawn = rows.selectExpr("*", f"{draw} as _draw", f"int(({draw} * {parts}) >> 40) as _part")
 
+    # One count per class and partition is all that is collected and broadcast.
     sizes, starts = Counter(), []
     for value, part, size in sorted(drawn.groupBy(label, "_part").count().collect()):
         starts.append((value, part, sizes[value], sizes.total() - sizes[value]))

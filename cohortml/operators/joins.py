@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortml.runtime import small_table
 
+# The largest table that is broadcast, and the most rows of one key that one task is given.
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 1_000_000
 

@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from cohortml.operators.folds import Split
 from cohortml.runtime import arrow_schema, checkpoint
 
+# The k of the estimator.
 NEIGHBOURS = 3
+
+# About 35 MB with ten repeats. More points mean more blocks, never larger ones.
 POINTS_PER_BLOCK = 1_000_000
 
 _HALO = 2 * NEIGHBOURS
@@ -88,6 +91,7 @@ def neighbour_counts(points: DataFrame, splits: Sequence[Split], seed: int) -> D
     and a class with a single member takes no part.
     """
     blocks, count = _sorted_blocks(points, splits, seed)
+    # A halo holds at most 2 * 2k points per class and split, whatever the number of rows.
     halos = (
         _halo_points(blocks)
         .repartitionById(count, "block")

@@ -85,7 +85,10 @@ def rank_features(
 
 
 def best_features(ranking: DataFrame, counts: Sequence[int]) -> dict[Split, list[tuple[str, ...]]]:
-    """For each split of a ranking and each k in ``counts``, the best k names in feature order."""
+    """For each split of a ranking and each k in ``counts``, the best k names in feature order.
+
+    A ranking has one row per split and feature, so it is small enough to collect.
+    """
     ranks = defaultdict(list)
     for row in ranking.collect():
         ranks[Split(row.repeat_no, row.fold)].append((row.position, row.feature, row.score_rank))

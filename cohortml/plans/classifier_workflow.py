@@ -43,6 +43,7 @@ from cohortml.schema import FEATURES, KEY, LABEL, SCORE, TRAIN
 from cohortml.sources.output import Output
 from cohortml.sources.store import Store, Table
 
+# How many of the best features naive Bayes labels the roster with.
 SCORING_FEATURES = 7
 
 _SPLIT_RESULTS = Table(

@@ -1,5 +1,7 @@
 """Jobs that merge deliveries into stored tables. A rerun on the same output resumes."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,14 @@ def info_upsert(
 ) -> DataFrame:
     """Merge the attribute sheets into a table that keeps the latest version of each patient.
 
-    The files are taken in several ``loads``, so that a stop loses the work of one at most.
+    The files are taken in order of receipt, in several ``loads``; a stop loses one at most.
     """
     if loads < 1:
         raise ValueError(f"loads must be at least 1, not {loads}")
     files = read_workbooks(spark, data_dir, kind)
     tables = WorkbookTables(spark, output or run_folder(spark, "info_upsert"), with_readings=False)
-    for load in range(loads):
-        tables.merge(files.where(F.pmod(F.xxhash64("file_name"), F.lit(loads)) == load))
+    for load in _in_order_of_receipt(files, loads):
+        tables.merge(load)
     tables.store.compact()
     return tables.patients()
 
@@ -39,3 +41,14 @@ def patient_means_merge(spark: SparkSession, data_dir: str, output: str | None =
     totals.merge_backlog(readings, quarter, ["Q1", "Q2", "Q3", "Q4", "undated"])
     totals.store.compact()
     return totals.means()
+
+
+def _in_order_of_receipt(files: DataFrame, loads: int) -> Iterator[DataFrame]:
+    """Cut all files into periods that hold about equally many."""
+    shares = [load / loads for load in range(1, loads + 1)]
+    ends = F.percentile_approx("received_at", shares).cast("array<string>")
+    for end in (files.agg(ends).first()[0] or [])[:-1]:
+        early = F.col("received_at") <= F.lit(end).cast("timestamp_ntz")
+        yield files.where(early)
+        files = files.where(~early)
+    yield files

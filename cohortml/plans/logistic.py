@@ -17,6 +17,7 @@ from cohortml.runtime import small_table
 from cohortml.schema import FEATURES, VITALS
 from cohortml.sources.output import Output
 
+# The L2 penalties that are fitted and compared by default.
 PENALTIES = (0.1, 1.0, 10.0, 100.0)
 
 _TRACE_SCHEMA = (

@@ -35,6 +35,8 @@ from cohortml.schema import FEATURES, TRAIN
 from cohortml.sources.output import Output
 
 LOGISTIC = "logistic"
+
+# How many of the best features the regression scores the roster with.
 SCORING_FEATURES = 5
 
 # Unscaled, these are far too large for the default learning rate.

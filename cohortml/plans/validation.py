@@ -13,6 +13,7 @@ from cohortml.runtime import checkpoint, concurrently
 from cohortml.schema import FEATURES
 from cohortml.sources.output import Output
 
+# The numbers of best features that a validation tries.
 FEATURE_COUNTS = range(2, len(FEATURES) + 1)
 
 

@@ -22,6 +22,7 @@ KEY_HEADER = "No"
 VITAL_HEADERS = ("T", "P", "R", "NBPS", "NBPD")
 
 OK = "ok"
+FILE_KEY = ["kind", "file_name"]
 FILE_PATTERN = "*.[xX][lL][sS][xX]"
 REPORT_SCHEMA = "file_name string, kind string, status string, info_rows bigint, tpr_rows bigint"
 
@@ -57,8 +58,11 @@ def as_workbooks(files: DataFrame, kind: Column) -> DataFrame:
     )
 
 
-def unpack(workbooks: DataFrame) -> DataFrame:
-    """Open every workbook. A file that cannot be used gets a status and never fails the job."""
+def unpack(workbooks: DataFrame, skip: DataFrame | None = None) -> DataFrame:
+    """Open every workbook, except those whose kind and name are in ``skip``.
+
+    A file that cannot be used gets a status and never fails the job.
+    """
     schema = arrow_schema(_UNPACKED_SCHEMA)
 
     def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,8 +70,10 @@ def unpack(workbooks: DataFrame) -> DataFrame:
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, schema)
 
-    files = workbooks.select("file_name", "kind", "received_at", "content")
-    return spread(files).mapInArrow(unpack_files, _UNPACKED_SCHEMA)
+    files = spread(workbooks.select(*FILE_KEY, "received_at", "content"))
+    if skip is not None:
+        files = files.join(skip, FILE_KEY, "left_anti")
+    return files.mapInArrow(unpack_files, _UNPACKED_SCHEMA)
 
 
 def file_report(unpacked: DataFrame) -> DataFrame:

@@ -13,12 +13,11 @@ from cohortml.sources import workbooks
 from cohortml.sources.store import Store, Table
 from cohortml.streaming.batches import merge_stream
 
-_FILE = ["kind", "file_name"]
 _SHEET_ROW = "file_name string, sheet_row int, kind string"
 _ATTRIBUTE_ROW = f"{_SHEET_ROW}, {INFO_SCHEMA}, target int, received_at timestamp_ntz"
 
 _TABLES = {
-    "files": Table(workbooks.REPORT_SCHEMA, lambda files: files.dropDuplicates(_FILE)),
+    "files": Table(workbooks.REPORT_SCHEMA, lambda rows: rows.dropDuplicates(workbooks.FILE_KEY)),
     "patients": Table(f"{_ATTRIBUTE_ROW}, versions bigint", merge_attributes),
     "quarantine/workbooks": Table("file_name string, kind string, status string"),
     "quarantine/unnumbered": Table(_ATTRIBUTE_ROW),
@@ -72,9 +71,9 @@ class WorkbookTables:
         return patients.join(counts, ["kind", KEY], "left").fillna({"readings": 0})
 
     def _changes(self, files: DataFrame) -> dict[str, DataFrame]:
-        new_files = files.join(self.store.read("files", keys=files.select(_FILE)), _FILE, "anti")
+        loaded = self.store.read("files", keys=files.select(workbooks.FILE_KEY))
         # Many small workbooks give many small partitions, which must not become as many files.
-        unpacked = checkpoint(workbooks.unpack(new_files).hint("rebalance"))
+        unpacked = checkpoint(workbooks.unpack(files, skip=loaded).hint("rebalance"))
         report = workbooks.file_report(unpacked)
         attributes = workbooks.attribute_rows(unpacked)
         return {

@@ -21,6 +21,12 @@ def mutual_information(values: list, labels: list) -> float:
     return max(0.0, digamma(len(rows)) + total / len(rows))
 
 
+def mean_mutual_information(values: np.ndarray, labels: np.ndarray, draws: int = 4) -> float:
+    """The estimate for values with ties, averaged over several draws of tiny noise."""
+    noisy = values + np.random.default_rng(0).normal(scale=1e-8, size=(draws, len(values)))
+    return np.mean([mutual_information(draw, labels.tolist()) for draw in noisy.tolist()])
+
+
 def naive_bayes_log_odds(x: np.ndarray, y: np.ndarray, scored: np.ndarray) -> np.ndarray:
     scores = []
     for label in (0, 1):

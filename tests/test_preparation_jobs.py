@@ -1,16 +1,21 @@
-"""What the preparation, quality and selection jobs write, refuse and estimate."""
+"""What the preparation and quality jobs write, refuse and estimate."""
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from cohortml.plans import preparation, quality, selection
+from cohortml.plans import preparation, quality
 from cohortml.plans.preparation_sql import FEATURE_TABLE
-from cohortml.schema import FEATURES, TEXTS
+from cohortml.schema import TEXTS
 from tests.support.builders import odd_rows, write_tables
 from tests.support.compare import assert_same_rows, sql_frame
 
 
+@pytest.fixture(params=["odd_tables", "sample_tables"])
+def any_tables(request):
+    return request.getfixturevalue(request.param)
+
+
 def test_quarantine_names_the_column_at_fault(spark, odd_tables, tmp_path):
     preparation.joint_feature_table(spark, odd_tables, str(tmp_path))
     missing = {901: "gender", 902: "age", 903: "age", 906: "t", 907: "nbps"}
@@ -44,10 +49,10 @@ def test_input_check_names_a_wrong_column(spark, tmp_path, columns, problem):
         quality.input_validation(spark, folder)
 
 
-def test_category_estimates_are_within_five_percent(spark, sample_tables):
-    train, score = (sql_frame(f"FROM {kind}_info", sample_tables) for kind in ("train", "score"))
+def test_category_estimates_are_within_five_percent(spark, any_tables):
+    train, score = (sql_frame(f"FROM {kind}_info", any_tables) for kind in ("train", "score"))
     tables = {"train": train, "score": score, "both": pd.concat([train, score])}
-    rows = quality.approx_category_counts(spark, sample_tables).collect()
+    rows = quality.approx_category_counts(spark, any_tables).collect()
     assert len(rows) == 9
     for row in rows:
         texts = [text for text in tables[row.origin][row.column_name] if text]
@@ -61,23 +66,12 @@ def test_category_estimates_of_empty_tables_are_zero(spark, tmp_path):
     assert_same_rows(quality.approx_category_counts(spark, folder), expected)
 
 
-def test_quantile_edges_are_within_a_thousandth_in_rank(spark, sample_tables):
-    table = sql_frame(FEATURE_TABLE, sample_tables)
-    rows = quality.approx_split_candidates(spark, sample_tables).collect()
+def test_quantile_edges_are_within_a_thousandth_in_rank(spark, any_tables):
+    table = sql_frame(FEATURE_TABLE, any_tables)
+    rows = quality.approx_split_candidates(spark, any_tables).collect()
     assert len(rows) == 310
     for row in rows:
         values, slack = table[row.feature].to_numpy(float), 0.001 * len(table) + 1
         assert row.patients == len(table) and np.abs(values - row.edge).min() < 1e-7
         assert (values < row.edge - 1e-7).sum() <= row.cut / 32 * len(table) + slack
         assert (values <= row.edge + 1e-7).sum() >= row.cut / 32 * len(table) - slack
-
-
-def test_best_features_are_the_top_of_the_scores(spark, odd_tables):
-    scores = selection.mutual_information(spark, odd_tables).collect()
-    best = sorted(scores, key=lambda row: (row.score, row.position), reverse=True)[:7]
-    kept = [name for name in FEATURES if name in {row.feature for row in best}]
-    expected = [
-        (rank, row.feature, kept.index(row.feature) + 1, row.score)
-        for rank, row in enumerate(best, start=1)
-    ]
-    assert_same_rows(selection.select_k_best(spark, odd_tables), expected)

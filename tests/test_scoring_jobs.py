@@ -127,21 +127,13 @@ def test_logistic_prediction_standardizes_all_features(spark, odd_tables):
     assert_same_rows(logistic.logistic_predict(spark, odd_tables), expected, 1e-6)
 
 
-@pytest.mark.parametrize(
-    ("job", "growth"), [(logistic.logistic_fit, 0.75), (logistic.logistic_fit_penalized, 1.75)]
-)
-def test_logistic_fit_matches_the_literal_descent(spark, sample_tables, job, growth):
-    rows = sql_frame(FEATURE_TABLE, sample_tables)
-    x, y = rows[list(FEATURES)].to_numpy(float), rows.target.to_numpy(int)
-    weights, _ = brute_force.descent(brute_force.standardized(x, x), y, growth=growth)
-    expected = zip(range(11), ("intercept", *FEATURES), weights)
-    assert_same_rows(job(spark, sample_tables), expected, 1e-6)
-
-
-def test_l2_weights_shrink_with_the_penalty(spark, odd_tables):
-    weights = logistic.logistic_fit_l2(spark, odd_tables).toPandas().groupby("penalty").weight
-    assert weights.size().to_dict() == {0.1: 11, 1: 11, 10: 11, 100: 11}
-    assert (np.diff(weights.apply(np.linalg.norm)) < 0).all()
+def test_svm_margins_follow_from_the_written_weights(spark, odd_tables, tmp_path):
+    result = classifiers.linear_svm_predict(spark, odd_tables, str(tmp_path))
+    x, y, scored, numbers = joint_arrays(odd_tables)
+    weights = pd.read_parquet(tmp_path / "models/svm").sort_values("position").weight.to_numpy()
+    margins = brute_force.with_intercept(scored) @ weights
+    assert brute_force.svm_objective(x, y, weights) <= 1.001 * brute_force.svm_lower_bound(x, y)
+    assert_same_rows(result, zip(numbers, margins, (margins > 0).astype(int)))
 
 
 def test_vote_shows_the_three_labels(spark, odd_tables, tmp_path):

@@ -12,6 +12,7 @@ from cohortml.plans.preparation_sql import FEATURE_TABLE
 from cohortml.schema import FEATURES
 from cohortml.sources.store import Store
 from tests.support import brute_force
+from tests.support.builders import odd_rows, write_tables
 from tests.support.compare import assert_same_rows, sql_frame
 from tests.support.faults import Stop, count_calls
 
@@ -175,6 +176,27 @@ def test_stopped_sweep_computes_only_what_is_missing(spark, odd_tables, written,
         sweep(FoldPlan())
 
 
+def test_each_split_is_ranked_on_its_training_rows(spark, odd_tables, written):
+    ranking = selection.cv_feature_ranking(spark, odd_tables, written.folder, PLAN).toPandas()
+    assert len(ranking) == len(PLAN.splits) * len(FEATURES)
+    for split, rows in ranking.sort_values("score_rank").groupby(["repeat_no", "fold"]):
+        x, y, *_ = written.split(*split, rows.feature)
+        expected = [brute_force.mean_mutual_information(values, y) for values in x.T]
+        assert set(rows.train_rows) == {len(y)} and rows.score.is_monotonic_decreasing
+        assert list(rows.score) == pytest.approx(expected, abs=2 / np.sqrt(len(y)))
+
+
+def test_stable_folds_keep_patients_in_place_as_others_leave(spark, odd_tables, written, tmp_path):
+    tables = odd_rows()
+    tables["train_info"] = tables["train_info"][::2]
+    everyone, half = (
+        set(splits.stable_folds(spark, folder).collect())
+        for folder in (odd_tables, write_tables(tmp_path, **tables))
+    )
+    assert len(everyone) == 10 * len(written.patients)
+    assert set() < half < everyone
+
+
 def test_selection_frequency_follows_from_the_rankings(spark, odd_tables, written):
     result = selection.cv_selection_frequency(spark, odd_tables, written.folder, PLAN)
     ranks = written.table("rankings").groupby("feature").score_rank
