@@ -50,10 +50,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger("cohortml").setLevel(logging.INFO)
     spark = build_session(f"cohortml {options.command}")
-    with session_settings(spark, small_file_settings(spark)):
+    with session_settings(spark, small_file_settings(spark) if _reads_workbooks(options) else {}):
         result = options.run(spark, options)
     if result is not None:
-        result.show(_PREVIEW_ROWS, truncate=False)
+        result.orderBy(result.columns[:2]).show(_PREVIEW_ROWS, truncate=False)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -149,6 +149,12 @@ def _complete(options: argparse.Namespace) -> None:
             raise ValueError(f"--{name.replace('_', '-')} is required here")
 
 
+def _reads_workbooks(options: argparse.Namespace) -> bool:
+    if options.command == "watch":
+        return options.name == "workbooks"
+    return getattr(options, "training_workbooks", None) is not None
+
+
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     if options.data:
         return TableInputs(spark, options.data)

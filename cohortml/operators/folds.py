@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortml.runtime import small_table
+from cohortml.runtime import small_table, task_count
 from cohortml.schema import KEY, LABEL
 
 _MAX_FOLDS = 32_767
@@ -108,8 +108,7 @@ def _shuffle_classes(rows: DataFrame, plan: FoldPlan, key: str, label: str) -> D
     them, so the ranks do not depend on the number of ranges. Adds each row's ``_line`` and
     ``_column``, the ``_lines`` of its class's grid, and the rows of earlier classes as ``_turn``.
     """
-    spark = rows.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    parts = task_count(rows)
     draw = f"shiftrightunsigned(xxhash64({_salt(plan, 'shuffle')}, `{key}`), 24)"
     drawn = rows.selectExpr("*", f"{draw} as _draw", f"int(({draw} * {parts}) >> 40) as _part")
 
@@ -119,7 +118,7 @@ def _shuffle_classes(rows: DataFrame, plan: FoldPlan, key: str, label: str) -> D
         starts.append((value, part, sizes[value], sizes.total() - sizes[value]))
         sizes[value] += size
     layout = small_table(
-        spark,
+        rows.sparkSession,
         [(*start, sizes[start[0]] // plan.folds) for start in starts],
         f"`{label}` int, _part int, "
         "_start bigint not null, _turn bigint not null, _lines bigint not null",

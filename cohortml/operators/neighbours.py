@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,6 +63,13 @@ class _Points(NamedTuple):
     labels: np.ndarray
     folds: np.ndarray
 
+    @classmethod
+    def from_arrays(cls, arrays: pa.ListArray) -> "_Points":
+        matrix = arrays.flatten().to_numpy().reshape(len(arrays), -1)
+        step, noise, position, label, *folds = matrix.T
+        places, folds = step + 1j * noise, np.array(folds, np.int16)
+        return cls(position.astype(np.int32), places, label.astype(np.int32), folds)
+
     def groups(self, splits: Sequence[Split]) -> Iterator[tuple[int, int, dict[int, np.ndarray]]]:
         """Per feature position and split number, the indexes of each class's training points."""
         for position, of_feature in _indexes_by_value(self.positions).items():
@@ -134,9 +142,10 @@ def _sorted_blocks(points: DataFrame, splits: Sequence[Split], seed: int) -> tup
         "label",
         "folds",
     )
+    # Handing rows to Python costs by the column, so a point goes as a single array.
     blocks = (
         placed.repartitionByRange(count, "position", "step", "noise")
-        .withColumn("block", F.spark_partition_id())
+        .selectExpr("concat(array(step, noise, position, label), folds)")
         .mapInArrow(partial(_pack_block, splits, arrow_schema(_BLOCK_SCHEMA)), _BLOCK_SCHEMA)
     )
     return checkpoint(blocks), count
@@ -166,15 +175,9 @@ def _pack_block(
     splits: Sequence[Split], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Sort one range and pack it into a row, with the outermost points of each class as edges."""
-    if not (batches := list(batches)):
+    if not (parts := [_Points.from_arrays(batch.column(0)) for batch in batches]):
         return
-    position, step, noise, label, folds, block = pa.concat_batches(batches).columns
-    unsorted = _Points(
-        position.to_numpy(),
-        step.to_numpy() + 1j * noise.to_numpy(),
-        label.to_numpy(),
-        folds.flatten().to_numpy().reshape(len(label), -1).T,
-    )
+    unsorted = _Points(*[np.concatenate(arrays, axis=-1) for arrays in zip(*parts)])
     order = np.lexsort([unsorted.places, unsorted.positions])
     points = _Points(*[array.take(order, axis=-1) for array in unsorted])
 
@@ -184,7 +187,8 @@ def _pack_block(
             outermost = points.places[np.union1d(at[:_HALO], at[-_HALO:])].tolist()
             edges += [(position, number, label, place.real, place.imag) for place in outermost]
     packed = {name: array.tobytes() for name, array in points._asdict().items()}
-    yield pa.RecordBatch.from_pylist([{"block": block[0], "edges": edges, **packed}], schema)
+    row = {"block": TaskContext.get().partitionId(), "edges": edges, **packed}
+    yield pa.RecordBatch.from_pylist([row], schema)
 
 
 def _tally_blocks(

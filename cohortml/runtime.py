@@ -84,10 +84,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks suit a stored table: one per partition, and at least one per core."""
+    return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a partition before costly per-row work. Large inputs are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    tasks = task_count(rows)
+    return rows if rows.rdd.getNumPartitions() == tasks else rows.repartition(tasks)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortml.runtime import arrow_schema, spread
+from cohortml.runtime import arrow_schema, task_count
 from cohortml.schema import KEY, LABEL, SCORE, TEXTS, TRAIN, VITALS
 from cohortml.sources.xlsx import read_sheets
 
@@ -70,10 +70,12 @@ def unpack(workbooks: DataFrame, skip: DataFrame | None = None) -> DataFrame:
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, schema)
 
-    files = spread(workbooks.select(*FILE_KEY, "received_at", "content"))
+    files = workbooks.select(*FILE_KEY, "received_at", "content")
+    tasks = task_count(files)
     if skip is not None:
         files = files.join(skip, FILE_KEY, "left_anti")
-    return files.mapInArrow(unpack_files, _UNPACKED_SCHEMA)
+    # A scan puts the largest files together. Mixing them costs far less than unpacking them.
+    return files.repartition(tasks, "file_name").mapInArrow(unpack_files, _UNPACKED_SCHEMA)
 
 
 def file_report(unpacked: DataFrame) -> DataFrame:
