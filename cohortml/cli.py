@@ -128,6 +128,9 @@ def _add_workflow_options(parser: argparse.ArgumentParser, features: int) -> Non
     source.add_argument("--training-workbooks", help="folder of .xlsx files with labels")
     parser.add_argument("--scoring-workbooks", help="folder of .xlsx files without labels")
     parser.add_argument("--rosters", help="folder of .csv files that list whom to score")
+    parser.add_argument(
+        "--extra-measures", nargs="+", default=(), help="further columns of the readings to use"
+    )
     parser.add_argument("--output", required=True)
     parser.add_argument("-k", type=int, default=features, help="number of features to score with")
     for name in ("folds", "repeats", "seed"):
@@ -157,9 +160,9 @@ def _reads_workbooks(options: argparse.Namespace) -> bool:
 
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     if options.data:
-        return TableInputs(spark, options.data)
+        return TableInputs(spark, options.data, options.extra_measures)
     folders = (options.training_workbooks, options.scoring_workbooks, options.rosters)
-    return FileInputs.from_folders(spark, *folders)
+    return FileInputs.from_folders(spark, *folders, options.extra_measures)
 
 
 def _classifiers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

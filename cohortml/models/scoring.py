@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortml.models.training import Fit
 from cohortml.operators.folds import per_repeat
 from cohortml.runtime import small_table
+from cohortml.schema import KEY, LABEL
 
 
 class Model(Protocol):
@@ -77,10 +78,11 @@ class Sweep:
         """
         used = {name for fit in self.fits for name in fit.features}
         columns = [name for name in folded.columns if name in used]
+        inputs = [f"_x{at}" for at in range(len(columns))]
         fields, predictions = [], {}
         for name, (model, *_) in models.items():
             parameters = [f"_{name}_{at}" for at in range(len(model.parameters(columns)))]
-            predictions[name] = F.expr(model.outputs(columns, parameters)["prediction"])
+            predictions[name] = F.expr(model.outputs(inputs, parameters)["prediction"])
             fields += parameters
         rows = [
             [[value for model in kinds for value in model.parameters(columns)]]
@@ -90,9 +92,10 @@ class Sweep:
         # Columns that cannot be null keep the generated code short enough for the JVM to compile.
         schema = ", ".join(f"{field} double not null" for field in fields)
         parameters = F.broadcast(self._table(folded.sparkSession, rows, schema))
-        doubles = {name: F.expr(f"coalesce(double(`{name}`), double('nan'))") for name in columns}
-        paired = per_repeat(folded.withColumns(doubles)).join(parameters, ["repeat_no", "fold"])
-        return paired.withColumns(predictions).drop(*fields)
+        doubles = [f"coalesce(`{name}`, double('nan')) as {x}" for name, x in zip(columns, inputs)]
+        held_out = per_repeat(folded.selectExpr(KEY, LABEL, "folds", *doubles))
+        paired = held_out.join(parameters, ["repeat_no", "fold"])
+        return paired.withColumns(predictions).select(KEY, LABEL, *self.keys, *models)
 
     def _table(self, spark: SparkSession, rows_per_fit: list[list], schema: str) -> DataFrame:
         rows = [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortml.functions.cleaning import first_that_applies
 from cohortml.operators.joins import lookup
-from cohortml.schema import CLASSES, FEATURES, KEY, LABEL, SCORE, TRAIN
+from cohortml.schema import CLASSES, ENCODED_ATTRIBUTES, FEATURES, KEY, LABEL, SCORE, TRAIN
 
 
 def stack(train: DataFrame, score: DataFrame) -> DataFrame:
@@ -46,19 +46,26 @@ def defects(features: Sequence[str], labelled: bool) -> dict[str, Column]:
     return conditions
 
 
-def assemble(attributes: DataFrame, vitals: DataFrame, labelled: bool) -> DataFrame:
+def assemble(attributes: DataFrame, means: DataFrame, labelled: bool) -> DataFrame:
     """One row per patient with attributes: key, features, label if ``labelled``, and ``defect``.
 
-    ``defect`` names the first column that is missing or invalid, and is null in usable rows.
+    Every measure in ``means`` becomes a feature. ``defect`` names the first column that is
+    missing or invalid, and is null in usable rows.
     """
-    return attributes.join(vitals, KEY, "left").select(
+    features = (*ENCODED_ATTRIBUTES, *feature_names(means))
+    return attributes.join(means, KEY, "left").select(
         KEY,
-        *FEATURES,
+        *features,
         *([LABEL] if labelled else []),
-        first_that_applies(defects(FEATURES, labelled)).alias("defect"),
+        first_that_applies(defects(features, labelled)).alias("defect"),
     )
 
 
+def feature_names(table: DataFrame) -> tuple[str, ...]:
+    """All columns of a table except its key, label and folds."""
+    return tuple(name for name in table.columns if name not in (KEY, LABEL, "folds"))
+
+
 def usable(assembled: DataFrame) -> DataFrame:
     return assembled.where("defect is null").drop("defect")
 
@@ -69,7 +76,7 @@ def defective(assembled: DataFrame) -> DataFrame:
 
 def project(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """The key, the listed features in the order given, and the label."""
-    check_features(features, [name for name in table.columns if name not in (KEY, LABEL)])
+    check_features(features, feature_names(table))
     return table.select(KEY, *features, LABEL)
 
 

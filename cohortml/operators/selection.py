@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortml.functions.cleaning import finite
 from cohortml.functions.special import digamma
+from cohortml.operators.features import feature_names
 from cohortml.operators.folds import ALL_ROWS, Split, with_single_fold
 from cohortml.operators.neighbours import NEIGHBOURS, neighbour_counts
 from cohortml.operators.scaling import Scaler
@@ -75,33 +76,45 @@ def rank_vector(
 
 def rank_features(
     table: DataFrame,
-    features: Sequence[str] = FEATURES,
+    features: Sequence[str] | None = None,
     splits: Sequence[Split] | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Rank the named columns as ``rank_vector`` does, adding each name as ``feature``."""
+    """Rank the named columns, or else all, as ``rank_vector`` does; ``feature`` is the name."""
+    features = features or feature_names(table)
     ranking = rank_vector(table, F.array(*features), KEY, LABEL, splits, seed)
     return ranking.withColumn("feature", F.element_at(F.lit(list(features)), F.col("position")))
 
 
-def best_features(ranking: DataFrame, counts: Sequence[int]) -> dict[Split, list[tuple[str, ...]]]:
-    """For each split of a ranking and each k in ``counts``, the best k names in feature order.
+def feature_counts(available: int) -> range:
+    """The numbers of best features that a validation tries."""
+    return range(2, available + 1)
+
+
+def best_features(
+    ranking: DataFrame, counts: Sequence[int] | None = None
+) -> dict[Split, list[tuple[str, ...]]]:
+    """For each split and each k in ``counts`` or ``feature_counts``, the best k in feature order.
 
     A ranking has one row per split and feature, so it is small enough to collect.
     """
-    ranks = defaultdict(list)
-    for row in ranking.collect():
-        ranks[Split(row.repeat_no, row.fold)].append((row.position, row.feature, row.score_rank))
+    ranks = defaultdict(dict)
+    for row in sorted(ranking.collect(), key=lambda row: (row.repeat_no, row.fold, row.position)):
+        ranks[Split(row.repeat_no, row.fold)][row.feature] = row.score_rank
     if not ranks:
         raise ValueError("No class has the two training rows that feature selection needs")
     return {
-        split: [tuple(name for _, name, rank in sorted(ranked) if rank <= k) for k in counts]
-        for split, ranked in sorted(ranks.items())
+        split: [
+            tuple(name for name, rank in ranked.items() if rank <= k)
+            for k in counts or feature_counts(len(ranked))
+        ]
+        for split, ranked in ranks.items()
     }
 
 
-def select_best(table: DataFrame, k: int, features: Sequence[str] = FEATURES) -> tuple[str, ...]:
+def select_best(table: DataFrame, k: int, features: Sequence[str] | None = None) -> tuple[str, ...]:
     """The ``k`` best features of a whole table, in feature order."""
+    features = features or feature_names(table)
     check_feature_count(k, len(features))
     return best_features(rank_features(table, features), [k])[ALL_ROWS][0]
 

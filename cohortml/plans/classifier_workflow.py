@@ -19,7 +19,7 @@ from cohortml.models.scoring import Sweep, label_with
 from cohortml.models.training import Fit, TrainingSet
 from cohortml.operators.folds import FoldPlan, fold_assignment, with_stratified_folds
 from cohortml.operators.metrics import CELLS, measure
-from cohortml.operators.selection import check_feature_count, select_best
+from cohortml.operators.selection import select_best
 from cohortml.plans.classifiers import write_models
 from cohortml.plans.cohorts import (
     JointFeatures,
@@ -35,7 +35,7 @@ from cohortml.plans.inputs import (
     FileInputs,
     Inputs,
     TableInputs,
-    check_mode,
+    check_workflow,
 )
 from cohortml.plans.validation import CrossValidation, fits_by_feature_count, rank_in_splits
 from cohortml.runtime import concurrently, spread
@@ -61,8 +61,7 @@ def run_classifiers(
     k: int = SCORING_FEATURES,
 ) -> DataFrame:
     """Mode 0 compares the classifiers; mode 1 labels the roster with naive Bayes on k features."""
-    check_mode(mode)
-    check_feature_count(k, len(FEATURES))
+    check_workflow(inputs, mode, k)
     with Output(inputs.spark, output, "classifiers") as out:
         if mode == VALIDATE_MODE:
             return _compare(training_features(inputs.cohort(TRAIN, out), out), plan, out)

@@ -1,5 +1,6 @@
 """Where a job's cohorts and roster come from: Parquet tables or delivered files."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from cohortml.operators.encoding import AttributeEncoder
 from cohortml.operators.readings import mean_readings
 from cohortml.operators.scaling import Scaler
+from cohortml.operators.selection import check_feature_count
 from cohortml.operators.versions import latest_attributes
 from cohortml.runtime import checkpoint, once
-from cohortml.schema import ATTRIBUTES, KEY, LABEL, VITALS
+from cohortml.schema import ATTRIBUTES, FEATURES, KEY, LABEL, VITALS
 from cohortml.sources import rosters, workbooks
 from cohortml.sources.output import Output
 from cohortml.sources.tables import read_table
@@ -20,36 +22,36 @@ VALIDATE_MODE = 0
 SCORE_MODE = 1
 
 
-def check_mode(mode: int) -> None:
-    if mode not in (VALIDATE_MODE, SCORE_MODE):
-        raise ValueError(f"mode must be {VALIDATE_MODE} to validate or {SCORE_MODE} to score")
-
-
 class Cohort:
     """Patients' attributes and readings, and what is fitted on them.
 
     ``encoder``, ``means`` and ``scaler`` are computed when first called, so a job reads the
     readings once however it uses them. The scaler is fitted on the means, so that every patient
-    weighs the same.
+    weighs the same. The means of ``extra_measures`` become further features, left unscaled.
     """
 
-    def __init__(self, info: DataFrame, readings: DataFrame):
+    def __init__(self, info: DataFrame, readings: DataFrame, extra_measures: Sequence[str] = ()):
+        means = mean_readings(readings, measures=(*VITALS, *extra_measures)).drop("readings")
         self.info = info
         self.readings = readings
         self.encoder = once(lambda: AttributeEncoder.fit(info))
-        self.means = once(lambda: checkpoint(mean_readings(readings).drop("readings")))
+        self.means = once(lambda: checkpoint(means))
         self.scaler = once(lambda: Scaler.fit(self.means(), VITALS))
 
 
-def read_cohort(spark: SparkSession, data_dir: str, kind: str) -> Cohort:
+def read_cohort(
+    spark: SparkSession, data_dir: str, kind: str, extra_measures: Sequence[str] = ()
+) -> Cohort:
     """The ``train`` or ``score`` cohort of a folder of input tables."""
-    return Cohort(*[read_table(spark, data_dir, f"{kind}_{sheet}") for sheet in ("info", "tpr")])
+    readings = read_table(spark, data_dir, f"{kind}_tpr", extra_measures)
+    return Cohort(read_table(spark, data_dir, f"{kind}_info"), readings, extra_measures)
 
 
 class Inputs(Protocol):
     """A source of cohorts and a roster, which sets what it cannot read aside in ``out``."""
 
     spark: SparkSession
+    extra_measures: Sequence[str]
 
     def cohort(self, kind: str, out: Output) -> Cohort: ...
 
@@ -62,9 +64,10 @@ class TableInputs:
 
     spark: SparkSession
     data_dir: str
+    extra_measures: Sequence[str] = ()
 
     def cohort(self, kind: str, out: Output) -> Cohort:
-        return read_cohort(self.spark, self.data_dir, kind)
+        return read_cohort(self.spark, self.data_dir, kind, self.extra_measures)
 
     def roster(self, out: Output) -> DataFrame:
         return read_table(self.spark, self.data_dir, "roster")
@@ -77,6 +80,7 @@ class FileInputs:
     spark: SparkSession
     files: DataFrame
     roster_lines: DataFrame | None = None
+    extra_measures: Sequence[str] = ()
 
     @classmethod
     def from_folders(
@@ -85,10 +89,12 @@ class FileInputs:
         training: str,
         scoring: str | None = None,
         roster_folder: str | None = None,
+        extra_measures: Sequence[str] = (),
     ) -> "FileInputs":
         """Read folders of training workbooks and, to score, scoring workbooks and rosters."""
         files = workbooks.read_workbook_folders(spark, training, scoring)
-        return cls(spark, files, roster_folder and rosters.read_roster_folder(spark, roster_folder))
+        lines = rosters.read_roster_folder(spark, roster_folder) if roster_folder else None
+        return cls(spark, files, lines, extra_measures)
 
     @classmethod
     def from_archive(cls, spark: SparkSession, data_dir: str, with_rosters: bool) -> "FileInputs":
@@ -106,7 +112,8 @@ class FileInputs:
         attributes = workbooks.attribute_rows(unpacked)
         out.write_in_background(f"quarantine/{kind}_unnumbered", attributes.where(F.isnull(KEY)))
         info = checkpoint(latest_attributes(attributes).select(KEY, *ATTRIBUTES, LABEL))
-        return Cohort(info, workbooks.reading_rows(unpacked))
+        readings = workbooks.reading_rows(unpacked, self.extra_measures)
+        return Cohort(info, readings, self.extra_measures)
 
     def roster(self, out: Output) -> DataFrame:
         if self.roster_lines is None:
@@ -114,3 +121,15 @@ class FileInputs:
         entries, malformed = rosters.parse_lines(self.roster_lines)
         out.write_in_background("quarantine/roster_lines", malformed)
         return checkpoint(entries.drop("file_name"))
+
+
+def check_workflow(inputs: Inputs, mode: int, k: int) -> None:
+    """Refuse a workflow's settings before it reads or writes anything."""
+    if mode not in (VALIDATE_MODE, SCORE_MODE):
+        raise ValueError(f"mode must be {VALIDATE_MODE} to validate or {SCORE_MODE} to score")
+    taken = {KEY, LABEL, *ATTRIBUTES, *FEATURES}
+    for name in inputs.extra_measures:
+        if not name.isidentifier() or name.lower() in taken:
+            raise ValueError(f"An extra measure needs a plain name of its own, not {name!r}")
+        taken.add(name.lower())
+    check_feature_count(k, len(FEATURES) + len(inputs.extra_measures))

@@ -27,7 +27,7 @@ from cohortml.plans.inputs import (
     FileInputs,
     Inputs,
     TableInputs,
-    check_mode,
+    check_workflow,
 )
 from cohortml.plans.logistic import PENALTIES, descend
 from cohortml.plans.validation import CrossValidation
@@ -62,8 +62,7 @@ def run_logistic(
     k: int = SCORING_FEATURES,
 ) -> DataFrame:
     """Mode 0 cross-validates the descent; mode 1 fits it on k features and scores the roster."""
-    check_mode(mode)
-    check_feature_count(k, len(FEATURES))
+    check_workflow(inputs, mode, k)
     with Output(inputs.spark, output, LOGISTIC) as out:
         if mode == VALIDATE_MODE:
             table = training_features(inputs.cohort(TRAIN, out), out)

@@ -7,11 +7,12 @@ from cohortml.operators.folds import FoldPlan, training_sizes
 from cohortml.operators.selection import (
     binned_information,
     check_feature_count,
+    feature_counts,
     rank_features,
     rank_vector,
 )
 from cohortml.plans.cohorts import read_training_features
-from cohortml.plans.validation import FEATURE_COUNTS, CrossValidation
+from cohortml.plans.validation import CrossValidation
 from cohortml.schema import FEATURES
 from cohortml.sources.output import Output
 from cohortml.sources.tables import read_table
@@ -69,7 +70,7 @@ def cv_selection_frequency(
     spark: SparkSession, data_dir: str, output: str | None = None, plan: FoldPlan = FoldPlan()
 ) -> DataFrame:
     """Show how stable selection is: in how many splits each feature is among the best k."""
-    counts = F.explode(F.lit(list(FEATURE_COUNTS))).alias("k")
+    counts = F.explode(F.lit(list(feature_counts(len(FEATURES))))).alias("k")
     return (
         cv_feature_ranking(spark, data_dir, output, plan)
         .select(counts, "feature", "score_rank")

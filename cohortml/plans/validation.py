@@ -6,28 +6,25 @@ from pyspark.sql import DataFrame
 
 from cohortml.models.scoring import Model, Sweep
 from cohortml.models.training import Fit, TrainingSet
+from cohortml.operators.features import feature_names
 from cohortml.operators.folds import FoldPlan, fold_assignment, with_stratified_folds
 from cohortml.operators.metrics import mean_over_splits, measure
 from cohortml.operators.selection import best_features, rank_features
 from cohortml.runtime import checkpoint, concurrently
-from cohortml.schema import FEATURES
 from cohortml.sources.output import Output
 
-# The numbers of best features that a validation tries.
-FEATURE_COUNTS = range(2, len(FEATURES) + 1)
-
 
 class CrossValidation:
-    """One validation run over a feature table. Every step leaves its table in ``out``.
+    """One validation run over a table of key, features and label.
 
-    Use it as a context manager, which releases the cache of ``training``.
+    Every step leaves its table in ``out``. Use it as a context manager, which releases the cache.
     """
 
     def __init__(self, table: DataFrame, plan: FoldPlan, out: Output):
         self.plan = plan
         self.out = out
         self.folded = checkpoint(with_stratified_folds(table, plan))
-        self.training = TrainingSet(self.folded)
+        self.training = TrainingSet(self.folded, feature_names(table))
         out.write_in_background("folds", fold_assignment(self.folded))
 
     def __enter__(self) -> "CrossValidation":
@@ -61,9 +58,9 @@ class CrossValidation:
 
 
 def rank_in_splits(folded: DataFrame, plan: FoldPlan) -> DataFrame:
-    return rank_features(folded, FEATURES, plan.splits, plan.seed)
+    return rank_features(folded, splits=plan.splits, seed=plan.seed)
 
 
 def fits_by_feature_count(ranking: DataFrame) -> list[Fit]:
-    selections = best_features(ranking, FEATURE_COUNTS)
+    selections = best_features(ranking)
     return [Fit(features, split) for split, subsets in selections.items() for features in subsets]

@@ -1,14 +1,19 @@
 """Read the Parquet input tables with their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortml.schema import TABLE_SCHEMAS
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``data_dir/name.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_path(data_dir, name))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, extra_measures: Sequence[str] = ()
+) -> DataFrame:
+    """Read ``data_dir/name.parquet``, a file or a folder, with any further columns of doubles."""
+    schema = ", ".join([TABLE_SCHEMAS[name], *[f"`{extra}` double" for extra in extra_measures]])
+    return spark.read.schema(schema).parquet(_path(data_dir, name))
 
 
 def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:

@@ -4,7 +4,7 @@
 functions are views of its result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
@@ -104,14 +104,15 @@ def attribute_rows(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def reading_rows(unpacked: DataFrame) -> DataFrame:
+def reading_rows(unpacked: DataFrame, extra_measures: Sequence[str] = ()) -> DataFrame:
     """The sheets of readings, with columns found by header; of equal headers the first counts."""
+    headers = dict(zip((*VITALS, *extra_measures), (*VITAL_HEADERS, *extra_measures)))
     return unpacked.where(F.col("sheet") == READINGS_SHEET).select(
         "file_name",
         "sheet_row",
         "kind",
         _whole_number(_under(KEY_HEADER), "bigint").alias(KEY),
-        *[_number(_under(header)).alias(vital) for header, vital in zip(VITAL_HEADERS, VITALS)],
+        *[_number(_under(header)).alias(name) for name, header in headers.items()],
     )
 
 

@@ -2,7 +2,14 @@ import pandas as pd
 import pytest
 
 from cohortml import cli
-from tests.support.builders import cohort_rows, cohort_workbook, write_rows
+from tests.support.builders import (
+    INFO_HEADER,
+    READINGS_HEADER,
+    cohort_rows,
+    cohort_workbook,
+    workbook,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -29,6 +36,20 @@ def test_roster_is_scored_from_folders_of_files(run, tmp_path):
     assert list(pd.read_parquet(tmp_path / "out/quarantine/roster_lines").line) == ["bad line"]
 
 
+def test_extra_measure_becomes_an_eleventh_feature(run, tmp_path):
+    info, readings = cohort_rows(range(120), seed=1)
+    rows = [(no, *vitals, 4 + 2 * info[no][-1] + no / 500) for no, _, _, *vitals in readings]
+    sheets = {"Info": [INFO_HEADER, *info], "TPR": [[*READINGS_HEADER, "K"], *rows]}
+    (tmp_path / "a.xlsx").write_bytes(workbook(sheets))
+
+    run(
+        f"classifiers --training-workbooks {tmp_path} --extra-measures K"
+        f" --folds 2 --repeats 1 --output {tmp_path}/out"
+    )
+    trees = pd.read_parquet(tmp_path / "out/comparison").query("model == 'tree'")
+    assert dict(zip(trees.k, trees.accuracy)) == dict.fromkeys(range(2, 12), 1)
+
+
 def test_saved_model_answers_a_watched_roster(run, odd_tables, tmp_path, capsys):
     write_rows(tmp_path / "inbox/first.parquet", "roster", [(235, None), (12345, None)])
     static = f"--data {odd_tables} --model {tmp_path}/model"

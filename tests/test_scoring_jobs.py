@@ -219,3 +219,9 @@ def test_saved_model_scores_without_the_training_tables(spark, odd_tables, deliv
 def test_unknown_mode_is_refused(spark, odd_tables, workflow):
     with pytest.raises(ValueError, match="mode must be"):
         workflow(TableInputs(spark, odd_tables), mode=2)
+
+
+@pytest.mark.parametrize("name", ["Age", "target", "O2 (%)"])
+def test_extra_measure_needs_a_name_of_its_own(spark, odd_tables, name):
+    with pytest.raises(ValueError, match="plain name"):
+        classifier_workflow.run_classifiers(TableInputs(spark, odd_tables, [name]))
