@@ -3,9 +3,11 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -102,6 +104,14 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=jobs(), metavar="name")
     job.add_argument("--data", required=True, help="folder of input tables")
     job.add_argument("--output", required=True)
+    job.add_argument(
+        "--set",
+        nargs="+",
+        default=(),
+        type=_setting,
+        metavar="NAME=VALUE",
+        help="further arguments of the job, such as k=5 or kind=train",
+    )
 
     watch = command("watch", _watch)
     watch.add_argument("name", choices=_WATCHERS)
@@ -137,6 +147,15 @@ def _add_workflow_options(parser: argparse.ArgumentParser, features: int) -> Non
         parser.add_argument(f"--{name}", type=int, default=getattr(FoldPlan, name))
 
 
+def _setting(text: str) -> tuple[str, object]:
+    """A value is read as JSON if it can be, and is otherwise plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _complete(options: argparse.Namespace) -> None:
     """Build the settings objects, and refuse bad options before a session is started."""
     needed = _WATCHERS[options.name][2] if options.command == "watch" else ()
@@ -147,11 +166,29 @@ def _complete(options: argparse.Namespace) -> None:
     if "penalty" in options:
         rule = (options.learning_rate, options.regularization, options.penalty)
         options.descent = Descent(*rule, stepwise=options.stepwise)
+    if options.command == "job":
+        options.arguments = _job_arguments(jobs()[options.name], dict(options.set), options.output)
     for name in needed:
         if not getattr(options, name):
             raise ValueError(f"--{name.replace('_', '-')} is required here")
 
 
+def _job_arguments(job: Callable, settings: dict, output: str) -> dict:
+    """Route each setting to the job's parameter of that name, or to a field of its settings."""
+    arguments = {}
+    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        if name == "output":
+            arguments[name] = output
+        elif is_dataclass(parameter.default):
+            own = settings.keys() & asdict(parameter.default).keys()
+            arguments[name] = replace(parameter.default, **{key: settings.pop(key) for key in own})
+        elif name in settings:
+            arguments[name] = settings.pop(name)
+    if settings:
+        raise ValueError(f"{job.__name__} has no setting {', '.join(settings)}")
+    return arguments
+
+
 def _reads_workbooks(options: argparse.Namespace) -> bool:
     if options.command == "watch":
         return options.name == "workbooks"
@@ -190,11 +227,10 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run one job with its default settings, and store what it returns under its name."""
-    job = jobs()[options.name]
-    writes = {"output": options.output} if "output" in inspect.signature(job).parameters else {}
+    """Run one job, and store what it returns under its name."""
     with Output(spark, options.output, options.name) as out:
-        return out.write(options.name, job(spark, options.data, **writes))
+        result = jobs()[options.name](spark, options.data, **options.arguments)
+        return out.write(options.name, result)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

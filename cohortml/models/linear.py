@@ -66,6 +66,7 @@ class LinearFits:
     """
 
     def __init__(self, training: TrainingSet, fits: Sequence[Fit], scaled: Collection[str] = ()):
+        training.prepare()
         self.training = training
         self.fits = fits
         self.width = len(training.features) + 1

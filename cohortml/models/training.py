@@ -5,6 +5,7 @@ updates all its models from it, and asks again. One pass serves every split and
 """
 
 import math
+from bisect import insort
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -65,7 +66,7 @@ class Profile:
     def including(self, label: int, moments: Moments, low: float, high: float) -> "Profile":
         classes = list(self.classes)
         classes[label] += moments
-        return Profile(tuple(classes), min(self.low, low), max(self.high, high))
+        return Profile(tuple(classes), min(self.low, float(low)), max(self.high, float(high)))
 
 
 class TrainingSet:
@@ -90,7 +91,7 @@ class TrainingSet:
             self._blocks.unpersist()
 
     def prepare(self) -> None:
-        """Do now what the first trainer would do anyway, so that it can overlap other work."""
+        """Profile and pack the rows side by side, as trainers that make passes need both."""
         concurrently(self.rows.sparkSession, self._fold_summaries, self._packed)
 
     def profiles(self, split: Split) -> dict[str, Profile]:
@@ -141,11 +142,20 @@ class TrainingSet:
         return reduce(merge, _summaries(partials.toArrow().to_batches()))
 
     def _summarize_folds(self) -> dict[int, list[tuple]]:
+        """Collect one row per repeat, fold and class, and refuse values that no model can use."""
         summaries = [F.struct(moments_of(name), F.min(name), F.max(name)) for name in self.features]
-        groups = per_repeat(self.rows).groupBy("repeat_no", "fold", LABEL).agg(*summaries)
+        valid_label = F.when(F.col(LABEL).isin(*CLASSES), F.col(LABEL).cast("int"))
+        groups = per_repeat(self.rows).groupBy("repeat_no", "fold", valid_label)
+        collected = groups.agg(F.count("*"), *summaries).collect()
+
         by_repeat = defaultdict(list)
-        for repeat_no, fold, label, *summary in sorted(groups.collect()):
-            by_repeat[repeat_no].append((fold, label, summary))
+        for repeat_no, fold, label, size, *summary in collected:
+            if label is None:
+                raise ValueError(f"{LABEL} must be 0 or 1 in every training row")
+            for name, ((count, mean, _), *_) in zip(self.features, summary):
+                if count < size or not math.isfinite(mean):
+                    raise ValueError(f"{name} must be a finite number in every training row")
+            insort(by_repeat[repeat_no], (fold, label, summary))
         return by_repeat
 
     def _pack_rows(self) -> tuple[DataFrame, int]:

@@ -69,6 +69,7 @@ def fit_trees(
     A node that holds both classes takes the midpoint with the lowest weighted Gini impurity,
     even without gain. A ``tolerance`` saves passes by accepting that much more impurity.
     """
+    training.prepare()
     trees = [Tree(fit.features, depth, {1: _root(training, fit)}) for fit in fits]
     for level in range(depth):
         frontier = [

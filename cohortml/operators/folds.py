@@ -58,6 +58,8 @@ def with_stratified_folds(
     slides each column by a random distance, and gives each of the resulting lines the folds in a
     random rotation. The few rows beyond the grids go to the folds in turn. So all repeats share
     one sort, and a row's folds in different repeats are independent.
+
+    The rows are read twice, and need a unique key and a label that is not null.
     """
     places = []
     for repeat in range(plan.repeats):

@@ -93,4 +93,5 @@ class Scaler:
 
 def moments_of(name: str) -> Column:
     """An aggregate whose value holds the fields of ``Moments``."""
-    return F.expr(f"struct(count(`{name}`), avg(`{name}`), var_pop(`{name}`)) as `{name}`")
+    value = f"double(`{name}`)"
+    return F.expr(f"struct(count({value}), avg({value}), var_pop({value})) as `{name}`")

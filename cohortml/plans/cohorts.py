@@ -61,6 +61,7 @@ def joint_features(
         assembled = assemble(encoder().apply(info), cohort.means(), labelled=origin == TRAIN)
         return screen(assembled, out, f"{origin}_patients")
 
+    # The last two actions have both cohorts' readings averaged while the dictionary is built.
     train, score, scaler, _ = concurrently(
         out.spark,
         lambda: unscaled(training, training.info, TRAIN),

@@ -59,13 +59,7 @@ class Store:
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """The table as it stands now. Given ``keys``, only their rows are folded and returned."""
-        table = self.tables[name]
-        if table.combine:
-            entries = self._since_snapshot()
-        else:
-            entries = list(filter(_is_delivery, self._journal.entries()))
-        if table.replaced:
-            entries = entries[-1:]
+        table, entries = self.tables[name], self._in_use(name)
         if not entries:
             return small_table(self.spark, [], table.schema)
         paths = [self._table_path(name, entry["folder"]) for entry in entries]
@@ -80,10 +74,21 @@ class Store:
             self._commit(None, {name: self.read(name) for name in self._keyed()})
 
     def superseded(self) -> list[str]:
-        """Folders that a snapshot has replaced, for a retention policy to clear away."""
-        entries = self._journal.entries()
-        replaced = entries[: len(entries) - len(self._since_snapshot())]
-        return [self._table_path(name, old["folder"]) for old in replaced for name in self._keyed()]
+        """Folders that no new reader needs, for a retention policy to clear away."""
+        paths = []
+        for name, table in self.tables.items():
+            in_use = {entry["folder"] for entry in self._in_use(name)}
+            for entry in self._journal.entries():
+                if entry["folder"] not in in_use and (table.combine or _is_delivery(entry)):
+                    paths.append(self._table_path(name, entry["folder"]))
+        return paths
+
+    def _in_use(self, name: str) -> list[dict]:
+        """The journal entries whose folders make up a table."""
+        if self.tables[name].combine:
+            return self._since_snapshot()
+        deliveries = list(filter(_is_delivery, self._journal.entries()))
+        return deliveries[-1:] if self.tables[name].replaced else deliveries
 
     def _commit(self, delivery: str | None, tables: Mapping[str, DataFrame]) -> None:
         folder = uuid.uuid4().hex

@@ -1,10 +1,12 @@
 """Each algorithm straight from its definition, for a few hundred rows in memory."""
 
 from fractions import Fraction
+from functools import cache
 
 import numpy as np
 
 
+@cache
 def digamma(n: int) -> float:
     return sum(1 / i for i in range(1, n)) - np.euler_gamma
 
@@ -110,7 +112,7 @@ def standardized(x: np.ndarray, fitted_on: np.ndarray) -> np.ndarray:
 
 
 def probabilities(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -(weights[0] + x @ weights[1:])))
+    return 1 / (1 + np.exp(-np.maximum(weights[0] + x @ weights[1:], -700)))
 
 
 def log_loss_gradient(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:

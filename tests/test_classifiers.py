@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortml.models import thresholds, training
 from cohortml.models.ensemble import fit_classifiers, fit_on_all_rows
@@ -48,9 +49,10 @@ def expected_tree_rows(x, y, names, depth=2):
     ]
 
 
-def test_five_points_worked_by_hand(spark):
+@pytest.mark.parametrize("data_type", ["double", "decimal(9, 2)"])
+def test_five_points_worked_by_hand(spark, data_type):
     table, names = matrix_table(spark, np.array([[1.0, 2, 3, 6, 8]]).T, np.array([0, 0, 0, 1, 1]))
-    models = fit_on_all_rows(table, features=names)
+    models = fit_on_all_rows(table.withColumn("x0", table.x0.cast(data_type)), features=names)
 
     densities = [(0, "x0", 3, 0.6, 2.0, 2 / 3 + 6.8e-9), (1, "x0", 2, 0.4, 7.0, 1 + 6.8e-9)]
     assert_same_rows(models["naive_bayes"].rows(), densities, 1e-12)
@@ -79,6 +81,16 @@ def test_training_rows_must_hold_both_classes(spark, name):
         fit_on_all_rows(table, [name], names)
 
 
+@pytest.mark.parametrize(
+    ("column", "value"), [("x1", "null"), ("x2", "double('nan')"), ("target", "-1")]
+)
+def test_unusable_training_value_is_refused_by_name(spark, column, value):
+    table, names = matrix_table(spark, np.eye(4), np.arange(4) % 2)
+    spoilt = table.withColumn(column, F.expr(f"if(patient_no = 0, {value}, {column})"))
+    with pytest.raises(ValueError, match=f"{column} must be"):
+        fit_on_all_rows(spoilt, features=names)
+
+
 @pytest.mark.parametrize("cost", [1.0, 0.05])
 def test_svms_come_within_a_thousandth_of_the_dual_bound(sample, cost):
     for fit, model in zip(FITS, fit_svms(sample.training, FITS, cost)):

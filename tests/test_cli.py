@@ -63,6 +63,12 @@ def test_single_job_stores_what_it_returns(run, odd_tables, tmp_path):
     assert "no_number" in set(pd.read_parquet(tmp_path / "roster_coverage").status)
 
 
+def test_settings_reach_a_job_and_its_fold_plan(run, odd_tables, tmp_path):
+    run(f"job fold_split --data {odd_tables} --output {tmp_path} --set folds=8 fold=7")
+    held_out = pd.read_parquet(tmp_path / "fold_split").held_out
+    assert abs(held_out.sum() - len(held_out) / 8) < 1
+
+
 @pytest.mark.parametrize(
     "command",
     [
@@ -71,6 +77,7 @@ def test_single_job_stores_what_it_returns(run, odd_tables, tmp_path):
         "logistic --data d --output o --regularization 2",
         "logistic --data d --output o --penalty -1",
         "watch predictions --inbox i --output o",
+        "job select_k_best --data d --output o --set depth=3",
         "job read_cohort --data d --output o",
     ],
 )

@@ -31,7 +31,7 @@ def test_store_takes_each_delivery_once_across_compactions(spark, tmp_path):
     assert_same_rows(store.read("log"), [(0, 10), (1, 11), (0, 12), (1, 13)])
     assert_same_rows(store.read("last"), [(1, 13)])
     in_use = [file for name in TABLES for file in store.read(name).inputFiles()]
-    assert len(store.superseded()) == 3
+    assert [Path(path).parent.name for path in store.superseded()] == ["sums"] * 3 + ["last"] * 3
     assert not any(folder in file for folder in store.superseded() for file in in_use)
 
 
