@@ -1,5 +1,6 @@
 """Session set-up and the execution helpers that every job needs."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -85,14 +86,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def task_count(rows: DataFrame) -> int:
-    """How many tasks suit a stored table: one per partition, and at least one per core."""
-    return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    """How many equal tasks suit a stored table: one per partition, and no core idle at the end."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows.rdd.getNumPartitions() / cores))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a partition before costly per-row work. Large inputs are not shuffled."""
-    tasks = task_count(rows)
-    return rows if rows.rdd.getNumPartitions() == tasks else rows.repartition(tasks)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
