@@ -179,8 +179,8 @@ def _overlap_bounds(members: DataFrame, sets: DataFrame, similarity: Similarity)
 
 def _pivots(members: DataFrame, count: int) -> DataFrame:
     """The ``count`` most central members of each bucket outside its largest component."""
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(-F.col("centrality"), "doc_id"))
-    outside = members.where("component != largest").withColumn("place", place)
+    order = Window.partitionBy("bucket").orderBy(F.desc("centrality"), "doc_id")
+    outside = members.where("component != largest").withColumn("place", F.row_number().over(order))
     return outside.where(F.col("place") <= count).drop("place")
 
 

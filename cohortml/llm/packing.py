@@ -32,7 +32,7 @@ PIECES_PER_GROUP = 2_000
 
 
 class Placement(NamedTuple):
-    """``pieces`` of one length, from ``first_rank`` on, fill consecutive sequences at ``offset``."""
+    """Pieces of one length, from ``first_rank`` on, fill consecutive sequences at ``offset``."""
 
     length: int
     first_rank: int

@@ -62,7 +62,9 @@ def fit_likelihood_ratio(
     """Count the n-grams in every ``text`` of both tables.
 
     The trusted counts get as many pseudo-counts as there are buckets, spread like the corpus. So
-    few trusted documents give weights near 0, and none give a model that rejects nothing.
+    few trusted documents give weights near 0, and none give a model that rejects nothing. They
+    should be a fair sample of the good documents: a language or a much-copied text that they lack
+    scores low, like anything else that only the corpus has.
     """
     target, raw = (_bucket_counts(rows, buckets) for rows in (trusted, corpus))
     target_total, raw_total = sum(target.values()) + buckets, sum(raw.values()) + buckets

@@ -125,7 +125,7 @@ def _blocks(
     digest, written = hashlib.sha256(dictionary).hexdigest(), 0
     for batch in arrays.bounded_batches(batches):
         ids, offsets = worker_tool(shared, Encoder).encode(batch["text"], end_id)
-        frames = [compressor.compress(each) for each in np.split(ids.astype(id_type), offsets[1:-1])]
+        frames = list(map(compressor.compress, np.split(ids.astype(id_type), offsets[1:-1])))
         sizes = list(map(len, frames))
         edges = np.array([0, *(rows.stop for rows in arrays.bounded_slices(sizes, block_bytes))])
         frame_starts = arrays.offsets_of(sizes)
