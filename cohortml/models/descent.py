@@ -6,18 +6,22 @@ slow. But the path is smooth, so a single pass can measure the exact gradient an
 anchors along a guess of it. All updates are then replayed on gradients interpolated between the
 anchors, which gives a better guess. The anchors get denser until the end point stands still,
 which takes about eight passes.
+
+A path is not smooth while its updates overshoot. Those updates are made literally, one pass each,
+and the replay takes over where the path has calmed down.
 """
 
 import hashlib
 import math
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, astuple, dataclass, replace
 from itertools import islice
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 
-from cohortml.models.linear import LinearFits
+from cohortml.models.linear import LinearFits, inverse
 from cohortml.models.logistic import LogisticModel, log_loss, log_loss_derivatives
 from cohortml.models.replay import Anchors, replay
 from cohortml.models.training import Fit, TrainingSet
@@ -35,8 +39,13 @@ _COARSE_SEGMENTS = 4
 
 _MAX_PASSES = 40
 
-# A damped fit has no exact end to reach, so it is not refined further than a usual fit needs.
-_MAX_DAMPED_PASSES = 8
+# Below these eigenvalues of its Jacobian, an update overshoots; and more than the one before.
+_OVERSHOOTING, _OSCILLATING = -1, -2
+
+# A path has calmed down once so many steps in a row differ by at most this share from the last.
+_CALM_UPDATES, _CALM_CHANGE = 8, 0.25
+
+_LITERAL_UPDATES_PER_SAVE = 20
 
 
 @dataclass(frozen=True)
@@ -47,10 +56,9 @@ class Descent:
     the weights; ``fit_l2`` is the fit that shrinks them. The descent ends after the first update
     shorter than ``shortest_step``, or after ``max_updates``.
 
-    Where the learning rate is too large for a feature, as for an unscaled age, the updates
-    oscillate and their end depends on the last bit of every sum. Such a fit is marked ``damped``,
-    and its updates are shortened in the directions that overshoot. With ``stepwise``, all updates
-    are made literally instead, oscillation included, at the price of one pass each.
+    Where the learning rate is too large for a feature, as for an unscaled age, the updates never
+    stop oscillating. Each then costs a pass, and their end depends on the last bit of every sum.
+    With ``stepwise``, all updates of all fits are made that way.
     """
 
     learning_rate: float = 0.1
@@ -95,13 +103,18 @@ class Update(NamedTuple):
 
 @dataclass(frozen=True)
 class _Path:
-    """The current guess at one fit's descent: its weights at the anchors, and its end."""
-
-    passes: int
-    anchors: list[list[float]]
-    end: list[float]
+    """One fit's descent: the ``lead_in`` of literal updates, and a guess at the replayed rest."""
+
+    start: list[float]
+    lead_in: int = 0
+    last_step: list[float] | None = None
+    smooth_updates: int = 0
+    calm: bool = False
+    damping: list[list[float]] | None = None
+    passes: int = 0
+    anchors: list[list[float]] | None = None
+    end: list[float] | None = None
     updates: int = 0
-    damped: bool = False
     settled: bool = False
 
 
@@ -112,37 +125,36 @@ def fit_by_descent(
     scaled: Collection[str] = (),
     progress_folder: str | None = None,
     accuracy: float = 1e-6,
+    damp: Collection[str] = (),
 ) -> list[DescentModel]:
-    """Find where the descent of each fit ends, to within about ``accuracy``.
+    """Find where the descent of each fit ends, each weight to within about ``accuracy``, or fail.
+
+    A fit that has a feature in ``damp`` and starts out oscillating is not followed. Its updates are
+    shortened in the directions that overshoot, which gives another model, marked ``damped``.
 
-    With a ``progress_folder`` every pass is saved there, and a rerun goes on from the last one.
+    With a ``progress_folder`` the progress is saved there, and a rerun goes on from it.
     """
     problems = LinearFits(training, fits, scaled)
-    if descent.stepwise:
-        return _fit_stepwise(problems, descent)
-    origin = [0.0] * problems.width
-    paths = [_Path(0, [origin] * len(_anchor_times(descent, 0)), origin)] * len(fits)
-    journal = progress_folder and _journal(progress_folder, problems, descent, accuracy)
-    if journal and journal.entries():
-        paths = [_Path(**path) for path in journal.entries()[-1]]
-
-    # In the coarse passes, a pilot stands in for all fits with its features.
-    pilot_of = problems.pilots().tolist()
-    while pending := [number for number, path in enumerate(paths) if not path.settled]:
-        passes = min(paths[number].passes for number in pending)
-        if passes == _MAX_PASSES:
-            raise RuntimeError(f"{len(pending)} descents do not settle; run them stepwise")
-        room = max(1, ANCHORS_PER_PASS // len(_anchor_times(descent, passes)))
-        stand_in = pilot_of if passes < _COARSE_PASSES else range(len(fits))
-        numbers = sorted({stand_in[at] for at in pending if paths[at].passes == passes})[:room]
-        results = _refine(problems, descent, numbers, [paths[at] for at in numbers], accuracy)
-        refined = dict(zip(numbers, results))
-        paths = [refined.get(stand_in[number], path) for number, path in enumerate(paths)]
+    calm = _cannot_overshoot(problems, descent) & (not descent.stepwise)
+    paths = [_Path([0.0] * problems.width, calm=each) for each in calm.tolist()]
+    settings = (descent, accuracy, sorted(damp))
+    journal = progress_folder and _journal(progress_folder, problems, settings)
+    if journal and journal.last():
+        paths = [_Path(**path) for path in journal.last()]
+
+    while not all(path.settled for path in paths):
+        if restless := [at for at, path in enumerate(paths) if not (path.calm or path.settled)]:
+            advanced = _lead_in(problems, descent, damp, {at: paths[at] for at in restless})
+        else:
+            advanced = _replay_pass(problems, descent, paths, accuracy)
+        paths = [advanced.get(number, path) for number, path in enumerate(paths)]
         if journal:
             journal.append([asdict(path) for path in paths])
 
     return [
-        DescentModel(*problems.model_fields(number, np.array(path.end)), path.updates, path.damped)
+        DescentModel(
+            *problems.model_fields(number, np.array(path.end)), path.updates, bool(path.damping)
+        )
         for number, path in enumerate(paths)
     ]
 
@@ -155,16 +167,58 @@ def first_updates(
     return list(islice(_updates(problems, descents), count))
 
 
-def _fit_stepwise(problems: LinearFits, descent: Descent) -> list[DescentModel]:
-    numbers, models = range(len(problems.fits)), {}
-    for count, update in enumerate(_updates(problems, [descent] * len(numbers)), start=1):
-        ended = (update.step_length < descent.shortest_step) | (count == descent.max_updates)
-        for number in set(np.flatnonzero(ended).tolist()) - models.keys():
-            fields = problems.model_fields(number, update.weights[number])
-            models[number] = DescentModel(*fields, updates=count, damped=False)
-        if len(models) == len(numbers):
+def _cannot_overshoot(problems: LinearFits, descent: Descent) -> np.ndarray:
+    """The mean loss is nowhere more curved than a quarter of a row's mean squared length."""
+    return -descent.learning_rate * problems.mean_squared_lengths / 4 >= _OVERSHOOTING
+
+
+def _lead_in(
+    problems: LinearFits, descent: Descent, damp: Collection[str], paths: dict[int, _Path]
+) -> dict[int, _Path]:
+    """Make some literal updates, each for the fits that have neither calmed down nor ended."""
+    for _ in range(_LITERAL_UPDATES_PER_SAVE):
+        numbers = [number for number, path in paths.items() if not (path.calm or path.settled)]
+        if not numbers:
             break
-    return [models[number] for number in numbers]
+        weights = np.array([[paths[number].start] for number in numbers])
+        steps, jacobians = _steps(problems, descent, numbers, weights)
+        for number, (step,), (jacobian,) in zip(numbers, steps, jacobians):
+            may_damp = any(name in damp for name in problems.fits[number].features)
+            paths[number] = _literal_update(paths[number], step, jacobian, descent, may_damp)
+    return paths
+
+
+def _literal_update(
+    path: _Path, step: np.ndarray, jacobian: np.ndarray, descent: Descent, may_damp: bool
+) -> _Path:
+    """Take the step, unless the path can be replayed from here."""
+    lowest = np.linalg.eigvalsh(jacobian)[0]
+    if not path.lead_in and not descent.stepwise:
+        # The loss is nowhere more curved than at zero: what cannot overshoot here never does.
+        if lowest >= _OVERSHOOTING:
+            return replace(path, calm=True)
+        if may_damp and lowest < _OSCILLATING:
+            return replace(path, calm=True, damping=inverse(np.eye(len(step)) - jacobian).tolist())
+
+    weights, updates, length = (path.start + step).tolist(), path.lead_in + 1, np.linalg.norm(step)
+    if length < descent.shortest_step or updates == descent.max_updates:
+        return replace(path, end=weights, updates=updates, settled=True)
+    change = np.linalg.norm(step - (path.last_step or 0))
+    smooth = lowest > _OSCILLATING and change <= _CALM_CHANGE * length
+    streak = path.smooth_updates + 1 if smooth else 0
+    # The way back from a wild swing is smooth too, so the streak must outlast what came before it.
+    calm = not descent.stepwise and streak >= max(_CALM_UPDATES, updates / 2)
+    return _Path(weights, updates, step.tolist(), streak, calm)
+
+
+def _steps(
+    problems: LinearFits, descent: Descent, numbers: list[int], weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From one pass, the update at each of several weight vectors per fit, and its Jacobian."""
+    sums = problems.evaluate(log_loss_derivatives, np.array(numbers), weights)
+    rate = descent.learning_rate / problems.row_counts[numbers, None, None]
+    jacobians = rate[..., None] * (descent.growth * np.eye(problems.width) - sums.hessian)
+    return rate * (descent.growth * weights - sums.gradient), jacobians
 
 
 def _updates(problems: LinearFits, descents: Sequence[Descent]) -> Iterator[Update]:
@@ -179,14 +233,14 @@ def _updates(problems: LinearFits, descents: Sequence[Descent]) -> Iterator[Upda
         yield Update(weights, np.linalg.norm(step, axis=1), sums.values[:, 0] / problems.row_counts)
 
 
-def _journal(folder: str, problems: LinearFits, descent: Descent, accuracy: float) -> Journal:
+def _journal(folder: str, problems: LinearFits, settings: tuple) -> Journal:
     """Progress is filed under a digest of settings and data, so another run never takes it up."""
     profiles = problems.training.profiles(problems.fits[0].split)
     moments = [astuple(each) for profile in profiles.values() for each in profile.classes]
     numbers = np.concatenate([np.array(moments, float), problems.means, problems.scales], axis=None)
     # Only the leading digits count, since the last ones vary with the order of a sum.
     signature = [f"{number:z.6g}" for number in numbers.round(9)]
-    run = repr((list(problems.fits), descent, accuracy, signature))
+    run = repr((list(problems.fits), settings, signature))
     digest = hashlib.sha256(run.encode()).hexdigest()[:16]
     return Journal(problems.training.rows.sparkSession, f"{folder}/{digest}")
 
@@ -201,28 +255,58 @@ def _anchor_times(descent: Descent, passes: int) -> np.ndarray:
     return np.unique(np.rint(times).astype(int))
 
 
+def _replay_pass(
+    problems: LinearFits, descent: Descent, paths: list[_Path], accuracy: float
+) -> dict[int, _Path]:
+    """Refine as many of the least advanced paths as one pass has room for."""
+    pending = {number: path for number, path in enumerate(paths) if not path.settled}
+    passes = min(path.passes for path in pending.values())
+    if passes == _MAX_PASSES:
+        raise RuntimeError(f"{len(pending)} descents miss their accuracy; run them stepwise")
+
+    # In the coarse passes, a pilot guesses for all fits with its features that start from zero.
+    groups = defaultdict(list)
+    for number, path in pending.items():
+        if path.passes == passes:
+            follows = passes < _COARSE_PASSES and not path.lead_in
+            kind = problems.fits[number].features, bool(path.damping)
+            groups[kind if follows else number].append(number)
+    room = max(1, ANCHORS_PER_PASS // len(_anchor_times(descent, passes)))
+    groups = list(groups.values())[:room]
+    guesses = _refine(problems, descent, {pilot: paths[pilot] for pilot, *_ in groups}, accuracy)
+    return {
+        number: replace(paths[number], passes=passes + 1, **guess)
+        for group, guess in zip(groups, guesses)
+        for number in group
+    }
+
+
 def _refine(
-    problems: LinearFits, descent: Descent, numbers: list[int], paths: list[_Path], accuracy: float
-) -> list[_Path]:
+    problems: LinearFits, descent: Descent, paths: dict[int, _Path], accuracy: float
+) -> list[dict]:
     """Measure at the anchors of equally advanced paths, and replay their descents from that."""
+    numbers, paths = list(paths), list(paths.values())
     passes = paths[0].passes
-    anchors = np.array([path.anchors for path in paths])
-    sums = problems.evaluate(log_loss_derivatives, np.array(numbers), anchors)
-    rate = descent.learning_rate / problems.row_counts[numbers, None, None]
-    measured = Anchors(
-        _anchor_times(descent, passes),
-        anchors,
-        rate * (descent.growth * anchors - sums.gradient),
-        rate[..., None] * (descent.growth * np.eye(problems.width) - sums.hessian),
-    )
-    result = replay(measured, _anchor_times(descent, passes + 1), descent.shortest_step)
+    times, next_times = _anchor_times(descent, passes), _anchor_times(descent, passes + 1)
+    anchors = np.array([path.anchors or [path.start] * len(times) for path in paths])
+    steps, jacobians = _steps(problems, descent, numbers, anchors)
+    for at, path in enumerate(paths):
+        if path.damping:
+            steps[at] = np.matvec(path.damping, steps[at])
+            jacobians[at] = path.damping @ jacobians[at]
+    starts = np.array([path.start for path in paths])
+    lead_ins = np.array([path.lead_in for path in paths])
+    measured, limits = Anchors(times, anchors, steps, jacobians), descent.max_updates - lead_ins
+    result = replay(measured, starts, limits, next_times, descent.shortest_step)
     if not np.isfinite(result.visited).all():
         raise FloatingPointError("The weights overflow; lower the learning rate or the penalty")
 
     # Twice the anchors leave at most a quarter of the error, which is a third of the change.
-    error = np.abs(result.ends - [path.end for path in paths]).max(axis=1) / 3
-    allowed = accuracy * np.abs(result.ends).max(axis=1, initial=1)
-    settled = (error <= allowed) & (passes > _COARSE_PASSES)
-    settled |= result.damped & (passes + 1 == _MAX_DAMPED_PASSES)
-    fields = [array.tolist() for array in (*result, settled)]
-    return [_Path(passes + 1, *path) for path in zip(*fields)]
+    error = np.abs(result.ends - [path.end or path.start for path in paths]).max(axis=1) / 3
+    guesses = {
+        "anchors": result.visited,
+        "end": result.ends,
+        "updates": lead_ins + result.updates,
+        "settled": (error <= accuracy) & (passes > _COARSE_PASSES),
+    }
+    return [dict(zip(guesses, row)) for row in zip(*[each.tolist() for each in guesses.values()])]

@@ -3,9 +3,10 @@
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from itertools import repeat
-from typing import ClassVar, NamedTuple
+from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from cohortml.models.training import Block, Fit, TrainingSet
 
@@ -33,6 +34,12 @@ class LinearModel:
     means: tuple[float, ...]
     scales: tuple[float, ...]
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        terms = sorted(table.select("position", "feature", "weight", "mean", "scale").collect())
+        _, features, weights, means, scales = zip(*terms)
+        return cls(features[1:], weights, means[1:], scales[1:])
+
     def rows(self) -> list[tuple]:
         intercept = (INTERCEPT, self.weights[0], 0.0, 1.0)
         slopes = zip(self.features, self.weights[1:], self.means, self.scales)
@@ -77,14 +84,16 @@ class LinearFits:
         profiles = {split: training.profiles(split) for split in {fit.split for fit in fits}}
         self.means = np.zeros((len(fits), self.width))
         self.scales = np.ones((len(fits), self.width))
+        self.mean_squared_lengths = np.ones(len(fits))
         used = np.zeros((len(fits), self.width))
         for number, fit in enumerate(fits):
             used[number, self.places(number)] = 1
             for name, place in zip(fit.features, self.places(number)[1:]):
-                if name in scaled:
-                    moments = profiles[fit.split][name].overall
-                    self.means[number, place] = moments.mean
-                    self.scales[number, place] = moments.scale
+                moments = profiles[fit.split][name].overall
+                mean, scale = (moments.mean, moments.scale) if name in scaled else (0, 1)
+                self.means[number, place], self.scales[number, place] = mean, scale
+                mean_square = moments.variance + (moments.mean - mean) ** 2
+                self.mean_squared_lengths[number] += mean_square / scale**2
 
         # Tasks centre the features once for all fits; a basis maps a fit's weights to theirs.
         any_split = profiles[fits[0].split]

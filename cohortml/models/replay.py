@@ -8,8 +8,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cohortml.models.linear import inverse
-
 # Between two anchors, the updates are made in this many runs, each from one linear model.
 _RUNS_PER_SEGMENT = 8
 
@@ -24,18 +22,18 @@ class Anchors(NamedTuple):
 
 
 class Replay(NamedTuple):
-    """The weights at the wanted times; where and when each fit ended; whether it was damped."""
+    """The weights at the wanted times, and where and when each fit ended."""
 
     visited: np.ndarray
     ends: np.ndarray
     updates: np.ndarray
-    damped: np.ndarray
 
 
-def replay(anchors: Anchors, wanted: np.ndarray, shortest_step: float) -> Replay:
-    """Descend from zero weights up to the last anchor, or to the first step that is too short."""
-    anchors, damped = _damp(anchors)
-    weights, last_step, ends = np.zeros((3, *anchors.weights[:, 0].shape))
+def replay(
+    anchors: Anchors, starts: np.ndarray, limits: np.ndarray, wanted: np.ndarray, shortest: float
+) -> Replay:
+    """Descend from ``starts`` for ``limits`` updates, or up to a step below ``shortest``."""
+    weights, (last_step, ends) = starts, np.zeros((2, *starts.shape))
     visited, updates = {0: weights}, np.zeros(len(weights), int)
 
     for at, (begin, finish) in enumerate(pairwise(anchors.times)):
@@ -44,32 +42,16 @@ def replay(anchors: Anchors, wanted: np.ndarray, shortest_step: float) -> Replay
         for start, stop in pairwise(np.union1d(cuts, wanted.clip(begin, finish))):
             halfway = weights + (stop - start - 1) / 2 * last_step
             steps = _run(*segment.linearize(halfway, weights), stop - start)
-            short = np.vecdot(steps, steps) < shortest_step**2
-            for number in np.flatnonzero(short.any(axis=1) & (updates == 0)):
-                taken = short[number].argmax() + 1
+            final = np.vecdot(steps, steps) < shortest**2
+            final |= np.arange(start, stop) + 1 == limits[:, None]
+            for number in np.flatnonzero(final.any(axis=1) & (updates == 0)):
+                taken = final[number].argmax() + 1
                 ends[number] = weights[number] + steps[number, :taken].sum(axis=0)
                 updates[number] = start + taken
             visited[stop] = weights = weights + np.ones(stop - start) @ steps
             last_step = steps[:, -1]
 
-    ends[updates == 0] = weights[updates == 0]
-    updates[updates == 0] = anchors.times[-1]
-    return Replay(np.stack([visited[time] for time in wanted], axis=1), ends, updates, damped)
-
-
-def _damp(anchors: Anchors) -> tuple[Anchors, np.ndarray]:
-    """Shorten the updates of fits that would oscillate, in the directions that cause it.
-
-    With an eigenvalue of the Jacobian below -2, each update overshoots more than the last. The
-    loss is nowhere more curved than at zero, so dividing by 1 - Jacobian there rules that out.
-    """
-    at_zero = anchors.jacobians[:, 0]
-    damped = np.linalg.eigvalsh(at_zero)[:, 0] < -2
-    damping = inverse(np.eye(at_zero.shape[-1]) - at_zero[damped])[:, None]
-    steps, jacobians = anchors.steps.copy(), anchors.jacobians.copy()
-    steps[damped] = np.matvec(damping, steps[damped])
-    jacobians[damped] = damping @ jacobians[damped]
-    return anchors._replace(steps=steps, jacobians=jacobians), damped
+    return Replay(np.stack([visited[time] for time in wanted], axis=1), ends, updates)
 
 
 class _Segment:

@@ -109,11 +109,16 @@ def logistic_descent_trace(
 
 
 def descend(
-    table: DataFrame, features: Sequence[str], descent: Descent, scaled: Sequence[str], out: Output
+    table: DataFrame,
+    features: Sequence[str],
+    descent: Descent,
+    scaled: Sequence[str],
+    out: Output,
+    damp: Sequence[str] = (),
 ) -> LogisticModel:
     """Fit one model on a whole table, saving the progress and then the weights in ``out``."""
     with TrainingSet(table, features) as training:
         fits = [Fit(training.features)]
-        (model,) = fit_by_descent(training, fits, descent, scaled, out.path("progress"))
+        (model,) = fit_by_descent(training, fits, descent, scaled, out.path("progress"), damp=damp)
     out.write_in_background("models/logistic", model_table(out.spark, model))
     return model

@@ -1,4 +1,9 @@
-"""The logistic workflow: validate the regression and its penalty, then score the roster."""
+"""The logistic workflow: validate the regression and its penalty, then score the roster.
+
+Age and the comorbidity code are not scaled here. A descent on either oscillates, at a pass per
+update, to an end that rounding decides. Each job's ``damp`` names the features whose oscillating
+fits are damped instead; the model tables mark them. With ``damp=()`` every fit is literal.
+"""
 
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -42,7 +47,7 @@ SCORING_FEATURES = 5
 # Unscaled, these are far too large for the default learning rate.
 UNSTABLE_FEATURES = ("age", "comorbidity_code")
 
-# Validation averages hundreds of fits, so each may stop a pass or two before a scoring model.
+# Validation averages hundreds of fits, so a weight may be this far from its exact value.
 _VALIDATION_ACCURACY = 1e-4
 
 _COHORT_COLUMNS = ("k", "splits", "patients", "positives")
@@ -60,15 +65,16 @@ def run_logistic(
     descent: Descent = Descent(),
     plan: FoldPlan = FoldPlan(),
     k: int = SCORING_FEATURES,
+    damp: Sequence[str] = UNSTABLE_FEATURES,
 ) -> DataFrame:
     """Mode 0 cross-validates the descent; mode 1 fits it on k features and scores the roster."""
     check_workflow(inputs, mode, k)
     with Output(inputs.spark, output, LOGISTIC) as out:
         if mode == VALIDATE_MODE:
             table = training_features(inputs.cohort(TRAIN, out), out)
-            return _validate_descent(table, descent, plan, out).curves
+            return _validate_descent(table, descent, damp, plan, out).curves
         joint = load_joint_features(inputs, out)
-        model = descend(joint.train, select_best(joint.train, k), descent, (), out)
+        model = descend(joint.train, select_best(joint.train, k), descent, (), out, damp)
         entries = joint.per_entry(predict(joint.score, model), "prediction", "probability")
         return publish(entries, out, features=",".join(model.features))
 
@@ -79,9 +85,11 @@ def validate_logistic(
     output: str | None = None,
     descent: Descent = Descent(),
     plan: FoldPlan = FoldPlan(),
+    damp: Sequence[str] = UNSTABLE_FEATURES,
 ) -> DataFrame:
     """Cross-validate gradient-descent logistic regression for every number of features."""
-    return run_logistic(TableInputs(spark, data_dir), VALIDATE_MODE, output, descent, plan)
+    inputs = TableInputs(spark, data_dir)
+    return run_logistic(inputs, VALIDATE_MODE, output, descent, plan, damp=damp)
 
 
 def score_logistic(
@@ -90,9 +98,11 @@ def score_logistic(
     output: str | None = None,
     descent: Descent = Descent(),
     k: int = SCORING_FEATURES,
+    damp: Sequence[str] = UNSTABLE_FEATURES,
 ) -> DataFrame:
     """Train on the k best features, give the roster probabilities and write the result file."""
-    return run_logistic(TableInputs(spark, data_dir), SCORE_MODE, output, descent, k=k)
+    inputs = TableInputs(spark, data_dir)
+    return run_logistic(inputs, SCORE_MODE, output, descent, k=k, damp=damp)
 
 
 def validate_logistic_from_files(
@@ -101,10 +111,11 @@ def validate_logistic_from_files(
     output: str | None = None,
     descent: Descent = Descent(),
     plan: FoldPlan = FoldPlan(),
+    damp: Sequence[str] = UNSTABLE_FEATURES,
 ) -> DataFrame:
     """Cross-validate logistic regression, starting from the archived training workbooks."""
     inputs = FileInputs.from_archive(spark, data_dir, with_rosters=False)
-    return run_logistic(inputs, VALIDATE_MODE, output, descent, plan)
+    return run_logistic(inputs, VALIDATE_MODE, output, descent, plan, damp=damp)
 
 
 def score_logistic_from_files(
@@ -113,10 +124,11 @@ def score_logistic_from_files(
     output: str | None = None,
     descent: Descent = Descent(),
     k: int = SCORING_FEATURES,
+    damp: Sequence[str] = UNSTABLE_FEATURES,
 ) -> DataFrame:
     """Score the roster by logistic regression, from the archived workbooks and roster files."""
     inputs = FileInputs.from_archive(spark, data_dir, with_rosters=True)
-    return run_logistic(inputs, SCORE_MODE, output, descent, k=k)
+    return run_logistic(inputs, SCORE_MODE, output, descent, k=k, damp=damp)
 
 
 def feature_weights(
@@ -125,13 +137,14 @@ def feature_weights(
     output: str | None = None,
     descent: Descent = Descent(),
     k: int = SCORING_FEATURES,
+    damp: Sequence[str] = UNSTABLE_FEATURES,
 ) -> DataFrame:
     """Report which features of the scoring model raise the predicted risk, and which lower it."""
     check_feature_count(k, len(FEATURES))
     with Output(spark, output, "feature_weights") as out:
         train = read_joint_features(spark, data_dir, out).train
-        weights = model_table(spark, descend(train, select_best(train, k), descent, (), out))
-        slopes = weights.where("position > 0")
+        model = descend(train, select_best(train, k), descent, (), out, damp)
+        slopes = model_table(spark, model).where("position > 0")
         return slopes.selectExpr("position", "feature", "weight", "weight > 0 as positive")
 
 
@@ -141,11 +154,15 @@ def cv_mean_weights(
     output: str | None = None,
     descent: Descent = Descent(),
     plan: FoldPlan = FoldPlan(),
+    damp: Sequence[str] = UNSTABLE_FEATURES,
 ) -> DataFrame:
-    """Average the descent's weights over the validation splits, per feature count and position."""
+    """Average the descent's weights over the validation splits, per feature count and position.
+
+    ``damped_splits`` says how many of the averaged fits were damped.
+    """
     with Output(spark, output, "cv_mean_weights") as out:
         table = read_training_features(spark, data_dir, out)
-        return _mean_weights(_validate_descent(table, descent, plan, out).weights)
+        return _mean_weights(_validate_descent(table, descent, damp, plan, out).weights)
 
 
 def validate_logistic_scaled(
@@ -203,9 +220,9 @@ def _validate(
 
 
 def _validate_descent(
-    table: DataFrame, descent: Descent, plan: FoldPlan, out: Output
+    table: DataFrame, descent: Descent, damp: Sequence[str], plan: FoldPlan, out: Output
 ) -> _Validated:
-    trainer = partial(fit_by_descent, descent=descent, accuracy=_VALIDATION_ACCURACY)
+    trainer = partial(fit_by_descent, descent=descent, accuracy=_VALIDATION_ACCURACY, damp=damp)
     curves, weights = _validate(table, trainer, plan, out)
     split = F.when(F.col("feature").isin(*UNSTABLE_FEATURES), F.struct("repeat_no", "fold"))
     unstable = weights.groupBy("k").agg(F.size(F.collect_set(split)).alias("unstable_splits"))
@@ -215,6 +232,7 @@ def _validate_descent(
 
 def _mean_weights(weights: DataFrame) -> DataFrame:
     """Splits may put different features in one position; ``distinct_features`` shows where."""
+    damped = [F.expr("int(count_if(damped)) as damped_splits")] * ("damped" in weights.columns)
     return (
         weights.where("position > 0")
         .groupBy("k", "position")
@@ -222,6 +240,7 @@ def _mean_weights(weights: DataFrame) -> DataFrame:
             F.expr("int(count(*)) as splits"),
             F.size(F.collect_set("feature")).alias("distinct_features"),
             F.avg("weight").alias("mean_weight"),
+            *damped,
         )
         .withColumn("positive", F.col("mean_weight") > 0)
     )

@@ -24,8 +24,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_root() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+
+
+@pytest.fixture(scope="session")
+def sample_tables(sample_root) -> str:
+    return os.path.join(sample_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -121,14 +121,19 @@ def log_loss_gradient(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.n
 
 
 def descent(
-    x: np.ndarray, y: np.ndarray, rate: float = 0.1, growth: float = 0.75, limit: int = 5001
+    x: np.ndarray,
+    y: np.ndarray,
+    rate: float = 0.1,
+    growth: float = 0.75,
+    limit: int = 5001,
+    shortest: float = 1e-7,
 ) -> tuple[np.ndarray, int]:
     """The weights at the end of the descent, and the number of updates."""
     weights = np.zeros(x.shape[1] + 1)
     for updates in range(1, limit + 1):
         step = rate * (log_loss_gradient(x, y, weights) - growth * weights) / len(y)
         weights = weights - step
-        if step @ step < 1e-14:
+        if step @ step < shortest**2:
             return weights, updates
     return weights, limit
 

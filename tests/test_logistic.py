@@ -3,6 +3,7 @@ import pytest
 
 from cohortml.models import descent
 from cohortml.models.descent import Descent, fit_by_descent
+from cohortml.models.linear import LinearFits
 from cohortml.models.logistic import LogisticModel, fit_l2, log_loss_gradient
 from cohortml.models.scoring import predict
 from cohortml.models.training import Fit, TrainingSet
@@ -69,12 +70,50 @@ def test_descents_that_must_wait_end_alike(training, monkeypatch):
         assert waited.weights == pytest.approx(model.weights, abs=1e-10)
 
 
-def test_unscaled_age_is_damped_and_reproducible(training):
-    with TrainingSet(training.rows.repartition(5), NAMES) as shuffled:
-        (first,), (second,) = (fit_by_descent(rows, [Fit(NAMES)]) for rows in (training, shuffled))
-    assert first.damped
-    assert first.weights == pytest.approx(second.weights, abs=1e-8)
-    assert np.mean((brute_force.probabilities(X, np.array(first.weights)) >= 0.5) == Y) > 0.8
+@pytest.mark.parametrize(
+    ("rate", "scaled"),
+    [(5.0, NAMES), (9.0, NAMES), (0.002, NAMES[:3]), (0.0024, NAMES[:3])],
+    ids=["overshoots", "oscillates at first", "raw age overshoots", "raw age oscillates at first"],
+)
+def test_a_descent_that_overshoots_is_still_the_literal_one(training, monkeypatch, rate, scaled):
+    passes = count_calls(monkeypatch, TrainingSet, "summarize")
+    (model,) = fit_by_descent(training, [Fit(NAMES)], Descent(rate), scaled)
+    x = np.where(np.isin(NAMES, scaled), brute_force.standardized(X, X), X)
+    assert model.weights == pytest.approx(brute_force.descent(x, Y, rate)[0], abs=3e-6)
+    assert not model.damped and len(passes) < 500
+
+
+def test_only_fits_with_a_named_feature_are_damped(training):
+    rule, fits = Descent(max_updates=12), [Fit(NAMES), Fit(NAMES[:3])]
+    literal = [brute_force.descent(*rows_of(fit), limit=12)[0] for fit in fits]
+    for damp, damped in (((), False), (("x0",), True)):
+        wild, tame = fit_by_descent(training, fits, rule, damp=damp)
+        assert (wild.damped, tame.damped) == (damped, False)
+        assert (wild.weights == pytest.approx(literal[0])) != damped
+        assert tame.weights == pytest.approx(literal[1], abs=3e-6)
+
+
+def test_a_damped_fit_meets_the_same_accuracy(training):
+    (model,) = fit_by_descent(training, [Fit(NAMES)], damp=["x3"])
+    design, weights, rate = brute_force.with_intercept(X), np.zeros(5), 0.1 / len(Y)
+    damping = np.linalg.inv((1 - rate * 0.75) * np.eye(5) + rate * design.T @ design / 4)
+    for _ in range(model.updates):
+        weights -= damping @ (brute_force.log_loss_gradient(X, Y, weights) - 0.75 * weights) * rate
+    assert model.weights == pytest.approx(weights, abs=3e-6)
+
+
+def test_stopped_stepwise_descent_resumes_and_ended_fits_rest(training, tmp_path, monkeypatch):
+    rule, fits = Descent(3.0, shortest_step=1e-3, stepwise=True), [Fit(NAMES[:1]), Fit(NAMES[:3])]
+    expected = [brute_force.descent(*rows_of(fit), 3.0, shortest=1e-3) for fit in fits]
+    monkeypatch.setattr(descent, "_LITERAL_UPDATES_PER_SAVE", 4)
+    evaluated = count_calls(monkeypatch, LinearFits, "evaluate")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        count_calls(patch, LinearFits, "evaluate", stop_after=8)
+        fit_by_descent(training, fits, rule, progress_folder=str(tmp_path))
+    models = fit_by_descent(training, fits, rule, progress_folder=str(tmp_path))
+    for model, (weights, updates) in zip(models, expected):
+        assert (model.weights, model.updates) == (pytest.approx(weights), updates)
+    assert sum(len(call[2]) for call in evaluated) == sum(model.updates for model in models)
 
 
 def test_stepwise_descent_follows_the_oscillation(training):
