@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortml.operators import joins
 from cohortml.operators.folds import Split
 from cohortml.runtime import arrow_schema, checkpoint
 
@@ -36,10 +37,17 @@ _HALO = 2 * NEIGHBOURS
 # Points per step of the count; the arrays of one step stay in the processor's cache.
 _STRIDE = 16_384
 
-# Values are placed on a grid of about 1e-9 standard deviations. Differences are then exact, which
-# matters because the k-th neighbour lies on the very edge of the radius.
+# Values are placed on a grid of about 1e-9 of their usual distance from the median. Differences
+# are then exact, which matters because the k-th neighbour lies on the very edge of the radius.
 _GRID_BITS = 30
 
+# That distance is taken from so many points per feature, so no outlier can move it. Values that
+# differ by less than the share below are equal but for the order of some sum.
+_SAMPLED_POINTS = 256
+_ROUNDING_ERROR = 2.0**-46
+
+_HALO_POINT_BYTES = 64
+
 _POINT = "position int, split int, label int, step double, noise double"
 _BLOCK_SCHEMA = (
     "block int, positions binary, places binary, labels binary, folds binary, "
@@ -84,6 +92,14 @@ class _Points(NamedTuple):
                 yield position, number, training
 
 
+class _Survey(NamedTuple):
+    """The number of points, at least as many classes as occur, and each position's grid."""
+
+    points: int
+    classes: int
+    grids: dict[int, float]
+
+
 class _Halo(NamedTuple):
     """The nearest places of one class in the blocks on either side."""
 
@@ -98,24 +114,30 @@ def neighbour_counts(points: DataFrame, splits: Sequence[Split], seed: int) -> D
     row per key and position. ``split`` is an index into ``splits``. A point is its own neighbour,
     and a class with a single member takes no part.
     """
-    blocks, count = _sorted_blocks(points, splits, seed)
-    # A halo holds at most 2 * 2k points per class and split, whatever the number of rows.
+    survey = _survey(points)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    count = cores * (1 + survey.points // (cores * POINTS_PER_BLOCK))
+    blocks = _sorted_blocks(points, survey.grids, count, splits, seed)
     halos = (
         _halo_points(blocks)
-        .repartitionById(count, "block")
         .groupBy("block")
         .agg(F.expr("collect_list(struct(sender, position, split, label, step, noise)) as halo"))
     )
-    tallies = (
-        blocks.drop("edges")
-        .repartitionById(count, "block")
-        .join(halos.hint("shuffle_hash"), "block", "left")
-        .mapInArrow(partial(_tally_blocks, splits, arrow_schema(_TALLY_SCHEMA)), _TALLY_SCHEMA)
-    )
+    # A block's halo holds at most 2k points per side, class and split, whatever the number of rows.
+    # While that allows a broadcast, the points stay where they are.
+    blocks = blocks.drop("edges")
+    halo_points = count * 2 * _HALO * survey.classes * len(splits)
+    if halo_points * _HALO_POINT_BYTES <= joins.BROADCAST_BYTES:
+        halos = F.broadcast(halos)
+    else:
+        blocks, halos = (side.repartitionById(count, "block") for side in (blocks, halos))
+        halos = halos.hint("shuffle_hash")
     totals = (
-        tallies.repartition("position", "split")
+        blocks.join(halos, "block", "left")
+        .mapInArrow(partial(_tally_blocks, splits, arrow_schema(_TALLY_SCHEMA)), _TALLY_SCHEMA)
         .groupBy("position", "split", "label", "step", "noise", "settled")
         .agg(F.sum("tally").alias("tally"))
+        .repartition("position", "split")
     )
     return totals.selectExpr(
         "position",
@@ -126,18 +148,50 @@ def neighbour_counts(points: DataFrame, splits: Sequence[Split], seed: int) -> D
     )
 
 
-def _sorted_blocks(points: DataFrame, splits: Sequence[Split], seed: int) -> tuple[DataFrame, int]:
-    """One row per range of points, and the number of ranges. These are sampled, so checkpointed."""
-    summary = points.groupBy("position").agg(F.count("*"), F.stddev_pop("value")).collect()
-    grids = {position: _grid(deviation) for position, _, deviation in summary}
+def _survey(points: DataFrame) -> _Survey:
+    """Count the points, and sample each feature by hash: one value from each of some slots."""
+    slots = (
+        points.groupBy("position", F.pmod(F.xxhash64("key"), F.lit(_SAMPLED_POINTS)))
+        .agg(
+            F.count("*").alias("points"),
+            F.min_by("value", F.xxhash64("key")).alias("sampled"),
+            *[F.min(name).alias(f"min_{name}") for name in ("value", "label")],
+            *[F.max(name).alias(f"max_{name}") for name in ("value", "label")],
+        )
+        .toArrow()
+        .to_pandas()
+    )
+    grids = {
+        position: _grid(rows.sampled.to_numpy(), rows[["min_value", "max_value"]].to_numpy())
+        for position, rows in slots.groupby("position")
+    }
+    classes = int(slots.max_label.max()) - int(slots.min_label.min()) + 1 if grids else 0
+    return _Survey(int(slots.points.sum()), classes, grids)
+
+
+def _grid(sampled: np.ndarray, extremes: np.ndarray) -> float:
+    """A power of two. If the sampled values are all equal, the slots' extremes decide."""
+    median = np.quantile(sampled, 0.5, method="lower")
+    for values in (sampled, extremes):
+        distances = np.abs(values - median)
+        distances = distances[distances > _ROUNDING_ERROR * abs(median)]
+        if distances.size:
+            _, magnitude = math.frexp(math.sqrt(0.5) * np.quantile(distances, 0.5, method="lower"))
+            return max(2.0 ** (magnitude - _GRID_BITS), math.ulp(0))
+    return 2.0**-_GRID_BITS
+
+
+def _sorted_blocks(
+    points: DataFrame, grids: dict[int, float], count: int, splits: Sequence[Split], seed: int
+) -> DataFrame:
+    """One row for each of ``count`` ranges of points. These are sampled, so checkpointed."""
     grid_list = ", ".join(f"{grids.get(at, 1.0)!r}D" for at in range(max(grids, default=0) + 1))
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    count = cores * (1 + sum(size for _, size, _ in summary) // (cores * POINTS_PER_BLOCK))
+    grid = f"array({grid_list})[position]"
 
     # The noise keeps 50 bits, so that sums and differences of it are exact in a double.
     placed = points.selectExpr(
         "position",
-        f"rint(value / array({grid_list})[position]) as step",
+        f"if(abs(value / {grid}) < pow(2, 53), rint(value / {grid}) * {grid}, value) as step",
         f"double(shiftright(xxhash64({seed:d}L, position, key), 14)) as noise",
         "label",
         "folds",
@@ -148,12 +202,7 @@ def _sorted_blocks(points: DataFrame, splits: Sequence[Split], seed: int) -> tup
         .selectExpr("concat(array(step, noise, position, label), folds)")
         .mapInArrow(partial(_pack_block, splits, arrow_schema(_BLOCK_SCHEMA)), _BLOCK_SCHEMA)
     )
-    return checkpoint(blocks), count
-
-
-def _grid(deviation: float) -> float:
-    magnitude = round(math.log2(deviation)) if 0 < deviation < math.inf else 0
-    return 2.0 ** (magnitude - _GRID_BITS)
+    return checkpoint(blocks)
 
 
 def _halo_points(blocks: DataFrame) -> DataFrame:

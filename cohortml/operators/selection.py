@@ -83,6 +83,10 @@ def rank_features(
     """Rank the named columns, or else all, as ``rank_vector`` does; ``feature`` is the name."""
     features = features or feature_names(table)
     ranking = rank_vector(table, F.array(*features), KEY, LABEL, splits, seed)
+    return with_feature_names(ranking, features)
+
+
+def with_feature_names(ranking: DataFrame, features: Sequence[str]) -> DataFrame:
     return ranking.withColumn("feature", F.element_at(F.lit(list(features)), F.col("position")))
 
 

@@ -59,6 +59,19 @@ def test_tied_values_match_brute_force_on_the_same_noise(spark, tiny_blocks):
         assert row.score == pytest.approx(brute_force.mutual_information(values, y.tolist()))
 
 
+@pytest.mark.parametrize("outlier", [1e9, 1e12, 1e13])
+def test_one_extreme_value_leaves_the_score_exact(spark, outlier):
+    random = np.random.default_rng(5)
+    y = random.integers(2, size=400)
+    values = 37 + random.normal(size=400) / 2 + y
+    values[0] = outlier
+    x = np.column_stack([values, (values - values.mean()) / values.std()])
+    raw, scaled = rank_features(*matrix_table(spark, x, y)).orderBy("position").collect()
+    exact = brute_force.mutual_information(list(map(Fraction, values)), y.tolist())
+    assert exact > 0.2 and raw.score == pytest.approx(exact, abs=1e-10)
+    assert scaled.score == pytest.approx(exact, abs=0.005)
+
+
 def test_flag_scores_near_its_true_information(spark):
     random = np.random.default_rng(3)
     y = random.integers(2, size=6000)
