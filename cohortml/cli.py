@@ -25,7 +25,7 @@ from cohortml.streaming.batches import read_table_stream
 from cohortml.streaming.readings import LiveDailyMeans, LiveMeans, LiveMoments
 from cohortml.streaming.scoring import LivePredictions, RosterAnswers
 from cohortml.streaming.training import LiveNaiveBayes
-from cohortml.streaming.workbooks import WorkbookTables, watch_inbox
+from cohortml.streaming.workbooks import Inbox, WorkbookTables
 
 _PREVIEW_ROWS = 60
 
@@ -90,6 +90,12 @@ def build_parser() -> argparse.ArgumentParser:
     logistic.add_argument("-r", "--regularization", type=int, default=Descent.regularization)
     logistic.add_argument("-p", "--penalty", type=float, default=Descent.penalty)
     logistic.add_argument("--stepwise", action="store_true", help="make one pass per update")
+    logistic.add_argument(
+        "--damp",
+        nargs="*",
+        default=logistic_workflow.UNSTABLE_FEATURES,
+        help="features whose oscillating fits are damped; name none to follow every oscillation",
+    )
 
     train, score = command("train", _train), command("score", _score)
     for subparser in (train, score):
@@ -211,7 +217,7 @@ def _classifiers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _logistic(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Cross-validate logistic regression, or score the roster with it."""
-    settings = (options.descent, options.plan, options.k)
+    settings = (options.descent, options.plan, options.k, options.damp)
     inputs = _inputs(spark, options)
     return logistic_workflow.run_logistic(inputs, options.mode, options.output, *settings)
 
@@ -239,7 +245,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if table:
         stream = read_table_stream(spark, options.inbox, table, options.files_per_batch)
     else:
-        stream = watch_inbox(spark, options.inbox, options.files_per_batch)
+        stream = Inbox(spark, options.inbox, options.files_per_batch)
     job = job_class(spark, options.output)
     job.start(stream, *_static_inputs(spark, options), interval=options.interval).awaitTermination()
     return job.current()

@@ -2,10 +2,13 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortml.models.logistic import LogisticModel
 from cohortml.models.naive_bayes import NaiveBayes
+from cohortml.models.optional_measures import OptionalMeasures
 from cohortml.models.scoring import model_table, predict
 from cohortml.operators.encoding import DICTIONARY_SCHEMA, AttributeEncoder, Dictionaries
 from cohortml.operators.features import assemble
@@ -17,43 +20,59 @@ from cohortml.sources.folders import Journal
 
 @dataclass(frozen=True)
 class SavedModel:
-    """Dictionaries, moments and naive Bayes. A patient's score depends on no other patient."""
+    """Dictionaries, moments and a classifier. A patient's score depends on no other patient."""
 
     encoder: AttributeEncoder
     scaler: Scaler
-    classifier: NaiveBayes
+    classifier: NaiveBayes | LogisticModel
+    optional: OptionalMeasures | None = None
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Add a version to ``folder``. It becomes the current one only once it is complete."""
         version = f"versions/{uuid.uuid4().hex}"
+        tables = {
+            "dictionaries": self.encoder.dictionaries.table,
+            "moments": self.scaler.to_table(spark).coalesce(1),
+            "model": model_table(spark, self.classifier).coalesce(1),
+        }
+        if self.optional:
+            tables["optional"] = model_table(spark, self.optional).coalesce(1)
         path = f"{folder}/{version}"
-        concurrently(
-            spark,
-            lambda: self.encoder.dictionaries.table.write.parquet(f"{path}/dictionaries"),
-            lambda: self.scaler.to_table(spark).coalesce(1).write.parquet(f"{path}/moments"),
-            lambda: model_table(spark, self.classifier).coalesce(1).write.parquet(f"{path}/model"),
+        writes = [partial(rows.write.parquet, f"{path}/{name}") for name, rows in tables.items()]
+        concurrently(spark, *writes)
+        Journal(spark, f"{folder}/journal").append(
+            {
+                "version": version,
+                "features": self.classifier.features,
+                "logistic": isinstance(self.classifier, LogisticModel),
+                "optional": bool(self.optional),
+            }
         )
-        entry = {"version": version, "features": self.classifier.features}
-        Journal(spark, f"{folder}/journal").append(entry)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SavedModel":
         """Load the current version."""
-        entries = Journal(spark, f"{folder}/journal").entries()
-        if not entries:
+        current = Journal(spark, f"{folder}/journal").last()
+        if not current:
             raise FileNotFoundError(f"No model has been saved in {folder}")
-        current = entries[-1]
 
         def read(name: str, schema: str) -> DataFrame:
             return spark.read.schema(schema).parquet(f"{folder}/{current['version']}/{name}")
 
+        def classifier() -> NaiveBayes | LogisticModel:
+            if current.get("logistic"):
+                return LogisticModel.from_table(read("model", LogisticModel.SCHEMA))
+            return NaiveBayes.from_table(read("model", NaiveBayes.SCHEMA), current["features"])
+
         dictionaries = read("dictionaries", DICTIONARY_SCHEMA)
         parts = concurrently(
             spark,
             lambda: AttributeEncoder.from_dictionaries(Dictionaries.from_table(dictionaries)),
             lambda: Scaler.from_table(read("moments", MOMENTS_SCHEMA)),
-            lambda: NaiveBayes.from_table(read("model", NaiveBayes.SCHEMA), current["features"]),
+            classifier,
         )
+        if current.get("optional"):
+            parts.append(OptionalMeasures.from_table(read("optional", OptionalMeasures.SCHEMA)))
         return cls(*parts)
 
     def prepare(self, info: DataFrame, means: DataFrame) -> DataFrame:
@@ -61,5 +80,6 @@ class SavedModel:
         return assemble(self.encoder.apply(info), self.scaler.apply(means), labelled=False)
 
     def score(self, features: DataFrame, *kept: str) -> DataFrame:
-        """The log odds and label of patients with complete features, after the ``kept`` columns."""
-        return predict(features, self.classifier).select(KEY, *kept, "log_odds", "prediction")
+        """For complete features: the ``kept`` columns, log odds or probability, and the label."""
+        score = "probability" if isinstance(self.classifier, LogisticModel) else "log_odds"
+        return predict(features, self.classifier).select(KEY, *kept, score, "prediction")

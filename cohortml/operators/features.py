@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortml.functions.cleaning import first_that_applies
-from cohortml.operators.joins import lookup
+from cohortml.operators.joins import key_counts, lookup
+from cohortml.runtime import checkpoint, once
 from cohortml.schema import CLASSES, ENCODED_ATTRIBUTES, FEATURES, KEY, LABEL, SCORE, TRAIN
 
 
@@ -25,17 +26,23 @@ def unstack(stacked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train.drop("origin"), score.drop("origin")
 
 
-def listed_on(patients: DataFrame, roster: DataFrame) -> DataFrame:
-    """The patients whom the roster lists, once each."""
-    return patients.join(roster.select(KEY).distinct(), KEY, "left_semi")
+class Roster:
+    """Requests for predictions. Their keys are grouped once, for both of the joins with them."""
 
+    def __init__(self, entries: DataFrame):
+        self._entries = entries.select(KEY)
+        self._counts = once(lambda: checkpoint(key_counts(self._entries, KEY)))
 
-def per_roster_entry(patients: DataFrame, roster: DataFrame) -> DataFrame:
-    """Each patient's row as often as the roster lists them.
+    def listed(self, patients: DataFrame) -> DataFrame:
+        """The patients whom the roster lists, once each."""
+        return patients.join(self._counts(), KEY, "left_semi")
 
-    Jobs do this last, so that a patient who is listed many times is prepared and scored once.
-    """
-    return lookup(roster.select(KEY), patients, KEY)
+    def per_entry(self, patients: DataFrame) -> DataFrame:
+        """Each patient's row as often as the roster lists them.
+
+        Jobs do this last, so that a patient who is listed many times is prepared and scored once.
+        """
+        return lookup(self._entries, patients, KEY, counts=self._counts())
 
 
 def defects(features: Sequence[str], labelled: bool) -> dict[str, Column]:

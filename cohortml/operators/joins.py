@@ -13,17 +13,28 @@ ROWS_PER_TASK = 1_000_000
 _MAX_SALTED_KEYS = 10_000
 
 
+def key_counts(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` of the rows, null included, with its ``count``."""
+    return rows.groupBy(key).count()
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", table_bytes: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    table_bytes: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` that has one row per ``key``; ``how`` is inner or left.
 
     A table whose measured size is small is broadcast. Otherwise the rows of each hot key, null
-    included, are dealt out over several tasks, and its table row is copied to each of them.
+    included, are dealt out over several tasks, and its table row is copied to each of them. A
+    caller that has the ``key_counts`` of the rows passes them, so that they are not counted again.
     """
     if table_bytes is not None and table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
-    hot_keys = _hot_keys(rows, key)
+    hot_keys = _hot_keys(key_counts(rows, key) if counts is None else counts, key)
     if not hot_keys:
         return rows.join(table, key, how)
 
@@ -40,9 +51,8 @@ def lookup(
     return salted.join(copies.drop("_shares"), [key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list:
+def _hot_keys(counts: DataFrame, key: str) -> list:
     """The hash of each key that is too heavy for one task, and the number of tasks it needs."""
-    counts = rows.groupBy(F.xxhash64(key).alias("hash")).count()
     hot = counts.where(F.col("count") > ROWS_PER_TASK)
     heaviest = hot.orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS)
-    return heaviest.select("hash", F.ceil(F.col("count") / ROWS_PER_TASK)).collect()
+    return heaviest.select(F.xxhash64(key), F.ceil(F.col("count") / ROWS_PER_TASK)).collect()

@@ -42,6 +42,7 @@ from cohortml.runtime import concurrently, spread
 from cohortml.schema import FEATURES, KEY, LABEL, SCORE, TRAIN
 from cohortml.sources.output import Output
 from cohortml.sources.store import Store, Table
+from cohortml.sources.tables import table_version
 
 # How many of the best features naive Bayes labels the roster with.
 SCORING_FEATURES = 7
@@ -64,7 +65,7 @@ def run_classifiers(
     check_workflow(inputs, mode, k)
     with Output(inputs.spark, output, "classifiers") as out:
         if mode == VALIDATE_MODE:
-            return _compare(training_features(inputs.cohort(TRAIN, out), out), plan, out)
+            return compare(training_features(inputs.cohort(TRAIN, out), out), plan, out)
         entries, features = _label_roster(load_joint_features(inputs, out), NAIVE_BAYES, k, out)
         return publish(entries, out, features=features)
 
@@ -112,7 +113,7 @@ def select_and_score(
         table = training_features(training, out)
         comparison, joint = concurrently(
             spark,
-            lambda: _compare(table, plan, out),
+            lambda: compare(table, plan, out),
             lambda: joint_features(training, inputs.cohort(SCORE, out), inputs.roster(out), out),
         )
         best = comparison.orderBy(F.desc("f1"), "k", "model").first()
@@ -144,10 +145,12 @@ def cv_split_metrics(
     """Cross-validate naive Bayes into a stored table of results per split and feature count.
 
     A rerun on the same output keeps the stored cohort, folds and rankings, so that all results
-    belong together, and computes only the results that are missing.
+    belong together, and computes only the results that are missing. It is refused if the plan or
+    any input file has changed.
     """
     with Output(spark, output, "cv_split_metrics") as out:
-        out.claim(f"{data_dir} {plan}")
+        versions = [table_version(spark, data_dir, name) for name in ("train_info", "train_tpr")]
+        out.claim(f"{plan} on {' and '.join(versions)} in {data_dir}")
         folded = out.write_once(
             "folded_features",
             lambda: with_stratified_folds(read_training_features(spark, data_dir, out), plan),
@@ -169,7 +172,8 @@ def cv_split_metrics(
         return store.read("results")
 
 
-def _compare(table: DataFrame, plan: FoldPlan, out: Output) -> DataFrame:
+def compare(table: DataFrame, plan: FoldPlan, out: Output) -> DataFrame:
+    """Cross-validate all classifiers on a feature table, and write and return their curves."""
     with CrossValidation(table, plan, out) as validation:
         sweep = validation.sweep_feature_counts()
         models = fit_classifiers(validation.training, sweep.fits)

@@ -10,14 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortml.operators.encoding import AttributeEncoder
-from cohortml.operators.features import (
-    assemble,
-    defective,
-    listed_on,
-    per_roster_entry,
-    stack,
-    usable,
-)
+from cohortml.operators.features import Roster, assemble, defective, stack, usable
 from cohortml.plans.inputs import Cohort, Inputs, TableInputs, read_cohort
 from cohortml.runtime import checkpoint, concurrently, once
 from cohortml.schema import KEY, LABEL, SCORE, TRAIN
@@ -29,11 +22,11 @@ class JointFeatures(NamedTuple):
 
     train: DataFrame
     score: DataFrame
-    roster: DataFrame
+    roster: Roster
 
     def per_entry(self, scored: DataFrame, *columns: str) -> DataFrame:
         """The key and ``columns`` of scored patients, once for each of their roster entries."""
-        return per_roster_entry(scored.select(KEY, *columns), self.roster)
+        return self.roster.per_entry(scored.select(KEY, *columns))
 
 
 def training_features(cohort: Cohort, out: Output) -> DataFrame:
@@ -48,13 +41,14 @@ def training_features(cohort: Cohort, out: Output) -> DataFrame:
 
 
 def joint_features(
-    training: Cohort, scoring: Cohort, roster: DataFrame, out: Output
+    training: Cohort, scoring: Cohort, entries: DataFrame, out: Output
 ) -> JointFeatures:
     """Prepare both cohorts with one dictionary, and with the moments of the training cohort.
 
     The dictionary covers the training patients and those on the roster, and nobody else.
     """
-    listed = once(lambda: checkpoint(listed_on(scoring.info, roster)))
+    roster = Roster(entries)
+    listed = once(lambda: checkpoint(roster.listed(scoring.info)))
     encoder = once(lambda: AttributeEncoder.fit(stack(training.info, listed())))
 
     def unscaled(cohort: Cohort, info: DataFrame, origin: str) -> DataFrame:

@@ -1,47 +1,106 @@
 """Train once and save everything; score later cohorts from the saved folder alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortml.models.descent import Descent
 from cohortml.models.ensemble import NAIVE_BAYES, fit_on_all_rows
 from cohortml.models.saved import SavedModel
 from cohortml.operators.encoding import AttributeEncoder, Dictionaries
-from cohortml.operators.features import assemble
-from cohortml.plans.cohorts import screen
-from cohortml.plans.inputs import read_cohort
+from cohortml.operators.features import Roster, assemble
+from cohortml.operators.scaling import Scaler
+from cohortml.operators.selection import select_best
+from cohortml.plans.cohorts import publish, screen
+from cohortml.plans.inputs import Cohort, read_cohort
+from cohortml.plans.logistic import descend
+from cohortml.plans.logistic_workflow import SCORING_FEATURES, UNSTABLE_FEATURES
 from cohortml.runtime import concurrently, run_folder
-from cohortml.schema import SCORE, TEXTS, TRAIN
+from cohortml.schema import KEY, SCORE, TEXTS, TRAIN
 from cohortml.sources.output import Output
+from cohortml.sources.tables import read_table
 
 
 def train_and_save(spark: SparkSession, data_dir: str, model_folder: str) -> None:
     """Fit dictionaries, moments and naive Bayes on the training tables, and save them."""
     with Output(spark, model_folder, "train_and_save") as out:
-        cohort = read_cohort(spark, data_dir, TRAIN)
-        encoder, scaler = concurrently(
-            spark,
-            lambda: AttributeEncoder.from_dictionaries(Dictionaries.fit(cohort.info, TEXTS)),
-            cohort.scaler,
-        )
-        assembled = assemble(encoder.apply(cohort.info), cohort.means(), labelled=True)
-        models = fit_on_all_rows(scaler.apply(screen(assembled, out, "patients")), [NAIVE_BAYES])
+        encoder, scaler, table = fit_preparation(read_cohort(spark, data_dir, TRAIN), out)
+        models = fit_on_all_rows(table, [NAIVE_BAYES])
         SavedModel(encoder, scaler, models[NAIVE_BAYES]).save(spark, model_folder)
 
 
+def train_and_save_logistic(
+    spark: SparkSession,
+    data_dir: str,
+    model_folder: str,
+    descent: Descent = Descent(),
+    k: int = SCORING_FEATURES,
+    damp: Sequence[str] = UNSTABLE_FEATURES,
+) -> None:
+    """The same with logistic regression on the k best features, fitted as in its workflow."""
+    with Output(spark, model_folder, "train_and_save_logistic") as out:
+        encoder, scaler, table = fit_preparation(read_cohort(spark, data_dir, TRAIN), out)
+        model = descend(table, select_best(table, k), descent, (), out, damp)
+        SavedModel(encoder, scaler, model).save(spark, model_folder)
+
+
 def score_with_saved(
     spark: SparkSession, data_dir: str, model_folder: str, output: str | None = None
 ) -> DataFrame:
     """Score the whole scoring cohort with a saved model, and write the predictions."""
     with Output(spark, output, "score_with_saved") as out:
-        cohort = read_cohort(spark, data_dir, SCORE)
-        model, means = concurrently(
-            spark, lambda: SavedModel.load(spark, model_folder), cohort.means
-        )
-        features = screen(model.prepare(cohort.info, means), out, f"{SCORE}_patients")
+        cohort, model = _cohort_and_model(spark, data_dir, model_folder)
+        features = screen(model.prepare(cohort.info, cohort.means()), out, f"{SCORE}_patients")
         return out.write("predictions", model.score(features))
 
 
+def label_roster_with_saved(
+    spark: SparkSession, data_dir: str, model_folder: str, output: str | None = None
+) -> DataFrame:
+    """Score each entry of the roster with a saved model, and write the result file."""
+    with Output(spark, output, "label_roster_with_saved") as out:
+        cohort, model = _cohort_and_model(spark, data_dir, model_folder)
+        roster = Roster(read_table(spark, data_dir, "roster"))
+        listed = model.prepare(roster.listed(cohort.info), cohort.means())
+        entries = roster.per_entry(model.score(screen(listed, out, f"{SCORE}_patients")))
+        labelled = entries.select(KEY, "prediction", *entries.drop(KEY, "prediction").columns)
+        return publish(labelled, out, features=",".join(model.classifier.features))
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a model, then score the new cohort from what was saved."""
     output = output or run_folder(spark, "saved_model_scoring")
     train_and_save(spark, data_dir, f"{output}/model")
     return score_with_saved(spark, data_dir, f"{output}/model", output)
+
+
+def saved_logistic_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    descent: Descent = Descent(),
+    k: int = SCORING_FEATURES,
+    damp: Sequence[str] = UNSTABLE_FEATURES,
+) -> DataFrame:
+    """Train and save logistic regression, then label the roster from the saved weights."""
+    output = output or run_folder(spark, "saved_logistic_scoring")
+    train_and_save_logistic(spark, data_dir, f"{output}/model", descent, k, damp)
+    return label_roster_with_saved(spark, data_dir, f"{output}/model", output)
+
+
+def fit_preparation(cohort: Cohort, out: Output) -> tuple[AttributeEncoder, Scaler, DataFrame]:
+    """All three dictionaries and the moments of a cohort, and its feature table under them."""
+    encoder, scaler = concurrently(
+        out.spark,
+        lambda: AttributeEncoder.from_dictionaries(Dictionaries.fit(cohort.info, TEXTS)),
+        cohort.scaler,
+    )
+    assembled = assemble(encoder.apply(cohort.info), cohort.means(), labelled=True)
+    return encoder, scaler, scaler.apply(screen(assembled, out, "patients"))
+
+
+def _cohort_and_model(spark: SparkSession, data_dir: str, folder: str) -> tuple[Cohort, SavedModel]:
+    """Load a model while the scoring cohort's readings are averaged."""
+    cohort = read_cohort(spark, data_dir, SCORE)
+    model, _ = concurrently(spark, lambda: SavedModel.load(spark, folder), cohort.means)
+    return cohort, model

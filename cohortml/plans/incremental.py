@@ -34,11 +34,14 @@ def info_upsert(
 
 
 def patient_means_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the training readings into stored means, one quarter of arrival at a time."""
+    """Merge the training readings into stored means, one quarter of arrival at a time.
+
+    A later run adds the quarters that are new, and refuses one whose readings have changed.
+    """
     readings = read_table(spark, data_dir, "train_tpr")
     totals = PatientTotals(spark, output or run_folder(spark, "patient_means_merge"))
     quarter = F.expr("coalesce('Q' || quarter(charted_at), 'undated')")
-    totals.merge_backlog(readings, quarter, ["Q1", "Q2", "Q3", "Q4", "undated"])
+    totals.merge_backlog(readings, quarter)
     totals.store.compact()
     return totals.means()
 

@@ -22,7 +22,7 @@ def workbook_report(
 ) -> DataFrame:
     """Check every workbook, count its rows and quarantine those that cannot be used."""
     with Output(spark, output, "workbook_report") as out:
-        unpacked = workbooks.unpack(read_workbooks(spark, data_dir, kind))
+        unpacked = workbooks.unpack(read_workbooks(spark, data_dir, kind), sheets=())
         report = out.write("report", workbooks.file_report(unpacked))
         out.write_in_background("quarantine/workbooks", workbooks.unusable_files(report))
         return report
@@ -33,7 +33,7 @@ def workbook_ingest(
 ) -> DataFrame:
     """Load the vital-sign sheets of all workbooks into one typed table."""
     with Output(spark, output, "workbook_ingest") as out:
-        unpacked = _unpack(read_workbooks(spark, data_dir, kind), out)
+        unpacked = _unpack(read_workbooks(spark, data_dir, kind), workbooks.READINGS_SHEET, out)
         return out.write("readings", workbooks.reading_rows(unpacked))
 
 
@@ -42,7 +42,7 @@ def workbook_ingest_named(
 ) -> DataFrame:
     """Load the attribute sheets of all workbooks into one typed table, naming columns by place."""
     with Output(spark, output, "workbook_ingest_named") as out:
-        unpacked = _unpack(read_workbooks(spark, data_dir, kind), out)
+        unpacked = _unpack(read_workbooks(spark, data_dir, kind), workbooks.INFO_SHEET, out)
         return out.write("attributes", workbooks.attribute_rows(unpacked).drop("received_at"))
 
 
@@ -50,7 +50,8 @@ def workbook_measure_means(
     spark: SparkSession, data_dir: str, kind: str | None = None
 ) -> DataFrame:
     """Average every numeric column of the vital-sign sheets per patient, known or not."""
-    cells = workbooks.measure_cells(workbooks.unpack(read_workbooks(spark, data_dir, kind)))
+    files = read_workbooks(spark, data_dir, kind)
+    cells = workbooks.measure_cells(workbooks.unpack(files, [workbooks.READINGS_SHEET]))
     return cells.groupBy("kind", KEY, "measure").agg(
         F.count("*").alias("readings"), F.avg("value").alias("mean")
     )
@@ -88,8 +89,8 @@ def read_workbooks(spark: SparkSession, data_dir: str, kind: str | None) -> Data
     return workbooks.read_workbook_folder(spark, data_dir, kind)
 
 
-def _unpack(files: DataFrame, out: Output) -> DataFrame:
-    unpacked = checkpoint(workbooks.unpack(files))
+def _unpack(files: DataFrame, sheet: str, out: Output) -> DataFrame:
+    unpacked = checkpoint(workbooks.unpack(files, [sheet]))
     unusable = workbooks.unusable_files(workbooks.file_report(unpacked))
     out.write_in_background("quarantine/workbooks", unusable)
     return unpacked

@@ -1,6 +1,6 @@
 """Where a job's cohorts and roster come from: Parquet tables or delivered files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -47,6 +47,12 @@ def read_cohort(
     return Cohort(read_table(spark, data_dir, f"{kind}_info"), readings, extra_measures)
 
 
+def workbook_cohort(unpacked: DataFrame, further: Mapping[str, str]) -> Cohort:
+    """Each patient's latest attributes and all readings, with ``further`` columns by header."""
+    info = latest_attributes(workbooks.attribute_rows(unpacked)).select(KEY, *ATTRIBUTES, LABEL)
+    return Cohort(checkpoint(info), workbooks.reading_rows(unpacked, further), list(further))
+
+
 class Inputs(Protocol):
     """A source of cohorts and a roster, which sets what it cannot read aside in ``out``."""
 
@@ -105,15 +111,16 @@ class FileInputs:
         return cls(spark, files, rosters.split_lines(read_table(spark, data_dir, "roster_files")))
 
     def cohort(self, kind: str, out: Output) -> Cohort:
-        """Each patient's latest attributes, and all readings, from the workbooks of one kind."""
+        return workbook_cohort(self.unpack(kind, out), {name: name for name in self.extra_measures})
+
+    def unpack(self, kind: str, out: Output) -> DataFrame:
+        """Open the workbooks of one kind; quarantine bad files, and patients without a number."""
         unpacked = checkpoint(workbooks.unpack(self.files.where(F.col("kind") == kind)))
         unusable = workbooks.unusable_files(workbooks.file_report(unpacked))
         out.write_in_background(f"quarantine/{kind}_workbooks", unusable)
-        attributes = workbooks.attribute_rows(unpacked)
-        out.write_in_background(f"quarantine/{kind}_unnumbered", attributes.where(F.isnull(KEY)))
-        info = checkpoint(latest_attributes(attributes).select(KEY, *ATTRIBUTES, LABEL))
-        readings = workbooks.reading_rows(unpacked, self.extra_measures)
-        return Cohort(info, readings, self.extra_measures)
+        unnumbered = workbooks.attribute_rows(unpacked).where(F.isnull(KEY))
+        out.write_in_background(f"quarantine/{kind}_unnumbered", unnumbered)
+        return unpacked
 
     def roster(self, out: Output) -> DataFrame:
         if self.roster_lines is None:

@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortml.functions.cleaning import filled, present
 from cohortml.operators.encoding import FLAGGED, AttributeEncoder, Dictionaries
-from cohortml.operators.features import (
-    check_features,
-    listed_on,
-    per_roster_entry,
-    project,
-    stack,
-    unstack,
-)
+from cohortml.operators.features import Roster, check_features, project, stack, unstack
 from cohortml.operators.joins import lookup
 from cohortml.operators.readings import mean_readings
 from cohortml.operators.scaling import Scaler
@@ -73,12 +66,12 @@ def prepare_attributes_joint(
 ) -> DataFrame:
     """Make training and rostered attributes numeric with one dictionary, and write them apart."""
     with Output(spark, output, "prepare_attributes_joint") as out:
-        roster = read_table(spark, data_dir, "roster")
-        listed = checkpoint(listed_on(read_table(spark, data_dir, "score_info"), roster))
+        roster = Roster(read_table(spark, data_dir, "roster"))
+        listed = checkpoint(roster.listed(read_table(spark, data_dir, "score_info")))
         stacked = stack(read_table(spark, data_dir, "train_info"), listed)
         encoded = AttributeEncoder.fit(stacked).apply(stacked)
         train, score = unstack(encoded.select("origin", KEY, *ENCODED_ATTRIBUTES, LABEL))
-        return _write_apart(train, per_roster_entry(score, roster), out, "attributes")
+        return _write_apart(train, roster.per_entry(score), out, "attributes")
 
 
 def patient_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cohortml.models.training import Fit, TrainingSet
 from cohortml.operators.features import feature_names
 from cohortml.operators.folds import FoldPlan, fold_assignment, with_stratified_folds
 from cohortml.operators.metrics import mean_over_splits, measure
-from cohortml.operators.selection import best_features, rank_features
+from cohortml.operators.selection import best_features, rank_features, with_feature_names
 from cohortml.runtime import checkpoint, concurrently
 from cohortml.sources.output import Output
 
@@ -35,7 +35,9 @@ class CrossValidation:
 
     def rank_features(self) -> DataFrame:
         """Rank the features inside every split, from its training rows alone."""
-        return self.out.write("rankings", rank_in_splits(self.folded, self.plan))
+        stored = self.out.write("rankings", rank_in_splits(self.folded, self.plan))
+        # The stored table may show features by other names than those of their columns.
+        return with_feature_names(stored, self.training.features)
 
     def sweep_feature_counts(self) -> Sweep:
         """One fit per split and number of features, on that split's best features."""

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from itertools import count
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,16 +15,33 @@ class Folder:
         self._jvm = spark.sparkContext._jvm
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_class(path)
-        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._files = self._path.getFileSystem(self._settings)
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if the folder does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        return [status.getPath().getName() for status in self._statuses()]
+
+    def subfolders(self) -> list[str]:
+        return [status.getPath().getName() for status in self._statuses() if status.isDirectory()]
+
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The name, size and time of change, in milliseconds, of each file in the folder."""
+        for status in self._statuses():
+            if status.isFile():
+                yield status.getPath().getName(), status.getLen(), status.getModificationTime()
+
+    def size(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
+    def copy(self, name: str, target: str) -> None:
+        """Stream a file to a new path, on any file system."""
+        path = self._path_class(target)
+        ends = (self._files, self._child(name), path.getFileSystem(self._settings), path)
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, False, self._settings)
 
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._child(name))
@@ -44,6 +61,9 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"Another writer has created {self._child(name).toString()}")
 
+    def _statuses(self):
+        return self._files.listStatus(self._path) if self._files.exists(self._path) else []
+
     def _child(self, name: str):
         return self._path_class(self._path, name)
 
@@ -53,17 +73,33 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._entries = []
+        self._known_length = 0
 
     def entries(self) -> list[Any]:
-        """All entries, oldest first. Only those not seen before are read."""
-        for number in count(len(self._entries)):
-            if not self._folder.holds(_entry_name(number)):
-                return list(self._entries)
-            self._entries.append(json.loads(self._folder.read(_entry_name(number))))
+        """All entries, oldest first."""
+        return [self._entry(number) for number in range(self._length())]
+
+    def last(self) -> Any:
+        """The newest entry, or None. No other entry is read."""
+        length = self._length()
+        return self._entry(length - 1) if length else None
 
     def append(self, entry: Any) -> None:
-        self._folder.publish(_entry_name(len(self.entries())), json.dumps(entry).encode())
+        self._folder.publish(_entry_name(self._length()), json.dumps(entry).encode())
+
+    def _entry(self, number: int) -> Any:
+        return json.loads(self._folder.read(_entry_name(number)))
+
+    def _length(self) -> int:
+        """Find the end by steps that double while they hit an entry, and halve when they miss."""
+        length, step = self._known_length, 1
+        while step:
+            if self._folder.holds(_entry_name(length + step - 1)):
+                length, step = length + step, step * 2
+            else:
+                step //= 2
+        self._known_length = length
+        return length
 
 
 def _entry_name(number: int) -> str:

@@ -1,10 +1,11 @@
 """The folder in which a job leaves its tables and its result file."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import Future, wait
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortml.runtime import in_background, run_folder
 from cohortml.schema import KEY, LABEL
@@ -30,6 +31,7 @@ class Output:
         self.spark = spark
         self.folder = folder or run_folder(spark, job)
         self._writes: list[Future] = []
+        self._shown_names: Mapping[str, str] = {}
         logger.info("%s writes to %s", job, self.folder)
 
     def __enter__(self) -> "Output":
@@ -44,6 +46,10 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def show_features_as(self, names: Mapping[str, str]) -> None:
+        """From now on, tables that mention one of these feature columns get its other name."""
+        self._shown_names = names
+
     def claim(self, settings: str) -> None:
         """Note the settings of a resumable job, and refuse to resume it with any others."""
         journal = Journal(self.spark, self.path("settings"))
@@ -75,6 +81,8 @@ class Output:
         return self.spark.read.csv(path, schema=RESULT_SCHEMA, header=True).toDF(KEY, LABEL)
 
     def _write_parquet(self, name: str, rows: DataFrame) -> None:
+        if self._shown_names:
+            rows = _with_shown_names(rows, self._shown_names)
         if rows.isLocal():
             rows = rows.coalesce(1)
         rows.write.parquet(self._replaceable(name), mode="overwrite")
@@ -87,3 +95,14 @@ class Output:
             if not entry.startswith(_SPARK_FILE_PREFIXES):
                 raise FileExistsError(f"Refusing to replace {path}: it holds {entry}")
         return path
+
+
+def _with_shown_names(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    shown = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+
+    def renamed(listing: str) -> Column:
+        each = F.transform(F.split(listing, ","), lambda name: F.coalesce(shown[name], name))
+        return F.array_join(each, ",")
+
+    listings = {"feature", "features", "defect"}.intersection(rows.columns)
+    return rows.withColumns({listing: renamed(listing) for listing in listings})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortml.schema import KEY, LABEL
+from cohortml.sources.strays import find_strays, visible_copies
 
 # Two fields, each bare or in quotes: an integer, then an integer or nothing. Spark's CSV parser
 # is too lenient to decide this, since it also takes digits of other scripts.
@@ -12,12 +13,13 @@ _VALID_LINE = r'\A("?)([+-]?[0-9]+)\1,("?)([+-]?[0-9]+|)\3\z'
 
 def read_roster_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines after the header of every .csv file in a folder. Large files are read in parts."""
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]").select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_part"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    return lines.mapInPandas(_skip_headers, "file_name string, line string")
+    lines = _read_lines(spark, folder, "*.[cC][sS][vV]")
+    hidden = [stray for stray in find_strays(spark, folder, ".csv") if stray.size]
+    if not hidden:
+        return lines
+    name = F.lit([stray.name for stray in hidden])[F.col("file_name").cast("int")]
+    copies = _read_lines(spark, visible_copies(spark, hidden), "*")
+    return lines.union(copies.withColumn("file_name", name))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -37,6 +39,15 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return entries, parsed.where(~valid).select("file_name", "line")
 
 
+def _read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_part"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    return lines.mapInPandas(_skip_headers, "file_name string, line string")
+
+
 def _skip_headers(frames):
     """Drop the line that opens each file. A scan gives the lines of a file's part in order."""
     opened = set()

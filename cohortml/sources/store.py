@@ -1,14 +1,16 @@
 """Parquet tables that take deliveries exactly once."""
 
+import hashlib
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortml.runtime import concurrently, small_table
-from cohortml.sources.folders import Journal
+from cohortml.sources.buckets import BUCKET, Keys, write_by_bucket
+from cohortml.sources.folders import Folder, Journal
 
 
 @dataclass(frozen=True)
@@ -16,100 +18,128 @@ class Table:
     """A stored table: keyed if it has ``combine``, else ``replaced`` whole or appended to.
 
     ``combine`` folds the rows of each key into one row of the same schema. It must give the
-    same result whether it is applied at once or in stages.
+    same result whether it is applied at once or in stages. A table that is ``looked_up_by`` some
+    columns is laid out so that reading a few of their values scans little else.
     """
 
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
     replaced: bool = False
+    looked_up_by: Sequence[str] = ()
 
 
 class Store:
     """Tables that change together, one delivery at a time.
 
-    A merge writes only the delivery's own rows, to a new folder, and then records it in a
-    journal. Its cost therefore does not grow with the table, and a merge that stops midway
-    leaves nothing that a reader sees. Reading folds the recent deliveries into the last
-    snapshot, and a new snapshot is written after every ``compact_every`` deliveries.
+    A merge writes only the delivery's own rows, to a new folder per table. It then adds a journal
+    entry that lists the folders in use, so a merge that stops midway leaves nothing that a reader
+    sees, and a reader needs the last entry alone. Once more than ``compact_every`` recent folders
+    are of like size, they are folded into one. So the folders in use, and the times that a row is
+    rewritten, grow only with the logarithm of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, tables: Mapping[str, Table], compact_every: int = 16
+        self, spark: SparkSession, path: str, tables: Mapping[str, Table], compact_every: int = 8
     ):
         self.spark = spark
         self.path = path
         self.tables = tables
         self._compact_every = compact_every
         self._journal = Journal(spark, f"{path}/journal")
+        self._receipts = Folder(spark, f"{path}/receipts")
 
     def deliveries(self) -> list[str]:
-        """The names of the merged deliveries, oldest first."""
-        return [entry["delivery"] for entry in self._journal.entries() if _is_delivery(entry)]
+        """The names of all merged deliveries, oldest first. This reads the whole journal."""
+        return [entry["delivery"] for entry in self._journal.entries() if "delivery" in entry]
 
-    def merge(self, delivery: str, changes: Mapping[str, DataFrame]) -> None:
+    def fingerprint(self, delivery: str) -> str | None:
+        """What was noted of a merged delivery's content; None if it has not been merged."""
+        last, receipt = self._last(), _receipt_name(delivery)
+        if last.get("delivery") == delivery:
+            return last["fingerprint"]
+        return self._receipts.read(receipt).decode() if self._receipts.holds(receipt) else None
+
+    def merge(self, delivery: str, changes: Mapping[str, DataFrame], fingerprint: str = "") -> None:
         """Apply one delivery to all tables, unless one of that name has been applied already.
 
         The changes to a keyed table must hold one row per key.
         """
-        if delivery in self.deliveries():
+        if self.fingerprint(delivery) is not None:
             return
-        self._commit(delivery, {name: changes[name] for name in self.tables})
-        if len(self._since_snapshot()) > self._compact_every:
-            self.compact()
-
-    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it stands now. Given ``keys``, only their rows are folded and returned."""
-        table, entries = self.tables[name], self._in_use(name)
-        if not entries:
-            return small_table(self.spark, [], table.schema)
-        paths = [self._table_path(name, entry["folder"]) for entry in entries]
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return table.combine(rows) if table.combine and len(entries) > 1 else rows
+        kept = {
+            name: [] if table.replaced else self._parts(name) for name, table in self.tables.items()
+        }
+        self._commit(kept, changes, delivery=delivery, fingerprint=fingerprint)
+        alike = {name: _recent_and_alike(self._parts(name)) for name in self.tables}
+        self._fold(alike, tolerated=self._compact_every)
+
+    def read(self, name: str, keys: Keys | None = None) -> DataFrame:
+        """The table as it stands now, or only the rows of some ``keys`` that it is looked up by."""
+        return self._read(name, self._parts(name), keys)
 
     def compact(self) -> None:
         """Store each keyed table with one row per key, so that reading it is a plain scan."""
-        if self._keyed() and len(self._since_snapshot()) > 1:
-            self._commit(None, {name: self.read(name) for name in self._keyed()})
+        keyed = [name for name, table in self.tables.items() if table.combine]
+        self._fold({name: self._parts(name) for name in keyed}, tolerated=1)
 
     def superseded(self) -> list[str]:
         """Folders that no new reader needs, for a retention policy to clear away."""
-        paths = []
-        for name, table in self.tables.items():
-            in_use = {entry["folder"] for entry in self._in_use(name)}
-            for entry in self._journal.entries():
-                if entry["folder"] not in in_use and (table.combine or _is_delivery(entry)):
-                    paths.append(self._table_path(name, entry["folder"]))
+        entries, paths = self._journal.entries(), []
+        for name in self.tables:
+            ever = {part["folder"] for entry in entries for part in entry["tables"].get(name, [])}
+            unused = ever - {part["folder"] for part in self._parts(name)}
+            paths += [f"{self.path}/{name}/{folder}" for folder in sorted(unused)]
         return paths
 
-    def _in_use(self, name: str) -> list[dict]:
-        """The journal entries whose folders make up a table."""
-        if self.tables[name].combine:
-            return self._since_snapshot()
-        deliveries = list(filter(_is_delivery, self._journal.entries()))
-        return deliveries[-1:] if self.tables[name].replaced else deliveries
+    def _last(self) -> dict:
+        return self._journal.last() or {"tables": {}}
 
-    def _commit(self, delivery: str | None, tables: Mapping[str, DataFrame]) -> None:
-        folder = uuid.uuid4().hex
-        writes = [
-            partial(rows.write.parquet, self._table_path(name, folder))
-            for name, rows in tables.items()
-        ]
-        concurrently(self.spark, *writes)
-        self._journal.append({"delivery": delivery, "folder": folder})
+    def _parts(self, name: str) -> list[dict]:
+        """The folders that make up a table, oldest first, with their sizes."""
+        return self._last()["tables"].get(name, [])
 
-    def _since_snapshot(self) -> list[dict]:
-        entries = self._journal.entries()
-        snapshots = [number for number, entry in enumerate(entries) if not _is_delivery(entry)]
-        return entries[max(snapshots, default=0) :]
+    def _read(self, name: str, parts: list[dict], keys: Keys | None = None) -> DataFrame:
+        table = self.tables[name]
+        if not parts:
+            return small_table(self.spark, [], table.schema)
+        reader = self.spark.read.schema(f"{table.schema}, {BUCKET} int" if keys else table.schema)
+        rows = reader.parquet(*[f"{self.path}/{name}/{part['folder']}" for part in parts])
+        rows = keys.rows_of(rows) if keys else rows
+        return table.combine(rows) if table.combine and len(parts) > 1 else rows
+
+    def _fold(self, newest: Mapping[str, list[dict]], tolerated: int) -> None:
+        """Rewrite the ``newest`` parts of each table as one, if there are more than tolerated."""
+        due = {name: parts for name, parts in newest.items() if len(parts) > tolerated}
+        if due:
+            kept = {name: self._parts(name)[: -len(parts)] for name, parts in due.items()}
+            self._commit(kept, {name: self._read(name, parts) for name, parts in due.items()})
+
+    def _commit(self, kept: Mapping[str, list], added: Mapping[str, DataFrame], **notes) -> None:
+        new = concurrently(self.spark, *[partial(self._write, name, added[name]) for name in kept])
+        parts = {name: [*kept[name], part] for name, part in zip(kept, new)}
+        last = self._last()
+        # The last entry vouches for its own delivery. A receipt takes over before it is outdated.
+        if "delivery" in last and not self._receipts.holds(_receipt_name(last["delivery"])):
+            self._receipts.publish(_receipt_name(last["delivery"]), last["fingerprint"].encode())
+        self._journal.append({**notes, "tables": last["tables"] | parts})
+
+    def _write(self, name: str, rows: DataFrame) -> dict:
+        folder = uuid.uuid4().hex
+        path = f"{self.path}/{name}/{folder}"
+        if key := self.tables[name].looked_up_by:
+            write_by_bucket(rows, key, path)
+        else:
+            rows.write.parquet(path)
+        return {"folder": folder, "bytes": Folder(self.spark, path).size()}
 
-    def _keyed(self) -> list[str]:
-        return [name for name, table in self.tables.items() if table.combine]
 
-    def _table_path(self, name: str, folder: str) -> str:
-        return f"{self.path}/{name}/{folder}"
+def _recent_and_alike(parts: list[dict]) -> list[dict]:
+    """The parts from the oldest one that is no larger than all later ones together."""
+    for at, part in enumerate(parts):
+        if part["bytes"] <= sum(later["bytes"] for later in parts[at + 1 :]):
+            return parts[at:]
+    return []
 
 
-def _is_delivery(entry: dict) -> bool:
-    return entry["delivery"] is not None
+def _receipt_name(delivery: str) -> str:
+    return hashlib.sha256(delivery.encode()).hexdigest()

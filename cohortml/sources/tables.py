@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortml.schema import TABLE_SCHEMAS
@@ -11,20 +12,28 @@ from cohortml.schema import TABLE_SCHEMAS
 def read_table(
     spark: SparkSession, data_dir: str, name: str, extra_measures: Sequence[str] = ()
 ) -> DataFrame:
-    """Read ``data_dir/name.parquet``, a file or a folder, with any further columns of doubles."""
+    """Read ``data_dir/name.parquet``, a file or a folder, with any further columns of doubles.
+
+    Fails, naming the column, if the stored table lacks one or gives it another type.
+    """
     schema = ", ".join([TABLE_SCHEMAS[name], *[f"`{extra}` double" for extra in extra_measures]])
-    return spark.read.schema(schema).parquet(_path(data_dir, name))
+    table = spark.read.parquet(_path(data_dir, name))
+    stored = {column.lower(): data_type for column, data_type in table.dtypes}
+    fields = StructType.fromDDL(schema)
+    for field in fields:
+        found, declared = stored.get(field.name.lower()), field.dataType.simpleString()
+        if found is None:
+            raise ValueError(f"Column {name}.{field.name} is absent")
+        if found != declared:
+            raise ValueError(f"Column {name}.{field.name} is {found}, not {declared}")
+    return table.select(fields.names)
 
 
-def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Fail, naming the column, if the stored table lacks one or gives it another type."""
-    stored = dict(spark.read.parquet(_path(data_dir, name)).dtypes)
-    for field in StructType.fromDDL(TABLE_SCHEMAS[name]):
-        declared = field.dataType.simpleString()
-        if field.name not in stored:
-            raise ValueError(f"Column {name}.{field.name} is absent")
-        if stored[field.name] != declared:
-            raise ValueError(f"Column {name}.{field.name} is {stored[field.name]}, not {declared}")
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes with the name, size or time of any of the table's files."""
+    files = spark.read.format("binaryFile").load(_path(data_dir, name))
+    checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "{} ({} bytes, checksum {})".format(name, *files.agg(F.sum("length"), checksum).first())
 
 
 def _path(data_dir: str, name: str) -> str:

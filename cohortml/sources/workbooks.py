@@ -4,41 +4,64 @@
 functions are views of its result.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortml.runtime import arrow_schema, task_count
+from cohortml.runtime import arrow_schema, small_table, spread
 from cohortml.schema import KEY, LABEL, SCORE, TEXTS, TRAIN, VITALS
-from cohortml.sources.xlsx import read_sheets
+from cohortml.sources.strays import Stray, find_strays, visible_copies
+from cohortml.sources.xlsx import SheetRow, Workbook
 
 # Sheet names, and the headers that the sheet of readings must have.
 INFO_SHEET = "Info"
 READINGS_SHEET = "TPR"
+SHEETS = (INFO_SHEET, READINGS_SHEET)
 KEY_HEADER = "No"
 VITAL_HEADERS = ("T", "P", "R", "NBPS", "NBPD")
 
 OK = "ok"
 FILE_KEY = ["kind", "file_name"]
+FILE_SUFFIX = ".xlsx"
 FILE_PATTERN = "*.[xX][lL][sS][xX]"
 REPORT_SCHEMA = "file_name string, kind string, status string, info_rows bigint, tpr_rows bigint"
 
+_READING_HEADERS = (KEY_HEADER, *VITAL_HEADERS)
+
+# The columns of the attribute sheet, from 1: key, gender, age and label; and the three texts.
+_INFO_NUMBERS = (1, 2, 3, 7)
+_INFO_TEXTS = (4, 5, 6)
+
 # Each file gives one row with its status and counts; a usable file also gives its sheet rows.
+# These hold the cells listed above, and a reading's further numbers by header.
 _UNPACKED_SCHEMA = (
     "file_name string, kind string, received_at timestamp_ntz, "
-    "status string, info_rows bigint, tpr_rows bigint, "
-    "sheet string, sheet_row int, header array<string>, texts array<string>, numbers array<string>"
+    "status string, info_rows bigint, tpr_rows bigint, sheet string, sheet_row int, "
+    "texts array<string>, numbers array<string>, further map<string,string>"
 )
-_ROWS_PER_BATCH = 10_000
+_CELLS_PER_BATCH = 100_000
 
 
 def read_workbook_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """The .xlsx files of a folder as workbook rows of one kind, ``train`` or ``score``."""
+    """All .xlsx files of a folder as workbook rows of one kind, ``train`` or ``score``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", FILE_PATTERN).load(folder)
-    return as_workbooks(files, F.lit(kind))
+    scanned, strays = as_workbooks(files, F.lit(kind)), find_strays(spark, folder, FILE_SUFFIX)
+    return scanned.unionByName(read_strays(spark, strays, kind)) if strays else scanned
+
+
+def read_strays(spark: SparkSession, strays: Sequence[Stray], kind: str | None = None) -> DataFrame:
+    """Workbook rows for files that a scan passes over. The default kind is the folder's name."""
+    listed = [
+        (number, stray.name, kind or stray.folder_name, 1000 * stray.modified_ms)
+        for number, stray in enumerate(strays)
+    ]
+    names = small_table(spark, listed, "number int, file_name string, kind string, micros bigint")
+    copies = spark.read.format("binaryFile").load(visible_copies(spark, strays))
+    copies = copies.selectExpr("int(substring_index(path, '/', -1)) as number", "content")
+    content = F.coalesce("content", F.lit(b"")).alias("content")
+    return names.join(copies, "number", "left").select(*FILE_KEY, _received_at("micros"), content)
 
 
 def read_workbook_folders(spark: SparkSession, training: str, scoring: str | None) -> DataFrame:
@@ -49,33 +72,76 @@ def read_workbook_folders(spark: SparkSession, training: str, scoring: str | Non
 
 def as_workbooks(files: DataFrame, kind: Column) -> DataFrame:
     """Name the columns of a binary file scan. The time of receipt is the file's time, in UTC."""
-    since_epoch = "unix_micros(modificationTime) * interval 1 microsecond"
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         kind.alias("kind"),
-        F.expr(f"timestamp_ntz '1970-01-01' + {since_epoch} as received_at"),
+        _received_at("unix_micros(modificationTime)"),
         "content",
     )
 
 
-def unpack(workbooks: DataFrame, skip: DataFrame | None = None) -> DataFrame:
-    """Open every workbook, except those whose kind and name are in ``skip``.
+def unpack(workbooks: DataFrame, sheets: Collection[str] = SHEETS) -> DataFrame:
+    """Check every workbook, and give the rows of the named ``sheets`` of the usable ones.
 
     A file that cannot be used gets a status and never fails the job.
     """
     schema = arrow_schema(_UNPACKED_SCHEMA)
 
     def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for file in batch.to_pylist() for row in _unpack(**file))
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, schema)
+        chunk, cells = [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for row in unpack_file(sheets=sheets, **file):
+                chunk.append(row)
+                cells += len(_READING_HEADERS) + len(row.get("further", ()))
+                if cells >= _CELLS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(chunk, schema)
+                    chunk, cells = [], 0
+        yield pa.RecordBatch.from_pylist(chunk, schema)
+
+    files = spread(workbooks.select(*FILE_KEY, "received_at", "content"))
+    return files.mapInArrow(unpack_files, _UNPACKED_SCHEMA)
 
-    files = workbooks.select(*FILE_KEY, "received_at", "content")
-    tasks = task_count(files)
-    if skip is not None:
-        files = files.join(skip, FILE_KEY, "left_anti")
-    # A scan puts the largest files together. Mixing them costs far less than unpacking them.
-    return files.repartition(tasks, "file_name").mapInArrow(unpack_files, _UNPACKED_SCHEMA)
+
+def unpack_file(content: bytes, sheets: Collection[str] = SHEETS, **file) -> Iterator[dict]:
+    """The rows that ``unpack`` gives for one file.
+
+    No row may leave before the whole file is known to be sound. A file with more cells than one
+    batch holds is therefore read twice, and not kept in memory.
+    """
+    header, counts, held, cells = {}, dict.fromkeys(SHEETS, 0), [], 0
+    try:
+        book = Workbook(content)
+        for sheet, row in _sheet_rows(book, SHEETS):
+            if (sheet, row.number) == (READINGS_SHEET, 1):
+                header = header or _column_names(row.texts)
+            counts[sheet] += row.number > 1
+            if sheet in sheets and (cells := cells + len(row.texts)) <= _CELLS_PER_BATCH:
+                held.append((sheet, row))
+    except MemoryError:
+        raise
+    except Exception:
+        # Damage surfaces as errors of the archive, its compression, the XML or a cell.
+        yield {**file, "status": "unreadable"}
+        return
+    status = _status(book, header.values())
+    if status != OK:
+        yield {**file, "status": status}
+        return
+    yield dict(file, status=OK, info_rows=counts[INFO_SHEET], tpr_rows=counts[READINGS_SHEET])
+
+    column_of = {name: column for column, name in header.items()}
+    wanted = {INFO_SHEET: _INFO_NUMBERS, READINGS_SHEET: [*map(column_of.get, _READING_HEADERS)]}
+    further = {column: name for column, name in header.items() if name not in _READING_HEADERS}
+    rows = held if cells <= _CELLS_PER_BATCH else _sheet_rows(book, sheets)
+    for sheet, (no, texts, numbers) in rows:
+        if no == 1:
+            continue
+        row = dict(file, sheet=sheet, sheet_row=no, numbers=[*map(numbers.get, wanted[sheet])])
+        if sheet == INFO_SHEET:
+            row["texts"] = [*map(texts.get, _INFO_TEXTS)]
+        elif further:
+            row["further"] = [(further[at], cell) for at, cell in numbers.items() if at in further]
+        yield row
 
 
 def file_report(unpacked: DataFrame) -> DataFrame:
@@ -98,73 +164,77 @@ def attribute_rows(unpacked: DataFrame) -> DataFrame:
         _whole_number("get(numbers, 0)", "bigint").alias(KEY),
         _whole_number("get(numbers, 1)", "int").alias("gender"),
         _number("get(numbers, 2)").alias("age"),
-        *[F.get("texts", column).alias(name) for column, name in enumerate(TEXTS, start=3)],
-        F.when(F.col("kind") == TRAIN, _whole_number("get(numbers, 6)", "int")).alias(LABEL),
+        *[F.get("texts", column).alias(name) for column, name in enumerate(TEXTS)],
+        F.when(F.col("kind") == TRAIN, _whole_number("get(numbers, 3)", "int")).alias(LABEL),
         "received_at",
     )
 
 
-def reading_rows(unpacked: DataFrame, extra_measures: Sequence[str] = ()) -> DataFrame:
-    """The sheets of readings, with columns found by header; of equal headers the first counts."""
-    headers = dict(zip((*VITALS, *extra_measures), (*VITAL_HEADERS, *extra_measures)))
+def reading_rows(unpacked: DataFrame, further: Mapping[str, str] | None = None) -> DataFrame:
+    """The sheets of readings, with columns found by header; of equal headers the first counts.
+
+    ``further`` names more columns to return, each with the header that it is found by.
+    """
     return unpacked.where(F.col("sheet") == READINGS_SHEET).select(
         "file_name",
         "sheet_row",
         "kind",
-        _whole_number(_under(KEY_HEADER), "bigint").alias(KEY),
-        *[_number(_under(header)).alias(name) for name, header in headers.items()],
+        _whole_number("numbers[0]", "bigint").alias(KEY),
+        *[_number(f"numbers[{at}]").alias(name) for at, name in enumerate(VITALS, start=1)],
+        *[
+            F.col("further")[header].try_cast("double").alias(name)
+            for name, header in (further or {}).items()
+        ],
     )
 
 
-def measure_cells(unpacked: DataFrame) -> DataFrame:
-    """Every number of a known patient in the sheets of readings, named by its column's header."""
-    cells = unpacked.where(F.col("sheet") == READINGS_SHEET).select(
-        "kind",
-        _whole_number(_under(KEY_HEADER), "bigint").alias(KEY),
-        F.arrays_zip("header", "numbers").alias("cells"),
-    )
+def measure_cells(unpacked: DataFrame, with_vitals: bool = True) -> DataFrame:
+    """Every number of a known patient in the sheets of readings, named by its column's header.
+
+    A header that repeats in a sheet is told apart by .1, .2 and so on.
+    """
+    measures = F.coalesce("further", F.create_map())
+    if with_vitals:
+        vitals = F.map_from_arrays(F.lit([*VITAL_HEADERS]), F.slice("numbers", 2, len(VITALS)))
+        measures = F.map_concat(vitals, measures)
+    key = _whole_number("numbers[0]", "bigint").alias(KEY)
     return (
-        cells.select("kind", KEY, F.inline("cells").alias("measure", "digits"))
+        unpacked.where(F.col("sheet") == READINGS_SHEET)
+        .select("kind", key, measures.alias("measures"))
+        .select("kind", KEY, F.explode("measures").alias("measure", "digits"))
         .select("kind", KEY, "measure", _number("digits").alias("value"))
         .where(F.col(KEY).isNotNull() & F.col("value").isNotNull())
-        .where(F.col("measure") != KEY_HEADER)
     )
 
 
-def _unpack(content: bytes, **file) -> Iterator[dict]:
-    try:
-        sheets = read_sheets(content, (INFO_SHEET, READINGS_SHEET))
-    except MemoryError:
-        raise
-    except Exception:
-        # Damage surfaces as errors of the archive, its compression, the XML or a cell.
-        yield {**file, "status": "unreadable"}
-        return
-    header = next((texts for no, texts, _ in sheets.get(READINGS_SHEET, ()) if no == 1), [])
-    status = _status(sheets, header)
-    if status != OK:
-        yield {**file, "status": status}
-        return
-    info, readings = (
-        [row for row in sheets[name] if row[0] > 1] for name in (INFO_SHEET, READINGS_SHEET)
-    )
-    yield {**file, "status": OK, "info_rows": len(info), "tpr_rows": len(readings)}
-    for no, texts, numbers in info:
-        yield dict(file, sheet=INFO_SHEET, sheet_row=no, texts=texts, numbers=numbers)
-    for no, _, numbers in readings:
-        yield dict(file, sheet=READINGS_SHEET, sheet_row=no, header=header, numbers=numbers)
+def _sheet_rows(book: Workbook, sheets: Collection[str]) -> Iterator[tuple[str, SheetRow]]:
+    return ((sheet, row) for sheet in sheets for row in book.rows(sheet))
+
+
+def _column_names(headers: dict[int, str]) -> dict[int, str]:
+    """The leftmost of equal headers keeps it; later ones get the first suffix that is free."""
+    names, taken, suffixes = {}, set(headers.values()), {}
+    for column, header in sorted(headers.items()):
+        name = header
+        while header in suffixes and name in taken:
+            suffixes[header] += 1
+            name = f"{header}.{suffixes[header]}"
+        suffixes.setdefault(header, 0)
+        names[column] = name
+        taken.add(name)
+    return names
 
 
-def _status(sheets: dict, header: list[str | None]) -> str:
-    if INFO_SHEET not in sheets:
+def _status(book: Workbook, headers: Collection[str]) -> str:
+    if not book.has(INFO_SHEET):
         return "no_info"
-    if READINGS_SHEET not in sheets:
+    if not book.has(READINGS_SHEET):
         return "no_tpr"
-    return OK if {KEY_HEADER, *VITAL_HEADERS} <= set(header) else "missing_column"
+    return OK if set(_READING_HEADERS) <= set(headers) else "missing_column"
 
 
-def _under(header: str) -> str:
-    return f"get(numbers, int(array_position(header, '{header}')) - 1)"
+def _received_at(micros: str) -> Column:
+    return F.expr(f"timestamp_ntz '1970-01-01' + {micros} * interval 1 microsecond as received_at")
 
 
 def _number(digits: str) -> Column:

@@ -4,55 +4,65 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from string import ascii_uppercase
+from typing import NamedTuple
 from xml.etree import ElementTree
 
-# The row's number, the text of each cell from column A on, and that text again for the cells
-# that are stored as numbers. Blank cells are None.
-SheetRow = tuple[int, list[str | None], list[str | None]]
-
 # Size limits of a sheet in the file format.
 _LAST_ROW = 1_048_576
 _LAST_COLUMN = 16_384
 
-# Parsing a part at once is faster, but beyond this size it is streamed to save memory.
-_LARGEST_TREE_BYTES = 4 << 20
-
+_READ_BYTES = 64 << 10
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-def read_sheets(content: bytes, names: Collection[str]) -> dict[str, list[SheetRow]]:
-    """The non-blank rows of those named sheets that exist. Raises if the file is damaged."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+class SheetRow(NamedTuple):
+    """The non-blank cells of a row by column, from 1; and again those stored as numbers."""
+
+    number: int
+    texts: dict[int, str]
+    numbers: dict[int, str]
+
+
+class Workbook:
+    """Reads sheets row by row, so that none is held whole. Damage raises an error where it is."""
+
+    def __init__(self, content: bytes):
+        self._archive = archive = zipfile.ZipFile(io.BytesIO(content))
         (workbook,) = [part for _, kind, part in _links(archive, "") if kind == "officeDocument"]
         links = list(_links(archive, workbook))
-        strings = [
+        self._strings = [
             _rich_text(item)
             for _, kind, part in links
             if kind == "sharedStrings"
             for item in _elements(archive, part, "si")
         ]
-        parts = {link_id: part for link_id, _, part in links}
-        return {
-            sheet.get("name"): list(_rows(archive, parts[_link_id(sheet)], strings))
-            for sheet in _elements(archive, workbook, "sheet")
-            if sheet.get("name") in names
-        }
+        self._parts = {link_id: part for link_id, _, part in links}
+        sheets = _elements(archive, workbook, "sheet")
+        self._sheets = {sheet.get("name"): _link_id(sheet) for sheet in sheets}
+
+    def has(self, sheet: str) -> bool:
+        return sheet in self._sheets
+
+    def rows(self, sheet: str) -> Iterator[SheetRow]:
+        """The non-blank rows of a sheet; none if there is no such sheet."""
+        if self.has(sheet):
+            yield from _rows(self._archive, self._parts[self._sheets[sheet]], self._strings)
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     """The elements of a part that have the given tag, in whichever namespace."""
-    suffix = "}" + tag
-    if archive.getinfo(part).file_size <= _LARGEST_TREE_BYTES:
-        root = ElementTree.fromstring(archive.read(part))
-        yield from root.iter(root.tag.partition("}")[0] + suffix)
-        return
+    parser, suffix = ElementTree.XMLPullParser(), "}" + tag
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while data := stream.read(_READ_BYTES):
+            parser.feed(data)
+            parser.flush()
+            for _, element in parser.read_events():
+                if element.tag.endswith(suffix):
+                    yield element
+                    element.clear()
+    parser.close()
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> Iterator[tuple[str, str, str]]:
@@ -86,10 +96,9 @@ def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[S
             if text:
                 texts[column] = text
         if texts:
-            columns = range(1, max(texts) + 1)
-            if not 1 <= row_no <= _LAST_ROW or len(columns) > _LAST_COLUMN:
+            if not 1 <= row_no <= _LAST_ROW or max(texts) > _LAST_COLUMN:
                 raise ValueError(f"Row {row_no} lies outside the sheet")
-            yield row_no, list(map(texts.get, columns)), list(map(numbers.get, columns))
+            yield SheetRow(row_no, texts, numbers)
 
 
 def _column_no(letters: str) -> int:

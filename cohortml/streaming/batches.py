@@ -1,4 +1,7 @@
-"""Feed the batches of a stream to a store, each exactly once."""
+"""Feed the batches of a stream to a store, each exactly once.
+
+What a job remembers is in its store, and not in the executors' memory.
+"""
 
 from collections.abc import Callable, Mapping
 
@@ -23,28 +26,23 @@ def merge_stream(
     stream: DataFrame,
     store: Store,
     changes_of: Callable[[DataFrame, int], Mapping[str, DataFrame]],
-    output_mode: str = "append",
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start merging ``changes_of(batch, batch_no)`` into the store, batch by batch.
 
     With an ``interval``, such as "1 minute", the query runs until it is stopped; without, it
-    ends when it has caught up. Its offsets and state are kept inside the store's folder, so a
+    ends when it has caught up. Its offsets are kept inside the store's folder, so a
     restart goes on where it stopped. A batch that Spark then repeats is recognized by number.
     """
 
     def merge_batch(batch: DataFrame, batch_no: int) -> None:
         delivery = f"batch {batch_no}"
-        if delivery not in store.deliveries():
+        if store.fingerprint(delivery) is None:
             store.merge(delivery, changes_of(batch, batch_no))
-        elif output_mode != "append":
-            # The aggregate's state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.path}/stream")
+        stream.writeStream.option("checkpointLocation", f"{store.path}/stream")
         .foreachBatch(merge_batch)
         .trigger(**trigger)
         .start()

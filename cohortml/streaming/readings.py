@@ -5,7 +5,7 @@ jobs however the readings are ordered or cut into batches.
 """
 
 import math
-from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,23 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortml.functions.cleaning import first_that_applies
-from cohortml.operators.readings import (
-    TOTALS_SCHEMA,
-    add_totals,
-    delivery_totals,
-    mean_readings,
-    means_of_totals,
-)
+from cohortml.operators.readings import TOTALS_SCHEMA, add_totals, delivery_totals, means_of_totals
 from cohortml.operators.scaling import MOMENTS_SCHEMA, Moments, Scaler
-from cohortml.operators.versions import latest_batch, with_batch_no
 from cohortml.runtime import checkpoint, concurrently
-from cohortml.schema import KEY, READINGS_SCHEMA, VITALS, VITALS_SCHEMA
+from cohortml.schema import KEY, READINGS_SCHEMA, VITALS
+from cohortml.sources.buckets import Keys
 from cohortml.sources.store import Store, Table
 from cohortml.streaming.batches import merge_stream
 
 _DAY = (KEY, "reading_date")
 _PATIENT_TOTALS = Table(f"{KEY} bigint, {TOTALS_SCHEMA}", add_totals)
 
+# For jobs that read the earlier totals of a batch's patients.
+TOTALS_BY_PATIENT = replace(_PATIENT_TOTALS, looked_up_by=[KEY])
+
 # If one batch shrinks a variance by more than this, subtracting has cost too many of its digits.
 _SAFE_SHRINKAGE = 1e3
 
@@ -41,45 +38,53 @@ class PatientTotals:
         self.store = Store(spark, folder, {"totals": _PATIENT_TOTALS})
 
     def merge(self, delivery: str, readings: DataFrame) -> None:
-        """Add a delivery's readings, unless a delivery of that name has been merged."""
-        self.store.merge(delivery, {"totals": delivery_totals(readings)})
-
-    def merge_backlog(self, readings: DataFrame, delivery: Column, names: Sequence[str]) -> None:
-        """Merge the named deliveries in turn, from one scan of a table that holds them all."""
-        pending = [name for name in names if name not in self.store.deliveries()]
-        backlog = readings.withColumn("delivery", delivery).where(F.col("delivery").isin(pending))
+        """Add one delivery's readings, as ``merge_backlog`` does."""
+        self.merge_backlog(readings, F.lit(delivery))
+
+    def merge_backlog(self, readings: DataFrame, delivery: Column) -> None:
+        """Merge in turn the deliveries that the column names, passing over those merged before.
+
+        Only deliveries with rows are recorded. If a recorded one comes with other readings than it
+        had, nothing is merged: its totals cannot be taken out again.
+        """
+        backlog = readings.withColumn("delivery", delivery)
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct(KEY, *VITALS))).cast("decimal(38)"))
+        contents = backlog.groupBy("delivery").agg(F.count("*"), checksum).collect()
+        pending = {}
+        for name, rows, total in sorted(contents):
+            found, recorded = f"{rows} rows with checksum {total}", self.store.fingerprint(name)
+            if recorded is None:
+                pending[name] = found
+            elif recorded != found:
+                raise ValueError(f"Delivery {name} was merged as {recorded}, and now has {found}")
+        backlog = backlog.where(F.col("delivery").isin(*pending))
         totals = checkpoint(delivery_totals(backlog, (KEY, "delivery")))
-        for name in pending:
+        for name, fingerprint in pending.items():
             delivered = totals.where(F.col("delivery") == name).drop("delivery")
-            self.store.merge(name, {"totals": delivered})
+            self.store.merge(name, {"totals": delivered}, fingerprint)
 
     def means(self) -> DataFrame:
         return means_of_totals(self.store.read("totals"))
 
 
 class LiveMeans:
-    """Each patient's mean vitals: a running aggregate whose changed rows are upserted."""
+    """Each patient's mean vitals. Sums and counts add up, so a batch stores only its own."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{KEY} bigint, readings bigint, {VITALS_SCHEMA}, batch_no bigint"
-        self.store = Store(spark, folder, {"means": Table(schema, latest_batch)})
+        self.store = Store(spark, folder, {"totals": _PATIENT_TOTALS})
 
     def start(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return merge_stream(mean_readings(readings), self.store, self._changes, "update", interval)
+        return merge_stream(readings, self.store, self._changes, interval)
 
     def current(self) -> DataFrame:
-        return self.store.read("means").drop("batch_no")
+        return means_of_totals(self.store.read("totals")).drop("deliveries")
 
-    def _changes(self, means: DataFrame, batch_no: int) -> dict[str, DataFrame]:
-        return {"means": with_batch_no(means, batch_no)}
+    def _changes(self, readings: DataFrame, _: int) -> dict[str, DataFrame]:
+        return {"totals": delivery_totals(readings)}
 
 
 class LiveDailyMeans:
-    """Each patient's mean vitals per day on which they were taken, however late they are charted.
-
-    Past days pile up without end and are rarely touched, so their totals are kept in the stored
-    table and not in the executors' state.
-    """
+    """Each patient's mean vitals per day on which they were taken, however late they arrive."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{KEY} bigint, reading_date date, {TOTALS_SCHEMA}"
@@ -90,7 +95,7 @@ class LiveDailyMeans:
         self.store = Store(spark, folder, tables)
 
     def start(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return merge_stream(readings, self.store, self._changes, interval=interval)
+        return merge_stream(readings, self.store, self._changes, interval)
 
     def current(self) -> DataFrame:
         return means_of_totals(self.store.read("days"), _DAY).drop("deliveries")
@@ -112,11 +117,11 @@ class LiveMoments:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        tables = {"totals": _PATIENT_TOTALS, "moments": Table(MOMENTS_SCHEMA, replaced=True)}
+        tables = {"totals": TOTALS_BY_PATIENT, "moments": Table(MOMENTS_SCHEMA, replaced=True)}
         self.store = Store(spark, folder, tables)
 
     def start(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return merge_stream(readings, self.store, self._changes, interval=interval)
+        return merge_stream(readings, self.store, self._changes, interval)
 
     def scaler(self) -> Scaler:
         stored = Scaler.from_table(self.store.read("moments")).moments
@@ -128,7 +133,7 @@ class LiveMoments:
     def _changes(self, readings: DataFrame, _: int) -> dict[str, DataFrame]:
         spark = self.store.spark
         arrived = checkpoint(delivery_totals(readings))
-        earlier = checkpoint(self.store.read("totals", keys=arrived.select(KEY)))
+        earlier = checkpoint(self.store.read("totals", Keys(arrived.select(KEY))))
         before, removed, added = concurrently(
             spark, self.scaler, lambda: _fit(earlier), lambda: _fit(earlier.unionByName(arrived))
         )

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortml.models.saved import SavedModel
-from cohortml.operators.features import listed_on
-from cohortml.operators.joins import lookup
-from cohortml.operators.readings import mean_readings
+from cohortml.operators.joins import key_counts, lookup
+from cohortml.operators.readings import add_totals, delivery_totals, means_of_totals
 from cohortml.operators.versions import latest_batch, with_batch_no
 from cohortml.runtime import checkpoint
 from cohortml.schema import ENCODED_ATTRIBUTES, FEATURES, KEY, LABEL, TABLE_SCHEMAS
+from cohortml.sources.buckets import Keys, stored_by_bucket
 from cohortml.sources.store import Store, Table
 from cohortml.streaming.batches import merge_stream
+from cohortml.streaming.readings import TOTALS_BY_PATIENT
 
 
 class LivePredictions:
@@ -21,24 +22,30 @@ class LivePredictions:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{KEY} bigint, readings bigint, log_odds double, prediction int, batch_no bigint"
-        self.store = Store(spark, folder, {"predictions": Table(schema, latest_batch)})
+        tables = {"totals": TOTALS_BY_PATIENT, "predictions": Table(schema, latest_batch)}
+        self.store = Store(spark, folder, tables)
 
     def start(
         self, readings: DataFrame, info: DataFrame, model: SavedModel, interval: str | None = None
     ) -> StreamingQuery:
         """Score the patients of the static table ``info``, once all their features are known."""
-        attributes = checkpoint(model.encoder.apply(info).select(KEY, *ENCODED_ATTRIBUTES))
-        changes = partial(self._changes, attributes, model)
-        return merge_stream(mean_readings(readings), self.store, changes, "update", interval)
+        attributes = model.encoder.apply(info).select(KEY, *ENCODED_ATTRIBUTES)
+        changes = partial(self._changes, stored_by_bucket(attributes, [KEY]), model)
+        return merge_stream(readings, self.store, changes, interval)
 
     def current(self) -> DataFrame:
         return self.store.read("predictions").drop("batch_no")
 
     def _changes(
-        self, attributes: DataFrame, model: SavedModel, means: DataFrame, batch_no: int
+        self, attributes: DataFrame, model: SavedModel, readings: DataFrame, batch_no: int
     ) -> dict[str, DataFrame]:
-        features = model.scaler.apply(means).join(attributes, KEY).dropna(subset=FEATURES)
-        return {"predictions": with_batch_no(model.score(features, "readings"), batch_no)}
+        arrived = checkpoint(delivery_totals(readings))
+        patients = Keys(arrived.select(KEY))
+        totals = add_totals(self.store.read("totals", patients).unionByName(arrived))
+        vitals = model.scaler.apply(means_of_totals(totals))
+        features = vitals.join(patients.rows_of(attributes), KEY).dropna(subset=FEATURES)
+        predictions = with_batch_no(model.score(features, "readings"), batch_no)
+        return {"totals": arrived, "predictions": predictions}
 
 
 class RosterAnswers:
@@ -51,12 +58,14 @@ class RosterAnswers:
         self, requests: DataFrame, predictions: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Answer from stored ``predictions``, so that no patient is scored twice."""
-        labels = predictions.select(KEY, "prediction").toDF(KEY, LABEL)
+        labels = stored_by_bucket(predictions.select(KEY, "prediction").toDF(KEY, LABEL), [KEY])
 
         def changes(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-            return {"answers": lookup(batch.select(KEY), listed_on(labels, batch), KEY, "left")}
+            counts = checkpoint(key_counts(batch, KEY))
+            wanted = Keys(counts.select(KEY)).rows_of(labels)
+            return {"answers": lookup(batch.select(KEY), wanted, KEY, "left", counts=counts)}
 
-        return merge_stream(requests, self.store, changes, interval=interval)
+        return merge_stream(requests, self.store, changes, interval)
 
     def current(self) -> DataFrame:
         return self.store.read("answers")

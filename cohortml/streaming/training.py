@@ -1,5 +1,7 @@
 """Keep a naive Bayes model current as labelled patients arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +12,7 @@ from cohortml.operators.encoding import FLAGGED
 from cohortml.operators.features import defects
 from cohortml.operators.scaling import Moments, moments_of
 from cohortml.schema import FEATURES, KEY, LABEL
+from cohortml.sources.buckets import Keys, stored_by_bucket
 from cohortml.sources.store import Store, Table
 from cohortml.streaming.batches import merge_stream
 
@@ -18,32 +21,37 @@ STREAM_FEATURES = tuple(name for name in FEATURES if name != "comorbidity_code")
 
 
 class LiveNaiveBayes:
-    """A model that is published anew after each batch. The state is one row per class."""
+    """A model that is published anew after each batch, from the stored moments of both classes."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = Store(spark, folder, {"model": Table(NaiveBayes.SCHEMA, replaced=True)})
+        tables = dict.fromkeys(("model", "moments"), Table(NaiveBayes.SCHEMA, replaced=True))
+        self.store = Store(spark, folder, tables)
 
     def start(
         self, patients: DataFrame, vitals: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Train on a stream of labelled ``patients``, whose standardized ``vitals`` are static."""
+        changes = partial(self._changes, stored_by_bucket(vitals, [KEY]))
+        return merge_stream(patients, self.store, changes, interval)
+
+    def current(self) -> DataFrame:
+        return self.store.read("model")
+
+    def _changes(self, vitals: DataFrame, patients: DataFrame, _: int) -> dict[str, DataFrame]:
         flags = {f"{name}_flag": present(name) for name in FLAGGED}
-        moments = (
+        arrived = (
             patients.withColumns({"age": finite("age"), **flags})
-            .join(vitals, KEY)
+            .join(Keys(patients.select(KEY).distinct()).rows_of(vitals), KEY)
             .where(first_that_applies(defects(STREAM_FEATURES, labelled=True)).isNull())
             .groupBy(LABEL)
             .agg(*map(moments_of, STREAM_FEATURES))
         )
-        return merge_stream(moments, self.store, self._changes, "complete", interval)
-
-    def current(self) -> DataFrame:
-        return self.store.read("model")
-
-    def _changes(self, classes: DataFrame, _: int) -> dict[str, DataFrame]:
         moments = {name: [Moments(), Moments()] for name in STREAM_FEATURES}
-        for row in classes.collect():
+        for row in self.store.read("moments").collect():
+            moments[row.feature][row[LABEL]] = Moments(row.patients, row.mean, row.variance)
+        for row in arrived.collect():
             for name in STREAM_FEATURES:
-                moments[name][row[LABEL]] = Moments(*row[name])
-        model = NaiveBayes.from_moments(moments)
-        return {"model": model_table(self.store.spark, model).coalesce(1)}
+                moments[name][row[LABEL]] += Moments(*row[name])
+        models = {"model": NaiveBayes.from_moments(moments), "moments": NaiveBayes(moments)}
+        spark = self.store.spark
+        return {name: model_table(spark, model).coalesce(1) for name, model in models.items()}

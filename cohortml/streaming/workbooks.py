@@ -10,14 +10,17 @@ from cohortml.operators.versions import latest_attributes, merge_attributes
 from cohortml.runtime import checkpoint
 from cohortml.schema import ATTRIBUTES, INFO_SCHEMA, KEY, LABEL, VITALS_SCHEMA
 from cohortml.sources import workbooks
+from cohortml.sources.buckets import Keys
+from cohortml.sources.folders import Folder
 from cohortml.sources.store import Store, Table
+from cohortml.sources.strays import HIDDEN_PREFIXES, Stray, find_strays
 from cohortml.streaming.batches import merge_stream
 
 _SHEET_ROW = "file_name string, sheet_row int, kind string"
 _ATTRIBUTE_ROW = f"{_SHEET_ROW}, {INFO_SCHEMA}, target int, received_at timestamp_ntz"
 
 _TABLES = {
-    "files": Table(workbooks.REPORT_SCHEMA, lambda rows: rows.dropDuplicates(workbooks.FILE_KEY)),
+    "files": Table(workbooks.REPORT_SCHEMA, looked_up_by=workbooks.FILE_KEY),
     "patients": Table(f"{_ATTRIBUTE_ROW}, versions bigint", merge_attributes),
     "quarantine/workbooks": Table("file_name string, kind string, status string"),
     "quarantine/unnumbered": Table(_ATTRIBUTE_ROW),
@@ -25,19 +28,31 @@ _TABLES = {
 _READINGS = {"readings": Table(f"{_SHEET_ROW}, {KEY} bigint, {VITALS_SCHEMA}")}
 
 
-def watch_inbox(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """Watch the subfolders of ``inbox`` for .xlsx files. A subfolder's name is its files' kind."""
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("pathGlobFilter", workbooks.FILE_PATTERN)
-        # By default, Spark would ignore a file that is a week older than the newest.
-        .option("maxFileAge", "36500d")
-    )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    kind = F.element_at(F.split("path", "/"), -2)
-    return workbooks.as_workbooks(reader.load(f"{inbox}/*"), kind)
+class Inbox:
+    """The subfolders of a folder, watched for .xlsx files. A subfolder's name is their kind."""
+
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
+        reader = (
+            spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .option("pathGlobFilter", workbooks.FILE_PATTERN)
+            # By default, Spark would ignore a file that is a week older than the newest.
+            .option("maxFileAge", "36500d")
+        )
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        kind = F.element_at(F.split("path", "/"), -2)
+        self.stream = workbooks.as_workbooks(reader.load(f"{folder}/*"), kind)
+        self._spark, self._folder = spark, folder
+
+    def strays(self) -> list[Stray]:
+        """The files that are there, but not in the stream."""
+        return [
+            stray
+            for kind in Folder(self._spark, self._folder).subfolders()
+            if not kind.startswith(HIDDEN_PREFIXES)
+            for stray in find_strays(self._spark, f"{self._folder}/{kind}", workbooks.FILE_SUFFIX)
+        ]
 
 
 class WorkbookTables:
@@ -49,14 +64,33 @@ class WorkbookTables:
 
     def __init__(self, spark: SparkSession, folder: str, with_readings: bool = True):
         self.store = Store(spark, folder, _TABLES | (_READINGS if with_readings else {}))
+        self._sheets = workbooks.SHEETS if with_readings else [workbooks.INFO_SHEET]
 
     def merge(self, files: DataFrame) -> None:
         """Load those of ``files`` that have not been loaded before."""
         self.store.merge(f"load {uuid.uuid4().hex}", self._changes(files))
 
-    def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Load a stream of files, such as that of ``watch_inbox``."""
-        return merge_stream(files, self.store, lambda new, _: self._changes(new), interval=interval)
+    def start(self, inbox: Inbox, interval: str | None = None) -> StreamingQuery:
+        """Load the files of an inbox as they appear.
+
+        Spark's stream leaves out empty files and those with hidden names. They are looked for now
+        and with every batch.
+        """
+        spark, taken = self.store.spark, set()
+
+        def new_strays() -> list[Stray]:
+            strays = [stray for stray in inbox.strays() if stray not in taken]
+            taken.update(strays)
+            return strays
+
+        def changes(files: DataFrame, _: int) -> dict[str, DataFrame]:
+            if strays := new_strays():
+                files = files.unionByName(workbooks.read_strays(spark, strays))
+            return self._changes(files)
+
+        if waiting := new_strays():
+            self.merge(workbooks.read_strays(spark, waiting))
+        return merge_stream(inbox.stream, self.store, changes, interval)
 
     def patients(self) -> DataFrame:
         """Per kind and patient: the latest attributes, their file and the number of versions."""
@@ -71,9 +105,10 @@ class WorkbookTables:
         return patients.join(counts, ["kind", KEY], "left").fillna({"readings": 0})
 
     def _changes(self, files: DataFrame) -> dict[str, DataFrame]:
-        loaded = self.store.read("files", keys=files.select(workbooks.FILE_KEY))
+        loaded = self.store.read("files", Keys(files.select(workbooks.FILE_KEY)))
+        new = files.join(loaded, workbooks.FILE_KEY, "left_anti")
         # Many small workbooks give many small partitions, which must not become as many files.
-        unpacked = checkpoint(workbooks.unpack(files, skip=loaded).hint("rebalance"))
+        unpacked = checkpoint(workbooks.unpack(new, self._sheets).hint("rebalance"))
         report = workbooks.file_report(unpacked)
         attributes = workbooks.attribute_rows(unpacked)
         return {

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from cohortml.operators import features, joins
 from cohortml.operators.folds import FoldPlan, with_stratified_folds
+from cohortml.operators.selection import rank_features
 from cohortml.plans import classifiers, preparation, quality
+from tests.support.faults import count_calls
 
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "EvalPython")
 
@@ -33,6 +36,21 @@ def test_all_repeats_share_one_window_that_splits_the_classes(spark, plan_of):
     assert "windowspecdefinition(_part" in plan
 
 
+def test_sorted_points_are_not_exchanged_again(spark, plan_of):
+    rows = spark.range(200).selectExpr("id as patient_no", "int(id % 2) as target", "sin(id) as x")
+    plan = plan_of(rank_features(rows)).splitlines()
+    join = next(at for at, line in enumerate(plan) if "BroadcastHashJoin" in line)
+    points = next(at for at, line in enumerate(plan) if "Scan ExistingRDD" in line)
+    assert "Exchange" not in "".join(plan[join:points])
+    assert "partial_sum" in plan[join - 3] and "MapInArrow" in plan[join - 2]
+
+
+def test_the_roster_is_grouped_once(spark, odd_tables, monkeypatch):
+    groupings = [count_calls(monkeypatch, module, "key_counts") for module in (features, joins)]
+    classifiers.naive_bayes_predict(spark, odd_tables).collect()
+    assert sum(map(len, groupings)) == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -13,10 +13,13 @@ FILES = {
     "bad.csv": "\n".join(["No,Target", *MALFORMED, ""]),
     "no header.csv": "8,\n9,\n",
     "only header.csv": "No,Target\r\n",
+    "_hidden name.csv": "No,Target\n10,",
+    "empty.csv": "",
 }
 ENTRIES = [
     *[("ward 1+2%.csv", *entry) for entry in [(1, None), (2, None), (1, None), (3, -1)]],
     ("no header.csv", 9, None),
+    ("_hidden name.csv", 10, None),
 ]
 
 

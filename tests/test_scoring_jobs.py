@@ -60,7 +60,7 @@ def three_labels(x, y, scored, svm_table):
 @pytest.fixture(scope="module")
 def delivered(tmp_path_factory):
     """The same made-up patients twice: as input tables, and as workbooks and a roster file."""
-    train, score = cohort_rows(range(300), seed=1), cohort_rows(range(500, 540), seed=2)
+    train, score = cohort_rows(range(-2700, 300), seed=1), cohort_rows(range(500, 540), seed=2)
     roster = [*range(500, 535), 500, 999]
     return write_tables(
         tmp_path_factory.mktemp("delivered"),
@@ -99,7 +99,7 @@ def test_naive_bayes_labels_the_roster(spark, request, tmp_path, job, tables):
     ("job", "tables", "k"),
     [
         (logistic_workflow.score_logistic, "sample_tables", 5),
-        (logistic_workflow.score_logistic_from_files, "delivered", 2),
+        (logistic_workflow.score_logistic_from_files, "delivered", 5),
     ],
 )
 def test_logistic_regression_scores_the_roster(spark, request, tmp_path, job, tables, k):
@@ -112,13 +112,29 @@ def test_logistic_regression_scores_the_roster(spark, request, tmp_path, job, ta
     assert_same_rows(result_file(tmp_path), [row[:2] for row in expected])
 
 
-def test_weight_report_describes_the_scoring_model(spark, odd_tables):
-    rows = sorted(logistic_workflow.feature_weights(spark, odd_tables, k=2).collect())
-    weights, _ = brute_force.descent(*joint_arrays(odd_tables, [row.feature for row in rows])[:2])
-    expected = [(at, rows[at - 1].feature, weights[at], weights[at] > 0) for at in (1, 2)]
+def test_weight_report_describes_the_scoring_model(spark, sample_tables):
+    rows = sorted(logistic_workflow.feature_weights(spark, sample_tables).collect())
+    features = [row.feature for row in rows]
+    weights, _ = brute_force.descent(*joint_arrays(sample_tables, features)[:2])
+    expected = [(at, features[at - 1], weights[at], weights[at] > 0) for at in range(1, 6)]
     assert_same_rows(rows, expected, 3e-6)
 
 
+def test_saved_weights_label_a_roster_without_the_training_tables(spark, delivered, tmp_path):
+    deployment.train_and_save_logistic(spark, delivered, f"{tmp_path}/model")
+    for name in ("score_info", "score_tpr", "roster"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{delivered}/{name}.parquet")
+    folders = (str(tmp_path), f"{tmp_path}/model", f"{tmp_path}/out")
+    result = deployment.label_roster_with_saved(spark, *folders)
+
+    x, y, scored, numbers = joint_arrays(delivered, chosen_features(result, 5))
+    probabilities = brute_force.probabilities(scored, brute_force.descent(x, y)[0])
+    expected = [(no, int(p >= 0.5), p) for no, p in zip(numbers, probabilities)]
+    assert result.columns == ["patient_no", "target", "probability", "features"]
+    assert_same_rows(result.drop("features"), expected, 1e-6)
+    assert_same_rows(result_file(tmp_path / "out"), [row[:2] for row in expected])
+
+
 def test_logistic_prediction_standardizes_all_features(spark, odd_tables):
     x, y, scored, numbers = joint_arrays(odd_tables)
     weights, _ = brute_force.descent(brute_force.standardized(x, x), y)
@@ -155,7 +171,7 @@ def test_best_validated_classifier_labels_the_roster(spark, odd_tables, tmp_path
 
 def test_winning_vote_refits_all_three_classifiers(spark, odd_tables, tmp_path, monkeypatch):
     table = spark.createDataFrame([("vote", 4, 0.9), ("svm", 5, 0.9)], ["model", "k", "f1"])
-    monkeypatch.setattr(classifier_workflow, "_compare", lambda *_: table)
+    monkeypatch.setattr(classifier_workflow, "compare", lambda *_: table)
     result = classifier_workflow.select_and_score(spark, odd_tables, str(tmp_path))
     *arrays, numbers = joint_arrays(odd_tables, chosen_features(result, 4))
     labels = three_labels(*arrays, tmp_path / "scoring_models" / "svm")

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,12 +6,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cohortml.runtime import CHECKPOINT_SETTING, shared_folder, small_table
+from cohortml.plans.preparation import feature_table
+from cohortml.runtime import CHECKPOINT_SETTING, session_settings, shared_folder, small_table
 from cohortml.schema import KEY
-from cohortml.sources.folders import Folder
+from cohortml.sources import buckets
+from cohortml.sources.buckets import Keys
+from cohortml.sources.folders import Folder, Journal
 from cohortml.sources.output import Output
 from cohortml.sources.store import Store, Table
+from cohortml.sources.tables import read_table
+from tests.support.builders import write_tables
 from tests.support.compare import assert_same_rows
+from tests.support.faults import count_calls
 
 SCHEMA = "patient_no bigint, target bigint"
 TABLES = {
@@ -31,10 +38,54 @@ def test_store_takes_each_delivery_once_across_compactions(spark, tmp_path):
     assert_same_rows(store.read("log"), [(0, 10), (1, 11), (0, 12), (1, 13)])
     assert_same_rows(store.read("last"), [(1, 13)])
     in_use = [file for name in TABLES for file in store.read(name).inputFiles()]
-    assert [Path(path).parent.name for path in store.superseded()] == ["sums"] * 3 + ["last"] * 3
+    assert {Path(path).parent.name for path in store.superseded()} == set(TABLES)
     assert not any(folder in file for folder in store.superseded() for file in in_use)
 
 
+def scanned_rows(rows):
+    """Run a query without adaptive planning, and count what its file scans return."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size())]
+    files = [scan for scan in scans if "parquet" in scan.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
+def test_small_batches_neither_read_nor_rewrite_the_whole_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROW_GROUP_BYTES", 32 << 10)
+    tables = {"sums": replace(TABLES["sums"], looked_up_by=[KEY])}
+    store = Store(spark, str(tmp_path), tables, compact_every=2)
+    store.merge("history", {"sums": spark.range(200_000).selectExpr(f"id {KEY}", "1L target")})
+    history = set(store.read("sums").inputFiles())
+    batch = small_table(spark, [(number * 7, 1) for number in range(12)], SCHEMA)
+    for number in range(6):
+        store.merge(f"batch {number}", {"sums": batch})
+
+    files = set(store.read("sums").inputFiles())
+    assert history < files and len({Path(file).parent for file in files}) <= 3
+    entries_read = count_calls(monkeypatch, Journal, "_entry")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = Store(spark, str(tmp_path), tables).read("sums", Keys(batch.select(KEY)))
+        assert 12 <= scanned_rows(found) < 50_000
+    assert_same_rows(found, [(number * 7, 7) for number in range(12)])
+    assert len({number for _, number in entries_read}) == 1
+
+
+@pytest.mark.parametrize(
+    ("change", "complaint"),
+    [
+        (lambda rows: rows.drop("bacteria"), "train_info.bacteria is absent"),
+        (lambda rows: rows.withColumn("age", F.lit("old")), "train_info.age is string"),
+    ],
+)
+def test_a_missing_or_mistyped_column_is_named(spark, odd_tables, tmp_path, change, complaint):
+    folder = write_tables(tmp_path, train_tpr=[])
+    changed = change(read_table(spark, odd_tables, "train_info"))
+    changed.write.parquet(f"{folder}/train_info.parquet")
+    with pytest.raises(ValueError, match=complaint):
+        feature_table(spark, folder)
+
+
 def test_published_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish("entry", b"first")

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from cohortml.models.ensemble import fit_on_all_rows
 from cohortml.models.saved import SavedModel
 from cohortml.operators.readings import mean_readings
-from cohortml.plans import deployment, preparation
+from cohortml.plans import deployment, incremental, preparation
 from cohortml.sources.folders import Journal
 from cohortml.sources.store import Store
 from cohortml.sources.tables import read_table
@@ -17,8 +17,8 @@ from cohortml.streaming.batches import read_table_stream
 from cohortml.streaming.readings import LiveDailyMeans, LiveMeans, LiveMoments, PatientTotals
 from cohortml.streaming.scoring import LivePredictions, RosterAnswers
 from cohortml.streaming.training import STREAM_FEATURES, LiveNaiveBayes
-from cohortml.streaming.workbooks import WorkbookTables, watch_inbox
-from tests.support.builders import cohort_workbook, odd_rows, write_rows
+from cohortml.streaming.workbooks import Inbox, WorkbookTables
+from tests.support.builders import cohort_workbook, odd_rows, write_rows, write_tables
 from tests.support.compare import assert_same_rows
 from tests.support.faults import Stop, count_calls
 
@@ -144,14 +144,31 @@ def test_workbooks(spark, tmp_path, run_with_stops):
     deliver("train/new.xlsx", 19_900, patient(51, readings=2))
     deliver("score/new.xlsx", 19_901, patient(70, readings=0))
     deliver("train/bad.xlsx", 19_902, b"made-up junk")
-    files = watch_inbox(spark, str(tmp_path / "inbox"), files_per_batch=1)
+    files = Inbox(spark, str(tmp_path / "inbox"), files_per_batch=1)
     job = run_with_stops(WorkbookTables, files)
 
     deliver("train/old.xlsx", 19_000, patient(50, readings=1))
-    job.start(files).awaitTermination()
+    deliver("score/_hidden.xlsx", 19_001, patient(69, readings=4))
+    deliver("score/empty.xlsx", 19_002, b"")
+    for _ in range(2):
+        job.start(files).awaitTermination()
     patients = job.current().select("kind", "age", "file_name", "readings")
-    assert_same_rows(patients, [("train", 51.0, "new.xlsx", 3), ("score", 70.0, "new.xlsx", 0)])
-    assert_same_rows(job.store.read("quarantine/workbooks"), [("bad.xlsx", "train", "unreadable")])
+    assert_same_rows(patients, [("train", 51.0, "new.xlsx", 3), ("score", 70.0, "new.xlsx", 4)])
+    unusable = [("bad.xlsx", "train", "unreadable"), ("empty.xlsx", "score", "unreadable")]
+    assert_same_rows(job.store.read("quarantine/workbooks"), unusable)
+
+
+def test_a_later_run_merges_new_quarters_and_refuses_changed_ones(spark, odd_tables, tmp_path):
+    def merge(name, rows):
+        folder = write_tables(tmp_path / name, train_tpr=rows)
+        return incremental.patient_means_merge(spark, folder, f"{tmp_path}/means")
+
+    year = odd_rows()["train_tpr"]
+    merge("first quarter", [row for row in year if row[2] and row[2].month <= 3])
+    expected = preparation.patient_means(spark, odd_tables)
+    assert_same_rows(merge("year", year).drop("deliveries"), expected)
+    with pytest.raises(ValueError, match="was merged as"):
+        merge("corrected", [(*year[0][:-1], 1.0), *year[1:]])
 
 
 def test_repeated_delivery_of_readings_changes_nothing(spark, odd_tables, tmp_path):

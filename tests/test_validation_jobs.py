@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cohortml.models.descent import Descent
 from cohortml.operators.folds import FoldPlan
 from cohortml.plans import classifier_workflow, classifiers, logistic_workflow, selection, splits
 from cohortml.plans.preparation_sql import FEATURE_TABLE
@@ -114,6 +115,25 @@ def test_validation_of_the_descent(spark, sample_tables, tmp_path):
     assert len(written.table("mean_weights")) == 54
 
 
+def test_weights_in_the_thousands_match_the_descent_too(spark, sample_root, tmp_path):
+    tables, rule = f"{sample_root}/sf0.001", Descent(regularization=1, penalty=5.0)
+    written = Written(tmp_path, tables)
+    plan = FoldPlan(folds=5, repeats=1)
+    means = logistic_workflow.cv_mean_weights(spark, tables, written.folder, rule, plan).collect()
+
+    literal = defaultdict(list)
+    for k, features, weights, (x, y, *_) in written.linear_models("logistic"):
+        if not {"age", "comorbidity_code"} & set(features):
+            literal[k].append(brute_force.descent(x, y, growth=rule.growth)[0])
+            assert weights == pytest.approx(literal[k][-1], rel=0, abs=3e-4)
+    assert max(np.abs(each).max() for each in literal.values()) > 1_000
+    for row in means:
+        assert row.damped_splits == plan.folds - len(literal[row.k])
+        if not row.damped_splits:
+            expected = np.mean(literal[row.k], axis=0)[row.position]
+            assert row.mean_weight == pytest.approx(expected, rel=0, abs=3e-4)
+
+
 def test_validation_with_scaling_inside_each_split(spark, odd_tables, written):
     result = logistic_workflow.validate_logistic_scaled(spark, odd_tables, written.folder, PLAN)
     curves = l2_results(written, "k")
@@ -138,7 +158,7 @@ def test_mean_weights_are_taken_by_position(spark, sample_tables, written, job):
         (*key, len(PLAN.splits), rows.feature.nunique(), rows.weight.mean(), rows.weight.mean() > 0)
         for key, rows in slopes
     ]
-    assert_same_rows(result, expected)
+    assert_same_rows(result.drop("damped_splits"), expected)
 
 
 def test_out_of_fold_labels_come_from_the_other_folds(spark, odd_tables, written):
@@ -176,6 +196,15 @@ def test_stopped_sweep_computes_only_what_is_missing(spark, odd_tables, written,
         sweep(FoldPlan())
 
 
+def test_sweep_refuses_to_resume_on_changed_input(spark, tmp_path):
+    tables, output = odd_rows(), f"{tmp_path}/out"
+    folder = write_tables(tmp_path, **tables | {"train_info": tables["train_info"][::2]})
+    classifier_workflow.cv_split_metrics(spark, folder, output, FoldPlan(2, 1))
+    write_tables(tmp_path, train_info=tables["train_info"])
+    with pytest.raises(ValueError, match="belongs to a run"):
+        classifier_workflow.cv_split_metrics(spark, folder, output, FoldPlan(2, 1))
+
+
 def test_each_split_is_ranked_on_its_training_rows(spark, odd_tables, written):
     ranking = selection.cv_feature_ranking(spark, odd_tables, written.folder, PLAN).toPandas()
     assert len(ranking) == len(PLAN.splits) * len(FEATURES)

@@ -1,3 +1,4 @@
+import tracemalloc
 from datetime import datetime
 from decimal import Decimal
 
@@ -7,7 +8,8 @@ from cohortml.plans import incremental, ingest
 from cohortml.runtime import small_table
 from cohortml.schema import TABLE_SCHEMAS
 from cohortml.sources.folders import Journal
-from cohortml.sources.xlsx import read_sheets
+from cohortml.sources.workbooks import unpack_file
+from cohortml.sources.xlsx import Workbook
 from cohortml.streaming.workbooks import WorkbookTables
 from tests.support.builders import INFO_HEADER, READINGS_HEADER, workbook, write_tables
 from tests.support.compare import assert_same_rows
@@ -107,8 +109,8 @@ def test_attributes_are_named_by_position(spark, tmp_path, kind, shared_strings)
 
 def test_any_numeric_column_with_a_header_is_a_measure(spark, tmp_path):
     folder = archive(tmp_path, a=workbook(ODD_SHEETS), resent=workbook(ODD_SHEETS))
-    means = {"T": 37.5, "SpO2": 97.0, "P": 80.0, "R": 16.0, "NBPS": 120.0, "NBPD": 70.0}
-    cells = dict.fromkeys(means, 2) | {"T": 4, "SpO2": 4}
+    means = {"T": 36.5, "T.1": 38.5, "SpO2": 97, "P": 80, "R": 16, "NBPS": 120, "NBPD": 70}
+    cells = dict.fromkeys(means, 2) | {"SpO2": 4}
     expected = [("train", 1, name, cells[name], means[name]) for name in means]
     assert_same_rows(ingest.workbook_measure_means(spark, folder), expected)
 
@@ -119,23 +121,46 @@ def test_cells_without_addresses_and_with_formatted_text():
         f'<row><c t="inlineStr"><is>{runs}</is></c><c/><c t="b"><v>1</v></c></row>'
         '<row><c r="AA2"><f>1+1</f><v>2</v></c></row>'
     )
-    far_out = [None] * 26 + ["2"]
-    rows = [(1, ["ab\r", None, "1"], [None] * 3), (2, far_out, far_out)]
-    assert read_sheets(workbook({"Sheet": xml}), ["Sheet"]) == {"Sheet": rows}
+    rows = [(1, {1: "ab\r", 3: "1"}, {}), (2, {27: "2"}, {27: "2"})]
+    assert list(Workbook(workbook({"Sheet": xml})).rows("Sheet")) == rows
 
 
-def test_large_parts_are_streamed_to_the_same_rows(monkeypatch):
-    content = workbook(ODD_SHEETS)
-    at_once = read_sheets(content, ODD_SHEETS)
-    monkeypatch.setattr("cohortml.sources.xlsx._LARGEST_TREE_BYTES", 0)
-    assert read_sheets(content, ODD_SHEETS) == at_once
+def test_repeated_headers_get_the_first_suffix_that_the_sheet_lacks():
+    sheet = [[*READINGS_HEADER, "X", "X", "X.1", "X", "No"], list(range(11))]
+    *_, reading = unpack_file(workbook({"Info": [], "TPR": sheet}))
+    assert dict(reading["further"]) == {"X": "6", "X.2": "7", "X.1": "8", "X.3": "9", "No.1": "10"}
 
 
-def test_workbooks_are_read_from_a_folder(spark, tmp_path):
-    (tmp_path / "ward 7+100%.XLSX").write_bytes(workbook(ODD_SHEETS))
+def test_large_files_are_read_twice_to_the_same_rows(monkeypatch):
+    content = workbook(ODD_SHEETS)
+    held = list(unpack_file(content))
+    monkeypatch.setattr("cohortml.sources.workbooks._CELLS_PER_BATCH", 5)
+    monkeypatch.setattr("cohortml.sources.xlsx._READ_BYTES", 7)
+    assert list(unpack_file(content)) == held
+    without_readings = [row for row in held if row.get("sheet") != "TPR"]
+    assert list(unpack_file(content, ["Info"])) == without_readings
+
+
+def test_cells_in_the_last_column_take_little_memory(monkeypatch):
+    monkeypatch.setattr("cohortml.sources.workbooks._CELLS_PER_BATCH", 1_000)
+    far_out = "".join(f'<row r="{n}"><c r="XFD{n}"><v>1</v></c></row>' for n in range(2, 20_002))
+    content = workbook({"Info": far_out, "TPR": [READINGS_HEADER]})
+    tracemalloc.start()
+    rows = sum(1 for _ in unpack_file(content))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == 20_001 and peak < 8 << 20
+
+
+def test_every_workbook_of_a_folder_is_reported(spark, tmp_path):
+    usable = ["ward 7+100%.XLSX", "_ward7.xlsx", ".hidden.xlsx"]
+    for name in usable:
+        (tmp_path / name).write_bytes(workbook(ODD_SHEETS))
+    (tmp_path / "empty.xlsx").touch()
     (tmp_path / "notes.txt").write_text("not picked up")
+    expected = [(name, "score", "ok", 4, 6) for name in usable]
     report = ingest.workbook_report(spark, str(tmp_path), kind="score")
-    assert_same_rows(report, [("ward 7+100%.XLSX", "score", "ok", 4, 6)])
+    assert_same_rows(report, [*expected, ("empty.xlsx", "score", "unreadable", None, None)])
 
 
 VERSIONS = [
