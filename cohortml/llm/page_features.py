@@ -13,9 +13,8 @@ from cohortml.llm.arrays import changes, offsets_of, owners_of
 from cohortml.llm.tree_model import Forest
 
 # Words that sites put in class, id and role attributes, by what they usually mark.
-_CONTENT_WORDS = frozenset(
-    "article body content entry headline main post prose story text title".split()
-)
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | frozenset("body content headline main prose text title".split())
 _CLUTTER_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising alert aside author banner bottom breadcrumb
     breadcrumbs byline colophon comment comments complementary consent contentinfo cookie cookies
@@ -38,6 +37,9 @@ _NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+
 _HIDING = re.compile(r"(?<!\S)hidden\b|aria-hidden=.?true|display:\s*none|visibility:\s*hidden")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+# Names such as "has-sidebar" and "tag-social" do not say what the element itself is.
+_MODIFIER = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_][\w-]+")
+
 _TAGS = {tag: code for code, tag in enumerate([dom.ROOT, dom.TEXT, *sorted(dom.BLOCKS)], 1)}
 _CLUTTER_TAGS = frozenset("aside button dialog footer form label menu nav search select".split())
 _CONTENT_TAGS = frozenset({"article", "main"})
@@ -67,29 +69,39 @@ def describe_pages(sources: Sequence[str | None]) -> DescribedPages:
     roots = offsets[:-1][owners_of(np.diff(offsets))]
     marks = cache(_marks)
     own = np.array([row for page in pages for row in _node_rows(page, marks)], np.int64).T
-    parent, depth, tag, role, name, chars, links, controls, phrase, headline_rank = own
+    parent, depth, tag, role, name, chars, links, controls, phrase, heading, titled = own
     forest = Forest(np.where(parent < 0, -1, parent + roots), depth)
     above = np.maximum(forest.parents, roots)
 
-    in_clutter = forest.path_sums(role >= _CLUTTER) > 0
-    prose = np.where(in_clutter, (chars - links) // 16, chars - links)
+    # A header is the site's, unless it lies in an article or repeats the page's title.
+    of_article = forest.path_sums(tag == _TAGS["article"]) + forest.subtree_sums(titled) > 0
+    role = np.where((role == _HEADER) & ~of_article, _CLUTTER, role)
+    # In the search for landmarks, each enclosing piece of clutter makes a block count for less.
+    standing = 16 ** (2 - np.minimum(forest.path_sums(role >= _CLUTTER), 2))
+    prose = (chars - links) * standing
     all_chars, all_links, all_prose, blocks, all_controls, phrases = map(
         forest.subtree_sums, (chars, links, prose, chars > 0, controls, phrase)
     )
     shares = all_prose / np.maximum(all_prose[roots], 1)
-    headline = _best_of_page(np.where(in_clutter, headline_rank, 8 * headline_rank), roots)
+    headline = _best_of_page((heading + titled * (1 + heading)) * standing, roots)
     # The core is the element with the most prose in children that are single blocks.
     paragraphs = np.bincount(above, all_prose * ((blocks == 1) & (parent >= 0)), len(tag))
     has_headline = forest.subtree_sums(headline)
     core = _best_of_page(paragraphs * (1 + 3 * has_headline) * np.where(blocks > 1, 2, 1), roots)
     to_headline, to_core = _relation(forest, headline, roots), _relation(forest, core, roots)
+    # The story is the deepest element that holds both.
+    story = _best_of_page((depth + 1) * ((to_core == _HOLDS) & (to_headline <= _HOLDS)), roots)
+    to_story = _relation(forest, story, roots)
 
     link_density = np.digitize(all_links / np.maximum(all_chars, 1), [0.01, 0.2, 0.5, 0.8])
     length = np.digitize(all_chars, [1, 16, 48, 128, 512, 2048])
     share = np.digitize(shares, [0.02, 0.1, 0.3, 0.6, 0.9, 0.999])
-    size = np.where(chars > 0, 0, 1 + np.digitize(blocks, [1, 2, 3, 6]))
+    # Elements around the story hold everything else too, so they are a class of their own.
+    size = np.select([chars > 0, to_story == _HOLDS], [0, 6], 1 + np.digitize(blocks, [1, 2, 3, 6]))
     siblings = above << 24 | tag << 16 | name
     _, kind, alike = np.unique(siblings, return_inverse=True, return_counts=True)
+    kind_prose = np.bincount(kind, all_prose * (blocks == 1))[kind] * alike[kind] * core[above]
+    like_body = np.isin(kind, kind[_best_of_page(kind_prose, roots)])
     features = [
         tag,
         role,
@@ -105,6 +117,10 @@ def describe_pages(sources: Sequence[str | None]) -> DescribedPages:
         _cross(to_headline, to_core, to_headline[above], to_core[above]),
         _cross(to_core, core[above], name > 0, size),
         _cross(all_chars == all_chars[above], role, core[above]),
+        _cross(to_story, size),
+        _cross(to_story, role),
+        _cross(like_body, core[above], name > 0),
+        tag * 64 + _cross(like_body, core[above]),
         tag * 64 + tag[above],
         tag * 64 + _cross(to_headline, to_core),
     ]
@@ -114,29 +130,30 @@ def describe_pages(sources: Sequence[str | None]) -> DescribedPages:
 
 
 def _node_rows(page: dom.Page, marks: Callable) -> list[tuple]:
-    """What each node says of itself. Of the headings, the one most like a headline ranks first."""
+    """What each node says of itself."""
     rows = []
     for node in page.nodes:
-        text, rank = node.text, 0
+        text, phrase, heading, titled = node.text, False, 0, False
         if text:
+            phrase = len(text) <= _SHORT_BLOCK_CHARS and bool(_CLUTTER_PHRASE.search(text.lower()))
             container = page.nodes[node.parent].tag
-            titled = len(text) > 3 and page.title.startswith(text)
-            rank = 2 * (container == "h1") + 2 * (container in dom.HEADINGS) * (1 + titled) + titled
-        phrase = 0 < len(text) <= _SHORT_BLOCK_CHARS and bool(_CLUTTER_PHRASE.search(text.lower()))
+            heading = 2 * (container in dom.HEADINGS) + (container == "h1")
+            titled = 2 * len(text) > len(page.title) and page.title.startswith(text)
         depth = rows[node.parent][1] + 1 if rows else 0
-        counts = len(text), node.link_chars, node.controls
-        rows.append((node.parent, depth, *marks(node.tag, node.attributes), *counts, phrase, rank))
+        content = len(text), node.link_chars, node.controls, phrase, heading, titled
+        rows.append((node.parent, depth, *marks(node.tag, node.attributes), *content))
     return rows
 
 
 def _marks(tag: str, attributes: str) -> tuple[int, int, int]:
     """The tag's code, the role that tag and names suggest, and a hash of the names, or 0."""
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))}
+    names = _MODIFIER.sub("", " ".join(_NAMING.findall(attributes)))
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
     if _HIDING.search(attributes):
         role = _HIDDEN
     elif tag in _CLUTTER_TAGS or words & _CLUTTER_WORDS:
         role = _CLUTTER
-    elif tag == "header" or words & _HEADER_WORDS:
+    elif (tag == "header" or words & _HEADER_WORDS) and not words & _ARTICLE_WORDS:
         role = _HEADER
     else:
         role = _CONTENT if tag in _CONTENT_TAGS or words & _CONTENT_WORDS else _PLAIN
