@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from cohortml.llm.arrays import changes
-from cohortml.llm.words import mix, run_hashes, split_words
+from cohortml.llm.words import mix, run_hashes, split_words, string_hashes
 
 # Shingles are hashed to this many coordinates, on which both permutations act.
 _UNIVERSE = 1 << 20
@@ -19,7 +19,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     A text of fewer words is one shingle. One without words, or null, has none.
     """
     words = split_words(texts, lower=True)
-    hashes = words.hashes()
+    hashes = string_hashes(words.values)
     runs = run_hashes(hashes, shingle_words).view(np.int64)
     for start, count in zip(words.offsets.tolist(), words.counts.tolist()):
         if 0 < count < shingle_words:

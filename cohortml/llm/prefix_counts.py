@@ -91,7 +91,8 @@ class PrefixCounter:
         """For each text, by how much each code point changes the count."""
         return self._cache.apply(texts)
 
-    def _chunk_steps(self, chunks: list[str]) -> pa.BinaryArray:
+    def _chunk_steps(self, new: pa.StringArray) -> pa.BinaryArray:
+        chunks = new.to_pylist()
         offsets = arrays.offsets_of(list(map(len, chunks)))
         counts = np.fromiter(chain.from_iterable(map(self._chunk_counts, chunks)), np.int64)
         steps = np.diff(counts, prepend=0)

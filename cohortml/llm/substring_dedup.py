@@ -25,7 +25,7 @@ from cohortml.llm import arrays
 from cohortml.llm.documents import DOCUMENT_KEY, join_findings, keyed_texts
 from cohortml.llm.fm_index import FMIndex
 from cohortml.llm.storage import Scratch, keep
-from cohortml.llm.words import Words, run_hashes, split_words
+from cohortml.llm.words import Words, run_hashes, split_words, string_hashes
 
 WINDOW_WORDS = 13
 
@@ -159,7 +159,7 @@ def _pieces(starts: np.ndarray, lengths: np.ndarray, longest) -> tuple[np.ndarra
 def _anchor_lists(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.bounded_batches(batches):
         words = split_words(batch["text"])
-        starts, _, anchors = _window_anchors(words, words.hashes(), window)
+        starts, _, anchors = _window_anchors(words, string_hashes(words.values), window)
         listed = arrays.lists(anchors, np.searchsorted(starts, words.offsets))
         yield pa.record_batch({"holder": batch["holder"], "anchors": listed})
 
@@ -167,7 +167,7 @@ def _anchor_lists(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.bounded_batches(batches):
         words = split_words(batch["text"])
-        hashes = words.hashes()
+        hashes = string_hashes(words.values)
         starts, counts, anchors = _window_anchors(words, hashes, window)
         shared, crowded = (
             pc.is_in(anchors, batch[name].flatten()).to_numpy(zero_copy_only=False)

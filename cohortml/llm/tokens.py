@@ -7,14 +7,18 @@ those places into chunks, about a word each, and a worker encodes each distinct
 import json
 import os
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortml.llm import arrays
+from cohortml.llm.words import string_hashes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -22,8 +26,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 # What a worker remembers of chunks and their results, and how many it hands over in one call.
-_CACHE_BYTES = 24 << 20
-_CHUNKS_AT_ONCE = 2048
+_CACHE_BYTES = 64 << 20
+_CACHE_SLOTS = 1 << 22
+_CHUNKS_AT_ONCE = 1024
 
 # In UTF-8, the last byte but one of every non-ASCII white space character is one of these.
 _ENDS_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -61,35 +66,44 @@ def load_tokenizer(shared: Broadcast) -> Tokenizer:
 class ChunkCache:
     """Maps texts to bytes, given a function that does so for chunks and whose results add up."""
 
-    def __init__(self, convert: Callable[[list[str]], pa.BinaryArray]):
+    def __init__(self, convert: Callable[[pa.StringArray], pa.BinaryArray]):
         self._convert = convert
-        self._chunks = pa.array([], pa.string())
-        self._results = pa.array([], pa.binary())
+        self._chunks, self._results = pa.array([""]), pa.array([b""])
+        self._slots = np.zeros(_CACHE_SLOTS, np.int32)
 
     def apply(self, texts: pa.Array) -> pa.BinaryArray:
         data, offsets = arrays.flat_bytes(texts)
         cuts = _chunk_offsets(data, offsets)
-        known = len(self._chunks)
-        encoded = pa.concat_arrays([self._chunks, arrays.strings(data, cuts)]).dictionary_encode()
-        self._chunks = encoded.dictionary
-        fresh = [
-            self._convert(self._chunks[start : start + _CHUNKS_AT_ONCE].to_pylist())
-            for start in range(known, len(self._chunks), _CHUNKS_AT_ONCE)
-        ]
-        self._results = pa.concat_arrays([self._results, *fresh])
-        results, result_offsets = arrays.flat_bytes(self._results.take(encoded.indices[known:]))
+        chunks = arrays.strings(data, cuts).dictionary_encode()
+        entries = self._entries(chunks.dictionary)
+        results, ends = arrays.flat_bytes(self._results.take(entries).take(chunks.indices))
         # Frequent chunks are met early, so the older half is the one worth keeping.
         while self._chunks.nbytes + self._results.nbytes > _CACHE_BYTES:
             half = len(self._chunks) // 2
             self._chunks, self._results = self._chunks[:half], self._results[:half]
-        return arrays.binaries(results, result_offsets[np.searchsorted(cuts, offsets)])
+        return arrays.binaries(results, ends[np.searchsorted(cuts, offsets)])
+
+    def _entries(self, chunks: pa.StringArray) -> np.ndarray:
+        """Each distinct chunk's entry. A hash suggests one; if that differs, a new one is made."""
+        slots = string_hashes(chunks) % _CACHE_SLOTS
+        entries = np.minimum(self._slots[slots], len(self._chunks) - 1)
+        missed = np.flatnonzero(pc.not_equal(self._chunks.take(entries), chunks))
+        self._slots[slots[missed]] = entries[missed] = len(self._chunks) + np.arange(len(missed))
+        new = chunks.take(missed)
+        parts = (new[at : at + _CHUNKS_AT_ONCE] for at in range(0, len(new), _CHUNKS_AT_ONCE))
+        self._results = pa.concat_arrays([self._results, *map(self._convert, parts)])
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        return entries
 
 
 class Encoder:
     """Gives exactly the ids of the library's ``encode(text, add_special_tokens=False)``."""
 
     def __init__(self, shared: Broadcast):
+        # Spark has a task for each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = load_tokenizer(shared)
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._cache = ChunkCache(self._encode_chunks) if shared.value["byte_level"] else None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,15 +113,28 @@ class Encoder:
         offsets = offsets // ID_TYPE.itemsize
         return np.insert(data.view(ID_TYPE), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_chunks(self, chunks: list[str]) -> pa.BinaryArray:
-        encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(np.array(encoding.word_ids), np.arange(len(chunks) + 1))
-        return arrays.binaries(np.array(encoding.ids, ID_TYPE), offsets)
+    def _encode_chunks(self, chunks: pa.StringArray) -> pa.BinaryArray:
+        """Chunks are run together where that joins no tokens, and parted again by their bytes."""
+        data, offsets = arrays.flat_bytes(chunks)
+        kept_apart = np.setdiff1d(offsets, _chunk_offsets(data, []), assume_unique=True)
+        encoded, _ = arrays.flat_bytes(self._encode_whole(arrays.strings(data, kept_apart)))
+        ids = encoded.view(ID_TYPE)
+        token_offsets = arrays.offsets_of(self._token_bytes[ids])
+        return arrays.binaries(ids, np.searchsorted(token_offsets, offsets))
 
     def _encode_whole(self, texts: pa.Array) -> pa.BinaryArray:
-        encode = self._tokenizer.encode
-        ids = (encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist())
-        return pa.array([np.array(each, ID_TYPE).tobytes() for each in ids], pa.binary())
+        texts = texts.fill_null("").to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), ID_TYPE)
+        return arrays.binaries(ids, arrays.offsets_of(list(map(len, encodings))))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text behind each id. A byte-level vocabulary has one character for each."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, added in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(added.content.encode())
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
 
 
 def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -131,6 +158,7 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
         and not any(model.get(name) for name in variations)
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
             for token in definition["added_tokens"]

@@ -34,23 +34,6 @@ class Words:
         counts = np.maximum(self.counts - length + 1, 0)
         return ranges(self.offsets[:-1], counts), counts
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every batch and on every machine."""
-        data, offsets = flat_bytes(self.values)
-        starts, lengths = offsets[:-1], np.diff(offsets)
-        padded = np.concatenate([data, np.zeros(8, np.uint8)])
-        eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
-        hashes = mix(lengths.astype(np.uint64))
-        unfinished = slice(None)
-        for done in range(0, _LONG_WORD_BYTES, 8):
-            mask = _FIRST_BYTES[np.minimum(lengths[unfinished] - done, 8)]
-            part = eight_from[starts[unfinished] + done] & mask
-            hashes[unfinished] = mix(hashes[unfinished] ^ part)
-            unfinished = np.flatnonzero(lengths > done + 8)
-        for word in unfinished:
-            hashes[word] = xxhash.xxh3_64_intdigest(data[offsets[word] : offsets[word + 1]])
-        return hashes
-
 
 def split_words(texts: pa.Array, word_class: str = NON_SPACE, lower: bool = False) -> Words:
     """The longest runs of ``word_class`` in each text, after lower-casing A-Z if asked."""
@@ -68,6 +51,23 @@ def split_words(texts: pa.Array, word_class: str = NON_SPACE, lower: bool = Fals
     return Words(values, np.searchsorted(starts, offsets), starts)
 
 
+def string_hashes(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each short string, the same in every batch and on every machine."""
+    data, offsets = flat_bytes(values)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    hashes = mix(lengths.astype(np.uint64))
+    unfinished = slice(None)
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        mask = _FIRST_BYTES[np.minimum(lengths[unfinished] - done, 8)]
+        hashes[unfinished] = mix(hashes[unfinished] ^ eight_from[starts[unfinished] + done] & mask)
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for long in unfinished:
+        hashes[long] = xxhash.xxh3_64_intdigest(data[offsets[long] : offsets[long + 1]])
+    return hashes
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """At each position, a hash of the ``length`` elements from there, as long as they exist."""
     count = max(len(hashes) - length + 1, 0)

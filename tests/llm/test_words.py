@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortml.llm import arrays
-from cohortml.llm.words import NON_PUNCTUATION, NON_SPACE, split_words
+from cohortml.llm.words import NON_PUNCTUATION, NON_SPACE, split_words, string_hashes
 from tests.llm.corpora import lower_ascii
 
 TEXTS = st.lists(st.none() | st.text("aB_-é日🙂\x00\x1f\u00a0 \t\n", max_size=60), max_size=8)
@@ -22,9 +22,7 @@ def test_words_are_those_of_the_pattern(texts, word_class):
 
 def test_hashes_tell_all_words_apart_and_ignore_their_neighbours():
     distinct = ["a" * length + tail for length in range(1, 70) for tail in ("", "b", "\x00")]
-    forward, backward = (
-        split_words(pa.array([" ".join(order)])).hashes() for order in (distinct, distinct[::-1])
-    )
+    forward, backward = (string_hashes(pa.array(order)) for order in (distinct, distinct[::-1]))
     assert len(set(forward)) == len(distinct)
     assert list(forward) == list(backward[::-1])
 
