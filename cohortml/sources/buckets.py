@@ -5,6 +5,7 @@ that hold none of the wanted buckets, so a lookup reads about one group per key.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +33,14 @@ def stored_by_bucket(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 class Keys:
-    """Distinct keys, with the buckets that they fall into."""
+    """The keys of a batch, with the buckets that they fall into."""
 
     def __init__(self, keys: DataFrame):
         self._keys = keys
-        self._buckets = keys.agg(F.collect_set(_bucket(keys.columns))).first()[0]
+
+    @cached_property
+    def _buckets(self) -> list[int]:
+        return self._keys.agg(F.collect_set(_bucket(self._keys.columns))).first()[0]
 
     def rows_of(self, stored: DataFrame) -> DataFrame:
         """The rows with these keys, from a table that was written by their buckets."""

@@ -1,4 +1,4 @@
-"""Watch a method, and stop a job in the middle."""
+"""Watch a method, stop a job in the middle, and imitate lost executors."""
 
 import pytest
 
@@ -21,3 +21,11 @@ def count_calls(
 
     monkeypatch.setattr(owner, name, recording)
     return calls
+
+
+def lose_executor_data(spark):
+    """Forget all shuffle output and cached blocks, as the loss of every executor would."""
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)

@@ -5,14 +5,7 @@ import pytest
 from cohortml.models.training import TrainingSet
 from cohortml.plans import classifiers, preparation, selection
 from tests.support.compare import assert_same_rows
-
-
-def lose_executor_data(spark):
-    """Forget all shuffle output and cached blocks, as the loss of every executor would."""
-    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark.sparkContext._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
+from tests.support.faults import lose_executor_data
 
 
 def test_training_survives_a_loss_before_every_pass(spark, odd_tables, monkeypatch):
