@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -23,11 +23,11 @@ from cohortml.llm.tokens import load_tokenizer, share_tokenizer, worker_tool
 from cohortml.runtime import arrow_schema
 
 FORMATTED_SCHEMA = (
-    "conv_id bigint, part bigint, n_turns bigint, formatted string, "
+    "conv_id bigint, part bigint, overflow int, n_turns bigint, formatted string, "
     "input_ids array<int>, loss_mask array<boolean>"
 )
 DECODED_SCHEMA = (
-    "conv_id bigint, part bigint, turns array<struct<role:string,text:string>>, "
+    "conv_id bigint, part bigint, overflow int, turns array<struct<role:string,text:string>>, "
     "loss_text string, formatted_chars bigint"
 )
 
@@ -102,8 +102,9 @@ def format_conversations(
     concatenate to exactly what one row would hold, as no token crosses a marker.
 
     A null role or text is empty. A null turn comes first in part 0. Rows with the same turn are
-    all kept, ordered by role and text. Rows without a ``conv_id`` are one conversation. Further
-    columns are ignored, and an empty table gives no rows.
+    all kept, ordered by role and text; a part that they swell beyond 1,024 turns goes on in further
+    rows, numbered by ``overflow``. Rows without a ``conv_id`` are one conversation. Further columns
+    are ignored, and an empty table gives no rows.
     """
     shared = share_tokenizer(turns.sparkSession, tokenizer, template.markers)
     texts = [F.coalesce(F.col(each).cast("string"), F.lit("")) for each in ("role", "text")]
@@ -123,7 +124,7 @@ def decode_conversations(
 ) -> DataFrame:
     """Recover from the ids and the mask alone what a model will see, as ``DECODED_SCHEMA``."""
     shared = share_tokenizer(formatted.sparkSession, tokenizer, template.markers)
-    encoded = formatted.select("conv_id", "part", "input_ids", "loss_mask")
+    encoded = formatted.select("conv_id", "part", "overflow", "input_ids", "loss_mask")
     decode = partial(_decode, shared, template, arrow_schema(DECODED_SCHEMA))
     return encoded.mapInArrow(decode, DECODED_SCHEMA)
 
@@ -139,6 +140,14 @@ def overlap_mask(token_spans: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return mask
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list]]:
+    """The key and the (role, text) turns of each result row."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for key, group in groupby(rows, itemgetter("conv_id", "part")):
+        for overflow, turns in enumerate(batched(group, TURNS_PER_PART)):
+            yield (*key, overflow), [(turn["role"], turn["text"]) for turn in turns]
+
+
 def _format(
     shared: Broadcast,
     template: ChatTemplate,
@@ -146,15 +155,13 @@ def _format(
     schema: pa.Schema,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
     done, chars = [], 0
-    for (conv_id, part), group in groupby(rows, itemgetter("conv_id", "part")):
-        turns = [(row["role"], row["text"]) for row in group]
+    for key, turns in _parts(batches):
         text, spans = template.render(turns)
         if train_on_turn_end:
             spans = [(start, end + len(template.turn_end)) for start, end in spans]
         ids, mask = _encode(worker_tool(shared, load_tokenizer), text, spans)
-        done.append(dict(zip(schema.names, (conv_id, part, len(turns), text, ids, mask))))
+        done.append(dict(zip(schema.names, (*key, len(turns), text, ids, mask))))
         chars += len(text)
         if chars >= _BATCH_CHARS:
             yield pa.RecordBatch.from_pylist(done, schema)
@@ -173,7 +180,7 @@ def _decode(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         decode = partial(worker_tool(shared, load_tokenizer).decode, skip_special_tokens=False)
-        rows = batch.select(["conv_id", "part"]).to_pylist()
+        rows = batch.select(["conv_id", "part", "overflow"]).to_pylist()
         for row, ids, mask in zip(rows, batch["input_ids"], batch["loss_mask"]):
             text = decode(ids.values.to_numpy().tolist())
             masked = decode(ids.values.filter(mask.values).to_numpy().tolist())

@@ -82,7 +82,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     decoded = decode_conversations(format_conversations(turns))
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     parts = decoded.withColumns({"n_turns": F.size("turns"), "turns": F.concat_ws("", lines)})
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part", "overflow")
     return ordered.mapInArrow(partial(_digests, arrow_schema(_DIGEST_SCHEMA)), _DIGEST_SCHEMA)
 
 

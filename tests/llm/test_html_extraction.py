@@ -15,7 +15,7 @@ from tests.support.compare import assert_same_rows
 
 
 def labelled_page(seed):
-    """An article among clutter, marked by semantic tags or by class names that mean nothing."""
+    """Mostly an article among clutter, marked by semantic tags or by meaningless class names."""
     draw = random.Random(seed)
 
     def text(most):
@@ -29,6 +29,8 @@ def labelled_page(seed):
     def links():
         return "".join(f'<li><a href="/">{text(3)}</a>' for _ in range(draw.randint(2, 6)))
 
+    if seed % 25 == 0:
+        return part("div", part("nav", links())), ""
     headline, *paragraphs = blocks = [text(8), *[text(80) for _ in range(draw.randint(1, 8))]]
     advert = part('div class="ad"', text(20))
     body = [f"<p>{each}</p>{advert * (draw.random() < 0.15)}" for each in paragraphs]
