@@ -7,8 +7,9 @@ anchors along a guess of it. All updates are then replayed on gradients interpol
 anchors, which gives a better guess. The anchors get denser until the end point stands still,
 which takes about eight passes.
 
-A path is not smooth while its updates overshoot. Those updates are made literally, one pass each,
-and the replay takes over where the path has calmed down.
+Some paths are not smooth: their updates overshoot, or their replay does not settle. Those are
+marched. A pass measures at a guess of each of the next updates, and takes as many as were guessed
+to the last digits, but always one. Marching thus gives the literal descent, however slowly.
 """
 
 import hashlib
@@ -23,7 +24,7 @@ import numpy as np
 
 from cohortml.models.linear import LinearFits, inverse
 from cohortml.models.logistic import LogisticModel, log_loss, log_loss_derivatives
-from cohortml.models.replay import Anchors, replay
+from cohortml.models.replay import FARTHEST, Anchors, follow, replay
 from cohortml.models.training import Fit, TrainingSet
 from cohortml.sources.folders import Journal
 
@@ -37,15 +38,16 @@ ANCHORS_PER_PASS = 16_384
 _COARSE_PASSES = 4
 _COARSE_SEGMENTS = 4
 
-_MAX_PASSES = 40
+# A replay that has not settled after so many passes gives way to marching.
+_REPLAY_PASSES = 10
+
+_MARCHING_PASSES_PER_SAVE = 50
 
 # Below these eigenvalues of its Jacobian, an update overshoots; and more than the one before.
 _OVERSHOOTING, _OSCILLATING = -1, -2
 
-# A path has calmed down once so many steps in a row differ by at most this share from the last.
-_CALM_UPDATES, _CALM_CHANGE = 8, 0.25
-
-_LITERAL_UPDATES_PER_SAVE = 20
+# A marched update may be off by this share of the weights, as it is by the order of its sums.
+_ROUNDING_ERROR = 1e-15
 
 
 @dataclass(frozen=True)
@@ -57,8 +59,8 @@ class Descent:
     shorter than ``shortest_step``, or after ``max_updates``.
 
     Where the learning rate is too large for a feature, as for an unscaled age, the updates never
-    stop oscillating. Each then costs a pass, and their end depends on the last bit of every sum.
-    With ``stepwise``, all updates of all fits are made that way.
+    stop oscillating. They then need thousands of passes, and their end depends on the last bit of
+    every sum. With ``stepwise``, nothing is guessed, and every update takes a pass of its own.
     """
 
     learning_rate: float = 0.1
@@ -103,17 +105,13 @@ class Update(NamedTuple):
 
 @dataclass(frozen=True)
 class _Path:
-    """One fit's descent: the ``lead_in`` of literal updates, and a guess at the replayed rest."""
+    """One fit's descent: its weights after ``updates`` and, for a replay, those at the anchors."""
 
-    start: list[float]
-    lead_in: int = 0
-    last_step: list[float] | None = None
-    smooth_updates: int = 0
-    calm: bool = False
+    end: list[float]
+    marched: bool = False
     damping: list[list[float]] | None = None
     passes: int = 0
     anchors: list[list[float]] | None = None
-    end: list[float] | None = None
     updates: int = 0
     settled: bool = False
 
@@ -127,7 +125,7 @@ def fit_by_descent(
     accuracy: float = 1e-6,
     damp: Collection[str] = (),
 ) -> list[DescentModel]:
-    """Find where the descent of each fit ends, each weight to within about ``accuracy``, or fail.
+    """Find where the descent of each fit ends, each weight to within about ``accuracy``.
 
     A fit that has a feature in ``damp`` and starts out oscillating is not followed. Its updates are
     shortened in the directions that overshoot, which gives another model, marked ``damped``.
@@ -135,18 +133,18 @@ def fit_by_descent(
     With a ``progress_folder`` the progress is saved there, and a rerun goes on from it.
     """
     problems = LinearFits(training, fits, scaled)
-    calm = _cannot_overshoot(problems, descent) & (not descent.stepwise)
-    paths = [_Path([0.0] * problems.width, calm=each) for each in calm.tolist()]
     settings = (descent, accuracy, sorted(damp))
     journal = progress_folder and _journal(progress_folder, problems, settings)
     if journal and journal.last():
         paths = [_Path(**path) for path in journal.last()]
+    else:
+        paths = _new_paths(problems, descent, damp)
 
-    while not all(path.settled for path in paths):
-        if restless := [at for at, path in enumerate(paths) if not (path.calm or path.settled)]:
-            advanced = _lead_in(problems, descent, damp, {at: paths[at] for at in restless})
+    while pending := {number: path for number, path in enumerate(paths) if not path.settled}:
+        if replayed := {number: path for number, path in pending.items() if not path.marched}:
+            advanced = _replay_pass(problems, descent, replayed, accuracy)
         else:
-            advanced = _replay_pass(problems, descent, paths, accuracy)
+            advanced = _march(problems, descent, pending)
         paths = [advanced.get(number, path) for number, path in enumerate(paths)]
         if journal:
             journal.append([asdict(path) for path in paths])
@@ -167,58 +165,68 @@ def first_updates(
     return list(islice(_updates(problems, descents), count))
 
 
-def _cannot_overshoot(problems: LinearFits, descent: Descent) -> np.ndarray:
-    """The mean loss is nowhere more curved than a quarter of a row's mean squared length."""
-    return -descent.learning_rate * problems.mean_squared_lengths / 4 >= _OVERSHOOTING
+def _new_paths(problems: LinearFits, descent: Descent, damp: Collection[str]) -> list[_Path]:
+    """Choose each fit's way by its Jacobian at zero, where the loss is most curved."""
+    origin = _Path([0.0] * problems.width, marched=descent.stepwise)
+    paths = dict.fromkeys(range(len(problems.fits)), origin)
+    # The curvature is at most a quarter of a row's mean squared length, which often saves the pass.
+    lowest_possible = -descent.learning_rate * problems.mean_squared_lengths.max() / 4
+    if not descent.stepwise and lowest_possible < _OVERSHOOTING:
+        _, jacobians = _steps(problems, descent, paths, np.zeros((len(paths), 1, problems.width)))
+        for number, (jacobian,) in enumerate(jacobians):
+            lowest = np.linalg.eigvalsh(jacobian)[0]
+            if lowest < _OSCILLATING and set(damp) & set(problems.fits[number].features):
+                damping = inverse(np.eye(problems.width) - jacobian)
+                paths[number] = replace(origin, damping=damping.tolist())
+            elif lowest < _OVERSHOOTING:
+                paths[number] = replace(origin, marched=True)
+    return list(paths.values())
 
 
-def _lead_in(
-    problems: LinearFits, descent: Descent, damp: Collection[str], paths: dict[int, _Path]
-) -> dict[int, _Path]:
-    """Make some literal updates, each for the fits that have neither calmed down nor ended."""
-    for _ in range(_LITERAL_UPDATES_PER_SAVE):
-        numbers = [number for number, path in paths.items() if not (path.calm or path.settled)]
-        if not numbers:
+def _steps(
+    problems: LinearFits, descent: Descent, paths: dict[int, _Path], weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From one pass, the update at each of several weight vectors per path, and its Jacobian."""
+    numbers, identity = np.array(list(paths)), np.eye(problems.width)
+    sums = problems.evaluate(log_loss_derivatives, numbers, weights)
+    damping = np.array([[path.damping or identity] for path in paths.values()])
+    rate = damping * descent.learning_rate / problems.row_counts[numbers, None, None, None]
+    steps = np.matvec(rate, descent.growth * weights - sums.gradient)
+    return steps, rate @ (descent.growth * identity - sums.hessian)
+
+
+def _march(problems: LinearFits, descent: Descent, paths: dict[int, _Path]) -> dict[int, _Path]:
+    """Take exact updates for some passes. The guesses reach as far ahead as has been paying off."""
+    guesses, reach = {number: np.array([path.end]) for number, path in paths.items()}, 1
+    for _ in range(_MARCHING_PASSES_PER_SAVE):
+        moving = {number: path for number, path in paths.items() if not path.settled}
+        if not moving:
             break
-        weights = np.array([[paths[number].start] for number in numbers])
-        steps, jacobians = _steps(problems, descent, numbers, weights)
-        for number, (step,), (jacobian,) in zip(numbers, steps, jacobians):
-            may_damp = any(name in damp for name in problems.fits[number].features)
-            paths[number] = _literal_update(paths[number], step, jacobian, descent, may_damp)
+        guessed = np.array([guesses[number][:reach] for number in moving])
+        visited = follow(guessed, *_steps(problems, descent, moving, guessed), count=3 * reach)
+        # The sigmoid's second derivative is below 0.1, which bounds what a missed guess costs.
+        bend = 0.05 * descent.learning_rate * problems.mean_squared_lengths[list(moving)] ** 1.5
+        errors = bend[:, None] * np.square(visited[:, :reach] - guessed).sum(axis=2)
+        allowed = _ROUNDING_ERROR * np.abs(guessed[:, :1]).max(axis=2, initial=1)
+        exact = np.cumprod(errors <= allowed, axis=1).sum(axis=1)
+        for (number, path), weights, count in zip(moving.items(), visited, exact):
+            paths[number] = _taken(path, weights[: count + 1], descent)
+            guesses[number] = weights[count:]
+        if not descent.stepwise:
+            reach = int(np.clip(6 * exact.mean(), 0.9 * reach, 2 * reach))
+            reach = max(1, min(reach, ANCHORS_PER_PASS // len(moving), descent.max_updates))
     return paths
 
 
-def _literal_update(
-    path: _Path, step: np.ndarray, jacobian: np.ndarray, descent: Descent, may_damp: bool
-) -> _Path:
-    """Take the step, unless the path can be replayed from here."""
-    lowest = np.linalg.eigvalsh(jacobian)[0]
-    if not path.lead_in and not descent.stepwise:
-        # The loss is nowhere more curved than at zero: what cannot overshoot here never does.
-        if lowest >= _OVERSHOOTING:
-            return replace(path, calm=True)
-        if may_damp and lowest < _OSCILLATING:
-            return replace(path, calm=True, damping=inverse(np.eye(len(step)) - jacobian).tolist())
-
-    weights, updates, length = (path.start + step).tolist(), path.lead_in + 1, np.linalg.norm(step)
-    if length < descent.shortest_step or updates == descent.max_updates:
-        return replace(path, end=weights, updates=updates, settled=True)
-    change = np.linalg.norm(step - (path.last_step or 0))
-    smooth = lowest > _OSCILLATING and change <= _CALM_CHANGE * length
-    streak = path.smooth_updates + 1 if smooth else 0
-    # The way back from a wild swing is smooth too, so the streak must outlast what came before it.
-    calm = not descent.stepwise and streak >= max(_CALM_UPDATES, updates / 2)
-    return _Path(weights, updates, step.tolist(), streak, calm)
-
-
-def _steps(
-    problems: LinearFits, descent: Descent, numbers: list[int], weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """From one pass, the update at each of several weight vectors per fit, and its Jacobian."""
-    sums = problems.evaluate(log_loss_derivatives, np.array(numbers), weights)
-    rate = descent.learning_rate / problems.row_counts[numbers, None, None]
-    jacobians = rate[..., None] * (descent.growth * np.eye(problems.width) - sums.hessian)
-    return rate * (descent.growth * weights - sums.gradient), jacobians
+def _taken(path: _Path, weights: np.ndarray, descent: Descent) -> _Path:
+    """The path after the updates between consecutive ``weights``, or after its last one."""
+    if not np.abs(weights).max() < FARTHEST:
+        raise FloatingPointError("The weights overflow; lower the learning rate or the penalty")
+    final = np.linalg.norm(np.diff(weights, axis=0), axis=1) < descent.shortest_step
+    final[descent.max_updates - path.updates - 1 :] = True
+    count = int(final.argmax()) + 1 if final.any() else len(final)
+    end, updates = weights[count].tolist(), path.updates + count
+    return replace(path, end=end, updates=updates, settled=bool(final.any()))
 
 
 def _updates(problems: LinearFits, descents: Sequence[Descent]) -> Iterator[Update]:
@@ -256,26 +264,21 @@ def _anchor_times(descent: Descent, passes: int) -> np.ndarray:
 
 
 def _replay_pass(
-    problems: LinearFits, descent: Descent, paths: list[_Path], accuracy: float
+    problems: LinearFits, descent: Descent, pending: dict[int, _Path], accuracy: float
 ) -> dict[int, _Path]:
     """Refine as many of the least advanced paths as one pass has room for."""
-    pending = {number: path for number, path in enumerate(paths) if not path.settled}
     passes = min(path.passes for path in pending.values())
-    if passes == _MAX_PASSES:
-        raise RuntimeError(f"{len(pending)} descents miss their accuracy; run them stepwise")
-
-    # In the coarse passes, a pilot guesses for all fits with its features that start from zero.
+    # In the coarse passes, a pilot guesses for all fits with its features.
     groups = defaultdict(list)
     for number, path in pending.items():
         if path.passes == passes:
-            follows = passes < _COARSE_PASSES and not path.lead_in
             kind = problems.fits[number].features, bool(path.damping)
-            groups[kind if follows else number].append(number)
+            groups[kind if passes < _COARSE_PASSES else number].append(number)
     room = max(1, ANCHORS_PER_PASS // len(_anchor_times(descent, passes)))
     groups = list(groups.values())[:room]
-    guesses = _refine(problems, descent, {pilot: paths[pilot] for pilot, *_ in groups}, accuracy)
+    guesses = _refine(problems, descent, {pilot: pending[pilot] for pilot, *_ in groups}, accuracy)
     return {
-        number: replace(paths[number], passes=passes + 1, **guess)
+        number: replace(pending[number], passes=passes + 1, **guess)
         for group, guess in zip(groups, guesses)
         for number in group
     }
@@ -285,28 +288,18 @@ def _refine(
     problems: LinearFits, descent: Descent, paths: dict[int, _Path], accuracy: float
 ) -> list[dict]:
     """Measure at the anchors of equally advanced paths, and replay their descents from that."""
-    numbers, paths = list(paths), list(paths.values())
-    passes = paths[0].passes
+    passes = next(iter(paths.values())).passes
     times, next_times = _anchor_times(descent, passes), _anchor_times(descent, passes + 1)
-    anchors = np.array([path.anchors or [path.start] * len(times) for path in paths])
-    steps, jacobians = _steps(problems, descent, numbers, anchors)
-    for at, path in enumerate(paths):
-        if path.damping:
-            steps[at] = np.matvec(path.damping, steps[at])
-            jacobians[at] = path.damping @ jacobians[at]
-    starts = np.array([path.start for path in paths])
-    lead_ins = np.array([path.lead_in for path in paths])
-    measured, limits = Anchors(times, anchors, steps, jacobians), descent.max_updates - lead_ins
-    result = replay(measured, starts, limits, next_times, descent.shortest_step)
-    if not np.isfinite(result.visited).all():
-        raise FloatingPointError("The weights overflow; lower the learning rate or the penalty")
-
-    # Twice the anchors leave at most a quarter of the error, which is a third of the change.
-    error = np.abs(result.ends - [path.end or path.start for path in paths]).max(axis=1) / 3
-    guesses = {
-        "anchors": result.visited,
-        "end": result.ends,
-        "updates": lead_ins + result.updates,
-        "settled": (error <= accuracy) & (passes > _COARSE_PASSES),
-    }
-    return [dict(zip(guesses, row)) for row in zip(*[each.tolist() for each in guesses.values()])]
+    anchors = np.array([path.anchors or [path.end] * len(times) for path in paths.values()])
+    measured = Anchors(times, anchors, *_steps(problems, descent, paths, anchors))
+    guesses = []
+    for path, *found in zip(paths.values(), *replay(measured, next_times, descent.shortest_step)):
+        guess = dict(zip(("anchors", "end", "updates"), (each.tolist() for each in found)))
+        # Twice the anchors leave at most a quarter of the error, which is a third of the change.
+        error = np.abs(np.subtract(guess["end"], path.end)).max() / 3
+        if passes > _COARSE_PASSES and error <= accuracy:
+            guess["settled"] = True
+        elif passes + 1 == _REPLAY_PASSES or not np.isfinite(guess["anchors"]).all():
+            guess = {"marched": True, "anchors": None, "end": [0.0] * problems.width, "updates": 0}
+        guesses.append(guess)
+    return guesses

@@ -11,6 +11,9 @@ import numpy as np
 # Between two anchors, the updates are made in this many runs, each from one linear model.
 _RUNS_PER_SEGMENT = 8
 
+# Guessed weights are held below this, so that wild guesses cannot overflow.
+FARTHEST = 1e100
+
 
 class Anchors(NamedTuple):
     """Guessed weights after ``times`` updates, with the exact update there and its Jacobian."""
@@ -29,11 +32,9 @@ class Replay(NamedTuple):
     updates: np.ndarray
 
 
-def replay(
-    anchors: Anchors, starts: np.ndarray, limits: np.ndarray, wanted: np.ndarray, shortest: float
-) -> Replay:
-    """Descend from ``starts`` for ``limits`` updates, or up to a step below ``shortest``."""
-    weights, (last_step, ends) = starts, np.zeros((2, *starts.shape))
+def replay(anchors: Anchors, wanted: np.ndarray, shortest_step: float) -> Replay:
+    """Descend from zero weights up to the last anchor, or to the first step that is too short."""
+    weights, last_step, ends = np.zeros((3, *anchors.weights[:, 0].shape))
     visited, updates = {0: weights}, np.zeros(len(weights), int)
 
     for at, (begin, finish) in enumerate(pairwise(anchors.times)):
@@ -42,18 +43,31 @@ def replay(
         for start, stop in pairwise(np.union1d(cuts, wanted.clip(begin, finish))):
             halfway = weights + (stop - start - 1) / 2 * last_step
             steps = _run(*segment.linearize(halfway, weights), stop - start)
-            final = np.vecdot(steps, steps) < shortest**2
-            final |= np.arange(start, stop) + 1 == limits[:, None]
-            for number in np.flatnonzero(final.any(axis=1) & (updates == 0)):
-                taken = final[number].argmax() + 1
+            short = np.vecdot(steps, steps) < shortest_step**2
+            for number in np.flatnonzero(short.any(axis=1) & (updates == 0)):
+                taken = short[number].argmax() + 1
                 ends[number] = weights[number] + steps[number, :taken].sum(axis=0)
                 updates[number] = start + taken
             visited[stop] = weights = weights + np.ones(stop - start) @ steps
             last_step = steps[:, -1]
 
+    ends[updates == 0] = weights[updates == 0]
+    updates[updates == 0] = anchors.times[-1]
     return Replay(np.stack([visited[time] for time in wanted], axis=1), ends, updates)
 
 
+def follow(guesses: np.ndarray, steps: np.ndarray, jacobians: np.ndarray, count: int) -> np.ndarray:
+    """The first guess and the weights after ``count`` updates, each corrected for its own guess.
+
+    Updates beyond the guesses are corrected for the last one.
+    """
+    visited = [guesses[:, 0]]
+    for at in np.minimum(np.arange(count), guesses.shape[1] - 1):
+        step = steps[:, at] + np.matvec(jacobians[:, at], visited[-1] - guesses[:, at])
+        visited.append(np.clip(visited[-1] + step, -FARTHEST, FARTHEST))
+    return np.stack(visited, axis=1)
+
+
 class _Segment:
     """The update near the chord between two anchors: cubic along it, and linear across it."""
 

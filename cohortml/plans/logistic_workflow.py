@@ -1,7 +1,7 @@
 """The logistic workflow: validate the regression and its penalty, then score the roster.
 
-Age and the comorbidity code are not scaled here. A descent on either oscillates, at a pass per
-update, to an end that rounding decides. Each job's ``damp`` names the features whose oscillating
+Age and the comorbidity code are not scaled here. A descent on either oscillates, over thousands of
+passes, to an end that rounding decides. Each job's ``damp`` names the features whose oscillating
 fits are damped instead; the model tables mark them. With ``damp=()`` every fit is literal.
 """
 

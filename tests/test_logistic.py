@@ -80,7 +80,7 @@ def test_a_descent_that_overshoots_is_still_the_literal_one(training, monkeypatc
     (model,) = fit_by_descent(training, [Fit(NAMES)], Descent(rate), scaled)
     x = np.where(np.isin(NAMES, scaled), brute_force.standardized(X, X), X)
     assert model.weights == pytest.approx(brute_force.descent(x, Y, rate)[0], abs=3e-6)
-    assert not model.damped and len(passes) < 500
+    assert not model.damped and len(passes) < 100
 
 
 def test_only_fits_with_a_named_feature_are_damped(training):
@@ -105,7 +105,7 @@ def test_a_damped_fit_meets_the_same_accuracy(training):
 def test_stopped_stepwise_descent_resumes_and_ended_fits_rest(training, tmp_path, monkeypatch):
     rule, fits = Descent(3.0, shortest_step=1e-3, stepwise=True), [Fit(NAMES[:1]), Fit(NAMES[:3])]
     expected = [brute_force.descent(*rows_of(fit), 3.0, shortest=1e-3) for fit in fits]
-    monkeypatch.setattr(descent, "_LITERAL_UPDATES_PER_SAVE", 4)
+    monkeypatch.setattr(descent, "_MARCHING_PASSES_PER_SAVE", 4)
     evaluated = count_calls(monkeypatch, LinearFits, "evaluate")
     with monkeypatch.context() as patch, pytest.raises(Stop):
         count_calls(patch, LinearFits, "evaluate", stop_after=8)
