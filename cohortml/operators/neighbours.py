@@ -92,7 +92,7 @@ class _Points(NamedTuple):
                 yield position, number, training
 
 
-class _Survey(NamedTuple):
+class _Census(NamedTuple):
     """The number of points, at least as many classes as occur, and each position's grid."""
 
     points: int
@@ -114,10 +114,10 @@ def neighbour_counts(points: DataFrame, splits: Sequence[Split], seed: int) -> D
     row per key and position. ``split`` is an index into ``splits``. A point is its own neighbour,
     and a class with a single member takes no part.
     """
-    survey = _survey(points)
+    census = _census(points)
     cores = points.sparkSession.sparkContext.defaultParallelism
-    count = cores * (1 + survey.points // (cores * POINTS_PER_BLOCK))
-    blocks = _sorted_blocks(points, survey.grids, count, splits, seed)
+    count = cores * (1 + census.points // (cores * POINTS_PER_BLOCK))
+    blocks = _sorted_blocks(points, census.grids, count, splits, seed)
     halos = (
         _halo_points(blocks)
         .groupBy("block")
@@ -126,7 +126,7 @@ def neighbour_counts(points: DataFrame, splits: Sequence[Split], seed: int) -> D
     # A block's halo holds at most 2k points per side, class and split, whatever the number of rows.
     # While that allows a broadcast, the points stay where they are.
     blocks = blocks.drop("edges")
-    halo_points = count * 2 * _HALO * survey.classes * len(splits)
+    halo_points = count * 2 * _HALO * census.classes * len(splits)
     if halo_points * _HALO_POINT_BYTES <= joins.BROADCAST_BYTES:
         halos = F.broadcast(halos)
     else:
@@ -148,7 +148,7 @@ def neighbour_counts(points: DataFrame, splits: Sequence[Split], seed: int) -> D
     )
 
 
-def _survey(points: DataFrame) -> _Survey:
+def _census(points: DataFrame) -> _Census:
     """Count the points, and sample each feature by hash: one value from each of some slots."""
     slots = (
         points.groupBy("position", F.pmod(F.xxhash64("key"), F.lit(_SAMPLED_POINTS)))
@@ -166,7 +166,7 @@ def _survey(points: DataFrame) -> _Survey:
         for position, rows in slots.groupby("position")
     }
     classes = int(slots.max_label.max()) - int(slots.min_label.min()) + 1 if grids else 0
-    return _Survey(int(slots.points.sum()), classes, grids)
+    return _Census(int(slots.points.sum()), classes, grids)
 
 
 def _grid(sampled: np.ndarray, extremes: np.ndarray) -> float:
