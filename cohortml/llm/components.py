@@ -18,12 +18,12 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     Each task contracts a bounded range of the links; the links of a hub are split like any others.
     A node that several tasks have seen links their local components, and these fewer links are
-    contracted in turn.
+    contracted in turn, until they are few enough for one task.
     """
-    tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
-    ranges = links.select("a", "b").repartitionByRange(tasks, "a", "b")
-    local = scratch.write(ranges.mapInArrow(_contract, "node bigint, component bigint"))
-    if tasks == 1:
+    tasks = math.ceil(links.count() / LINKS_PER_TASK)
+    ranges = links.repartitionByRange(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
+    local = scratch.write(ranges.mapInArrow(_components_of_range, "node bigint, component bigint"))
+    if tasks <= 1:
         return local
     lowest = scratch.write(local.groupBy("node").agg(F.min("component").alias("b")))
     bridges = local.join(lowest, "node").selectExpr("component AS a", "b").where("a != b")
@@ -32,11 +32,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.write(lifted.select("node", F.coalesce("component", "b").alias("component")))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, (left, right) = np.unique(np.hstack(ends), return_inverse=True)
+def local_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some links in memory, and the smallest node that each is connected with."""
+    nodes, (left, right) = np.unique(np.stack([a, b]), return_inverse=True)
     root = np.arange(len(nodes))
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
@@ -44,4 +42,11 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root = jumped
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return nodes, nodes[root]
+
+
+def _components_of_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        links = pa.concat_batches(batches)
+        found = local_components(links["a"].to_numpy(), links["b"].to_numpy())
+        yield pa.record_batch(list(found), ["node", "component"])
