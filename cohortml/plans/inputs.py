@@ -12,7 +12,7 @@ from cohortml.operators.readings import mean_readings
 from cohortml.operators.scaling import Scaler
 from cohortml.operators.selection import check_feature_count
 from cohortml.operators.versions import latest_attributes
-from cohortml.runtime import checkpoint, once
+from cohortml.runtime import checkpoint, concurrently, once
 from cohortml.schema import ATTRIBUTES, FEATURES, KEY, LABEL, VITALS
 from cohortml.sources import rosters, workbooks
 from cohortml.sources.output import Output
@@ -43,8 +43,12 @@ def read_cohort(
     spark: SparkSession, data_dir: str, kind: str, extra_measures: Sequence[str] = ()
 ) -> Cohort:
     """The ``train`` or ``score`` cohort of a folder of input tables."""
-    readings = read_table(spark, data_dir, f"{kind}_tpr", extra_measures)
-    return Cohort(read_table(spark, data_dir, f"{kind}_info"), readings, extra_measures)
+    info, readings = concurrently(
+        spark,
+        lambda: read_table(spark, data_dir, f"{kind}_info"),
+        lambda: read_table(spark, data_dir, f"{kind}_tpr", extra_measures),
+    )
+    return Cohort(info, readings, extra_measures)
 
 
 def workbook_cohort(unpacked: DataFrame, further: Mapping[str, str]) -> Cohort:
