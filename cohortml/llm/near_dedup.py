@@ -4,10 +4,10 @@ No bucket is capped, and none is expanded into all its pairs:
 
 1. Documents with equal shingle sets are represented by one of them.
 2. Each bucket's members are compared with its most central one, which settles groups of copies.
-3. Buckets that still span several components go on. A member leaves if too few of its shingles
-   occur in other components for any link, which settles buckets that a common passage has filled.
-4. Members outside a bucket's largest component are compared with the rest, more of them in each
-   sweep, until every pair in every bucket is connected, refuted or impossible.
+3. Buckets that still span several components are pooled by their largest one. Whoever is outside
+   it is compared with the whole pool, in blocks of full sets.
+4. Where outsiders are many, those leave first that share too few shingles with other components
+   for any link. This empties the buckets that a common passage has filled.
 """
 
 from collections.abc import Iterator
@@ -19,21 +19,20 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortml.llm import arrays
 from cohortml.llm.components import connected_components
 from cohortml.llm.documents import DOCUMENT_KEY, keyed_texts
 from cohortml.llm.minhash import CirculantMinHash, band_keys, draw_permutations, shingle_sets
+from cohortml.llm.set_blocks import block_counts, link_in_blocks
 from cohortml.llm.storage import Scratch, keep
 
-# Each sweep takes this many times as many pivots from a bucket as the one before.
-PIVOT_GROWTH = 16
-
 _SIGNATURE_SCHEMA = (
     "doc_id bigint, text_hash bigint, size bigint, set_digest binary, buckets array<bigint>"
 )
+_SET_SCHEMA = "doc_id bigint, size bigint, shingles array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -54,10 +53,11 @@ class Similarity:
         if min(self.shingle_words, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError(f"Counts must be positive and the threshold in (0, 1]: {self}")
 
-    def reached(self, common: Column, size: Column, other_size: Column) -> Column:
-        """Whether sets of these sizes with ``common`` shingles are linked, in whole numbers."""
+    def reached(self, common, size, other_size):
+        """Whether sets of these sizes with ``common`` shingles are linked; on columns or arrays."""
         ratio = Fraction(self.threshold).limit_denominator(10**6)
-        return common * ratio.denominator >= (size + other_size - common) * ratio.numerator
+        above, below = ratio.numerator, ratio.denominator
+        return common * (above + below) >= (size + other_size) * above
 
 
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -108,37 +108,21 @@ def _link(
 ) -> DataFrame:
     """The components that verified links within buckets make of the ``distinct`` sets."""
     members = _shared_buckets(distinct, scratch)
-    candidates = members.groupBy("doc_id").agg(F.sum("crowd").alias("centrality"))
-    candidates = scratch.write(candidates.join(distinct.select(*DOCUMENT_KEY), "doc_id"))
-    wanted = texts.join(candidates.hint("shuffle_hash"), list(DOCUMENT_KEY), "left_semi")
-    sets = scratch.write(
-        wanted.distinct().mapInArrow(
-            partial(_sets, similarity.shingle_words), "doc_id bigint, shingles array<bigint>"
-        )
-    )
-
-    members = members.join(candidates, "doc_id").select("bucket", "doc_id", "centrality")
-    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("centre"))
-    members = members.join(centres, "bucket").withColumn("centre", F.col("centre.doc_id"))
-    members = scratch.write(members.where("doc_id != centre"))
-    links = scratch.write(_verified(members, "doc_id", "centre", sets, similarity))
+    candidates = distinct.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = texts.join(candidates.hint("shuffle_hash"), list(DOCUMENT_KEY), "left_semi").distinct()
+    sets = scratch.write(wanted.mapInArrow(partial(_sets, similarity.shingle_words), _SET_SCHEMA))
+    links = scratch.write(_links_to_centres(members, sets, similarity))
     components = connected_components(links, scratch)
 
-    members = scratch.write(_unsettled(members.drop("centre"), components))
-    if members.isEmpty():
+    pools = scratch.write(_pools(members, components).join(sets.drop("shingles"), "doc_id"))
+    if pools.isEmpty():
         return components
-    members = members.join(scratch.write(_overlap_bounds(members, sets, similarity)), "doc_id")
-    pivots_per_bucket = PIVOT_GROWTH
-    while not (members := scratch.write(_unsettled(members, components))).isEmpty():
-        pivots = scratch.write(_pivots(members, pivots_per_bucket))
-        pairs = _possible_pairs(members, pivots, similarity)
-        found = scratch.write(_verified(pairs, "doc_id", "pivot.doc_id", sets, similarity))
-        if not found.isEmpty():
-            known = components.selectExpr("node AS a", "component AS b")
-            components = connected_components(known.union(found), scratch)
-        members = members.join(pivots, ["bucket", "doc_id"], "left_anti")
-        pivots_per_bucket *= PIVOT_GROWTH
-    return components
+    crowded = block_counts(pools).where("outer_blocks > 1")
+    if not crowded.isEmpty():
+        hopeless = _hopeless(pools.join(crowded, "group", "left_semi"), sets, similarity)
+        pools = scratch.write(pools.join(hopeless, ["group", "doc_id"], "left_anti"))
+    found = scratch.write(link_in_blocks(pools, sets, similarity.reached))
+    return connected_components(components.toDF("a", "b").union(found), scratch)
 
 
 def _shared_buckets(distinct: DataFrame, scratch: Scratch) -> DataFrame:
@@ -148,68 +132,48 @@ def _shared_buckets(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.write(entries.join(crowds.hint("shuffle_hash"), "bucket"))
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of buckets that span components, with their own and the bucket's ``largest``."""
+def _links_to_centres(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The verified links ``a``, ``b`` from each bucket's members to the one in most crowds.
+
+    The centre's set is joined last, so that its many copies are never shuffled.
+    """
+    centrality = members.groupBy("doc_id").agg(F.sum("crowd").alias("centrality"))
+    centre = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("b")
+    centres = members.join(centrality, "doc_id").groupBy("bucket").agg(centre)
+    pairs = members.join(centres, "bucket").selectExpr("doc_id AS a", "b").where("a != b")
+    with_sets = (
+        pairs.distinct()
+        .join(sets.toDF("a", "a_size", "a_set"), "a")
+        .join(sets.toDF("b", "b_size", "b_set"), "b")
+    )
+    common = F.size(F.array_intersect("a_set", "b_set")).cast("long")
+    linked = similarity.reached(common, F.col("a_size"), F.col("b_size"))
+    return with_sets.where(linked).select("a", "b")
+
+
+def _pools(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``group``, ``doc_id`` and ``component`` of the members of buckets that span components."""
     labelled = (
-        members.drop("component", "largest")
+        members.where("crowd > 2")
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
     shares = labelled.groupBy("bucket", "component").count()
-    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
+    largest = F.max_by("component", F.struct("count", "component")).alias("group")
     mixed = shares.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1")
-    return labelled.join(mixed.drop("parts"), "bucket")
+    return labelled.join(mixed, "bucket").select("group", "doc_id", "component").distinct()
 
 
-def _overlap_bounds(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member's ``size`` and the shingles ``exposed`` to other components, if they suffice."""
-    held = (
-        sets.join(members.select("doc_id", "component").distinct(), "doc_id")
-        .withColumn("size", F.size("shingles").cast("long"))
-        .select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
+def _hopeless(pools: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members whose shingles that other components have are too few for any link."""
+    held = sets.join(pools.select("doc_id", "component").distinct(), "doc_id").select(
+        "doc_id", "component", "size", F.explode("shingles").alias("shingle")
     )
     spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("spread"))
-    bounds = (
-        held.join(spread.where("spread").hint("shuffle_hash"), "shingle")
-        .groupBy("doc_id", "size")
-        .agg(F.count("*").alias("exposed"))
-    )
-    return bounds.where(similarity.reached(F.col("exposed"), F.col("size"), F.col("exposed")))
-
-
-def _pivots(members: DataFrame, count: int) -> DataFrame:
-    """The ``count`` most central members of each bucket outside its largest component."""
-    order = Window.partitionBy("bucket").orderBy(F.desc("centrality"), "doc_id")
-    outside = members.where("component != largest").withColumn("place", F.row_number().over(order))
-    return outside.where(F.col("place") <= count).drop("place")
-
-
-def _possible_pairs(members: DataFrame, pivots: DataFrame, similarity: Similarity) -> DataFrame:
-    """Members with each ``pivot`` of their bucket to which they could add a link."""
-    pivot = F.struct("doc_id", "component", "size", "exposed").alias("pivot")
-    most_in_common = F.least("exposed", "pivot.exposed")
-    return members.join(pivots.select("bucket", pivot), "bucket").where(
-        (F.col("component") != F.col("pivot.component"))
-        & similarity.reached(most_in_common, F.col("size"), F.col("pivot.size"))
-    )
-
-
-def _verified(
-    pairs: DataFrame, member: str, pivot: str, sets: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The pairs whose full sets are similar enough, as ``a`` and ``b``.
-
-    The pivot's set is joined last, so that its many copies are never shuffled.
-    """
-    with_sets = (
-        pairs.select(F.col(member).alias("a"), F.col(pivot).alias("b"))
-        .distinct()
-        .join(sets.toDF("a", "a_set"), "a")
-        .join(sets.toDF("b", "b_set"), "b")
-    )
-    common = F.size(F.array_intersect("a_set", "b_set")).cast("long")
-    linked = similarity.reached(common, F.size("a_set").cast("long"), F.size("b_set"))
-    return with_sets.where(linked).select("a", "b")
+    exposed = held.join(spread.where("spread").hint("shuffle_hash"), "shingle")
+    enough = similarity.reached(F.col("count"), F.col("size"), F.col("count"))
+    hopeful = exposed.groupBy("doc_id", "size").count().where(enough)
+    return pools.join(hopeful, "doc_id", "left_anti")
 
 
 def _signatures(
@@ -233,5 +197,6 @@ def _signatures(
 def _sets(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.bounded_batches(batches):
         sets = list(shingle_sets(batch["text"], shingle_words))
-        shingles = arrays.lists(np.concatenate(sets), arrays.offsets_of(list(map(len, sets))))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})
+        sizes = list(map(len, sets))
+        shingles = arrays.lists(np.concatenate(sets), arrays.offsets_of(sizes))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "size": sizes, "shingles": shingles})

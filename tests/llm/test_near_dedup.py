@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cohortml.llm import components, near_dedup
+from cohortml.llm import components, set_blocks
 from cohortml.llm.components import connected_components
 from cohortml.llm.minhash import CirculantMinHash, draw_permutations
 from cohortml.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
@@ -56,9 +56,10 @@ def test_signature_is_one_shifted_permutation_and_estimates_jaccard():
     assert (left == right).mean() == pytest.approx(0.6, abs=0.05)
 
 
-@pytest.mark.parametrize("rows_per_band", [5, 1])
-def test_groups_equal_brute_force_in_crowded_buckets(spark, monkeypatch, rows_per_band):
-    monkeypatch.setattr(near_dedup, "PIVOT_GROWTH", 6)
+@pytest.mark.parametrize("rows_per_band, block", [(5, 500_000), (1, 6_000)])
+def test_groups_equal_brute_force_in_crowded_buckets(spark, monkeypatch, rows_per_band, block):
+    monkeypatch.setattr(set_blocks, "BLOCK_WEIGHT", block)
+    monkeypatch.setattr(set_blocks, "_COLUMNS_AT_ONCE", 50)
     base, passage, chain = prose(1, 90), prose(2, 70), prose(3, 400).split()
     texts = [mutated(base, seed, seed % 6) for seed in range(90)]
     texts += [f"{passage} {prose(100 + n, n)}" for n in range(40)]
