@@ -27,9 +27,6 @@ from cohortml.runtime import small_table
 CAPACITY = 2048
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-# Pieces of one length are ranked in groups of about this many, however common the length is.
-PIECES_PER_GROUP = 2_000
-
 
 class Placement(NamedTuple):
     """Pieces of one length, from ``first_rank`` on, fill consecutive sequences at ``offset``."""
@@ -168,8 +165,11 @@ class _Plan:
 
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Each piece as ``row``, with its ``length`` and its ``rank`` from 0 within that length."""
-    shares = [(length, math.ceil(count / PIECES_PER_GROUP)) for length, count in histogram.items()]
+    """Each piece as ``row``, with its ``length`` and its ``rank`` from 0 within that length.
+
+    The n pieces of a length are dealt into about sqrt(n) groups, so both windows stay that small.
+    """
+    shares = [(length, math.isqrt(count)) for length, count in histogram.items()]
     shares = small_table(pieces.sparkSession, shares, "length bigint, groups bigint")
     grouped = (
         pieces.select("length", F.struct("*").alias("row"))

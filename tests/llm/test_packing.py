@@ -6,7 +6,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortml.llm import packing
 from cohortml.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_packing
 from cohortml.runtime import small_table
 from tests.llm.corpora import documents, odd_documents, prose, with_clashes
@@ -58,8 +57,7 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert len(plan_packing(histogram, 2048)) < 20_000
 
 
-def test_packing_is_the_same_for_any_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 7)
+def test_packing_is_the_same_for_any_partitioning(spark):
     lengths = [random.Random(n).choice([5, 5, 5, 20, n % 20 + 1]) for n in range(400)]
     pieces = small_table(spark, [(n, 0, length) for n, length in enumerate(lengths)], PIECES)
     pieces = with_clashes(pieces, "offset", "rank", "group", "pieces", "place")
