@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from cohortml.llm import arrays
 from cohortml.llm.tokens import ChunkCache, load_tokenizer, share_tokenizer, worker_tool
 
-COUNT_SCHEMA = "doc_id bigint, text string, n_tokens bigint, prefix_steps binary"
+COUNT_SCHEMA = (
+    "doc_id bigint, n_bytes bigint, n_tokens bigint, chars_in_budget bigint, prefix_steps binary"
+)
 
 _STEP_TYPE = np.dtype("<i2")
 _REMEMBERED_PAIRS = 1 << 17
@@ -33,13 +36,17 @@ _REMEMBERED_PAIRS = 1 << 17
 _LOOKAHEAD = 2
 
 
-def prefix_counts(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def prefix_counts(
+    documents: DataFrame, tokenizer: str | None = None, budget: int = 2048
+) -> DataFrame:
     """Count the tokens of each ``text`` and of all its prefixes; returns ``COUNT_SCHEMA``.
 
-    ``tokens_in_prefix`` and ``longest_prefix`` read ``prefix_steps``. Nothing is added to a text,
-    and a special string in it is one token, as in the library. Null and empty texts have no tokens.
-    Every row is counted, also if it repeats or its id is null. Further columns are ignored. A
-    tokenizer that is no plain byte-level BPE is refused.
+    ``chars_in_budget`` is the longest prefix of at most ``budget`` tokens. ``tokens_in_prefix`` and
+    ``longest_prefix`` answer further questions from the stored ``prefix_steps``.
+
+    Nothing is added to a text, and a special string in it is one token, as in the library. Null and
+    empty texts have no tokens. Every row is counted, also if it repeats or its id is null. Further
+    columns are ignored. A tokenizer that is no plain byte-level BPE is refused.
     """
     shared = share_tokenizer(documents.sparkSession, tokenizer)
     if not shared.value["byte_level"]:
@@ -48,8 +55,16 @@ def prefix_counts(documents: DataFrame, tokenizer: str | None = None) -> DataFra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.bounded_batches(batches):
             steps = worker_tool(shared, PrefixCounter).steps(batch["text"])
-            totals = pa.array([each.sum() for each in _unpacked(steps)], pa.int64())
-            yield batch.append_column("n_tokens", totals).append_column("prefix_steps", steps)
+            tables = _unpacked(steps)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_bytes": arrays.byte_lengths(batch["text"]).astype(np.int64),
+                    "n_tokens": [table.sum() for table in tables],
+                    "chars_in_budget": [_longest_prefix(table, budget) for table in tables],
+                    "prefix_steps": steps,
+                }
+            )
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(count, COUNT_SCHEMA)
@@ -57,20 +72,12 @@ def prefix_counts(documents: DataFrame, tokenizer: str | None = None) -> DataFra
 
 def tokens_in_prefix(prefix_steps: Column | str, n_chars: Column | int) -> Column:
     """The number of tokens of a text that is cut after ``n_chars`` code points."""
-
-    def answer(steps: np.ndarray, length: int) -> int:
-        return steps[: max(length, 0)].sum()
-
-    return _ask(answer, prefix_steps, n_chars)
+    return _ask(lambda steps, length: steps[: max(length, 0)].sum(), prefix_steps, n_chars)
 
 
 def longest_prefix(prefix_steps: Column | str, budget: Column | int) -> Column:
     """The most code points that can be kept of a text for at most ``budget`` tokens."""
-
-    def answer(steps: np.ndarray, tokens: int) -> int:
-        return np.flatnonzero(np.cumsum(steps) <= tokens).max(initial=-1) + 1
-
-    return _ask(answer, prefix_steps, budget)
+    return _ask(_longest_prefix, prefix_steps, budget)
 
 
 class PrefixCounter:
@@ -82,6 +89,7 @@ class PrefixCounter:
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._vocabulary = tokenizer.get_vocab(with_added_tokens=False)
         self._can_follow = lru_cache(_REMEMBERED_PAIRS)(self._encodes_to_itself)
+        self._tables: dict[str, tuple[str, list, list[int]]] = {}
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         longest_first = map(re.escape, sorted(added, key=len, reverse=True))
         self._special = re.compile("|".join(longest_first) or "(?!)")
@@ -128,10 +136,16 @@ class PrefixCounter:
         return counts
 
     def _piece_counts(self, piece: str, before: int) -> list[int]:
-        """The count after each byte of a piece, within which any bytes may merge."""
+        """The count after each byte of a piece, within which any bytes may merge.
+
+        The table of the last piece with this first byte is kept as far as both agree.
+        """
         token_of, can_follow = self._vocabulary.get, self._can_follow
-        last_tokens, counts = [None], [before]
-        for end in range(1, len(piece) + 1):
+        earlier, last_tokens, counts = self._tables.get(piece[0]) or ("", [None], [0])
+        self._tables[piece[0]] = piece, last_tokens, counts
+        shared = [*map(eq, piece, earlier), False].index(False)
+        del last_tokens[shared + 1 :], counts[shared + 1 :]
+        for end in range(len(counts), len(piece) + 1):
             for start in range(end - 1, -1, -1):
                 token = token_of(piece[start:end])
                 if token is not None and can_follow(last_tokens[start], token):
@@ -140,7 +154,7 @@ class PrefixCounter:
                 raise ValueError(f"The vocabulary cannot spell {piece[:end]!r}")
             last_tokens.append(token)
             counts.append(counts[start] + 1)
-        return counts[1:]
+        return [before + count for count in counts[1:]] if before else counts[1:]
 
     def _encodes_to_itself(self, left: int | None, right: int) -> bool:
         pair = [right] if left is None else [left, right]
@@ -153,6 +167,10 @@ def _unpacked(prefix_steps: pa.Array) -> list[np.ndarray]:
     return np.split(data.view(_STEP_TYPE), offsets[1:] // _STEP_TYPE.itemsize)[:-1]
 
 
+def _longest_prefix(steps: np.ndarray, budget: int) -> int:
+    return np.flatnonzero(np.cumsum(steps) <= budget).max(initial=-1) + 1
+
+
 def _ask(answer, prefix_steps: Column | str, argument: Column | int) -> Column:
     """``answer(steps, argument)`` for each row; null where the argument is."""
 

@@ -15,7 +15,7 @@ from cohortml.llm.decontamination import contamination
 from cohortml.llm.expressions import words_of
 from cohortml.llm.near_dedup import Similarity, near_duplicates
 from cohortml.llm.packing import cut_pieces, pack_pieces
-from cohortml.llm.prefix_counts import longest_prefix, prefix_counts
+from cohortml.llm.prefix_counts import prefix_counts
 from cohortml.llm.quality import fit_likelihood_ratio, judge_quality, trusted_documents
 from cohortml.llm.substring_dedup import remove_repeats
 from cohortml.llm.token_store import read_tokens, write_tokens
@@ -104,13 +104,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its tokens, and how many of its characters fit into 512 of them."""
-    return prefix_counts(_documents(spark, data_dir)).select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
-        longest_prefix("prefix_steps", TOKEN_LIMIT).alias("chars_within_limit"),
-    )
+    counts = prefix_counts(_documents(spark, data_dir), budget=TOKEN_LIMIT)
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "chars_in_budget")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -88,6 +88,8 @@ class ChunkCache:
         slots = string_hashes(chunks) % _CACHE_SLOTS
         entries = np.minimum(self._slots[slots], len(self._chunks) - 1)
         missed = np.flatnonzero(pc.not_equal(self._chunks.take(entries), chunks))
+        # In sorted order, the work on a chunk's beginning can serve the next chunk too.
+        missed = missed[pc.sort_indices(chunks.take(missed))]
         self._slots[slots[missed]] = entries[missed] = len(self._chunks) + np.arange(len(missed))
         new = chunks.take(missed)
         parts = (new[at : at + _CHUNKS_AT_ONCE] for at in range(0, len(new), _CHUNKS_AT_ONCE))

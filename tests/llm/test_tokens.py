@@ -79,14 +79,15 @@ def test_every_prefix_has_the_count_of_encoding_it_anew(counter, encode, text):
 def test_counts_of_odd_rows(spark, encode):
     rows = [*odd_documents(), (None, "no id"), (1, "twice"), (1, "twice")]
     counted = prefix_counts(with_clashes(documents(spark, rows), "n_tokens", "prefix_steps"))
-    expected = [(doc_id, len(encode(text))) for doc_id, text in rows]
-    assert_same_rows(counted.select("doc_id", "n_tokens"), expected)
+    expected = [(doc_id, len((text or "").encode()), len(encode(text))) for doc_id, text in rows]
+    assert_same_rows(counted.select("doc_id", "n_bytes", "n_tokens"), expected)
     assert not prefix_counts(documents(spark, [])).collect()
 
 
 def test_stored_counts_answer_cuts_and_budgets(spark, encode, tmp_path):
     text = "Unbelievably, they're internationalising 日本語."
-    prefix_counts(documents(spark, [(1, text), (2, None)])).write.parquet(f"{tmp_path}/counts")
+    counted = prefix_counts(documents(spark, [(1, text), (2, None)]), budget=7)
+    counted.write.parquet(f"{tmp_path}/counts")
     asked = spark.read.parquet(f"{tmp_path}/counts").selectExpr("*", "explode(sequence(0, 50)) n")
     answers = [ask("prefix_steps", F.col("n")) for ask in (tokens_in_prefix, longest_prefix)]
     counts = [len(encode(text[:n])) for n in range(len(text) + 1)]
@@ -96,6 +97,7 @@ def test_stored_counts_answer_cuts_and_budgets(spark, encode, tmp_path):
     ]
     empty = [(2, n, 0, 0) for n in range(51)]
     assert_same_rows(asked.select("doc_id", "n", *answers), expected + empty)
+    assert {row.chars_in_budget for row in asked.collect()} == {expected[7][3], 0}
 
 
 def stored(spark, path, doc_ids=None):
