@@ -111,15 +111,16 @@ def _link(
     candidates = distinct.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     wanted = texts.join(candidates.hint("shuffle_hash"), list(DOCUMENT_KEY), "left_semi").distinct()
     sets = scratch.write(wanted.mapInArrow(partial(_sets, similarity.shingle_words), _SET_SCHEMA))
-    links = scratch.write(_links_to_centres(members, sets, similarity))
+    links = scratch.write(_links_to_centres(members, sets, similarity, scratch))
     components = connected_components(links, scratch)
 
-    pools = scratch.write(_pools(members, components).join(sets.drop("shingles"), "doc_id"))
+    pools = _pools(members, components, scratch)
+    pools = scratch.write(pools.join(sets.drop("shingles"), "doc_id"))
     if pools.isEmpty():
         return components
     crowded = block_counts(pools).where("outer_blocks > 1")
     if not crowded.isEmpty():
-        hopeless = _hopeless(pools.join(crowded, "group", "left_semi"), sets, similarity)
+        hopeless = _hopeless(pools.join(crowded, "group", "left_semi"), sets, similarity, scratch)
         pools = scratch.write(pools.join(hopeless, ["group", "doc_id"], "left_anti"))
     found = scratch.write(link_in_blocks(pools, sets, similarity.reached))
     return connected_components(components.toDF("a", "b").union(found), scratch)
@@ -129,10 +130,12 @@ def _shared_buckets(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     """``bucket``, ``doc_id`` and the bucket's ``crowd``, for buckets of at least two."""
     entries = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return scratch.write(entries.join(crowds.hint("shuffle_hash"), "bucket"))
+    return scratch.write(scratch.join_summary(entries, crowds, "bucket"))
 
 
-def _links_to_centres(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_to_centres(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
     """The verified links ``a``, ``b`` from each bucket's members to the one in most crowds.
 
     The centre's set is joined last, so that its many copies are never shuffled.
@@ -140,9 +143,10 @@ def _links_to_centres(members: DataFrame, sets: DataFrame, similarity: Similarit
     centrality = members.groupBy("doc_id").agg(F.sum("crowd").alias("centrality"))
     centre = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("b")
     centres = members.join(centrality, "doc_id").groupBy("bucket").agg(centre)
-    pairs = members.join(centres, "bucket").selectExpr("doc_id AS a", "b").where("a != b")
+    pairs = scratch.join_summary(members, centres, "bucket").selectExpr("doc_id AS a", "b")
     with_sets = (
-        pairs.distinct()
+        pairs.where("a != b")
+        .distinct()
         .join(sets.toDF("a", "a_size", "a_set"), "a")
         .join(sets.toDF("b", "b_size", "b_set"), "b")
     )
@@ -151,7 +155,7 @@ def _links_to_centres(members: DataFrame, sets: DataFrame, similarity: Similarit
     return with_sets.where(linked).select("a", "b")
 
 
-def _pools(members: DataFrame, components: DataFrame) -> DataFrame:
+def _pools(members: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
     """``group``, ``doc_id`` and ``component`` of the members of buckets that span components."""
     labelled = (
         members.where("crowd > 2")
@@ -161,16 +165,19 @@ def _pools(members: DataFrame, components: DataFrame) -> DataFrame:
     shares = labelled.groupBy("bucket", "component").count()
     largest = F.max_by("component", F.struct("count", "component")).alias("group")
     mixed = shares.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1")
-    return labelled.join(mixed, "bucket").select("group", "doc_id", "component").distinct()
+    pooled = scratch.join_summary(labelled, mixed, "bucket")
+    return pooled.select("group", "doc_id", "component").distinct()
 
 
-def _hopeless(pools: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _hopeless(
+    pools: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
     """The members whose shingles that other components have are too few for any link."""
     held = sets.join(pools.select("doc_id", "component").distinct(), "doc_id").select(
         "doc_id", "component", "size", F.explode("shingles").alias("shingle")
     )
     spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("spread"))
-    exposed = held.join(spread.where("spread").hint("shuffle_hash"), "shingle")
+    exposed = scratch.join_summary(held, spread.where("spread"), "shingle")
     enough = similarity.reached(F.col("count"), F.col("size"), F.col("count"))
     hopeful = exposed.groupBy("doc_id", "size").count().where(enough)
     return pools.join(hopeful, "doc_id", "left_anti")

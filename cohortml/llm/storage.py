@@ -52,3 +52,10 @@ class Scratch:
 
     def write(self, rows: DataFrame) -> DataFrame:
         return write_table(rows, self.new_path())
+
+    def join_summary(self, rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+        """Join ``rows`` with an aggregate by ``key``, so that a hot key is split over many tasks.
+
+        Adaptive execution splits no join that reads straight from an aggregate, so it is stored.
+        """
+        return rows.join(self.write(summary).hint("shuffle_hash"), key)

@@ -114,7 +114,7 @@ def _shared_anchors(texts: DataFrame, window: int, scratch: Scratch) -> DataFram
     counts = held.groupBy("anchor").count().where("count > 1")
     crowded = F.when(F.col("count") > CROWDED_ANCHOR, F.col("anchor"))
     return scratch.write(
-        held.join(counts.hint("shuffle_hash"), "anchor")
+        scratch.join_summary(held, counts, "anchor")
         .groupBy("holder")
         .agg(F.collect_set("anchor").alias("shared"), F.collect_set(crowded).alias("crowded"))
     )
