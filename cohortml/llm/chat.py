@@ -9,17 +9,18 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import accumulate, batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from cohortml.llm.tokens import load_tokenizer, share_tokenizer, worker_tool
+from cohortml.llm import arrays
+from cohortml.llm.tokens import Decoder, Encoder, share_tokenizer, worker_tool
 from cohortml.runtime import arrow_schema
 
 FORMATTED_SCHEMA = (
@@ -134,18 +135,37 @@ def overlap_mask(token_spans: np.ndarray, spans: np.ndarray) -> np.ndarray:
     spans = spans[spans[:, 0] < spans[:, 1]]
     first = np.searchsorted(token_spans[:, 1], spans[:, 0], "right")
     beyond = np.searchsorted(token_spans[:, 0], spans[:, 1], "left")
-    mask = np.zeros(len(token_spans), bool)
-    for start, end in zip(first, beyond):
-        mask[start:end] = True
-    return mask
+    opened, closed = (np.bincount(at, minlength=len(token_spans) + 1) for at in (first, beyond))
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
+class _Rendered(NamedTuple):
+    key: tuple
+    n_turns: int
+    text: str
+    spans: list[tuple[int, int]]
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list]]:
     """The key and the (role, text) turns of each result row."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for key, group in groupby(rows, itemgetter("conv_id", "part")):
+    columns = ["conv_id", "part", "role", "text"]
+    rows = (row for batch in batches for row in zip(*batch.select(columns).to_pydict().values()))
+    for key, group in groupby(rows, itemgetter(0, 1)):
         for overflow, turns in enumerate(batched(group, TURNS_PER_PART)):
-            yield (*key, overflow), [(turn["role"], turn["text"]) for turn in turns]
+            yield (*key, overflow), [turn[2:] for turn in turns]
+
+
+def _render(template: ChatTemplate, batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Rendered]]:
+    """The result rows as texts, in groups that are large enough to be encoded together."""
+    group, chars = [], 0
+    for key, turns in _parts(batches):
+        group.append(_Rendered(key, len(turns), *template.render(turns)))
+        chars += len(group[-1].text)
+        if chars >= _BATCH_CHARS:
+            yield group
+            group, chars = [], 0
+    if group:
+        yield group
 
 
 def _format(
@@ -155,35 +175,27 @@ def _format(
     schema: pa.Schema,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    done, chars = [], 0
-    for key, turns in _parts(batches):
-        text, spans = template.render(turns)
-        if train_on_turn_end:
-            spans = [(start, end + len(template.turn_end)) for start, end in spans]
-        ids, mask = _encode(worker_tool(shared, load_tokenizer), text, spans)
-        done.append(dict(zip(schema.names, (*key, len(turns), text, ids, mask))))
-        chars += len(text)
-        if chars >= _BATCH_CHARS:
-            yield pa.RecordBatch.from_pylist(done, schema)
-            done, chars = [], 0
-    yield pa.RecordBatch.from_pylist(done, schema)
-
-
-def _encode(tokenizer: Tokenizer, text: str, spans: list) -> tuple[np.ndarray, np.ndarray]:
-    encoding = tokenizer.encode(text, add_special_tokens=False)
-    token_spans = np.fromiter(encoding.offsets, (np.int64, 2))
-    return np.array(encoding.ids, np.int32), overlap_mask(token_spans, np.fromiter(spans, (int, 2)))
+    marker = len(template.turn_end) if train_on_turn_end else 0
+    for group in _render(template, batches):
+        keys, n_turns, texts, spans = map(list, zip(*group))
+        ids, offsets, token_spans = worker_tool(shared, Encoder).encode_with_offsets(texts)
+        placed = zip(accumulate(map(len, texts), initial=0), spans)
+        trained = ((at + start, at + end + marker) for at, own in placed for start, end in own)
+        mask = overlap_mask(token_spans, np.fromiter(trained, (np.int64, 2)))
+        encoded = arrays.lists(ids.astype(np.int32), offsets), arrays.lists(mask, offsets)
+        yield pa.record_batch([*zip(*keys), n_turns, texts, *encoded], schema=schema)
 
 
 def _decode(
     shared: Broadcast, template: ChatTemplate, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        decode = partial(worker_tool(shared, load_tokenizer).decode, skip_special_tokens=False)
-        rows = batch.select(["conv_id", "part", "overflow"]).to_pylist()
-        for row, ids, mask in zip(rows, batch["input_ids"], batch["loss_mask"]):
-            text = decode(ids.values.to_numpy().tolist())
-            masked = decode(ids.values.filter(mask.values).to_numpy().tolist())
-            row["turns"], row["formatted_chars"] = template.parse(text), len(text)
-            row["loss_text"] = template.unescape(masked)
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        decoder = worker_tool(shared, Decoder)
+        ids = batch["input_ids"].flatten().to_numpy()
+        mask = batch["loss_mask"].flatten().to_numpy(zero_copy_only=False)
+        offsets = arrays.offsets_of(arrays.list_lengths(batch["input_ids"]))
+        texts = decoder.decode(ids, offsets)
+        masked = decoder.decode(ids[mask], arrays.offsets_of(mask)[offsets])
+        decoded = map(template.parse, texts), map(template.unescape, masked), map(len, texts)
+        keys = batch.select(["conv_id", "part", "overflow"]).columns
+        yield pa.record_batch([*keys, *map(list, decoded)], schema=schema)

@@ -1,4 +1,4 @@
-"""Encode batches of texts on the executors, with a file of the ``tokenizers`` library.
+"""Encode and decode batches of texts on the executors, with a file of the ``tokenizers`` library.
 
 A byte-level BPE never lets a token run from a visible character into white space. Texts are cut at
 those places into chunks, about a word each, and a worker encodes each distinct chunk only once.
@@ -7,14 +7,14 @@ those places into chunks, about a word each, and a worker encodes each distinct
 import json
 import os
 from collections.abc import Callable, Sequence
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortml.llm import arrays
@@ -115,6 +115,31 @@ class Encoder:
         offsets = offsets // ID_TYPE.itemsize
         return np.insert(data.view(ID_TYPE), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    def encode_with_offsets(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts, where each text's ids start, and the span of every token.
+
+        Spans count the code points of the texts run together. Tokens that hold parts of one code
+        point all cover it, as in the library's offsets.
+        """
+        if not self._cache:
+            return self._library_offsets(texts)
+        column = pa.array(texts, pa.string())
+        encoded, offsets = arrays.flat_bytes(self._cache.apply(column))
+        ids = encoded.view(ID_TYPE)
+        data, _ = arrays.flat_bytes(column)
+        chars_begun = np.cumsum((data & 0xC0) != 0x80)
+        edges = arrays.offsets_of(self._token_bytes[ids])
+        spans = np.stack([chars_begun[edges[:-1]] - 1, chars_begun[edges[1:] - 1]], axis=1)
+        return ids, offsets // ID_TYPE.itemsize, spans
+
+    def _library_offsets(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        lengths = np.fromiter(map(len, encodings), np.int64)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), ID_TYPE)
+        spans = np.fromiter(chain.from_iterable(each.offsets for each in encodings), (np.int64, 2))
+        text_starts = np.repeat(arrays.offsets_of(list(map(len, texts)))[:-1], lengths)
+        return ids, arrays.offsets_of(lengths), spans + text_starts[:, None]
+
     def _encode_chunks(self, chunks: pa.StringArray) -> pa.BinaryArray:
         """Chunks are run together where that joins no tokens, and parted again by their bytes."""
         data, offsets = arrays.flat_bytes(chunks)
@@ -131,6 +156,41 @@ class Encoder:
         return arrays.binaries(ids, arrays.offsets_of(list(map(len, encodings))))
 
 
+class Decoder:
+    """Gives exactly the texts of the library's ``decode(ids, skip_special_tokens=False)``."""
+
+    def __init__(self, shared: Broadcast):
+        self._tokenizer = load_tokenizer(shared)
+        decodes_bytes = isinstance(self._tokenizer.decoder, decoders.ByteLevel)
+        self._contents = _token_contents(self._tokenizer) if decodes_bytes else None
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """One text for the ``ids`` between each two offsets."""
+        if self._contents is None:
+            runs = (ids[start:end].tolist() for start, end in pairwise(offsets))
+            return [self._tokenizer.decode(run, skip_special_tokens=False) for run in runs]
+        known = np.minimum(ids, len(self._contents) - 1)
+        data, edges = arrays.flat_bytes(self._contents.take(known))
+        texts = arrays.binaries(data, edges[offsets]).to_pylist()
+        return [text.decode(errors="replace") for text in texts]
+
+
+def _token_contents(tokenizer: Tokenizer) -> pa.BinaryArray:
+    """The bytes that each id of a byte-level vocabulary stands for, then none for unknown ids.
+
+    Printable bytes are spelled as themselves, and the others, in order, from U+0100 on.
+    """
+    byte_of = {char: ord(char) for char in ByteLevel.alphabet() if ord(char) < 256}
+    unprintable = [byte for byte in range(256) if chr(byte) not in byte_of]
+    byte_of |= {chr(256 + rank): byte for rank, byte in enumerate(unprintable)}
+    vocabulary, alphabet = tokenizer.get_vocab(), set(byte_of)
+    contents = [b""] * (max(vocabulary.values()) + 2)
+    for token, number in vocabulary.items():
+        spelled = alphabet.issuperset(token)
+        contents[number] = bytes(map(byte_of.get, token)) if spelled else token.encode()
+    return pa.array(contents, pa.binary())
+
+
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     """The bytes of text behind each id. A byte-level vocabulary has one character for each."""
     lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}

@@ -20,7 +20,7 @@ from cohortml.llm.prefix_counts import (
     tokens_in_prefix,
 )
 from cohortml.llm.token_store import read_tokens, write_tokens
-from cohortml.llm.tokens import Encoder, share_tokenizer
+from cohortml.llm.tokens import Decoder, Encoder, load_tokenizer, share_tokenizer
 from tests.llm.corpora import documents, odd_documents, prose, with_clashes
 from tests.support.compare import assert_same_rows
 
@@ -33,6 +33,9 @@ FRAGMENTS = [
 ]
 TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(max_size=20)
 
+# Single bytes, which make broken UTF-8; ordinary tokens; special tokens and ids beyond them.
+ANY_IDS = st.integers(0, 255) | st.integers(0, 50_255) | st.integers(50_256, 50_260)
+
 
 @pytest.fixture(scope="module")
 def encoder(spark, tokenizer_dir):
@@ -44,6 +47,12 @@ def counter(spark, tokenizer_dir):
     return PrefixCounter(share_tokenizer(spark))
 
 
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+def codecs(request, spark, tokenizer_dir):
+    shared = share_tokenizer(spark, os.path.join(tokenizer_dir, request.param), ["<|日本|>"])
+    return load_tokenizer(shared), Encoder(shared), Decoder(shared)
+
+
 def split_ids(encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()), end_id=7)
     return [each.tolist() for each in np.split(ids, offsets[1:])[:-1]]
@@ -55,6 +64,27 @@ def test_chunks_encode_as_whole_texts_do(encoder, encode, texts):
     assert split_ids(encoder, texts) == [[*encode(text), 7] for text in texts]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(TRICKY_TEXTS | st.just("a <|日本|>🙂"), max_size=4))
+def test_token_spans_are_the_offsets_of_the_library(codecs, texts):
+    library, encoder, _ = codecs
+    expected = [library.encode(text, add_special_tokens=False) for text in texts]
+    placed = zip(accumulate(map(len, texts), initial=0), expected)
+    ids, offsets, spans = encoder.encode_with_offsets(texts)
+    assert ids.tolist() == [number for each in expected for number in each.ids]
+    assert np.diff(offsets).tolist() == list(map(len, expected))
+    assert spans.tolist() == [[at + a, at + b] for at, each in placed for a, b in each.offsets]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(ANY_IDS, max_size=8), max_size=4))
+def test_any_ids_decode_as_in_the_library(codecs, runs):
+    library, _, decoder = codecs
+    ids = np.array([number for run in runs for number in run], np.int32)
+    offsets = np.array(list(accumulate(map(len, runs), initial=0)))
+    assert decoder.decode(ids, offsets) == library.decode_batch(runs, skip_special_tokens=False)
+
+
 def test_a_full_cache_changes_no_result(encoder, encode, monkeypatch):
     monkeypatch.setattr(tokens, "_CACHE_BYTES", 500)
     for seed in range(5):
