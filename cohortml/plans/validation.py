@@ -10,7 +10,7 @@ from cohortml.operators.features import feature_names
 from cohortml.operators.folds import FoldPlan, fold_assignment, with_stratified_folds
 from cohortml.operators.metrics import mean_over_splits, measure
 from cohortml.operators.selection import best_features, rank_features, with_feature_names
-from cohortml.runtime import checkpoint, concurrently
+from cohortml.runtime import concurrently, store_columns
 from cohortml.sources.output import Output
 
 
@@ -23,7 +23,7 @@ class CrossValidation:
     def __init__(self, table: DataFrame, plan: FoldPlan, out: Output):
         self.plan = plan
         self.out = out
-        self.folded = checkpoint(with_stratified_folds(table, plan))
+        self.folded = store_columns(with_stratified_folds(table, plan), "folded")
         self.training = TrainingSet(self.folded, feature_names(table))
         out.write_in_background("folds", fold_assignment(self.folded))
 

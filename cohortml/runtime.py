@@ -85,6 +85,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_columns(rows: DataFrame, name: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, for tables whose readers each need only some columns.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    spark, context = rows.sparkSession, rows.sparkSession.sparkContext
+    path = run_folder(spark, name)
+    rows.write.parquet(path)
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def task_count(rows: DataFrame) -> int:
     """How many equal tasks suit a stored table: one per partition, and no core idle at the end."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

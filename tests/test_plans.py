@@ -5,9 +5,11 @@ import re
 import pytest
 
 from cohortml.operators import features, joins
-from cohortml.operators.folds import FoldPlan, with_stratified_folds
+from cohortml.operators.folds import FoldPlan, fold_assignment, with_stratified_folds
 from cohortml.operators.selection import rank_features
 from cohortml.plans import classifiers, preparation, quality
+from cohortml.plans.validation import CrossValidation
+from cohortml.sources.output import Output
 from tests.support.faults import count_calls
 
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "EvalPython")
@@ -36,6 +38,14 @@ def test_all_repeats_share_one_window_that_splits_the_classes(spark, plan_of):
     assert "windowspecdefinition(_part" in plan
 
 
+def test_the_fold_assignment_reads_no_feature(spark, plan_of):
+    rows = spark.range(50).selectExpr("id as patient_no", "int(id % 2) as target", "sin(id) as age")
+    with Output(spark, None, "folds") as out, CrossValidation(rows, FoldPlan(), out) as validation:
+        plan = plan_of(fold_assignment(validation.folded))
+    (columns,) = re.findall(r"ReadSchema: (.*)", plan)
+    assert "folds" in columns and "age" not in columns
+
+
 def test_sorted_points_are_not_exchanged_again(spark, plan_of):
     rows = spark.range(200).selectExpr("id as patient_no", "int(id % 2) as target", "sin(id) as x")
     plan = plan_of(rank_features(rows)).splitlines()
