@@ -2,12 +2,21 @@
 
 import json
 import uuid
-from collections.abc import Iterator
-from typing import Any
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable
+from itertools import takewhile
+from typing import Any, NamedTuple
 
+from py4j.java_gateway import get_java_class
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    name: str
+    size: int
+    modified_ms: int
+
+
 class Folder:
     """A folder, reached through the session's Hadoop configuration."""
 
@@ -28,11 +37,30 @@ class Folder:
     def subfolders(self) -> list[str]:
         return [status.getPath().getName() for status in self._statuses() if status.isDirectory()]
 
-    def files(self) -> Iterator[tuple[str, int, int]]:
-        """The name, size and time of change, in milliseconds, of each file in the folder."""
-        for status in self._statuses():
-            if status.isFile():
-                yield status.getPath().getName(), status.getLen(), status.getModificationTime()
+    def files_empty_or_starting_with(self, marks: Iterable[str]) -> list[File]:
+        """The files that are empty, or whose names begin with a mark such as a dot.
+
+        A call to the JVM for each entry costs far more than listing it. So the listing stays and
+        is sorted there, and only the stretches that hold these files are read.
+        """
+        if not self._files.exists(self._path):
+            return []
+        listing = self._files.listStatusIterator(self._path)
+        statuses = self._jvm.org.apache.hadoop.util.functional.RemoteIterators.toList(listing)
+        sort, found = self._jvm.java.util.Collections.sort, []
+        sort(statuses)
+        for mark in marks:
+            start = bisect_left(statuses, mark, key=_initial)
+            stop = bisect_right(statuses, mark, start, key=_initial)
+            found += [statuses.get(at) for at in range(start, stop)]
+        sort(statuses, self._by_size())
+        found += takewhile(lambda status: not status.getLen(), statuses)
+        files = {
+            File(status.getPath().getName(), status.getLen(), status.getModificationTime())
+            for status in found
+            if status.isFile()
+        }
+        return sorted(files)
 
     def size(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
@@ -64,6 +92,19 @@ class Folder:
     def _statuses(self):
         return self._files.listStatus(self._path) if self._files.exists(self._path) else []
 
+    def _by_size(self):
+        """Java's ``Comparator.comparingLong(FileStatus::getLen)``, which never calls Python."""
+        java, status_class = self._jvm.java, self._jvm.org.apache.hadoop.fs.FileStatus
+        size_of = java.lang.invoke.MethodHandles.publicLookup().findVirtual(
+            get_java_class(status_class),
+            "getLen",
+            java.lang.invoke.MethodType.methodType(java.lang.Long.TYPE),
+        )
+        key = java.lang.invoke.MethodHandleProxies.asInterfaceInstance(
+            get_java_class(java.util.function.ToLongFunction), size_of
+        )
+        return java.util.Comparator.comparingLong(key)
+
     def _child(self, name: str):
         return self._path_class(self._path, name)
 
@@ -102,5 +143,10 @@ class Journal:
         return length
 
 
+def _initial(status) -> str:
+    """The first character of an entry's name in its URI, by which Hadoop orders entries."""
+    return status.getPath().toUri().getRawPath().rpartition("/")[2][:1]
+
+
 def _entry_name(number: int) -> str:
     return f"{number:010d}.json"

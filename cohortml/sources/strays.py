@@ -25,16 +25,17 @@ class Stray(NamedTuple):
 
 def find_strays(spark: SparkSession, folder: str, suffix: str) -> list[Stray]:
     """The files in ``folder`` with this suffix, in any case, that a scan would not return."""
-    return [
-        Stray(folder, name, size, modified_ms)
-        for name, size, modified_ms in Folder(spark, folder).files()
-        if name.lower().endswith(suffix) and (not size or name.startswith(HIDDEN_PREFIXES))
-    ]
+    found = Folder(spark, folder).files_empty_or_starting_with(HIDDEN_PREFIXES)
+    return [Stray(folder, *file) for file in found if file.name.lower().endswith(suffix)]
 
 
 def visible_copies(spark: SparkSession, strays: Iterable[Stray]) -> str:
-    """Copy files to a new shared folder, each named by its place in ``strays``, and return it."""
+    """Copy files to a new shared folder, each named by its place in ``strays``, and return it.
+
+    Empty files are left out, since a scan would pass over their copies too.
+    """
     copies = run_folder(spark, "strays")
     for number, stray in enumerate(strays):
-        Folder(spark, stray.folder).copy(stray.name, f"{copies}/{number}")
+        if stray.size:
+            Folder(spark, stray.folder).copy(stray.name, f"{copies}/{number}")
     return copies

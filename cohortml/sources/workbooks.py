@@ -58,6 +58,8 @@ def read_strays(spark: SparkSession, strays: Sequence[Stray], kind: str | None =
         for number, stray in enumerate(strays)
     ]
     names = small_table(spark, listed, "number int, file_name string, kind string, micros bigint")
+    if not any(stray.size for stray in strays):
+        return names.select(*FILE_KEY, _received_at("micros"), F.lit(b"").alias("content"))
     copies = spark.read.format("binaryFile").load(visible_copies(spark, strays))
     copies = copies.selectExpr("int(substring_index(path, '/', -1)) as number", "content")
     content = F.coalesce("content", F.lit(b"")).alias("content")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortml.operators.versions import latest_attributes, merge_attributes
-from cohortml.runtime import checkpoint
+from cohortml.runtime import checkpoint, task_count
 from cohortml.schema import ATTRIBUTES, INFO_SCHEMA, KEY, LABEL, VITALS_SCHEMA
 from cohortml.sources import workbooks
 from cohortml.sources.buckets import Keys
@@ -84,9 +84,11 @@ class WorkbookTables:
             return strays
 
         def changes(files: DataFrame, _: int) -> dict[str, DataFrame]:
+            tasks = task_count(files)
             if strays := new_strays():
                 files = files.unionByName(workbooks.read_strays(spark, strays))
-            return self._changes(files)
+            # The scan gives all the largest files to one task, and opens every file at each use.
+            return self._changes(checkpoint(files.repartition(tasks, *workbooks.FILE_KEY)))
 
         if waiting := new_strays():
             self.merge(workbooks.read_strays(spark, waiting))

@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from cohortml.sources.buckets import Keys
 from cohortml.sources.folders import Folder, Journal
 from cohortml.sources.output import Output
 from cohortml.sources.store import Store, Table
+from cohortml.sources.strays import find_strays
 from cohortml.sources.tables import read_table
 from tests.support.builders import write_tables
 from tests.support.compare import assert_same_rows
@@ -94,6 +96,22 @@ def test_published_file_is_never_overwritten(spark, tmp_path):
     assert folder.read("entry") == b"first"
 
 
+def test_strays_are_found_without_a_call_to_the_jvm_per_file(spark, tmp_path, monkeypatch):
+    strays = {"empty.xlsx": 0, "_both.XLSX": 0, "_a [1].xlsx": 3, ".line\nbreak.xlsx": 2}
+    others = {f"{initial}{number}_.xlsx": 1 for initial in " %-0Z[^`a\xe9" for number in range(200)}
+    others |= {"empty.txt": 0, "_SUCCESS": 0}
+    for name, size in (strays | others).items():
+        (tmp_path / name).write_bytes(bytes(size))
+    (tmp_path / "_folder.xlsx").mkdir()
+
+    calls = count_calls(monkeypatch, JavaMember, "__call__")
+    found = find_strays(spark, str(tmp_path), ".xlsx")
+    assert len(calls) < len(others) / 5
+    assert sorted((stray.name, stray.size) for stray in found) == sorted(strays.items())
+    for folder in ("_folder.xlsx", "absent"):
+        assert find_strays(spark, str(tmp_path / folder), ".xlsx") == []
+
+
 def test_result_file_replaces_the_earlier_one(spark, tmp_path):
     for rows in ([(number, 0) for number in range(9)], [(5, 1), (5, 1), (2**40, 0)]):
         with Output(spark, str(tmp_path), "test") as out:

@@ -10,7 +10,8 @@ from cohortml.models.ensemble import fit_on_all_rows
 from cohortml.models.saved import SavedModel
 from cohortml.operators.readings import mean_readings
 from cohortml.plans import deployment, incremental, preparation
-from cohortml.sources.folders import Journal
+from cohortml.sources import workbooks
+from cohortml.sources.folders import Folder, Journal
 from cohortml.sources.store import Store
 from cohortml.sources.tables import read_table
 from cohortml.streaming.batches import read_table_stream
@@ -158,6 +159,25 @@ def test_workbooks(spark, tmp_path, run_with_stops):
     assert_same_rows(job.store.read("quarantine/workbooks"), unusable)
 
 
+def test_large_workbooks_are_dealt_out_and_empty_ones_not_copied(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "inbox" / "train"
+    folder.mkdir(parents=True)
+    # Made-up contents, of which only the sizes matter.
+    sizes = [0] + [10] * 60 + [1000] * 20
+    for number, size in enumerate(sizes):
+        (folder / f"{number}.xlsx").write_bytes(bytes(size))
+    unpacked = count_calls(monkeypatch, workbooks, "unpack")
+    copied = count_calls(monkeypatch, Folder, "copy")
+    job = WorkbookTables(spark, f"{tmp_path}/tables")
+    job.start(Inbox(spark, str(folder.parent))).awaitTermination()
+
+    batch, _ = unpacked[-1]
+    large = batch.where("length(content) = 1000").rdd.glom().map(len).collect()
+    assert sum(large) == 20 and max(large) <= 10
+    assert not copied
+    assert job.store.read("quarantine/workbooks").count() == len(sizes)
+
+
 def test_a_later_run_merges_new_quarters_and_refuses_changed_ones(spark, odd_tables, tmp_path):
     def merge(name, rows):
         folder = write_tables(tmp_path / name, train_tpr=rows)
