@@ -13,7 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from itertools import permutations
+from itertools import groupby, permutations
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +29,9 @@ from cohortml.runtime import arrow_schema, checkpoint
 # The k of the estimator.
 NEIGHBOURS = 3
 
-# About 35 MB with ten repeats. More points mean more blocks, never larger ones.
-POINTS_PER_BLOCK = 1_000_000
+# 18 MB with ten repeats, and a task needs about three times that. More points mean more blocks,
+# never larger ones.
+POINTS_PER_BLOCK = 500_000
 
 _HALO = 2 * NEIGHBOURS
 
@@ -46,12 +47,13 @@ _GRID_BITS = 30
 _SAMPLED_POINTS = 256
 _ROUNDING_ERROR = 2.0**-46
 
-_HALO_POINT_BYTES = 64
+# A halo travels as one array per field, which takes half the room of an array of structs.
+_HALO_FIELDS = ("sender", "position", "split", "label", "step", "noise")
+_HALO_POINT_BYTES = 32
 
 _POINT = "position int, split int, label int, step double, noise double"
 _BLOCK_SCHEMA = (
-    "block int, positions binary, places binary, labels binary, folds binary, "
-    f"edges array<struct<{_POINT}>>"
+    f"block int, runs binary, places binary, folds binary, edges array<struct<{_POINT}>>"
 )
 
 # Either `tally` points that each have `settled` neighbours, or one point near the end of a block,
@@ -60,33 +62,50 @@ _TALLY_SCHEMA = f"{_POINT}, settled bigint, tally bigint"
 
 
 class _Points(NamedTuple):
-    """Sorted points. A place is the complex number ``step + noise * i``.
+    """Points sorted by position, label and place. A place is the complex ``step + noise * i``.
 
     NumPy orders complex numbers by their real part first, so the noise acts as if infinitely
-    small: it breaks ties and changes nothing else.
+    small: it breaks ties and changes nothing else. ``runs`` has the position, label, start and
+    stop of each class, which is thus a slice and needs neither an index nor a copy.
     """
 
-    positions: np.ndarray
+    runs: np.ndarray
     places: np.ndarray
-    labels: np.ndarray
     folds: np.ndarray
 
     @classmethod
-    def from_arrays(cls, arrays: pa.ListArray) -> "_Points":
-        matrix = arrays.flatten().to_numpy().reshape(len(arrays), -1)
-        step, noise, position, label, *folds = matrix.T
-        places, folds = step + 1j * noise, np.array(folds, np.int16)
-        return cls(position.astype(np.int32), places, label.astype(np.int32), folds)
+    def sort(cls, batches: Iterator[pa.RecordBatch]) -> "_Points | None":
+        """Gather and sort the points, if there are any, with one column at most held twice."""
+        if not (parts := list(zip(*[_point_columns(batch.column(0)) for batch in batches]))):
+            return None
+        positions, labels, places, folds = [
+            np.concatenate(parts.pop(0), axis=-1) for _ in range(len(parts))
+        ]
+        order = np.lexsort([places, labels, positions])
+        for column in (positions, labels, places, *folds):
+            column[:] = column[order]
+        cuts = np.flatnonzero((np.diff(positions) != 0) | (np.diff(labels) != 0)) + 1
+        starts, stops = np.append(0, cuts), np.append(cuts, len(places))
+        runs = np.column_stack([positions[starts], labels[starts], starts, stops])
+        return cls(runs.astype(np.int64), places, folds)
+
+    @classmethod
+    def from_row(cls, block: pa.StructScalar) -> "_Points":
+        """A view of packed points."""
+        places = np.frombuffer(block["places"].as_buffer(), np.complex128)
+        return cls(
+            np.frombuffer(block["runs"].as_buffer(), np.int64).reshape(-1, 4),
+            places,
+            np.frombuffer(block["folds"].as_buffer(), np.int16).reshape(-1, len(places)),
+        )
 
     def groups(self, splits: Sequence[Split]) -> Iterator[tuple[int, int, dict[int, np.ndarray]]]:
-        """Per feature position and split number, the indexes of each class's training points."""
-        for position, of_feature in _indexes_by_value(self.positions).items():
-            by_label = _indexes_by_value(self.labels[of_feature])
-            members = {label: of_feature[at] for label, at in by_label.items()}
-            folds = {label: self.folds.take(at, axis=1) for label, at in members.items()}
+        """Per feature position and split number, the places of each class's training points."""
+        for position, runs in groupby(self.runs.tolist(), key=lambda run: run[0]):
+            members = {label: slice(start, stop) for _, label, start, stop in runs}
             for number, (repeat_no, fold) in enumerate(splits):
                 training = {
-                    label: at.compress(folds[label][repeat_no] != fold)
+                    label: self.places[at].compress(self.folds[repeat_no, at] != fold)
                     for label, at in members.items()
                 }
                 yield position, number, training
@@ -121,7 +140,8 @@ def neighbour_counts(points: DataFrame, splits: Sequence[Split], seed: int) -> D
     halos = (
         _halo_points(blocks)
         .groupBy("block")
-        .agg(F.expr("collect_list(struct(sender, position, split, label, step, noise)) as halo"))
+        .agg(F.collect_list(F.struct(*_HALO_FIELDS)).alias("halo"))
+        .withColumn("halo", F.struct(*[f"halo.{name}" for name in _HALO_FIELDS]))
     )
     # A block's halo holds at most 2k points per side, class and split, whatever the number of rows.
     # While that allows a broadcast, the points stay where they are.
@@ -224,53 +244,54 @@ def _pack_block(
     splits: Sequence[Split], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Sort one range and pack it into a row, with the outermost points of each class as edges."""
-    if not (parts := [_Points.from_arrays(batch.column(0)) for batch in batches]):
+    if (points := _Points.sort(batches)) is None:
         return
-    unsorted = _Points(*[np.concatenate(arrays, axis=-1) for arrays in zip(*parts)])
-    order = np.lexsort([unsorted.places, unsorted.positions])
-    points = _Points(*[array.take(order, axis=-1) for array in unsorted])
-
     edges = []
     for position, number, classes in points.groups(splits):
-        for label, at in classes.items():
-            outermost = points.places[np.union1d(at[:_HALO], at[-_HALO:])].tolist()
+        for label, places in classes.items():
+            outermost = places[:_HALO].tolist() + places[_HALO:][-_HALO:].tolist()
             edges += [(position, number, label, place.real, place.imag) for place in outermost]
-    packed = {name: array.tobytes() for name, array in points._asdict().items()}
-    row = {"block": TaskContext.get().partitionId(), "edges": edges, **packed}
-    yield pa.RecordBatch.from_pylist([row], schema)
+    packed = {name: _as_binary(array) for name, array in points._asdict().items()}
+    columns = {"block": [TaskContext.get().partitionId()], **packed, "edges": [edges]}
+    yield pa.RecordBatch.from_pydict(columns, schema)
+
+
+def _point_columns(arrays: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """The positions, labels, places and folds of points that come as one array each."""
+    step, noise, position, label, *folds = arrays.flatten().to_numpy().reshape(len(arrays), -1).T
+    places, folds = step + 1j * noise, np.array(folds, np.int16)
+    return position.astype(np.int32), label.astype(np.int32), places, folds
+
+
+def _as_binary(array: np.ndarray) -> pa.BinaryArray:
+    """A column with one value: the bytes of ``array``, which are not copied."""
+    offsets = pa.py_buffer(np.array([0, array.nbytes], np.int32))
+    return pa.Array.from_buffers(pa.binary(), 1, [None, offsets, pa.py_buffer(array.ravel())])
 
 
 def _tally_blocks(
     splits: Sequence[Split], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block in (row for batch in batches for row in batch.to_pylist()):
-        labels = np.frombuffer(block["labels"], np.int32)
-        points = _Points(
-            np.frombuffer(block["positions"], np.int32),
-            np.frombuffer(block["places"], np.complex128),
-            labels,
-            np.frombuffer(block["folds"], np.int16).reshape(-1, len(labels)),
-        )
+    for block in (row for batch in batches for row in batch.to_struct_array()):
         halos = defaultdict(lambda: defaultdict(lambda: _Halo([], [])))
-        for point in block["halo"] or ():
-            halo = halos[point["position"], point["split"]][point["label"]]
-            side = halo.before if point["sender"] < block["block"] else halo.after
-            side.append(complex(point["step"], point["noise"]))
+        block_no, fields = block["block"].as_py(), block["halo"].as_py() or {}
+        for sender, position, number, label, step, noise in zip(*fields.values()):
+            halo = halos[position, number][label]
+            side = halo.before if sender < block_no else halo.after
+            side.append(complex(step, noise))
         rows = [
             (position, number, *tally)
-            for position, number, classes in points.groups(splits)
-            for tally in _tally(points.places, classes, halos[position, number])
+            for position, number, classes in _Points.from_row(block).groups(splits)
+            for tally in _tally(classes, halos[position, number])
         ]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-def _tally(
-    places: np.ndarray, classes: dict[int, np.ndarray], halo: dict[int, _Halo]
-) -> Iterator[tuple]:
+def _tally(classes: dict[int, np.ndarray], halo: dict[int, _Halo]) -> Iterator[tuple]:
     """Count one feature and split of a block, around its own points and those of its halo."""
     owns, lines = {}, {}
     for label in classes.keys() | halo.keys():
-        own = places.take(classes.get(label, []))
+        own = classes.get(label, np.empty(0, np.complex128))
         line = np.concatenate([np.sort(halo[label].before), own, np.sort(halo[label].after)])
         if len(line) > 1:
             owns[label], lines[label] = own, line
@@ -305,15 +326,15 @@ def _strangers(
 
 def _count_inside(line: np.ndarray, points: np.ndarray) -> np.ndarray:
     """How many ``points`` lie strictly inside the radius of each point of a class's line."""
-    k, counts = _k(line), []
+    k, counts = _k(line), np.empty(len(line), np.int64)
     for start in range(0, len(line), _STRIDE):
         first, centres = max(0, start - k), line[start : start + _STRIDE]
         radii = _radii(line[first : start + _STRIDE + k], k)[start - first :][: len(centres)]
         low, high = centres - radii, centres + radii
         nearby = points[slice(*np.searchsorted(points, [low[0], high[-1]]))]
         below_high = _count_below(nearby, high, inclusive=False)
-        counts.append(below_high - _count_below(nearby, low, inclusive=True))
-    return np.maximum(np.concatenate(counts), 0)
+        counts[start : start + _STRIDE] = below_high - _count_below(nearby, low, inclusive=True)
+    return np.maximum(counts, 0, out=counts)
 
 
 def _k(line: np.ndarray) -> int:
@@ -337,9 +358,3 @@ def _count_below(points: np.ndarray, bounds: np.ndarray, inclusive: bool) -> np.
         return np.searchsorted(points, bounds, side="right" if inclusive else "left")
     passed_at = np.searchsorted(bounds, points, side="left" if inclusive else "right")
     return np.bincount(passed_at, minlength=len(bounds) + 1).cumsum()[:-1]
-
-
-def _indexes_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(values, kind="stable")
-    starts = np.flatnonzero(np.diff(values[order])) + 1
-    return {int(values[at[0]]): at for at in np.split(order, starts)}

@@ -1,16 +1,21 @@
 import math
 from fractions import Fraction
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
-from cohortml.operators import neighbours
+from cohortml.operators import joins, neighbours
 from cohortml.operators.folds import ALL_ROWS, FoldPlan
 from cohortml.operators.selection import best_features, rank_features, select_best
 from cohortml.plans.selection import select_k_best_wide
+from cohortml.runtime import arrow_schema
 from tests.support import brute_force
 from tests.support.builders import matrix_table, write_tables
 from tests.support.compare import assert_same_rows
+from tests.support.memory import drain_with_peak
 
 
 @pytest.fixture
@@ -46,6 +51,35 @@ def test_every_split_matches_brute_force(spark, monkeypatch, block, stride):
         assert row.score == pytest.approx(expected, abs=1e-10)
 
 
+def test_a_block_is_packed_and_counted_in_little_more_than_twice_its_size(monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    random, size, splits = np.random.default_rng(8), 300_000, FoldPlan().splits[::20]
+    labels, folds = random.integers(2, size=size), random.integers(5, size=(size, 10))
+    points = np.column_stack([random.integers(2**30, size=(size, 2)), np.ones(size), labels, folds])
+    arrays = pa.FixedSizeListArray.from_arrays(points.ravel(), points.shape[1])
+    batches = pa.table({"point": arrays}).to_batches(10_000)
+    block_bytes = size * (16 + 2 * 10)
+
+    schema = arrow_schema(neighbours._BLOCK_SCHEMA)
+    (block,), packing = drain_with_peak(neighbours._pack_block(splits, schema, batches))
+    block = block.append_column("halo", pa.nulls(1))
+    schema = arrow_schema(neighbours._TALLY_SCHEMA)
+    (tallies,), counting = drain_with_peak(neighbours._tally_blocks(splits, schema, [block]))
+
+    assert max(packing, counting) < 2.25 * block_bytes
+    counted = sum(row["tally"] if row["settled"] else 1 for row in tallies.to_pylist())
+    assert counted == sum((folds[:, repeat_no] != fold).sum() for repeat_no, fold in splits)
+
+
+def test_halos_too_large_to_broadcast_give_the_same_scores(spark, tiny_blocks, monkeypatch):
+    random = np.random.default_rng(9)
+    y = random.integers(2, size=90)
+    table, names = matrix_table(spark, random.normal(size=(90, 2)) + y[:, None], y)
+    expected = rank_features(table, names).collect()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_same_rows(rank_features(table, names), expected)
+
+
 def test_tied_values_match_brute_force_on_the_same_noise(spark, tiny_blocks):
     random = np.random.default_rng(2)
     y = random.integers(2, size=130)
