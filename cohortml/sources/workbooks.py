@@ -91,7 +91,8 @@ def unpack(workbooks: DataFrame, sheets: Collection[str] = SHEETS) -> DataFrame:
 
     def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, cells = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
+        # A batch holds thousands of files, so only the one being opened is copied out of it.
+        for file in (file.as_py() for batch in batches for file in batch.to_struct_array()):
             for row in unpack_file(sheets=sheets, **file):
                 chunk.append(row)
                 cells += len(_READING_HEADERS) + len(row.get("further", ()))

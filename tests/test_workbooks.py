@@ -8,12 +8,13 @@ from cohortml.plans import incremental, ingest
 from cohortml.runtime import small_table
 from cohortml.schema import TABLE_SCHEMAS
 from cohortml.sources.folders import Journal
-from cohortml.sources.workbooks import unpack_file
+from cohortml.sources.workbooks import unpack, unpack_file
 from cohortml.sources.xlsx import Workbook
 from cohortml.streaming.workbooks import WorkbookTables
 from tests.support.builders import INFO_HEADER, READINGS_HEADER, workbook, write_tables
 from tests.support.compare import assert_same_rows
 from tests.support.faults import Stop, count_calls
+from tests.support.memory import drain_with_peak
 
 MONDAY, TUESDAY = datetime(2024, 3, 4), datetime(2024, 3, 5)
 HEADERS_ONLY = {"Info": [INFO_HEADER], "TPR": [READINGS_HEADER]}
@@ -152,6 +153,19 @@ def test_cells_in_the_last_column_take_little_memory(monkeypatch):
     assert rows == 20_001 and peak < 8 << 20
 
 
+def test_a_batch_of_files_is_unpacked_without_a_copy_of_it(spark, monkeypatch):
+    # Made-up contents, of which only the size matters.
+    rows = [(f"{number}.xlsx", "train", MONDAY, bytes(100_000)) for number in range(100)]
+    files = small_table(spark, rows, TABLE_SCHEMAS["workbooks"])
+    mapped = count_calls(monkeypatch, type(files), "mapInArrow")
+    unpack(files)
+    ((_, task, _),) = mapped
+
+    (report,), peak = drain_with_peak(task(files.toArrow().combine_chunks().to_batches()))
+    assert report["status"].to_pylist() == ["unreadable"] * len(rows)
+    assert peak < 1 << 20
+
+
 def test_every_workbook_of_a_folder_is_reported(spark, tmp_path):
     usable = ["ward 7+100%.XLSX", "_ward7.xlsx", ".hidden.xlsx"]
     for name in usable:
